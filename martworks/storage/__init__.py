@@ -1,0 +1 @@
+"""Warehouse tables: Parquet folders written by Spark and published one whole version at a time."""

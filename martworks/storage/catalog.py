@@ -1,0 +1,67 @@
+"""Showing tables in Spark's catalog, so that SQL finds them as ``database.table``.
+
+Only external tables and views are made, so no statement here can remove data.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import threading
+
+from pyspark.sql import SparkSession
+
+from martworks.storage.versions import Version
+
+# Concurrent statements about one name would trip over each other's lookups.
+_lock = threading.Lock()
+
+
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    with _lock:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(location)}")
+
+
+def point_table_at(spark: SparkSession, name: str, version: Version) -> None:
+    """Make ``name`` an external table over the folders of a version that has no merges.
+
+    While the columns stay the same this is one change of location, which readers see at once.
+    """
+    location = _text(_one_pattern([part.folder for part in version.parts]))
+    with _lock:
+        kind = _kind(spark, name)
+        if kind == "EXTERNAL" and _has_columns(spark, name, version):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+        _forget(spark, name, kind)
+        spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet LOCATION {location}")
+
+
+def _has_columns(spark: SparkSession, name: str, version: Version) -> bool:
+    described = spark.sql(f"DESCRIBE TABLE {name}").collect()
+    declared = [(column.name, column.dataType.simpleString()) for column in version.schema]
+    return [(row.col_name, row.data_type) for row in described] == declared
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def _forget(spark: SparkSession, name: str, kind: str | None) -> None:
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    elif kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif kind is not None:
+        raise ValueError(f"{name} is a {kind.lower()} table; replacing it would delete its data")
+
+
+def _one_pattern(folders: list[str]) -> str:
+    """One location that matches exactly these folders."""
+    if len(folders) == 1:
+        return folders[0]
+    parent = posixpath.commonprefix(folders).rpartition("/")[0]
+    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,0 +1,46 @@
+"""What changed between two versions of a keyed table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from martworks.operators.combine import join_null_safe
+from martworks.operators.diff import diff_rows
+from martworks.storage.table import Table
+from martworks.storage.versions import Version, scan
+
+
+def only_touched(table: Table, rows: DataFrame, before: Version, after: Version) -> DataFrame:
+    """Those of ``rows`` whose key was written after ``before``, up to and including ``after``.
+
+    Each merge has stored its keys, so they are known without comparing the two versions.
+    """
+    steps = [table.version(number) for number in range(before.number + 1, after.number + 1)]
+    if any(step.operation == "replace" for step in steps):
+        return rows
+    written = [step.parts[-1] for step in steps if step.operation != "compact"]
+    key = after.layout.key
+    key_schema = StructType([after.schema[column] for column in key])
+    keys = scan(table.spark, key_schema, [part.replaces or part.folder for part in written])
+    return join_null_safe(rows, keys, key, "semi")
+
+
+def diff_versions(
+    table: Table, before: Version, after: Version, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The keys whose rows differ between two versions, as ``diff_rows`` gives them.
+
+    ``columns`` narrows the comparison to some of the columns beside the key.
+    """
+    if before.number > after.number:
+        raise ValueError(f"version {before.number} is not before version {after.number}")
+    key = after.layout.key
+    compared = [*key, *columns] if columns else after.schema.names
+    old, new = (
+        only_touched(table, table.read(version).select(*compared), before, after)
+        for version in (before, after)
+    )
+    return diff_rows(old, new, key)

@@ -1,0 +1,100 @@
+"""Rewriting a table's many small files and merges into few large files."""
+
+from __future__ import annotations
+
+import dataclasses
+import logging
+import math
+from dataclasses import dataclass
+
+from martworks.session import side_by_side
+from martworks.storage.table import MissingTable, Table, WriteConflict
+from martworks.storage.versions import Part, Version, replaced_keys
+
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Each part is one more scan in every plan that reads a merged table.
+MAX_PARTS = 12
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """The figures of one compaction, for the parts that it rewrote."""
+
+    version: Version
+    row_count: int
+    files_before: int
+    files_after: int
+    bytes_before: int
+    bytes_after: int
+
+
+def compact(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, first_part: int = 0
+) -> Compaction:
+    """Rewrite the parts from ``first_part`` on as one, in files near the target size.
+
+    The rows stay the same, and the old version is live until the new one has been counted.
+    Appends and merges that are committed meanwhile are kept on top of the rewritten part.
+    """
+    start = table.current()
+    if start is None:
+        raise MissingTable(f"{table.name} has not been built")
+    old = dataclasses.replace(start, parts=start.parts[first_part:])
+    has_merges = any(part.replaces for part in old.parts)
+    rows = table.read(old)
+    files_before, bytes_before = len(rows.inputFiles()), sum(part.size for part in old.parts)
+
+    files = max(1, min(files_before, math.ceil(bytes_before / target_file_bytes)))
+    # Joining up the splits of a plain scan needs no shuffle.
+    can_coalesce = not has_merges and rows.rdd.getNumPartitions() >= files
+    reshaped = rows.coalesce(files) if can_coalesce else rows.repartition(files)
+    draft, row_count = side_by_side(table.spark, lambda: table.write_draft(reshaped), rows.count)
+    written = table.read_draft(draft)
+    if written.count() != row_count:
+        raise RuntimeError(f"{table.name}: the compacted files do not hold {row_count} rows")
+
+    replaces = None
+    if has_merges and first_part > 0:
+        replaces = table.write_draft(replaced_keys(table.spark, old)).folder
+    version = _swap_parts(table, start, first_part, Part(draft.folder, draft.size, replaces))
+    files_after = len(written.inputFiles())
+    log.info(
+        "%s: compacted %d files of %d bytes into %d files of %d bytes",
+        table.name,
+        files_before,
+        bytes_before,
+        files_after,
+        draft.size,
+    )
+    return Compaction(version, row_count, files_before, files_after, bytes_before, draft.size)
+
+
+def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | None:
+    """Fold the newest parts together once there are too many.
+
+    A part is rewritten only when as many bytes have arrived after it, so frequent small merges
+    do not rewrite a large table again and again.
+    """
+    head = table.current()
+    if head is None or len(head.parts) <= max_parts:
+        return None
+    sizes = [part.size for part in head.parts]
+    outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    try:
+        return compact(table, first_part=next(outgrown, len(sizes) - 2))
+    except WriteConflict:
+        log.info("%s: another writer compacted first", table.name)
+        return None
+
+
+def _swap_parts(table: Table, start: Version, first_part: int, rewritten: Part) -> Version:
+    end = len(start.parts)
+    while True:
+        head = table.current()
+        if head.parts[:end] != start.parts:
+            raise WriteConflict(f"{table.name} was rewritten during the compaction")
+        parts = [*head.parts[:first_part], rewritten, *head.parts[end:]]
+        if version := table.try_commit(head, "compact", head.schema, parts, head.loads, head.notes):
+            return version

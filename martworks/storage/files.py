@@ -1,0 +1,81 @@
+"""The few file operations that tables need, on whichever file system Spark itself writes to."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Hadoop's file system for the paths under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._fs.getUri().getScheme() == "file"
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The visible entries of a folder, none if it is missing. Any other failure is raised."""
+        try:
+            entries = self._fs.listStatus(self._path(folder))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
+                return []
+            raise
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_once(self, path: str, text: str) -> bool:
+        """Make a file appear whole, unless it exists. Of racing callers exactly one gets True."""
+        target = self._path(path)
+        temporary = self._path(target.getParent(), f".{uuid.uuid4().hex}")
+        if self._is_local:
+            return _link_once(temporary.toUri().getPath(), target.toUri().getPath(), text)
+        stream = self._fs.create(temporary, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.rename(temporary, target):
+            return True
+        self._fs.delete(temporary, False)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {path}")
+        return False
+
+
+def _link_once(temporary: str, target: str, text: str) -> bool:
+    # A local rename silently replaces its target, whereas a hard link refuses to.
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(temporary, "x", encoding="utf-8") as file:
+        file.write(text)
+    try:
+        os.link(temporary, target)
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        os.unlink(temporary)

@@ -1,0 +1,251 @@
+"""A Parquet table that readers see one whole version at a time.
+
+Every write has two steps. Spark first writes a *draft* to a folder of its own, which no reader
+knows of. The draft is then *committed* by creating the next numbered record in ``_versions``,
+which lists the folders that make up the table. Only one writer can create a given number, so
+a write is seen whole or not at all, and writers that race cannot lose each other's work.
+Nothing is overwritten or removed, so earlier versions stay readable.
+"""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from martworks.storage.files import Files
+from martworks.storage.versions import Layout, Part, Version, read_version, scan
+
+log = logging.getLogger(__name__)
+
+
+class MissingTable(LookupError):
+    """The table, or the requested version of it, has not been committed."""
+
+
+class WriteConflict(RuntimeError):
+    """Another writer changed the rows that this write was computed from. It is safe to rerun."""
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written in full but belong to no version yet."""
+
+    folder: str
+    size: int
+    schema: StructType
+
+
+class Table:
+    """One table in the folder ``root``. The methods that write take a DataFrame or a draft.
+
+    ``load_id`` makes a write happen once: it is committed together with the rows, and a write
+    whose id the table already holds is skipped. ``notes`` are committed with the rows too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        root: str,
+        layout: Layout = Layout(),
+        on_commit: Callable[[Table], None] | None = None,
+    ):
+        self.spark = spark
+        self.name = name
+        self.root = root
+        self.layout = layout
+        self.files = Files(spark, root)
+        self._on_commit = on_commit
+        self._known: dict[int, Version] = {}
+
+    def current(self) -> Version | None:
+        """The live version, or None if there is none. A failed lookup raises instead."""
+        number = max(self._known, default=0) or self._last_listed()
+        while self.files.exists(self._record_path(number + 1)):
+            number += 1
+        return self.version(number) if number else None
+
+    def version(self, number: int) -> Version:
+        if number not in self._known:
+            if not self.files.exists(self._record_path(number)):
+                raise MissingTable(f"{self.name} has no version {number}")
+            self._known[number] = Version.from_json(self.files.read_text(self._record_path(number)))
+        return self._known[number]
+
+    def history(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [self.version(number) for number in range(1, self._last_listed() + 1)]
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def has_loaded(self, load_id: str | None) -> bool:
+        head = self.current()
+        return head is not None and load_id in head.loads
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A note of the live version."""
+        head = self.current()
+        return head.notes.get(name, default) if head else default
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of ``version``, by default the live one. Later commits do not affect them."""
+        version = version or self.current()
+        if version is None:
+            raise MissingTable(f"{self.name} has not been built")
+        return read_version(self.spark, version)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return scan(self.spark, draft.schema, [draft.folder])
+
+    def read_added(self, version: Version) -> DataFrame:
+        """The rows that the append or merge behind ``version`` wrote."""
+        return scan(self.spark, version.schema, [version.parts[-1].folder])
+
+    def new_folder(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def write_draft(self, rows: DataFrame) -> Draft:
+        folder = self.new_folder()
+        rows.write.parquet(folder)
+        return self.draft_in(folder, rows.schema)
+
+    def draft_in(self, folder: str, schema: StructType) -> Draft:
+        """The draft for a folder that is already written, or that is to stay empty."""
+        self.files.make_folder(folder)
+        plain = StructType([StructField(column.name, column.dataType) for column in schema])
+        return Draft(folder, self.files.size(folder), plain)
+
+    def create(self, schema: StructType) -> Version:
+        """Commit an empty first version, unless the table exists."""
+        if not self.exists():
+            empty = self.draft_in(self.new_folder(), schema)
+            parts = [Part(empty.folder, 0)]
+            self.try_commit(None, "create", empty.schema, parts, (), {})
+        return self.current()
+
+    def replace(
+        self,
+        rows: DataFrame | Draft,
+        load_id: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Make ``rows`` the whole table, with a fresh record of loads and notes."""
+        draft = self._as_draft(rows)
+        parts, loads = [Part(draft.folder, draft.size)], [load_id] if load_id else []
+        while True:
+            head = self.current()
+            if version := self.try_commit(head, "replace", draft.schema, parts, loads, notes or {}):
+                return version
+
+    def append(
+        self,
+        rows: DataFrame | Draft,
+        load_id: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Add ``rows`` without touching the stored ones. A missing table is created."""
+        return self._add("append", rows, None, load_id, notes, None)
+
+    def merge(
+        self,
+        rows: DataFrame | Draft,
+        load_id: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+        keys: DataFrame | Draft | None = None,
+        based_on: Version | None = None,
+    ) -> Version:
+        """Put ``rows`` in the place of the stored rows with the same keys, and insert the rest.
+
+        Only ``rows`` is written, so the cost follows the change and not the table. In a table
+        with unique keys, ``rows`` must have each key once. If ``keys`` is given, it must cover
+        the keys of ``rows``, and any further keys in it are deleted. If the rows were computed
+        from a version of this table, pass it as ``based_on`` to be told of a conflict.
+        """
+        if not self.layout.key:
+            raise ValueError(f"{self.name} has no key to merge on")
+        if keys is not None and self.layout.precedence:
+            raise ValueError(f"{self.name} settles its rows by precedence and cannot delete")
+        return self._add("merge", rows, keys, load_id, notes, based_on)
+
+    def try_commit(
+        self,
+        head: Version | None,
+        operation: str,
+        schema: StructType,
+        parts: Sequence[Part],
+        loads: Sequence[str],
+        notes: Mapping[str, Any],
+    ) -> Version | None:
+        """Commit the version that follows ``head``; None if another writer was first."""
+        number = head.number + 1 if head else 1
+        layout = self.layout if head is None or operation == "replace" else head.layout
+        now = datetime.now(UTC).isoformat()
+        record = Version(number, operation, now, schema, layout, parts, loads, dict(notes))
+        text = record.to_json()
+        if not self.files.create_once(self._record_path(number), text):
+            return None
+        self._known[number] = Version.from_json(text)
+        log.info("%s: version %d (%s)", self.name, number, operation)
+        if self._on_commit:
+            self._on_commit(self)
+        return self._known[number]
+
+    def _add(
+        self,
+        operation: str,
+        rows: DataFrame | Draft,
+        keys: DataFrame | Draft | None,
+        load_id: str | None,
+        notes: Mapping[str, Any] | None,
+        based_on: Version | None,
+    ) -> Version:
+        draft = replaces = None
+        while True:
+            head = self.current()
+            if head and load_id in head.loads:
+                log.info("%s: %s is already loaded", self.name, load_id)
+                return head
+            if head:
+                self._require_fit(head, operation, rows.schema, based_on)
+            if draft is None:
+                draft = self._as_draft(rows)
+                if operation == "merge":
+                    replaces = (draft if keys is None else self._as_draft(keys)).folder
+
+            earlier = [part for part in head.parts if part.size] if head else []
+            parts = [*earlier, Part(draft.folder, draft.size, replaces if earlier else None)]
+            loads = [*(head.loads if head else ()), *([load_id] if load_id else ())]
+            all_notes = {**(head.notes if head else {}), **(notes or {})}
+            if version := self.try_commit(head, operation, draft.schema, parts, loads, all_notes):
+                return version
+
+    def _require_fit(
+        self, head: Version, operation: str, schema: StructType, based_on: Version | None
+    ) -> None:
+        if schema.simpleString() != head.schema.simpleString():
+            raise ValueError(
+                f"{self.name} holds {head.schema.simpleString()}, not {schema.simpleString()}"
+            )
+        if operation == "merge" and list(head.layout.key) != list(self.layout.key):
+            raise ValueError(f"{self.name} is merged on {head.layout.key}, not {self.layout.key}")
+        since = range(based_on.number + 1, head.number + 1) if based_on else ()
+        if any(self.version(number).operation != "compact" for number in since):
+            raise WriteConflict(f"{self.name} has changed since version {based_on.number}")
+
+    def _as_draft(self, rows: DataFrame | Draft) -> Draft:
+        return rows if isinstance(rows, Draft) else self.write_draft(rows)
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:010d}.json"
+
+    def _last_listed(self) -> int:
+        names = self.files.names(f"{self.root}/_versions")
+        return int(names[-1].removesuffix(".json")) if names else 0

@@ -1,0 +1,119 @@
+"""What a table version is, and how its folders are read as one DataFrame."""
+
+from __future__ import annotations
+
+import dataclasses
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martworks.operators.combine import join_null_safe, union_all
+from martworks.operators.latest import latest_per_key
+from martworks.operators.skew import skew_join
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How merged rows relate to the stored ones."""
+
+    # The columns on which rows are merged. Empty for a table that is only rebuilt or appended.
+    key: Sequence[str] = ()
+    # Of two rows of a key the one greater in these columns stands, whenever it was merged.
+    # Without them, and on a tie, the later merge stands.
+    precedence: Sequence[str] = ()
+    # False if a key has many rows, which a merge then replaces together.
+    unique: bool = True
+
+
+@dataclass(frozen=True)
+class Part:
+    """A Parquet folder that is written once and never changed."""
+
+    folder: str
+    size: int
+    # For a merge, the folder that lists the keys whose earlier rows this part replaces.
+    replaces: str | None = None
+
+
+@dataclass(frozen=True)
+class Version:
+    """One whole state of a table: its parts, oldest first, and the record of how it came about."""
+
+    number: int
+    operation: str
+    committed_at: str
+    schema: StructType
+    layout: Layout
+    parts: Sequence[Part]
+    # Every delivery taken since the table was last replaced.
+    loads: Sequence[str] = ()
+    # What the writers keep with the data, such as a high-water mark. Carried forward.
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps(
+            vars(self)
+            | {
+                "schema": self.schema.jsonValue(),
+                "layout": dataclasses.asdict(self.layout),
+                "parts": [dataclasses.asdict(part) for part in self.parts],
+            },
+            indent=1,
+        )
+
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        record = json.loads(text)
+        record["schema"] = StructType.fromJson(record["schema"])
+        record["layout"] = Layout(**record["layout"])
+        record["parts"] = [Part(**part) for part in record["parts"]]
+        return cls(**record)
+
+
+def scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """The rows in Parquet folders of a known schema."""
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def replaced_keys(spark: SparkSession, version: Version) -> DataFrame:
+    """Each key that a merge in ``version`` names, with the place of the last such part."""
+    key = version.layout.key
+    key_schema = StructType([version.schema[column] for column in key])
+    named = union_all(
+        scan(spark, key_schema, [part.replaces]).withColumn("_merged_in", F.lit(place))
+        for place, part in enumerate(version.parts)
+        if part.replaces
+    )
+    return named.groupBy(*key).agg(F.max("_merged_in").alias("_merged_in"))
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The rows of a version.
+
+    A merge stores only its own rows, so the rows that it replaced are left out here, by one
+    join against the merged keys. While those are few, the bulk of the table is not shuffled.
+    """
+    schema, layout, parts = version.schema, version.layout, version.parts
+    if len(parts) <= 1 or not any(part.replaces for part in parts):
+        return scan(spark, schema, [part.folder for part in parts])
+
+    rows = union_all(
+        scan(spark, schema, [part.folder]).withColumn("_part", F.lit(place))
+        for place, part in enumerate(parts)
+    )
+    merged = replaced_keys(spark, version)
+    if layout.precedence:
+        untouched = join_null_safe(rows, merged, layout.key, "anti")
+        contested = join_null_safe(rows, merged, layout.key, "semi")
+        winners = latest_per_key(contested, layout.key, [*layout.precedence, "_part"])
+        return untouched.unionByName(winners).select(*schema.names)
+    if layout.unique:
+        marked = join_null_safe(rows, merged, layout.key, "left")
+    else:
+        marked = skew_join(rows, merged, layout.key, "left", null_safe=True)
+    return marked.where(F.col("_part") >= F.coalesce("_merged_in", F.lit(0))).select(*schema.names)
