@@ -1,4 +1,4 @@
-"""The few file operations that tables need, on whichever file system Spark itself writes to."""
+"""The few file operations that jobs need, on whichever file system Spark itself writes to."""
 
 from __future__ import annotations
 
@@ -26,6 +26,13 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def move(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, none if it is missing. Any other failure is raised."""
         try:

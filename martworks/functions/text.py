@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +28,13 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; null if none does."""
     names = (F.when(condition, name) for name, condition in conditions.items())
     return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
+def sql_literal(value: str) -> str:
+    """``value`` as a quoted text literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_names(columns: Iterable[str]) -> str:
+    """Column names, quoted for Spark SQL and joined by commas."""
+    return ", ".join(f"`{column}`" for column in columns)

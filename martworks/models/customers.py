@@ -10,7 +10,7 @@ from martworks.operators.components import connected_components
 from martworks.operators.history import as_of_join, validity_periods
 from martworks.operators.latest import latest_per_key
 from martworks.operators.skew import skew_join
-from martworks.session import materialize
+from martworks.scratch import materialize
 
 DETAILS = ("customer_name", "email", "region")
 # Which of a customer's raw rows is current: the last updated, with the rest breaking ties.
@@ -39,21 +39,22 @@ def current_regions(raw_customers: DataFrame) -> DataFrame:
     return latest_per_key(regions, ["customer_id"], ["updated_at", "region"]).drop("updated_at")
 
 
-def customer_versions(raw_customers: DataFrame, customer_changes: DataFrame) -> DataFrame:
-    """Every state of a customer that can be placed in time, from the source and its feed."""
-    states = raw_customers.unionByName(customer_changes, allowMissingColumns=True)
-    placed = states.dropna(subset=["customer_id", "updated_at"])
+def _versions(customer_rows: DataFrame) -> DataFrame:
+    """Those rows of the source and its feed that can be placed in time."""
+    placed = customer_rows.dropna(subset=["customer_id", "updated_at"])
     return placed.select("customer_id", "updated_at", *VERSION_PRECEDENCE)
 
 
-def customer_history(versions: DataFrame) -> DataFrame:
+def customer_history(customer_rows: DataFrame) -> DataFrame:
     """The periods in which a customer's name, email and region stayed the same."""
+    versions = _versions(customer_rows)
     return validity_periods(versions, ["customer_id"], "updated_at", DETAILS, VERSION_PRECEDENCE)
 
 
-def changes_with_customer_as_of(order_changes: DataFrame, versions: DataFrame) -> DataFrame:
+def changes_with_customer_as_of(order_changes: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """Each order change, once, with its customer as they stood when the order was updated."""
     changes = order_changes.select("change_id", "order_id", "customer_id", "updated_at")
+    versions = _versions(customer_rows)
     enriched = as_of_join(
         changes, versions, ["customer_id"], "updated_at", VERSION_PRECEDENCE, alias="customer"
     )

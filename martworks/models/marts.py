@@ -29,7 +29,8 @@ def customer_orders(
     An id that ``customers`` holds twice doubles its orders; the uniqueness tests are there to
     catch that. ``keep`` names further columns of ``orders`` to put first.
     """
-    joined = skew_join(orders, customer_details(customers), ["customer_id"], how)
+    details = customer_details(customers)
+    joined = skew_join(orders, details, ["customer_id"], how, right_repeats=True)
     order_id, customer_id, *rest = ORDERS.names
     return joined.select(*keep, order_id, customer_id, *CUSTOMER_DETAILS, *rest)
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.text import names_where
-from martworks.operators.combine import union_all
+from martworks.functions.text import names_where, sql_literal
+from martworks.operators.combine import all_of, union_all
 from martworks.operators.skew import skew_join
-from martworks.session import materialize
+from martworks.scratch import materialize
 
 SEVERITIES = ("ERROR", "WARN")
 
@@ -61,8 +61,7 @@ def unique(column: str, severity: str = "ERROR") -> Check:
 
 def accepted_values(column: str, values: Sequence[str], severity: str = "ERROR") -> Check:
     """One failure per row whose value is not null and not exactly one of ``values``."""
-    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    outside = f"NOT IN ({', '.join(quoted)})" if values else "IS NOT NULL"
+    outside = f"NOT IN ({', '.join(map(sql_literal, values))})" if values else "IS NOT NULL"
     return Check("accepted_values", column, f"`{column}` {outside}", severity)
 
 
@@ -124,6 +123,29 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("count") > 1).withColumnRenamed("count", "n_records")
 
 
+def key_faults(rows: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """For each group of ``per``: the rows with ``null_keys`` and the ``repeated_keys``."""
+    is_whole, count = all_of(F.col(column).isNotNull() for column in key), F.col("_rows")
+    return (
+        rows.groupBy(*per, *key)
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*per)
+        .agg(
+            F.coalesce(F.sum(F.when(~is_whole, count)), F.lit(0)).alias("null_keys"),
+            F.count_if(is_whole & (count > 1)).alias("repeated_keys"),
+        )
+    )
+
+
+def require_sound_keys(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise if a key is null or in several rows, since a merge could not say which row stands."""
+    ((null_keys, repeated_keys),) = key_faults(rows, key).collect()
+    if null_keys or repeated_keys:
+        raise ValueError(
+            f"cannot merge on {', '.join(key)}: {null_keys} null and {repeated_keys} repeated keys"
+        )
+
+
 def with_failed_tests(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``failed_tests``: the labels of the tests that a row breaks, or null if there are none.
 

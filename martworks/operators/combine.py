@@ -20,7 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, with each frame's name in a first column called ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
@@ -29,15 +29,24 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on ``key`` with null as a value like any other; the left side's key is kept."""
+def join_on_key(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """Join on ``key``, which the result has once. With ``null_safe``, null matches null."""
+    if not null_safe:
+        return left.join(right, list(key), how)
     renamed = {column: f"_right_{column}" for column in key}
     same_key = all_of(F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), same_key, how)
+    if how in ("right", "full"):
+        joined = joined.withColumns({c: F.coalesce(c, other) for c, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few result rows, such as one per model, as a DataFrame that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows, such as one result per model, as a DataFrame that needs no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.skew import skew_join
-from martworks.session import materialize
+from martworks.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

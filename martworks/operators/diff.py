@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.text import names_where
-from martworks.operators.combine import all_of
+from martworks.operators.combine import join_on_key
 
 
-def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def diff_rows(
+    before: DataFrame, after: DataFrame, key: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     """One row per key that was inserted, updated or deleted. Both sides have each key once.
 
     The result has the key, ``change_kind``, the ``changed_columns`` of an update, and the other
-    columns as the structs ``old`` and ``new``. Null equals null, in keys and in values.
+    columns as the structs ``old`` and ``new``. Null values are equal, and with
+    ``null_safe`` so are null keys.
     """
     values = [column for column in after.columns if column not in key]
-    old = before.select(*(F.col(k).alias(f"_old_{k}") for k in key), F.struct(*values).alias("old"))
+    old = before.select(*key, F.struct(*values).alias("old"))
     new = after.select(*key, F.struct(*values).alias("new"))
-    paired = new.join(old, all_of(F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key), "full")
+    paired = join_on_key(new, old, key, "full", null_safe=null_safe)
 
     differing = names_where({v: ~F.col("old")[v].eqNullSafe(F.col("new")[v]) for v in values})
     kind = (
@@ -29,7 +32,7 @@ def diff_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFr
         .otherwise("updated")
     )
     return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-        *(F.coalesce(k, f"_old_{k}").alias(k) for k in key),
+        *key,
         kind.alias("change_kind"),
         F.when(kind == "updated", differing).alias("changed_columns"),
         "old",

@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martworks.operators.combine import join_null_safe
+from martworks.operators.combine import join_on_key
 from martworks.operators.skew import SAMPLED_ROWS_PER_SLICE, slice_sample
-from martworks.session import materialize
+from martworks.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -185,7 +185,7 @@ class Ordering:
             {name: how.within(window) for name, how in columns.items()}
         )
         # One row per slice of a hot key: bounded by the shuffle partitions, like the cuts.
-        return join_null_safe(within, F.broadcast(carries), group, "left").select(
+        return join_on_key(within, F.broadcast(carries), group, "left", null_safe=True).select(
             *rows.columns,
             *(
                 how.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)
@@ -195,7 +195,7 @@ class Ordering:
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_slice``, the number of the key's cuts that lie before the row."""
-        marked = join_null_safe(rows, F.broadcast(self.cuts), self.key, how)
+        marked = join_on_key(rows, F.broadcast(self.cuts), self.key, how, null_safe=True)
         marked = marked.withColumn("_slice", F.lit(0))
         # A binary search, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.combine import join_null_safe
+from martworks.operators.combine import join_on_key
+from martworks.session import fits_broadcast, shuffle_partitions, side_by_side
 
 # A table is thought of as this many slices per shuffle partition, and a key is hot when it
 # fills more than one slice. Several per partition let hashing even out the load.
@@ -27,9 +28,9 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     Its size follows the number of shuffle partitions, not the data, and so does the size of
     all that is derived from it and then collected or broadcast.
     """
-    conf = rows.sparkSession.conf
-    slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = rows.sparkSession
+    slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
     if row_count <= min_slice_rows:
         return None
@@ -40,7 +41,8 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys that fill more than a slice, each with its number of ``_slices``; None if none.
 
-    The result is fixed, so that every plan that uses it sees the same keys.
+    There are fewer of them than slices. The result is fixed, so that every plan that uses it
+    sees the same keys.
     """
     sample = slice_sample(rows.select(*key))
     if sample is None:
@@ -51,39 +53,59 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its limit for broadcasting."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def skew_join(
     left: DataFrame,
     right: DataFrame,
     key: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    right_repeats: bool = False,
 ) -> DataFrame:
     """An equi-join in which no hot key of ``left``, null included, lands in a single task.
 
     A right side that is small enough is left to Spark to broadcast. Otherwise each hot key is
     salted: its left rows are dealt out over several salts and its right rows are repeated for
-    each. All other keys are joined as usual, and the result equals that of a plain join.
+    each. If ``right_repeats`` its keys too, its hot keys are salted likewise. All other keys
+    are joined as usual, and the result equals that of a plain join.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"salting would repeat unmatched right rows in a {how} join")
-    hot = None if fits_broadcast(right) else hot_keys(left, key)
-    if hot is not None:
-        slices = F.coalesce("_slices", F.lit(1))
-        # The input partition is a salt that separates identical rows and, unlike a random
-        # one, is the same again when a lost task is rerun.
-        left = _salted(left, hot, key, F.spark_partition_id() % slices)
-        right = _salted(right, hot, key, F.explode(F.sequence(F.lit(0), slices - 1)))
-        key = [*key, "_salt"]
-    joined = join_null_safe(left, right, key, how) if null_safe else left.join(right, [*key], how)
-    return joined.drop("_salt")
-
-
-def _salted(rows: DataFrame, hot: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
-    marked = join_null_safe(rows, F.broadcast(hot), key, "left")
-    return marked.withColumn("_salt", salt).drop("_slices")
+    if how not in ("inner", "left") and (right_repeats or how not in ("semi", "anti")):
+        raise ValueError(f"salting would change the result of this {how} join")
+    if fits_broadcast(right):
+        return join_on_key(left, right, key, how, null_safe)
+
+    hot_left, hot_right = side_by_side(
+        left.sparkSession,
+        lambda: hot_keys(left, key),
+        lambda: hot_keys(right.dropna(subset=list(key)), key) if right_repeats else None,
+    )
+    salts = []
+    if hot_left is not None:
+        left, right = _salted(left, right, hot_left, key, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right is None:
+        return join_on_key(left, right, [*key, *salts], how, null_safe).drop(*salts)
+
+    right, left = _salted(right, left, hot_right, key, "_right_salt")
+    salts.append("_right_salt")
+    right = right.withColumn("_matched", F.lit(True))
+    joined = join_on_key(left, right, [*key, *salts], how, null_safe)
+    # A key that is hot on the right has matches, so a salt without any must not add a null row.
+    return joined.where(F.col("_matched") | (F.col("_right_salt") == 0)).drop("_matched", *salts)
+
+
+def _salted(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, key: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to both sides: from 1 for hot keys, and 0 for all others."""
+    # The input partition separates even identical rows, and a further column those within one
+    # partition. Unlike a random salt, this one is the same again when a lost task is rerun.
+    further = [column for column in dealt.columns if column not in key][:1]
+    spread = F.hash(F.spark_partition_id(), *further)
+    own = F.coalesce(F.pmod(spread, "_slices") + 1, F.lit(0))
+    every = F.explode(F.coalesce(F.sequence(F.lit(1), "_slices"), F.lit([0])))
+
+    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
+        marked = join_on_key(rows, F.broadcast(hot), key, "left", null_safe=True)
+        return marked.withColumn(salt, value).drop("_slices")
+
+    return with_salt(dealt, own), with_salt(repeated, every)

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martworks.session import in_parallel
 from martworks.sources.csv_files import read_csv, write_csv
-from martworks.storage.warehouse import Warehouse
+from martworks.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,6 @@ def write_extracts(
     return extracts
 
 
-def read_extract(warehouse: Warehouse, extract: Extract) -> DataFrame:
+def read_extract(spark: SparkSession, extract: Extract) -> DataFrame:
     """An extract's rows as a consumer gets them."""
-    return read_csv(warehouse.spark, extract.path, extract.schema)
+    return read_csv(spark, extract.path, extract.schema)

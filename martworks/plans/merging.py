@@ -7,24 +7,26 @@ series of merges that was stopped can simply be started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.time import wall_clock
-from martworks.operators.checks import count_failures, not_null, unique
+from martworks.operators.checks import key_faults
 from martworks.operators.latest import latest_per_key
-from martworks.session import in_parallel, side_by_side
-from martworks.sources.deliveries import Delivery
-from martworks.storage.compaction import compact_if_due
-from martworks.storage.table import Draft, MissingTable, Table
-from martworks.storage.versions import Version
+from martworks.session import side_by_side
+from martworks.sources.deliveries import Delivery, Feed
+from martworks.tables.compaction import compact_if_due
+from martworks.tables.reading import scan
+from martworks.tables.table import MissingTable, Table
+from martworks.tables.versions import Draft, Version
 
 log = logging.getLogger(__name__)
 
+STARTING_LOAD = "start"
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -37,7 +39,7 @@ class Merge:
 
 @dataclass(frozen=True)
 class Refusal:
-    """A delivery that was not merged because of its keys."""
+    """A delivery that is not merged because of its keys."""
 
     batch_no: int
     null_keys: int
@@ -53,140 +55,113 @@ class Merger:
     # Receives the rows that have no key and so cannot be merged.
     keyless: Table | None = None
 
-    def start_from(self, rows: DataFrame) -> Version:
-        """Store the starting table, unless there is one already."""
-        return self.table.current() or self.table.merge(rows, load_id="start")
-
-    def pending(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
-        return [delivery for delivery in deliveries if not self.table.has_loaded(delivery.load_id)]
+    def pending(self, feed: Feed) -> Feed:
+        return feed.only(lambda delivery: not self.table.has_loaded(delivery.load_id))
 
-    def standing_changes(self, changes: DataFrame) -> DataFrame:
+    def standing_changes(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """Each key's greatest change: by the table's precedence, if any, then by arrival."""
         layout = self.table.layout
         order = list(dict.fromkeys([*layout.precedence, "change_id"]))
         keyed = changes.dropna(subset=list(layout.key))
-        return latest_per_key(keyed, layout.key, order).select(*self.columns)
-
-    def merges(self, deliveries: Sequence[Delivery]) -> Iterator[Merge]:
-        """Merge the pending deliveries in order, yielding after each commit.
-
-        No draft depends on the table, so all are written at once and only the commits queue.
+        return latest_per_key(keyed, [*per, *layout.key], order).select(*per, *self.columns)
+
+    def merge_all(
+        self,
+        feed: Feed,
+        start: DataFrame | None = None,
+        after_commit: Callable[[], None] = lambda: None,
+    ) -> list[Merge]:
+        """Merge the pending deliveries in order, after storing ``start`` if there is no table yet.
+
+        No draft depends on the table, so all come from one pass over the feed and only the
+        commits take turns. ``after_commit`` is the place to refresh what is built on the table.
         """
-        pending = self.pending(deliveries)
-        drafts = in_parallel(self.table.spark, self._write_draft, pending)
-        for delivery, draft in zip(pending, drafts):
-            yield self.commit(delivery, draft)
-
-    def merge_all(self, deliveries: Sequence[Delivery]) -> list[Merge]:
-        return list(self.merges(deliveries))
+        table, pending = self.table, self.pending(feed)
+        changes = pending.rows.withColumn("_batch_no", F.col("batch_no"))
+        standing = self.standing_changes(changes, per=["_batch_no"])
+
+        def store_start() -> None:
+            if start is not None and not table.exists():
+                table.merge(start, STARTING_LOAD)
+            if table.exists():
+                after_commit()
+
+        merges = []
+        with table.registering_once():
+            drafts, _, _ = side_by_side(
+                table.spark,
+                lambda: table.write_drafts(standing, "_batch_no", pending.batch_numbers),
+                lambda: self._set_aside_keyless(pending),
+                store_start,
+            )
+            for delivery, draft in zip(pending.deliveries, drafts):
+                merges.append(self.commit(delivery, draft))
+                after_commit()
+        return merges
 
     def commit(
-        self, delivery: Delivery, draft: Draft, based_on: Version | None = None, **notes
+        self, delivery: Delivery, draft: Draft, based_on: Version | None = None, **notes: Any
     ) -> Merge:
         """Commit a delivery's draft together with the record of the delivery."""
         notes = {"batch_no": delivery.batch_no, "null_key_rows": delivery.null_key_rows, **notes}
         before = self.table.current()
-        after = self.table.merge(draft, delivery.load_id, notes, based_on=based_on)
+        after = self.table.merge(draft, delivery.load_id, notes, based_on)
         log.info("%s: %d rows have no key", delivery.load_id, delivery.null_key_rows)
         compact_if_due(self.table)
         return Merge(delivery, before, after)
 
-    def _write_draft(self, delivery: Delivery) -> Draft:
-        if self.keyless and delivery.null_key_rows:
-            self.keyless.append(delivery.keyless_rows(), delivery.load_id)
-        return self.table.write_draft(self.standing_changes(delivery.rows))
-
+    def _set_aside_keyless(self, feed: Feed) -> None:
+        if self.keyless is None:
+            return
+        affected = feed.only(lambda delivery: delivery.null_key_rows > 0)
+        rows = affected.rows.where(F.isnull(feed.key)).withColumn("_batch_no", F.col("batch_no"))
+        drafts = self.keyless.write_drafts(rows, "_batch_no", affected.batch_numbers)
+        with self.keyless.registering_once():
+            for delivery, draft in zip(affected.deliveries, drafts):
+                self.keyless.append(draft, delivery.load_id)
 
-def merge_sound_deliveries(merger: Merger, deliveries: Sequence[Delivery]) -> list[Refusal]:
-    """Merge the deliveries that have no null and no repeated key, and refuse the others whole."""
 
-    def examine(delivery: Delivery) -> Refusal | None:
-        checks = [not_null(delivery.key), unique(delivery.key)]
-        _, null_keys, repeated_keys = count_failures(delivery.rows, checks).collect()[0]
-        if null_keys or repeated_keys:
-            log.warning(
-                "%s is refused: %d null keys, %d repeated keys",
-                delivery.load_id,
-                null_keys,
-                repeated_keys,
-            )
-            return Refusal(delivery.batch_no, null_keys, repeated_keys)
-        return None
-
-    pending = merger.pending(deliveries)
-    refusals = in_parallel(merger.table.spark, examine, pending)
-    merger.merge_all([delivery for delivery, refusal in zip(pending, refusals) if not refusal])
-    return [refusal for refusal in refusals if refusal]
+def sound_deliveries(feed: Feed) -> tuple[Feed, list[Refusal]]:
+    """The deliveries that have no null and no repeated key, and the refusals of the others."""
+    faults = key_faults(feed.rows, [feed.key], per=["batch_no"])
+    unsound = faults.where((F.col("null_keys") > 0) | (F.col("repeated_keys") > 0))
+    refusals = {row.batch_no: Refusal(*row) for row in sorted(unsound.collect())}
+    for refusal in refusals.values():
+        log.warning("%s", refusal)
+    return feed.only(lambda delivery: delivery.batch_no not in refusals), list(refusals.values())
 
 
 def merge_effects(table: Table, merge: Merge) -> tuple[int, int, int]:
     """How many keys a merge inserted, changed and left unchanged, in a table without precedence."""
     key = list(table.layout.key)
-    added = table.read_added(merge.after)
+    added = scan(table.spark, merge.after.schema, merge.after.parts[-1:])
     if merge.before is None:
         return added.count(), 0, 0
     row = F.struct(*added.columns)
     stored = table.read(merge.before).select(*key, row.alias("_old"))
-    matched = stored.join(added.select(*key, row.alias("_new")), key)
-    is_same = F.col("_old").eqNullSafe(F.col("_new"))
-    tally = matched.agg(F.count_if(~is_same), F.count_if(is_same))
-    ((changed, unchanged),), merged = side_by_side(table.spark, tally.collect, added.count)
-    return merged - changed - unchanged, changed, unchanged
+    paired = added.select(*key, row.alias("_new")).join(stored, key, "left")
+    is_same = F.col("_old") == F.col("_new")
+    (effects,) = paired.agg(*map(F.count_if, (F.isnull("_old"), ~is_same, is_same))).collect()
+    return tuple(effects)
 
 
-def write_counted_draft(merger: Merger, delivery: Delivery, stored: Version) -> Draft:
+def write_counted_draft(merger: Merger, changes: DataFrame, stored: Version) -> Draft:
     """A delivery's draft with ``merge_count`` one above what ``stored`` holds for each key."""
-    key = list(merger.table.layout.key)
-    counts = merger.table.read(stored).select(*key, "merge_count")
-    counts = counts.join(delivery.rows.select(*key), key, "semi")
-    counted = merger.standing_changes(delivery.rows).join(counts, key, "left")
-    return merger.table.write_draft(
-        counted.withColumn("merge_count", F.coalesce("merge_count", F.lit(0)) + 1)
-    )
+    table, key = merger.table, list(merger.table.layout.key)
+    counts = table.read(stored).select(*key, "merge_count")
+    counted = merger.standing_changes(changes).join(counts, key, "left")
+    return table.write_draft(counted.withColumn("merge_count", F.zeroifnull("merge_count") + 1))
 
 
-def merge_and_count(merger: Merger, deliveries: Sequence[Delivery]) -> None:
+def merge_and_count(merger: Merger, feed: Feed) -> None:
     """Merge the pending deliveries, counting in ``merge_count`` how many named each key."""
-    for delivery in merger.pending(deliveries):
-        stored = merger.table.current()
-        merger.commit(delivery, write_counted_draft(merger, delivery, stored), based_on=stored)
-
-
-@dataclass(frozen=True)
-class MarkedLoad:
-    """One load by update time: the mark that applied, and the changes above and below it."""
-
-    batch_no: int
-    mark: datetime | None
-    taken: int
-    missed: int
-    version: Version
-
-
-def load_above_mark(merger: Merger, delivery: Delivery, look_back: timedelta) -> MarkedLoad:
-    """Merge the changes updated after the table's high-water mark less ``look_back``.
-
-    The mark is a note of the table, so it moves in the same commit as the rows or not at all.
-    """
-    table, stored = merger.table, merger.table.current()
-    noted = stored.notes.get("mark") if stored else None
-    mark = datetime.fromisoformat(noted) if noted else None
-    is_taken = F.col("updated_at") > wall_clock(mark) - F.lit(look_back) if mark else F.lit(True)
-    changes = delivery.keyed_rows().where(F.col("updated_at").isNotNull())
-
-    tally = (
-        changes.select("change_id", "updated_at")
-        .distinct()
-        .agg(F.count_if(is_taken), F.count_if(~is_taken), F.max(F.when(is_taken, F.col("updated_at"))))
-    )
-    ((taken, missed, newest),), draft = side_by_side(
-        table.spark,
-        tally.collect,
-        lambda: table.write_draft(merger.standing_changes(changes.where(is_taken))),
-    )
-    next_mark = max(filter(None, (mark, newest)), default=None)
-    merge = merger.commit(delivery, draft, stored, mark=next_mark and next_mark.isoformat())
-    return MarkedLoad(delivery.batch_no, mark, taken, missed, merge.after)
+    table = merger.table
+    with table.registering_once():
+        table.create(feed.rows.select(*merger.columns, F.lit(0).alias("merge_count")).schema)
+        for delivery in merger.pending(feed).deliveries:
+            stored = table.current()
+            draft = write_counted_draft(merger, feed.rows_of(delivery), stored)
+            merger.commit(delivery, draft, based_on=stored)
 
 
 def version_after_batch(table: Table, batch_no: int) -> Version:

@@ -14,7 +14,7 @@ from martworks.operators.checks import Check, not_null, unique
 
 @dataclass(frozen=True)
 class Model:
-    """A table that is defined in full by one function of other tables."""
+    """A table that is defined by one function of other tables."""
 
     name: str
     layer: str
@@ -24,6 +24,8 @@ class Model:
     checks: Sequence[Check] = ()
     # Columns that are added on storing and all hold the instant of the load.
     audit_columns: Sequence[str] = ("etl_at",)
+    # With a key the model is incremental: once its table exists, its rows are merged into it.
+    merge_key: tuple[str, ...] = ()
 
     @property
     def table_name(self) -> str:

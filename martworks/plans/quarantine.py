@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.checks import Check, with_failed_tests
-from martworks.storage.table import Draft, Table
+from martworks.tables.table import Table
+from martworks.tables.versions import Draft
 
 
 def write_split_drafts(
@@ -19,11 +21,7 @@ def write_split_drafts(
     Both come out of one partitioned write, so the rows are examined once and each of them is
     in exactly one draft.
     """
-    flagged = with_failed_tests(rows, checks)
-    folder = table.new_folder()
-    split = flagged.withColumn("quarantined", F.col("failed_tests").isNotNull())
-    split.write.partitionBy("quarantined").parquet(folder)
-    return (
-        table.draft_in(f"{folder}/quarantined=false", rows.schema),
-        table.draft_in(f"{folder}/quarantined=true", flagged.schema),
-    )
+    has_failed = F.col("failed_tests").isNotNull().cast("int")
+    flagged = with_failed_tests(rows, checks).withColumn("_has_failed", has_failed)
+    kept, set_aside = table.write_drafts(flagged, "_has_failed", [0, 1])
+    return dataclasses.replace(kept, schema=kept.schema[:-1]), set_aside

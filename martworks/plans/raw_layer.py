@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from martworks.session import in_parallel
-from martworks.sources.deliveries import Delivery
-from martworks.sources.raw import ENVELOPE, RAW_TABLES, SCHEMAS, require_columns
-from martworks.storage.table import Table
-from martworks.storage.warehouse import Warehouse
+from pyspark.sql import functions as F
+
+from martworks.operators.combine import literal_rows
+from martworks.sources.deliveries import Feed
+from martworks.sources.raw import ENVELOPE, RAW_KEYS, SCHEMAS, require_columns
+from martworks.tables.table import Table
+from martworks.tables.versions import Draft, Version
+from martworks.tables.warehouse import Warehouse
 
 
 def set_up(warehouse: Warehouse) -> dict[str, Table]:
     """Create the layers' databases and the empty raw tables. Whatever exists is kept."""
     warehouse.create_layers()
-    tables = {name: warehouse.table(f"raw.{name}") for name in RAW_TABLES}
+    tables = {name: warehouse.table(f"raw.{name}") for name in RAW_KEYS}
     for name, table in tables.items():
         table.create(SCHEMAS[name])
     return tables
 
 
-def append_deliveries(table: Table, deliveries: Sequence[Delivery]) -> None:
+def insert_rows(table: Table, rows: Iterable[Sequence]) -> Version:
+    """Append a few hand-written rows, such as seed data, in the table's own column types."""
+    return table.append(literal_rows(table.spark, rows, table.read().schema))
+
+
+def write_delivery_drafts(table: Table, feed: Feed) -> list[Draft]:
+    """Write each delivery's records, unchanged and without the feed's own columns, as a draft."""
+    records = feed.rows.withColumn("_batch_no", F.col("batch_no")).drop(*ENVELOPE.names)
+    return table.write_drafts(records, "_batch_no", feed.batch_numbers)
+
+
+def append_deliveries(table: Table, feed: Feed) -> None:
     """Append, in order and each as one commit, the deliveries that the table does not have yet.
 
-    A delivery whose record columns differ from the table's is refused before any is written.
+    A feed whose record columns differ from the table's is refused before anything is written.
     """
-    pending = [delivery for delivery in deliveries if not table.has_loaded(delivery.load_id)]
-    records = [delivery.rows.drop(*ENVELOPE.names) for delivery in pending]
+    pending = feed.only(lambda delivery: not table.has_loaded(delivery.load_id))
     if head := table.current():
-        for delivery, rows in zip(pending, records):
-            require_columns(rows.schema, head.schema, delivery.load_id)
-    for delivery, draft in zip(pending, in_parallel(table.spark, table.write_draft, records)):
-        table.append(draft, delivery.load_id, {"batch_no": delivery.batch_no})
+        require_columns(feed.rows.drop(*ENVELOPE.names).schema, head.schema, table.name)
+    with table.registering_once():
+        for delivery, draft in zip(pending.deliveries, write_delivery_drafts(table, pending)):
+            table.append(draft, delivery.load_id, {"batch_no": delivery.batch_no})

@@ -6,39 +6,53 @@ version, so one that was missed or stopped is made up for by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from martworks.models.marts import customer_orders, order_totals
-from martworks.operators.combine import join_null_safe
-from martworks.storage.changes import diff_versions, only_touched
-from martworks.storage.compaction import compact_if_due
-from martworks.storage.table import Table
-from martworks.storage.versions import Layout, scan
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-TOTALS_LAYOUT = Layout(key=("customer_id",))
-ENRICHED_LAYOUT = Layout(key=("customer_id",), unique=False)
+from martworks.models.customers import DETAILS
+from martworks.models.marts import customer_orders
+from martworks.operators.combine import join_on_key, union_all
+from martworks.tables.changes import touched_rows
+from martworks.tables.compaction import compact_if_due
+from martworks.tables.table import Table
+from martworks.tables.versions import Draft, Layout, Version
+
+KEY = ("customer_id",)
+TOTALS_LAYOUT = Layout(KEY, null_is_key=True, deleted_when="order_count = 0")
+ENRICHED_LAYOUT = Layout(KEY, unique=False, null_is_key=True)
+
+# Amounts are added up in whole ten-thousandths, so that taking one back leaves no trace.
+UNITS = 10_000
+MAX_EXACT_AMOUNT = 1e11
+LEDGER = ("order_count", "amount_count", "amount_units", "inexact_count", "inexact_amount")
 
 
 def refresh_order_totals(mart: Table, orders: Table) -> None:
-    """Refresh the per-customer totals for the old and new owners of the changed orders.
+    """Move the changed orders out of their old owners' totals and into their new owners'.
 
-    Their totals are added up afresh. Subtracting the replaced amounts instead would let
-    floating-point error build up, and could never undo a NaN.
+    An amount that is no whole number of units, such as NaN, cannot be taken back without a
+    trace. If an affected customer holds one, such amounts are added up afresh.
     """
-    stored, source = mart.current(), orders.current()
-    notes = {"source_version": source.number}
-    totals = orders.read(source).groupBy("customer_id").agg(*order_totals())
-    if stored is None:
-        mart.replace(totals, notes=notes)
-    elif stored.notes["source_version"] < source.number:
-        reflected = orders.version(stored.notes["source_version"])
-        # Replaced rows are still in the folders, so one scan finds both kinds of owner.
-        folders = sorted({part.folder for part in (*reflected.parts, *source.parts)})
-        touched = only_touched(orders, scan(orders.spark, source.schema, folders), reflected, source)
-        owners = mart.write_draft(touched.select("customer_id").distinct())
-        rows = join_null_safe(totals, mart.read_draft(owners), ["customer_id"], "semi")
-        mart.merge(rows, notes=notes, keys=owners, based_on=stored)
-        compact_if_due(mart)
+
+    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
+        moves = _entries(new, 1).unionByName(_entries(old, -1)).withColumn("moved", F.lit(True))
+        ledger = union_all([moves, mart.read(stored).select(*KEY, *LEDGER)])
+        balances = ledger.groupBy(*KEY).agg(*_sums(), F.bool_or("moved").alias("moved"))
+        draft = mart.write_draft(_with_totals(balances.where("moved")))
+        written = mart.read_draft(draft)
+        if written.where(F.col("inexact_count") > 0).isEmpty():
+            return draft
+        inexact = _entries(orders.read(source), 1).where(F.col("inexact_count") > 0)
+        afresh = inexact.groupBy(*KEY).agg(F.sum("inexact_amount").alias("inexact_amount"))
+        corrected = join_on_key(written.drop("inexact_amount"), afresh, KEY, "left", null_safe=True)
+        return mart.write_draft(_with_totals(corrected))
+
+    def in_full(rows: DataFrame) -> DataFrame:
+        return _with_totals(_entries(rows, 1).groupBy(*KEY).agg(*_sums()))
+
+    _refresh(mart, orders, in_full, changes)
 
 
 def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) -> None:
@@ -46,14 +60,57 @@ def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) ->
 
     ``orders`` must be the rows that the mart was first built from.
     """
-    stored, source = mart.current(), customers.current()
+
+    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
+        changed = join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True)
+        return mart.write_draft(customer_orders(orders, changed, how="inner"))
+
+    _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes)
+
+
+def _refresh(
+    mart: Table,
+    table: Table,
+    in_full: Callable[[DataFrame], DataFrame],
+    changes: Callable[[Version, Version, DataFrame, DataFrame], Draft],
+) -> None:
+    """Build ``mart`` from ``table``, or merge the ``changes`` made from its old and new rows."""
+    stored, source = mart.current(), table.current()
     notes = {"source_version": source.number}
     if stored is None:
-        mart.replace(customer_orders(orders, customers.read(source)), notes=notes)
+        mart.replace(in_full(table.read(source)), notes)
     elif stored.notes["source_version"] < source.number:
-        reflected = customers.version(stored.notes["source_version"])
-        differences = diff_versions(customers, reflected, source, ["customer_name", "email", "region"])
-        changed = mart.write_draft(differences.select("customer_id", "new.*"))
-        rows = customer_orders(orders, mart.read_draft(changed), how="inner")
-        mart.merge(rows, notes=notes, keys=changed, based_on=stored)
+        old, new = touched_rows(table, table.version(stored.notes["source_version"]), source)
+        mart.merge(changes(source, stored, old, new), notes=notes, based_on=stored)
         compact_if_due(mart)
+
+
+def _entries(orders: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its customer's ledger, or with a ``sign`` of -1 takes from it."""
+    amount = F.col("amount")
+    units = F.rint(amount * UNITS)
+    is_exact = (F.abs(amount) < MAX_EXACT_AMOUNT) & (units / UNITS == amount)
+    return orders.select(
+        *KEY,
+        F.lit(sign).alias("order_count"),
+        F.when(amount.isNotNull(), sign).otherwise(0).alias("amount_count"),
+        F.when(is_exact, sign * units.cast("long")).cast("decimal(38,0)").alias("amount_units"),
+        F.when(~is_exact, sign).otherwise(0).alias("inexact_count"),
+        F.when(~is_exact, sign * amount).alias("inexact_amount"),
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(column).alias(column) for column in LEDGER]
+
+
+def _with_totals(balances: DataFrame) -> DataFrame:
+    inexact = F.when(F.col("inexact_count") > 0, F.col("inexact_amount")).otherwise(0.0)
+    has_amounts = F.col("amount_count") > 0
+    total = F.when(has_amounts, F.zeroifnull("amount_units").cast("double") / UNITS + inexact)
+    return balances.withColumn("inexact_amount", inexact).select(
+        *KEY,
+        *LEDGER,
+        total.alias("total_amount"),
+        F.try_divide(total, "amount_count").alias("avg_amount"),
+    )

@@ -8,6 +8,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from martworks.operators.checks import Check, count_failures
+
 log = logging.getLogger(__name__)
 
 PACKAGE = "martworks"
@@ -118,6 +122,19 @@ class ModelResult:
         )
 
 
+def run_tests(
+    rows: DataFrame, table_name: str, checks: Sequence[Check], command: str = "test"
+) -> ModelResult:
+    """Run all ``checks`` on the stored or drafted rows of ``database.table``."""
+    model_name = table_name.rpartition(".")[2]
+    (counts,) = count_failures(rows, checks).collect()
+    outcomes = [
+        CheckResult(c.name(model_name), counts[c.label], c.severity, c.sql(table_name))
+        for c in checks
+    ]
+    return ModelResult(model_name, command, counts.row_count, outcomes)
+
+
 class RunFailed(RuntimeError):
     """Some models did not succeed; ``results`` has the outcome of every model of the run."""
 

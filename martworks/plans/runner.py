@@ -8,23 +8,25 @@ import logging
 import secrets
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.time import load_instant
-from martworks.operators.checks import count_failures
+from martworks.operators.checks import require_sound_keys
 from martworks.plans.project import PROJECT, Model, Project
 from martworks.plans.quarantine import write_split_drafts
-from martworks.plans.results import CheckResult, ModelResult
+from martworks.plans.results import ModelResult, raise_on_error, run_tests
 from martworks.session import WAREHOUSE_ZONE, in_parallel
 from martworks.sources.raw import RUN_RESULTS, read_source
-from martworks.storage.table import Draft, Table
-from martworks.storage.warehouse import Warehouse
+from martworks.tables.compaction import compact_if_due
+from martworks.tables.reading import apply_changes
+from martworks.tables.table import Table
+from martworks.tables.versions import Draft, Layout
+from martworks.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +56,8 @@ class Run:
     publish_only_if_passed: bool = False
     # Whether models that read sources set aside the rows that would break their tests.
     quarantine: bool = False
-    # Further notes to commit with every table that the run publishes.
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    # Whether incremental models are rebuilt in full as well.
+    full_refresh: bool = False
 
     @classmethod
     def over(
@@ -66,7 +68,8 @@ class Run:
         return cls(warehouse or Warehouse.scratch(spark), sources, **options)
 
     def table(self, name: str) -> Table:
-        return self.warehouse.table(self.project.model(name).table_name)
+        model = self.project.model(name)
+        return self.warehouse.table(model.table_name, Layout(key=model.merge_key))
 
     def quarantine_table(self, name: str) -> Table:
         return self.warehouse.table(f"{self.project.model(name).table_name}_quarantine")
@@ -81,10 +84,6 @@ class Run:
         rows = model.select(*map(self._input, model.inputs))
         return rows.withColumns(dict.fromkeys(model.audit_columns, load_instant(self.loaded_at)))
 
-    def write_draft(self, name: str) -> Draft:
-        """Write a model's next version without publishing it."""
-        return self.table(name).write_draft(self.select(name))
-
     def execute(self, name: str, command: str = "build") -> ModelResult:
         """Carry out a command on one model only, and report and record the result.
 
@@ -124,51 +123,64 @@ class Run:
             results.update(zip(ready, in_parallel(self.warehouse.spark, execute_or_skip, ready)))
         return [results[name] for name in names]
 
+    def store(self, *names: str, command: str = "build") -> list[ModelResult]:
+        """Store ``names`` and all that they read. Failed tests are reported but stop nothing."""
+        lenient = dataclasses.replace(self, skip_after_failed_tests=False)
+        results = lenient.execute_all(self.project.with_upstream(*names), command)
+        raise_on_error(results)
+        return results
+
     def _execute(self, model: Model, command: str) -> ModelResult:
         table = self.table(model.name)
         if command == "test" or table.note("run_id") == self.run_id:
             return self._measure(model, command, table)
 
-        draft, set_aside = self._write_drafts(model, table)
+        merges = bool(model.merge_key) and not self.full_refresh and table.exists()
+        draft, set_aside = self._write_drafts(model, table, merges)
         tested = None
         if command == "build" and self.publish_only_if_passed:
-            tested = self._test(model, command, table.read_draft(draft))
+            candidate = table.read_draft(draft)
+            if merges:
+                candidate = apply_changes(table.read(), table.current(), [draft.part])
+            tested = run_tests(candidate, table.name, model.checks, command)
             if not tested.succeeded:
                 return tested
-        notes = {**self.notes, "run_id": self.run_id, "attempt": self.attempt}
+
+        notes = {"run_id": self.run_id, "attempt": self.attempt, "quarantined_rows": 0}
         if set_aside:
-            self.quarantine_table(model.name).replace(set_aside, notes=notes)
             notes["quarantined_rows"] = table.read_draft(set_aside).count()
-        table.replace(draft, notes=notes)
+            self.quarantine_table(model.name).replace(set_aside, notes)
+        if merges:
+            table.merge(draft, notes=notes)
+            compact_if_due(table)
+        else:
+            table.replace(draft, notes)
         return dataclasses.replace(self._measure(model, command, table, tested), published=True)
 
-    def _write_drafts(self, model: Model, table: Table) -> tuple[Draft, Draft | None]:
+    def _write_drafts(self, model: Model, table: Table, merges: bool) -> tuple[Draft, Draft | None]:
+        """The model's next rows, and those that are set aside if it is under quarantine."""
+        rows, set_aside = self.select(model.name), None
         if self.quarantine and not self.project.needs(model.name):
             errors = [check for check in model.checks if check.severity == "ERROR"]
-            return write_split_drafts(table, self.select(model.name), errors)
-        return self.write_draft(model.name), None
+            draft, set_aside = write_split_drafts(table, rows, errors)
+        else:
+            draft = table.write_draft(rows) if merges else table.write_base(rows)
+        if model.merge_key:
+            require_sound_keys(table.read_draft(draft), model.merge_key)
+        return draft, set_aside
 
     def _measure(
         self, model: Model, command: str, table: Table, tested: ModelResult | None = None
     ) -> ModelResult:
         """The result for a model's live table, which is tested unless the command is ``run``."""
         if tested is None and command != "run":
-            tested = self._test(model, command, table.read())
+            tested = run_tests(table.read(), table.name, model.checks, command)
         return dataclasses.replace(
             tested or ModelResult(model.name, command),
             attempt=table.note("attempt"),
             quarantined_rows=table.note("quarantined_rows", 0),
         )
 
-    def _test(self, model: Model, command: str, rows: DataFrame) -> ModelResult:
-        (counts,) = count_failures(rows, model.checks).collect()
-        table = self.warehouse.catalog_name(model.table_name)
-        checks = [
-            CheckResult(check.name(model.name), counts[check.label], check.severity, check.sql(table))
-            for check in model.checks
-        ]
-        return ModelResult(model.name, command, counts.row_count, checks)
-
     def _input(self, name: str) -> DataFrame:
         if name in self.project.models:
             return self.table(name).read()

@@ -68,19 +68,28 @@ def delivery_lateness(order_changes: DataFrame, late_after: timedelta = LATE_AFT
 def hourly_checks(order_changes: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per hour of arrival, the changes with a null key, an unknown status or a late arrival.
 
-    ``order_changes`` has each change once, and may be a stream.
+    ``order_changes`` has each change once. Lateness alone does not fail an hour.
     """
-    faults = {
+    counted = {
+        "changes": F.lit(True),
         "null_order_ids": F.col("order_id").isNull(),
         "null_customer_ids": F.col("customer_id").isNull(),
         "bad_statuses": breaks(accepted_values("status", ORDER_STATUSES)),
+        "late_changes": _is_late(late_after),
     }
-    hours = order_changes.groupBy(start_of_hour(F.col("received_at")).alias("hour_start")).agg(
-        F.count("*").alias("changes"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-        F.count_if(_is_late(late_after)).alias("late_changes"),
+    return add_up_hourly_checks(
+        order_changes.select(
+            start_of_hour(F.col("received_at")).alias("hour_start"),
+            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
+        )
     )
-    return hours.withColumn("passed", F.greatest(*faults) == 0)
+
+
+def add_up_hourly_checks(counts: DataFrame) -> DataFrame:
+    """One row per hour from several, such as a stored report and that of newer changes."""
+    faults = ("null_order_ids", "null_customer_ids", "bad_statuses")
+    sums = (F.sum(name).alias(name) for name in ("changes", *faults, "late_changes"))
+    return counts.groupBy("hour_start").agg(*sums).withColumn("passed", F.greatest(*faults) == 0)
 
 
 def daily_volume(rows: DataFrame, day: str, baseline_days: int = BASELINE_DAYS) -> DataFrame:

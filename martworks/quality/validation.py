@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.functions.time import wall_clock
-from martworks.operators.combine import all_of, report_frame
+from martworks.operators.combine import all_of, literal_rows
 from martworks.quality.timeliness import latest_update
 
 
@@ -22,7 +22,7 @@ def validate_load(
     """
     schema_exists = spark.catalog.databaseExists(name.rpartition(".")[0])
     registered = schema_exists and spark.catalog.tableExists(name)
-    rows = spark.table(name) if registered else report_frame(spark, [], "updated_at timestamp_ntz")
+    rows = spark.table(name) if registered else literal_rows(spark, [], "updated_at timestamp_ntz")
     columns_match = registered and rows.schema.simpleString() == declared.simpleString()
     if ("updated_at", "timestamp_ntz") not in rows.dtypes:
         rows = rows.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))

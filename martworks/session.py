@@ -1,13 +1,10 @@
-"""The Spark session, the shared folder for intermediate results, and concurrent Spark actions."""
+"""The Spark session, its sizing, and running independent Spark actions at the same time."""
 
 from __future__ import annotations
 
-import functools
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,40 +35,21 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder, visible to every executor, that holds intermediate results.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
-    It is the one named in ``spark.checkpoint.dir``. Only a single-machine session may do
-    without: it gets a temporary folder that lasts as long as the process.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file:{_process_folder().name}"
-
-
-@functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="martworks-", ignore_cleanup_errors=True)
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, as ``explain("cost")`` shows it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and return a scan of what was written.
-
-    This cuts the lineage in a way that survives the loss of any executor. Unlike a
-    checkpoint, the result has column pruning and a true size for the choice of joins.
-    """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
 
 def in_parallel(
@@ -89,6 +67,6 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     return in_parallel(spark, lambda action: action(), actions)

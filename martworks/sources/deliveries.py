@@ -1,7 +1,9 @@
-"""Change feeds, split into the numbered deliveries in which they arrived."""
+"""Change feeds and the numbered deliveries in which they arrived."""
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +16,44 @@ FEED_KEYS = {"raw_order_updates": "order_id", "raw_customer_updates": "customer_
 
 @dataclass(frozen=True)
 class Delivery:
-    """One batch of a feed. Each row is the whole new state of the record named by ``key``."""
+    """One batch of a feed."""
 
-    feed: str
+    # The name under which a table remembers that it took this delivery.
+    load_id: str
     batch_no: int
-    key: str
-    rows: DataFrame
     null_key_rows: int
 
-    @property
-    def load_id(self) -> str:
-        """The name under which a table remembers that it took this delivery."""
-        return f"{self.feed}/{self.batch_no}"
 
-    def keyed_rows(self) -> DataFrame:
-        return self.rows.where(F.col(self.key).isNotNull())
+@dataclass(frozen=True)
+class Feed:
+    """Changes, each the whole new state of the record named by ``key``."""
+
+    key: str
+    rows: DataFrame
+    # Oldest first.
+    deliveries: Sequence[Delivery]
 
-    def keyless_rows(self) -> DataFrame:
-        return self.rows.where(F.col(self.key).isNull())
+    @classmethod
+    def of(cls, changes: DataFrame, name: str, key: str) -> Feed:
+        """The feed of ``changes``. Only one small row per delivery is collected."""
+        batches = changes.groupBy("batch_no").agg(F.count_if(F.col(key).isNull())).collect()
+        deliveries = [Delivery(f"{name}/{no}", no, null_keys) for no, null_keys in sorted(batches)]
+        return cls(key, changes, deliveries)
 
+    @property
+    def batch_numbers(self) -> list[int]:
+        return [delivery.batch_no for delivery in self.deliveries]
 
-def split_deliveries(changes: DataFrame, feed: str, key: str) -> list[Delivery]:
-    """The deliveries in ``changes``, oldest first.
+    def rows_of(self, delivery: Delivery) -> DataFrame:
+        return self.rows.where(F.col("batch_no") == delivery.batch_no)
 
-    Only one small row per delivery is collected. Each delivery is a filter on ``batch_no``
-    that reaches the scan, so a feed stored in arrival order is not read again in full.
-    """
-    batches = changes.groupBy("batch_no").agg(F.count_if(F.col(key).isNull())).collect()
-    return [
-        Delivery(feed, batch_no, key, changes.where(F.col("batch_no") == batch_no), null_keys)
-        for batch_no, null_keys in sorted(batches)
-    ]
+    def only(self, is_wanted: Callable[[Delivery], bool]) -> Feed:
+        """Some of the deliveries. The filter reaches the scan, which can skip the others."""
+        wanted = [delivery for delivery in self.deliveries if is_wanted(delivery)]
+        rows = self.rows.where(F.col("batch_no").isin([delivery.batch_no for delivery in wanted]))
+        return dataclasses.replace(self, rows=rows, deliveries=wanted)
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[Delivery]:
-    """The deliveries of one of the declared feeds, oldest first."""
-    return split_deliveries(read_source(spark, data_dir, feed), feed, FEED_KEYS[feed])
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    """One of the declared feeds."""
+    return Feed.of(read_source(spark, data_dir, name), name, FEED_KEYS[name])

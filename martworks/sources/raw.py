@@ -69,7 +69,8 @@ SCHEMAS = {
     "raw_customer_updates": StructType(ENVELOPE.fields + CUSTOMERS.fields),
     "run_results": RUN_RESULTS,
 }
-RAW_TABLES = ("raw_orders", "raw_customers", "raw_sales")
+# The raw tables, each with the column that is meant to identify its rows.
+RAW_KEYS = {"raw_orders": "order_id", "raw_customers": "customer_id", "raw_sales": "sale_id"}
 
 # The documented order statuses.
 ORDER_STATUSES = ("pending", "completed", "cancelled")
@@ -85,6 +86,18 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 
+def follow_source(
+    spark: SparkSession, inbox: str, name: str, max_bytes_per_increment: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a source as they arrive anywhere under ``inbox``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    # By default Spark ignores files dated a week before the newest, such as a late backfill.
+    reader = reader.option("maxFileAge", "36500d")
+    if max_bytes_per_increment:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_increment)
+    return reader.parquet(inbox)
+
+
 def read_verified_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a source after checking that its files have the declared columns and types.
 

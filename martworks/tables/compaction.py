@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 import math
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from martworks.session import side_by_side
-from martworks.storage.table import MissingTable, Table, WriteConflict
-from martworks.storage.versions import Part, Version, replaced_keys
+from martworks.tables.reading import scan, standing_changes
+from martworks.tables.table import MissingTable, Table, WriteConflict
+from martworks.tables.versions import Draft, Part, Version
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Each part is one more scan in every plan that reads a merged table.
+# Each part is one more scan in every plan that reads a keyed table.
 MAX_PARTS = 12
 
 
@@ -22,7 +24,6 @@ MAX_PARTS = 12
 class Compaction:
     """The figures of one compaction, for the parts that it rewrote."""
 
-    version: Version
     row_count: int
     files_before: int
     files_after: int
@@ -38,37 +39,32 @@ def compact(
     The rows stay the same, and the old version is live until the new one has been counted.
     Appends and merges that are committed meanwhile are kept on top of the rewritten part.
     """
-    start = table.current()
+    spark, start = table.spark, table.current()
     if start is None:
         raise MissingTable(f"{table.name} has not been built")
-    old = dataclasses.replace(start, parts=start.parts[first_part:])
-    has_merges = any(part.replaces for part in old.parts)
-    rows = table.read(old)
-    files_before, bytes_before = len(rows.inputFiles()), sum(part.size for part in old.parts)
-
-    files = max(1, min(files_before, math.ceil(bytes_before / target_file_bytes)))
-    # Joining up the splits of a plain scan needs no shuffle.
-    can_coalesce = not has_merges and rows.rdd.getNumPartitions() >= files
-    reshaped = rows.coalesce(files) if can_coalesce else rows.repartition(files)
-    draft, row_count = side_by_side(table.spark, lambda: table.write_draft(reshaped), rows.count)
+    parts = start.parts[first_part:]
+    stored = scan(spark, start.schema, parts)
+    files_before, bytes_before = len(stored.inputFiles()), sum(part.size for part in parts)
+    if not files_before:
+        return Compaction(0, 0, 0, 0, 0)
+    files = min(files_before, math.ceil(bytes_before / target_file_bytes))
+
+    if not start.layout.key:
+        rows = stored
+    else:
+        rows = standing_changes(spark, start, parts) if first_part else table.read(start)
+    draft, row_count = side_by_side(
+        spark, lambda: _write_in_files(table, start, first_part, rows, files), rows.count
+    )
     written = table.read_draft(draft)
     if written.count() != row_count:
         raise RuntimeError(f"{table.name}: the compacted files do not hold {row_count} rows")
 
-    replaces = None
-    if has_merges and first_part > 0:
-        replaces = table.write_draft(replaced_keys(table.spark, old)).folder
-    version = _swap_parts(table, start, first_part, Part(draft.folder, draft.size, replaces))
+    _swap_parts(table, start, first_part, draft.part)
     files_after = len(written.inputFiles())
-    log.info(
-        "%s: compacted %d files of %d bytes into %d files of %d bytes",
-        table.name,
-        files_before,
-        bytes_before,
-        files_after,
-        draft.size,
-    )
-    return Compaction(version, row_count, files_before, files_after, bytes_before, draft.size)
+    figures = Compaction(row_count, files_before, files_after, bytes_before, draft.part.size)
+    log.info("%s: %s", table.name, figures)
+    return figures
 
 
 def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | None:
@@ -89,12 +85,22 @@ def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | Non
         return None
 
 
-def _swap_parts(table: Table, start: Version, first_part: int, rewritten: Part) -> Version:
-    end = len(start.parts)
+def _write_in_files(
+    table: Table, start: Version, first_part: int, rows: DataFrame, files: int
+) -> Draft:
+    if start.layout.can_bucket and first_part == 0:
+        return Table(table.spark, table.name, table.root, start.layout).write_base(rows, files)
+    # Joining up the splits of a plain scan needs no shuffle.
+    can_coalesce = not start.layout.key and rows.rdd.getNumPartitions() >= files
+    return table.write_draft(rows.coalesce(files) if can_coalesce else rows.repartition(files))
+
+
+def _swap_parts(table: Table, start: Version, first_part: int, rewritten: Part) -> None:
     while True:
         head = table.current()
-        if head.parts[:end] != start.parts:
+        if any(part.size and part not in head.parts for part in start.parts):
             raise WriteConflict(f"{table.name} was rewritten during the compaction")
-        parts = [*head.parts[:first_part], rewritten, *head.parts[end:]]
-        if version := table.try_commit(head, "compact", head.schema, parts, head.loads, head.notes):
-            return version
+        later = [part for part in head.parts if part not in start.parts]
+        parts = [*start.parts[:first_part], rewritten, *later]
+        if table.try_commit(head, "compact", head.schema, parts, head.loads, head.notes):
+            return

@@ -1,0 +1,81 @@
+"""Reading a version's folders as one DataFrame.
+
+A merge stores only its own rows, so the rows that it replaced are left out here, by one join of
+the base with the changes. The base is not shuffled for it: either the changed keys are few
+enough for Spark to broadcast, or they are sent to the base's buckets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martworks.operators.combine import join_on_key, union_all
+from martworks.operators.latest import latest_per_key
+from martworks.operators.skew import skew_join
+from martworks.tables.versions import Layout, Part, Version
+
+
+def scan(spark: SparkSession, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+    """All rows in the folders of ``parts``."""
+    folders = (part.folder for part in parts)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def named_keys(spark: SparkSession, version: Version, parts: Sequence[Part]) -> DataFrame:
+    """The keys in ``parts``, each at most once per part."""
+    keys = scan(spark, version.schema, parts).select(*version.layout.key)
+    return keys if version.layout.unique else keys.distinct()
+
+
+def standing_changes(spark: SparkSession, version: Version, parts: Sequence[Part]) -> DataFrame:
+    """The rows of ``parts`` that no other of them replaces, those that delete a key included."""
+    layout = version.layout
+    if len(parts) == 1:
+        return scan(spark, version.schema, parts)
+    rows = union_all(
+        scan(spark, version.schema, [part]).withColumn("_part", F.lit(place))
+        for place, part in enumerate(parts)
+    )
+    if layout.unique:
+        return latest_per_key(rows, layout.key, [*layout.precedence, "_part"]).drop("_part")
+    last = rows.groupBy(*layout.key).agg(F.max("_part").alias("_last_part"))
+    marked = skew_join(rows, last, layout.key, "inner", null_safe=layout.null_is_key)
+    return marked.where(F.col("_part") == F.col("_last_part")).select(*version.schema.names)
+
+
+def apply_changes(base: DataFrame, version: Version, parts: Sequence[Part]) -> DataFrame:
+    """``base`` with the rows of ``parts`` merged in."""
+    spark, layout, columns = base.sparkSession, version.layout, version.schema.names
+    changes = standing_changes(spark, version, parts)
+    if layout.precedence:
+        return _greater_of_each_key(base, changes, layout)
+    keys = named_keys(spark, version, parts)
+    join = join_on_key if layout.unique else skew_join
+    kept = join(base, keys, layout.key, "anti", null_safe=layout.null_is_key)
+    return kept.select(*columns).unionByName(changes)
+
+
+def without_deleted(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` less those that only mark a key as deleted."""
+    return rows.where(f"({layout.deleted_when}) IS NOT TRUE") if layout.deleted_when else rows
+
+
+def _greater_of_each_key(base: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
+    values = [column for column in base.columns if column not in layout.key]
+    paired = join_on_key(
+        base.select(*layout.key, F.struct(*values).alias("_old")),
+        changes.select(*layout.key, F.struct(*values).alias("_new")),
+        layout.key,
+        "full",
+        null_safe=layout.null_is_key,
+    )
+    old, new = F.col("_old"), F.col("_new")
+    old_rank, new_rank = (F.struct(*(row[c] for c in layout.precedence)) for row in (old, new))
+    old_stands = new.isNull() | (old_rank > new_rank)
+    return paired.withColumns(
+        {column: F.when(old_stands, old[column]).otherwise(new[column]) for column in values}
+    ).select(*base.columns)

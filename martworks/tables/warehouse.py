@@ -7,16 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.session import scratch_path
-from martworks.storage import catalog
-from martworks.storage.files import Files
-from martworks.storage.table import Table
-from martworks.storage.versions import Layout
+from martworks.files import Files
+from martworks.scratch import SCRATCH_NAME, scratch_path
+from martworks.tables import catalog
+from martworks.tables.table import Table
+from martworks.tables.versions import Layout
 
 LAYERS = ("raw", "staging", "intermediate", "marts")
 DEFAULT_LAYER = "staging"
 
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
 class Warehouse:
@@ -24,7 +24,7 @@ class Warehouse:
 
     The folders are the source of truth. Spark's catalog follows them at every commit, and
     ``attach`` fills it again in a new session. A layer's database has the layer's plain name,
-    unless ``prefix`` sets a trial warehouse apart from the real one in a shared metastore.
+    unless ``prefix`` sets a trial warehouse apart from the real one.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -32,35 +32,29 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         self.prefix = prefix
-        self._created: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder, which takes no name in a shared catalog."""
-        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        prefix = "" if is_private else f"scratch_{uuid.uuid4().hex[:8]}_"
+        """A new, empty warehouse in the shared folder, which takes no name from a real one."""
+        prefix = "" if _layer_names_are_free(spark) else f"scratch_{uuid.uuid4().hex[:8]}_"
         return cls(spark, scratch_path(spark, "warehouse"), prefix)
 
     def database(self, layer: str | None = None) -> str:
         """The catalog's name for a layer; models that name none go to the staging layer."""
         return _checked(self.prefix + (layer or DEFAULT_LAYER).strip())
 
-    def catalog_name(self, name: str) -> str:
-        layer, table = _split(name)
-        return f"{self.database(layer)}.{table}"
-
-    def create_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
+    def create_layers(self) -> None:
         """Create the layers' databases, each in its own folder. Existing ones are kept."""
-        for layer in layers:
-            if layer not in self._created:
-                catalog.create_database(self.spark, self.database(layer), f"{self.root}/{layer}")
-                self._created.add(layer)
+        for layer in LAYERS:
+            self.files.make_folder(f"{self.root}/{layer}")
+            catalog.create_database(self.spark, self.database(layer), f"{self.root}/{layer}")
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """The table ``layer.table``, which need not exist yet."""
-        layer, table = _split(name)
+        layer, _, table = name.rpartition(".")
+        layer, table = _checked(layer.strip() or DEFAULT_LAYER), _checked(table)
         root = f"{self.root}/{layer}/{table}"
-        return Table(self.spark, f"{layer}.{table}", root, layout, on_commit=self._follow)
+        return Table(self.spark, f"{self.database(layer)}.{table}", root, layout)
 
     def read(self, name: str) -> DataFrame:
         """The rows that ``layer.table`` holds now."""
@@ -83,22 +77,16 @@ class Warehouse:
     def attach(self) -> None:
         """Show the live version of every table in this session's catalog."""
         for table in self.tables():
-            self._follow(table)
-
-    def _follow(self, table: Table) -> None:
-        shown, head = None, table.current()
-        if head.layout.key:
-            return
-        self.create_layers((_split(table.name)[0],))
-        # A writer that committed later may have been quicker to reach the catalog.
-        while head is not shown:
-            catalog.point_table_at(self.spark, self.catalog_name(table.name), head)
-            shown, head = head, table.current()
-
-
-def _split(name: str) -> tuple[str, str]:
-    layer, _, table = name.rpartition(".")
-    return _checked(layer.strip() or DEFAULT_LAYER), _checked(table)
+            table.register()
+
+
+def _layer_names_are_free(spark: SparkSession) -> bool:
+    """Whether the catalog is this process's own and shows no real warehouse."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and all(
+        SCRATCH_NAME in spark.catalog.getDatabase(layer).locationUri
+        for layer in LAYERS
+        if spark.catalog.databaseExists(layer)
+    )
 
 
 def _checked(identifier: str) -> str:
