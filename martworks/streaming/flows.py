@@ -1,6 +1,7 @@
 """The continuous jobs. Each returns a writer, for the caller to give a trigger and start.
 
-None uses a watermark, since no row may be dropped for being late.
+No row may be dropped for being late, so no watermark could ever clear streaming state. The jobs
+therefore keep none: what they have to remember is in their own tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martworks.models import marts, staging
+from martworks.operators.combine import union_all
 from martworks.plans.merging import Merger
 from martworks.quality.timeliness import add_up_hourly_checks, hourly_checks
 from martworks.sources.raw import ORDERS
@@ -56,12 +58,30 @@ def enrich_orders(
 
 
 def total_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each customer's totals as streaming state, and merge those that an increment moves."""
-    totals = orders.groupBy("customer_id").agg(
-        *marts.order_totals(), F.max("order_date").alias("last_order_date")
-    )
-    table = warehouse.table(ORDER_TOTALS, Layout(key=("customer_id",), null_is_key=True))
-    return into_table(totals, table).outputMode("update")
+    """Add each increment's orders to the stored totals of their customers, and of no others."""
+    key = ("customer_id",)
+    table = warehouse.table(ORDER_TOTALS, Layout(key, null_is_key=True))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        entries = rows.select(
+            *key,
+            F.lit(1).alias("order_count"),
+            F.col("amount").isNotNull().cast("int").alias("amount_count"),
+            F.col("amount").alias("total_amount"),
+            F.col("order_date").alias("last_order_date"),
+            F.lit(True).alias("is_new"),
+        )
+        if table.exists():
+            entries = union_all([entries, table.read()])
+        added = entries.groupBy(*key).agg(
+            *(F.sum(name).alias(name) for name in ("order_count", "amount_count", "total_amount")),
+            F.try_divide(F.sum("total_amount"), F.sum("amount_count")).alias("avg_amount"),
+            F.max("last_order_date").alias("last_order_date"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        return added.where("is_new").drop("is_new")
+
+    return into_table(orders, table, totals)
 
 
 def check_hourly(order_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -84,8 +104,7 @@ def check_hourly(order_changes: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def unseen_changes(changes: DataFrame, table: Table) -> DataFrame:
     """One row for each ``change_id`` that ``table`` does not hold yet.
 
-    The table itself is the memory of what was seen, so no streaming state grows for ever, and
-    many copies of one change shrink to one per task before the shuffle. Ids rise with arrival,
+    Many copies of one change shrink to one per task before the shuffle. Ids rise with arrival,
     so Parquet statistics skip the stored files outside the increment's range of ids.
     """
     distinct = changes.distinct()
