@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Write options for folders that are only read once their write has returned, and so need no
+# _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Files:
     """Hadoop's file system for the paths under ``root``."""
@@ -35,12 +38,7 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, none if it is missing. Any other failure is raised."""
-        try:
-            entries = self._fs.listStatus(self._path(folder))
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
-                return []
-            raise
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -9,11 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_blank(text: Column) -> Column:
-    """True for text that is empty or only spaces; null for null."""
-    return F.trim(text) == ""
-
-
 def usable_email(email: Column) -> Column:
     """The address without outer spaces and with A to Z lowered, or null if it names no one.
 

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
@@ -52,14 +53,11 @@ def start_of_hour(time: Column) -> Column:
 
 def start_of_day_in(day: Column, zone: str) -> Column:
     """The instant at which ``day`` begins in ``zone``, by the zone's rules at that time."""
-    zero = F.lit(0)
-    return F.make_timestamp(
-        F.year(day), F.month(day), F.dayofmonth(day), zero, zero, zero, F.lit(zone)
-    )
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+    return F.timestamp_seconds((in_utc - wall_clock(EPOCH)).cast("long"))
 
 
 def wall_clock_in(instant: Column, zone: str) -> Column:
     """What a clock in ``zone`` shows at ``instant``."""
-    epoch = datetime(1970, 1, 1)
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock(epoch) + since_epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock(EPOCH) + since_epoch)

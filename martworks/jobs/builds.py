@@ -23,7 +23,7 @@ from martworks.tables.warehouse import Warehouse
 
 
 def _built(run: Run, name: str) -> DataFrame:
-    run.store(name)
+    run.store_and_test(name)
     return run.stored_rows(name)
 
 
@@ -84,7 +84,7 @@ def validate_staged_sales(
 ) -> DataFrame:
     """Stage the sales, then confirm that a reader of the catalog finds them whole and fresh."""
     run = Run.over(spark, data_dir, warehouse)
-    run.store("stg_sales", command="run")
+    run.store("stg_sales")
     return validate_load(spark, run.table("stg_sales").name, SALES, now, max_age)
 
 
@@ -94,7 +94,7 @@ def quarantine_sales(
     """Split the raw sales into those that pass their tests and a quarantine; return both."""
     split = dataclasses.replace(STG_SALES, name="checked_sales", select=lambda sales: sales)
     run = Run.over(spark, data_dir, warehouse, project=Project([split]), quarantine=True)
-    run.store(split.name, command="run")
+    run.store(split.name)
     rows = union_all([run.stored_rows(split.name), run.quarantine_table(split.name).read()])
     return rows.withColumn("quarantined", F.col("failed_tests").isNotNull())
 
@@ -104,7 +104,7 @@ def reconcile_marts(
 ) -> DataFrame:
     """Store both marts and say for each customer whether their counts and amounts agree."""
     run = Run.over(spark, data_dir, warehouse)
-    run.store("orders", "customer_orders", command="run")
+    run.store("orders", "customer_orders")
     return reconcile(run.stored_rows("orders"), run.stored_rows("customer_orders"))
 
 
@@ -119,7 +119,7 @@ def stamp_load_time(
     ``etl_at`` is stored as a true instant and converted only here, so nothing is shifted twice.
     """
     run = Run.over(spark, data_dir, warehouse, loaded_at=loaded_at)
-    run.store("stg_raw_orders", command="run")
+    run.store("stg_raw_orders")
     day_start = start_of_day_in(F.col("order_date"), WAREHOUSE_ZONE)
     staged = run.table("stg_raw_orders").read()
     return staged.select(

@@ -5,16 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martworks.operators.combine import union_labelled
-from martworks.plans.extracts import read_extract, write_extracts
+from martworks.plans.extracts import CONTROL_COLUMNS, deliver_marts, read_extract, write_extracts
 from martworks.plans.runner import Run
 from martworks.tables.warehouse import Warehouse
 
 DEFAULT_STAMP = datetime(2026, 1, 1, 6, 30)
-# The extracted marts, each with the column whose sum lets the partner verify the delivery.
-CONTROL_COLUMNS = {"orders": "total_amount", "customer_orders": "amount"}
 
 
 def export_marts_to_csv(
@@ -26,17 +22,8 @@ def export_marts_to_csv(
 ) -> DataFrame:
     """Store and extract both marts, and return a manifest counted from the written files."""
     run = Run.over(spark, data_dir, warehouse)
-    run.store(*CONTROL_COLUMNS, command="run")
-    marts = {name: run.table(name).read() for name in CONTROL_COLUMNS}
-    figures = {
-        extract.name: read_extract(spark, extract).agg(
-            F.lit(extract.file_name).alias("file_name"),
-            F.count("*").alias("row_count"),
-            F.sum(CONTROL_COLUMNS[extract.name]).alias("amount_sum"),
-        )
-        for extract in write_extracts(run.warehouse, marts, stamp, outbound_dir)
-    }
-    return union_labelled(figures, "mart")
+    run.store(*CONTROL_COLUMNS)
+    return deliver_marts(run.warehouse, stamp, outbound_dir)
 
 
 def export_customer_orders_read_back(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.files import Files
 from martworks.models import marts
 from martworks.operators.combine import literal_rows, union_labelled
 from martworks.plans import raw_layer
@@ -14,17 +13,11 @@ from martworks.plans.publishing import Candidate, publish_passing_deliveries
 from martworks.quality.profiles import column_inventory
 from martworks.session import in_parallel, side_by_side
 from martworks.sources.deliveries import read_feed
-from martworks.sources.raw import ORDERS, read_source, read_verified_source, source_path
+from martworks.sources.raw import ORDERS, read_source
 from martworks.tables.compaction import TARGET_FILE_BYTES, compact
-from martworks.tables.table import Table
 from martworks.tables.warehouse import Warehouse
 
 
-def _append_source(table: Table, data_dir: str, name: str) -> None:
-    rows = read_verified_source(table.spark, data_dir, name)
-    table.append(rows, load_id=Files(table.spark, data_dir).absolute(source_path(data_dir, name)))
-
-
 def load_raw_layer(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -33,7 +26,7 @@ def load_raw_layer(
     The files of one folder are taken once, so running this again changes nothing.
     """
     tables = raw_layer.set_up(warehouse or Warehouse.scratch(spark))
-    in_parallel(spark, lambda name: _append_source(tables[name], data_dir, name), tables)
+    in_parallel(spark, lambda name: raw_layer.append_source(tables[name], data_dir, name), tables)
     inventories = {f"raw.{name}": column_inventory(table.read()) for name, table in tables.items()}
     return union_labelled(inventories, "table_name")
 
@@ -46,7 +39,7 @@ def append_order_deliveries(
     feed, _ = side_by_side(
         spark,
         lambda: read_feed(spark, data_dir, "raw_order_updates"),
-        lambda: _append_source(table, data_dir, "raw_orders"),
+        lambda: raw_layer.append_source(table, data_dir, "raw_orders"),
     )
     raw_layer.append_deliveries(table, feed)
     raw_layer.append_deliveries(table, feed.only(lambda delivery: delivery is feed.deliveries[-1]))
@@ -91,14 +84,16 @@ def publish_only_if_tests_pass(
 
 
 def compact_order_files(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the order changes in separate files for each day of arrival, then compact them."""
-    table = (warehouse or Warehouse.scratch(spark)).table("raw.raw_order_updates")
+    """Rehearse a compaction: append the order changes day by day, then rewrite the small files."""
+    table = Warehouse.scratch(spark).table("raw.raw_order_updates")
     changes = read_source(spark, data_dir, "raw_order_updates")
-    table.replace(table.write_draft(changes, files_per=F.to_date("received_at")))
+    dated = changes.withColumn("day", F.unix_date(F.col("received_at").cast("date")))
+    days = sorted(row.day for row in dated.select("day").distinct().collect())
+    with table.registering_once():
+        table.create(changes.schema)
+        for draft in table.write_drafts(dated, "day", days):
+            table.append(draft)
     compact(table, target_file_bytes)
     return table.read()

@@ -53,7 +53,8 @@ WHERE concat_ws(',', {_DIFFERING}) <> ''
 
 MERGE_EFFECTS = """
 WITH standing AS (
-    SELECT batch_no, order_id, (customer_id, order_date, status, amount, currency, updated_at) AS now
+    SELECT batch_no, order_id,
+           (customer_id, order_date, status, amount, currency, updated_at) AS now
     FROM raw_order_updates WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY batch_no, order_id ORDER BY change_id DESC) = 1
 ), effects AS (

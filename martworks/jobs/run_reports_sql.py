@@ -56,10 +56,12 @@ WITH {_ENTRIES}, outcomes AS (
     FROM entries WHERE unique_id LIKE 'test.%.%' AND status IS DISTINCT FROM 'skipped'
     GROUP BY ALL
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY model_name, check_name ORDER BY started_at, run_id) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY model_name, check_name ORDER BY started_at, run_id) AS n
     FROM outcomes
 ), streaks AS (
-    SELECT *, n - max(if(passed, n, 0)) OVER (PARTITION BY model_name, check_name ORDER BY n) AS streak
+    SELECT *,
+           n - max(if(passed, n, 0)) OVER (PARTITION BY model_name, check_name ORDER BY n) AS streak
     FROM numbered
 )
 SELECT model_name, check_name, count(*) AS runs, count(*) FILTER (NOT passed) AS failed_runs,

@@ -1,26 +1,22 @@
-"""Runs over the project. Each returns one summary row per model."""
+"""Runs over the project, and what they came to."""
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martworks.operators.combine import literal_rows, union_labelled
-from martworks.plans.results import ModelResult, raise_on_error, raise_on_failure
-from martworks.plans.runner import Run
+from martworks.operators.combine import union_labelled
+from martworks.plans import run_log
+from martworks.plans.project import INCREMENTAL_ORDERS, Project
+from martworks.plans.results import raise_on_error, raise_on_failure, summarize
+from martworks.plans.runner import Run, require_command
+from martworks.quality.run_history import check_results
+from martworks.sources.raw import ORDERS, read_source
 from martworks.tables.warehouse import Warehouse
 
 
-def _summary(spark: SparkSession, results: Iterable[ModelResult], columns: str) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    rows = ([getattr(result, name) for name in schema.names] for result in results)
-    return literal_rows(spark, rows, schema)
-
-
 def run_one_model(
     spark: SparkSession,
     data_dir: str,
@@ -33,18 +29,19 @@ def run_one_model(
 
     A failure shows in ``succeeded`` and ``error_detail``, or is raised if it ``must_succeed``.
     """
+    require_command(command)
     run = Run.over(spark, data_dir, warehouse)
     upstream = run.project.with_upstream(model)[:-1]
-    raise_on_error(run.execute_all([n for n in upstream if not run.table(n).exists()], "run"))
+    missing = [name for name in upstream if not run.table(name).exists()]
+    raise_on_error(run.execute_all(missing, "run"))
+
     result = run.execute(model, command)
     if must_succeed:
         raise_on_failure([result])
-    return _summary(
-        spark,
-        [result],
-        "model_name string, command string, row_count bigint, test_count int, tests_passed int, "
-        "succeeded boolean, error_detail string",
-    )
+    if result.succeeded and result.row_count is None:
+        result = dataclasses.replace(result, row_count=run.stored_rows(model).count())
+    counts = ("row_count", "test_count", "tests_passed")
+    return summarize(spark, [result], "model_name", "command", *counts, "succeeded", "error_detail")
 
 
 def run_all_models(
@@ -53,11 +50,8 @@ def run_all_models(
     """Build every model. One whose tests fail keeps its table, but holds back its readers."""
     results = Run.over(spark, data_dir, warehouse).execute_all()
     raise_on_error(results)
-    return _summary(
-        spark,
-        results,
-        "model_name string, status string, row_count bigint, test_count int, tests_passed int",
-    )
+    counts = ("row_count", "test_count", "tests_passed")
+    return summarize(spark, results, "model_name", "status", *counts)
 
 
 def run_all_models_with_quarantine(
@@ -66,11 +60,32 @@ def run_all_models_with_quarantine(
     """Build every model from dirty sources, setting aside the rows that would fail a test."""
     results = Run.over(spark, data_dir, warehouse, quarantine=True).execute_all()
     raise_on_failure(results)
-    return _summary(
-        spark,
-        results,
-        "model_name string, row_count bigint, quarantined_rows bigint, tests_passed int",
-    )
+    return summarize(spark, results, "model_name", "row_count", "quarantined_rows", "tests_passed")
+
+
+def run_incremental_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the incremental order model on the source, then on the deliveries, and return it.
+
+    The model is the same both times: the first run creates its table and the second merges.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for source in ("raw_orders", "raw_order_updates"):
+        arrived = {"raw_orders": read_source(spark, data_dir, source).select(*ORDERS.names)}
+        run = Run(warehouse, arrived.get, Project([INCREMENTAL_ORDERS]))
+        raise_on_failure(run.execute_all())
+    return run.stored_rows(INCREMENTAL_ORDERS.name)
+
+
+def logged_check_results(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and test every model, then read each test's record from the warehouse's run log."""
+    run = Run.over(spark, data_dir, warehouse)
+    run.store_and_test(*run.project.models)
+    records = check_results(run_log.read(run.warehouse))
+    return records.select("check_name", "passed", "message", "severity")
 
 
 def resume_run_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +96,7 @@ def resume_run_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     first = Run.over(spark, data_dir)
     models = first.project.models
-    first.store(*(name for name in models if models[name].layer == "staging"), command="run")
+    first.store(*(name for name in models if models[name].layer == "staging"))
     first.table("customer_orders").write_draft(first.select("customer_orders"))
 
     second = dataclasses.replace(first, attempt=2)
@@ -89,6 +104,6 @@ def resume_run_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         result.model_name: second.stored_rows(result.model_name).agg(
             F.lit(result.attempt).alias("attempt"), F.count("*").alias("row_count")
         )
-        for result in second.store(*models, command="run")
+        for result in second.store(*models)
     }
     return union_labelled(published, "model_name")

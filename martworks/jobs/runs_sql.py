@@ -59,3 +59,21 @@ RESUMED_RUN_SUMMARY = f"""
 SELECT model_name, if(starts_with(model_name, 'stg_'), 1, 2) AS attempt, row_count
 FROM ({MODEL_ROW_COUNTS})
 """
+
+INCREMENTALLY_BUILT_ORDERS = """
+SELECT * EXCLUDE (change_id, batch_no, received_at)
+FROM (FROM raw_orders UNION ALL BY NAME FROM raw_order_updates)
+WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY change_id IS NULL, updated_at DESC NULLS LAST, customer_id DESC NULLS LAST,
+             order_date DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST,
+             currency DESC NULLS LAST
+) = 1
+"""
+
+LOGGED_TEST_OUTCOMES = f"""
+SELECT check_name, failures = 0 AS passed,
+       if(passed, '', failures || ' failures') AS message, 'ERROR' AS severity
+FROM ({TEST_FAILURES})
+"""

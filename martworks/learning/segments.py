@@ -58,7 +58,8 @@ def with_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "customers"}
-        return KMeans(k=segments, seed=seed, **settings).fit(points)
+        # Unlike the default solver, this one copes with finding fewer centres than asked for.
+        return KMeans(k=segments, seed=seed, solver="row", **settings).fit(points)
 
     fits = in_parallel(habits.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -74,8 +74,8 @@ def identity_groups(customer_rows: DataFrame) -> DataFrame:
     other, so an address that very many accounts share gives one link per account.
     """
     ids = _identified(customer_rows)
-    holders = ids.select(F.col("customer_id").alias("a"), usable_email(F.col("email")).alias("email"))
-    holders = holders.dropna()
+    address = usable_email(F.col("email")).alias("email")
+    holders = ids.select(F.col("customer_id").alias("a"), address).dropna()
     ranges = holders.groupBy("email").agg(F.min("a").alias("b"), F.max("a").alias("last"))
     shared = materialize(ranges.where(F.col("b") != F.col("last")).drop("last"))
     labels = connected_components(skew_join(holders, shared, ["email"], "inner"))
@@ -83,11 +83,11 @@ def identity_groups(customer_rows: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = skew_join(labels, sizes, ["component"], "inner").withColumnRenamed("node", "customer_id")
+    linked = skew_join(labels, sizes, ["component"], "inner")
     return (
         ids.select("customer_id")
         .distinct()
-        .join(linked, "customer_id", "left")
+        .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("group_id", "customer_id").alias("group_id"),

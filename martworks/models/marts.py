@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.combine import union_all
 from martworks.operators.skew import skew_join
-from martworks.sources.raw import ORDERS
 
-CUSTOMER_DETAILS = ("customer_name", "customer_email", "customer_region")
+ENRICHED_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "customer_name",
+    "customer_email",
+    "customer_region",
+    "order_date",
+    "status",
+    "amount",
+    "currency",
+    "updated_at",
+)
 
 
-def customer_details(customers: DataFrame) -> DataFrame:
-    """The customer columns that enrich an order, under the names they have in the mart."""
-    return customers.select(
-        "customer_id",
-        "customer_name",
-        F.col("email").alias("customer_email"),
-        F.col("region").alias("customer_region"),
-    )
-
-
-def customer_orders(
-    orders: DataFrame, customers: DataFrame, how: str = "left", keep: tuple[str, ...] = ()
-) -> DataFrame:
+def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's details, which are null if the customer is unknown.
 
     An id that ``customers`` holds twice doubles its orders; the uniqueness tests are there to
-    catch that. ``keep`` names further columns of ``orders`` to put first.
+    catch that.
     """
-    details = customer_details(customers)
-    joined = skew_join(orders, details, ["customer_id"], how, right_repeats=True)
-    order_id, customer_id, *rest = ORDERS.names
-    return joined.select(*keep, order_id, customer_id, *CUSTOMER_DETAILS, *rest)
+    return with_customer_details(orders, customers).select(*ENRICHED_COLUMNS)
 
 
-def order_totals() -> list[Column]:
-    """The aggregates that every per-customer mart starts with."""
-    return [
-        F.count("*").alias("order_count"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
-    ]
+def with_customer_details(
+    rows: DataFrame, customers: DataFrame, how: str = "left", keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to their customer's name, email and region. The options are ``skew_join``'s."""
+    details = customers.select(
+        "customer_id",
+        "customer_name",
+        F.col("email").alias("customer_email"),
+        F.col("region").alias("customer_region"),
+    )
+    return skew_join(rows, details, ["customer_id"], how, right_repeats=True, keyed_like=keyed_like)
 
 
 def orders(staged_orders: DataFrame) -> DataFrame:
@@ -50,5 +50,30 @@ def orders(staged_orders: DataFrame) -> DataFrame:
     Numbering a customer's orders from 1 always ends at their count, so no window is needed.
     That leaves a plain aggregation, in which even a hot customer costs one row per task.
     """
-    totals = staged_orders.groupBy("customer_id").agg(*order_totals())
-    return totals.withColumn("max_order_seq", F.col("order_count"))
+    return staged_orders.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("amount").alias("avg_amount"),
+        F.count("*").alias("max_order_seq"),
+    )
+
+
+def with_orders_added(totals: DataFrame | None, new_orders: DataFrame) -> DataFrame:
+    """The new totals of the customers that have ``new_orders``, given earlier results if any."""
+    entries = new_orders.selectExpr(
+        "customer_id",
+        "1 AS order_count",
+        "int(amount IS NOT NULL) AS amount_count",
+        "amount AS total_amount",
+        "order_date AS last_order_date",
+        "true AS is_new",
+    )
+    if totals is not None:
+        entries = union_all([entries, totals])
+    added = entries.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in ("order_count", "amount_count", "total_amount")),
+        F.try_divide(F.sum("total_amount"), F.sum("amount_count")).alias("avg_amount"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    return added.where("is_new").drop("is_new")

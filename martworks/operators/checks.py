@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.text import names_where, sql_literal
-from martworks.operators.combine import all_of, union_all
+from martworks.operators.combine import aggregate_to_rows, all_of, union_all
 from martworks.operators.skew import skew_join
 from martworks.scratch import materialize
 
@@ -84,37 +84,33 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     labels = [check.label for check in checks]
     if len(set(labels)) < len(labels):
         raise ValueError(f"two tests share a name: {labels}")
-    counters = {"row_count": F.count("*")}
-    counters |= {check.label: F.count_if(breaks(check)) for check in checks if check.violation}
-    counted = [counter.alias(name) for name, counter in counters.items()]
+    counters = {"row_count": "count(*)"}
+    counters |= {check.label: f"count_if({check.violation})" for check in checks if check.violation}
+    counted = [F.expr(f"{counter} AS `{name}`") for name, counter in counters.items()]
     uniques = [check for check in checks if not check.violation]
     if not uniques:
         return rows.agg(*counted)
 
-    tallies = union_all(
-        rows.groupBy(F.col(check.column).alias("_value"))
-        .agg(F.count("*").alias("_rows"), *(counted if check is uniques[0] else ()))
-        .withColumn(check.label, (F.col("_value").isNotNull() & (F.col("_rows") > 1)).cast("long"))
-        .drop("_value", "_rows")
-        for check in uniques
-    )
-    return tallies.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["row_count", *labels])
-    )
+    def per_value(check: Check) -> DataFrame:
+        repeated = F.expr(f"int(`{check.column}` IS NOT NULL AND count(*) > 1) AS `{check.label}`")
+        return rows.groupBy(check.column).agg(repeated, *(counted if check is uniques[0] else ()))
+
+    tallies = union_all(map(per_value, uniques))
+    return tallies.selectExpr(*(f"zeroifnull(sum(`{n}`)) AS `{n}`" for n in ["row_count", *labels]))
 
 
 def check_report(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
     """One row per test: ``check_name``, ``failures``, ``passed`` and ``severity``."""
     results = (
-        F.struct(
-            F.lit(check.name(model)).alias("check_name"),
-            F.col(check.label).alias("failures"),
-            (F.col(check.label) == 0).alias("passed"),
-            F.lit(check.severity).alias("severity"),
-        )
+        {
+            "check_name": sql_literal(check.name(model)),
+            "failures": f"sum(`{check.label}`)",
+            "passed": f"sum(`{check.label}`) = 0",
+            "severity": sql_literal(check.severity),
+        }
         for check in checks
     )
-    return count_failures(rows, checks).select(F.inline(F.array(*results)))
+    return aggregate_to_rows(count_failures(rows, checks), results)
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

@@ -43,6 +43,13 @@ def join_on_key(
     return joined.drop(*renamed.values())
 
 
+def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Aggregate once, into one row per mapping of column names to SQL aggregates."""
+    fields = (", ".join(f"{sql} AS {name}" for name, sql in result.items()) for result in results)
+    structs = ", ".join(f"struct({listed})" for listed in fields)
+    return rows.selectExpr(f"array({structs}) AS results").selectExpr("inline(results)")
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martworks.operators.skew import skew_join
 from martworks.scratch import materialize
+from martworks.session import fits_broadcast
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,10 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    labels = steps.pop()
-    while steps:
-        labels = materialize(_relabelled(steps.pop(), "component", labels))
-    return labels
+    # Going backwards, each large step is joined once. Small ones are all looked up in one pass.
+    later: list[DataFrame] = []
+    for step in reversed(steps):
+        if step is not steps[0] and fits_broadcast(step):
+            later.insert(0, step)
+            continue
+        for labels in later:
+            step = _relabelled(step, "component", labels)
+        later = [materialize(step) if later else step]
+    return later[0]
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

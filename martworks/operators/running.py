@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martworks.functions.text import sql_names
 from martworks.operators.combine import join_on_key
 from martworks.operators.skew import SAMPLED_ROWS_PER_SLICE, slice_sample
 from martworks.scratch import materialize
@@ -199,9 +200,9 @@ class Ordering:
         marked = marked.withColumn("_slice", F.lit(0))
         # A binary search, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_slice") + 2**bit
-            passed = F.get("_cuts", further - 1) < F.struct(*self.order)
-            marked = marked.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+            further = f"_slice + {2**bit}"
+            passed = f"get(_cuts, {further} - 1) < struct({sql_names(self.order)})"
+            marked = marked.withColumn("_slice", F.expr(f"if({passed}, {further}, _slice)"))
         return marked.drop("_cuts")
 
 

@@ -60,6 +60,7 @@ def skew_join(
     how: str = "left",
     null_safe: bool = False,
     right_repeats: bool = False,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join in which no hot key of ``left``, null included, lands in a single task.
 
@@ -67,6 +68,8 @@ def skew_join(
     salted: its left rows are dealt out over several salts and its right rows are repeated for
     each. If ``right_repeats`` its keys too, its hot keys are salted likewise. All other keys
     are joined as usual, and the result equals that of a plain join.
+
+    If ``left`` is costly to compute, its hot keys can be sought in rows that are ``keyed_like`` it.
     """
     if how not in ("inner", "left") and (right_repeats or how not in ("semi", "anti")):
         raise ValueError(f"salting would change the result of this {how} join")
@@ -75,7 +78,7 @@ def skew_join(
 
     hot_left, hot_right = side_by_side(
         left.sparkSession,
-        lambda: hot_keys(left, key),
+        lambda: hot_keys(left if keyed_like is None else keyed_like, key),
         lambda: hot_keys(right.dropna(subset=list(key)), key) if right_repeats else None,
     )
     salts = []

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martworks.operators.combine import union_labelled
 from martworks.session import in_parallel
 from martworks.sources.csv_files import read_csv, write_csv
 from martworks.tables.warehouse import Warehouse
@@ -18,10 +20,14 @@ log = logging.getLogger(__name__)
 
 # Extracts are named like orders_20260101_063000.csv.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
+# The extracted marts, each with the column whose sum lets the partner verify the delivery.
+CONTROL_COLUMNS = {"orders": "total_amount", "customer_orders": "amount"}
 
 
 @dataclass(frozen=True)
 class Extract:
+    """One written table: a folder of CSV files, and the schema to read them by."""
+
     name: str
     file_name: str
     path: str
@@ -54,3 +60,19 @@ def write_extracts(
 def read_extract(spark: SparkSession, extract: Extract) -> DataFrame:
     """An extract's rows as a consumer gets them."""
     return read_csv(spark, extract.path, extract.schema)
+
+
+def deliver_marts(
+    warehouse: Warehouse, stamp: datetime, outbound_dir: str | None = None
+) -> DataFrame:
+    """Extract both stored marts, and return a manifest that is counted from the written files."""
+    marts = {name: warehouse.read(f"marts.{name}") for name in CONTROL_COLUMNS}
+    figures = {
+        extract.name: read_extract(warehouse.spark, extract).agg(
+            F.lit(extract.file_name).alias("file_name"),
+            F.count("*").alias("row_count"),
+            F.sum(CONTROL_COLUMNS[extract.name]).alias("amount_sum"),
+        )
+        for extract in write_extracts(warehouse, marts, stamp, outbound_dir)
+    }
+    return union_labelled(figures, "mart")

@@ -19,7 +19,6 @@ from martworks.operators.latest import latest_per_key
 from martworks.session import side_by_side
 from martworks.sources.deliveries import Delivery, Feed
 from martworks.tables.compaction import compact_if_due
-from martworks.tables.reading import scan
 from martworks.tables.table import MissingTable, Table
 from martworks.tables.versions import Draft, Version
 
@@ -134,7 +133,7 @@ def sound_deliveries(feed: Feed) -> tuple[Feed, list[Refusal]]:
 def merge_effects(table: Table, merge: Merge) -> tuple[int, int, int]:
     """How many keys a merge inserted, changed and left unchanged, in a table without precedence."""
     key = list(table.layout.key)
-    added = scan(table.spark, merge.after.schema, merge.after.parts[-1:])
+    added = table.scan(merge.after.schema, merge.after.parts[-1:])
     if merge.before is None:
         return added.count(), 0, 0
     row = F.struct(*added.columns)

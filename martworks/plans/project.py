@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.models import marts, staging, synthetic
-from martworks.operators.checks import Check, not_null, unique
+from martworks.models.orders import current_orders
+from martworks.operators.checks import Check, accepted_values, not_null, satisfies, unique
+from martworks.sources.raw import ORDER_STATUSES
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,22 @@ ORDERS = Model(
 
 PROJECT = Project([STG_RAW_ORDERS, STG_RAW_CUSTOMERS, STG_SALES, CUSTOMER_ORDERS, ORDERS])
 
+# For a source that delivers only new and changed orders, which each run then merges.
+INCREMENTAL_ORDERS = Model(
+    name="incremental_orders",
+    layer="intermediate",
+    inputs=("raw_orders",),
+    select=current_orders,
+    checks=(
+        not_null("order_id"),
+        unique("order_id"),
+        not_null("customer_id", "WARN"),
+        accepted_values("status", ORDER_STATUSES, "WARN"),
+        satisfies("amount", "amount >= 0", "WARN"),
+    ),
+    merge_key=("order_id",),
+)
+
 
 def skew_workload(
     spark: SparkSession, order_count: int = synthetic.DEFAULT_ORDER_COUNT, repeatable: bool = False

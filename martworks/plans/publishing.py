@@ -23,7 +23,9 @@ class Candidate:
     live: Version | None
 
 
-def publish_passing_deliveries(table: Table, feed: Feed, checks: Sequence[Check]) -> list[Candidate]:
+def publish_passing_deliveries(
+    table: Table, feed: Feed, checks: Sequence[Check]
+) -> list[Candidate]:
     """Offer each delivery that is newer than the live one, oldest first, as the whole table."""
     live_batch = table.note("batch_no")
     newer = feed.only(lambda delivery: live_batch is None or delivery.batch_no > live_batch)

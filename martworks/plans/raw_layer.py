@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import functions as F
 
+from martworks.files import Files
 from martworks.operators.combine import literal_rows
+from martworks.sources import raw
 from martworks.sources.deliveries import Feed
-from martworks.sources.raw import ENVELOPE, RAW_KEYS, SCHEMAS, require_columns
 from martworks.tables.table import Table
 from martworks.tables.versions import Draft, Version
 from martworks.tables.warehouse import Warehouse
@@ -17,12 +18,19 @@ from martworks.tables.warehouse import Warehouse
 def set_up(warehouse: Warehouse) -> dict[str, Table]:
     """Create the layers' databases and the empty raw tables. Whatever exists is kept."""
     warehouse.create_layers()
-    tables = {name: warehouse.table(f"raw.{name}") for name in RAW_KEYS}
+    tables = {name: warehouse.table(f"raw.{name}") for name in raw.RAW_KEYS}
     for name, table in tables.items():
-        table.create(SCHEMAS[name])
+        table.create(raw.SCHEMAS[name])
     return tables
 
 
+def append_source(table: Table, data_dir: str, name: str) -> Version:
+    """Append a source's files, once per folder. Files with undeclared columns are refused."""
+    rows = raw.read_verified_source(table.spark, data_dir, name)
+    load_id = Files(table.spark, data_dir).absolute(raw.source_path(data_dir, name))
+    return table.append(rows, load_id)
+
+
 def insert_rows(table: Table, rows: Iterable[Sequence]) -> Version:
     """Append a few hand-written rows, such as seed data, in the table's own column types."""
     return table.append(literal_rows(table.spark, rows, table.read().schema))
@@ -30,7 +38,7 @@ def insert_rows(table: Table, rows: Iterable[Sequence]) -> Version:
 
 def write_delivery_drafts(table: Table, feed: Feed) -> list[Draft]:
     """Write each delivery's records, unchanged and without the feed's own columns, as a draft."""
-    records = feed.rows.withColumn("_batch_no", F.col("batch_no")).drop(*ENVELOPE.names)
+    records = feed.rows.withColumn("_batch_no", F.col("batch_no")).drop(*raw.ENVELOPE.names)
     return table.write_drafts(records, "_batch_no", feed.batch_numbers)
 
 
@@ -41,7 +49,7 @@ def append_deliveries(table: Table, feed: Feed) -> None:
     """
     pending = feed.only(lambda delivery: not table.has_loaded(delivery.load_id))
     if head := table.current():
-        require_columns(feed.rows.drop(*ENVELOPE.names).schema, head.schema, table.name)
+        raw.require_columns(feed.rows.drop(*raw.ENVELOPE.names).schema, head.schema, table.name)
     with table.registering_once():
         for delivery, draft in zip(pending.deliveries, write_delivery_drafts(table, pending)):
             table.append(draft, delivery.load_id, {"batch_no": delivery.batch_no})

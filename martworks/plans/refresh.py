@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.models.customers import DETAILS
-from martworks.models.marts import customer_orders
+from martworks.models.marts import ENRICHED_COLUMNS, customer_orders, with_customer_details
 from martworks.operators.combine import join_on_key, union_all
+from martworks.scratch import materialize
+from martworks.session import fits_broadcast
 from martworks.tables.changes import touched_rows
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
@@ -25,7 +27,7 @@ ENRICHED_LAYOUT = Layout(KEY, unique=False, null_is_key=True)
 
 # Amounts are added up in whole ten-thousandths, so that taking one back leaves no trace.
 UNITS = 10_000
-MAX_EXACT_AMOUNT = 1e11
+MAX_EXACT_AMOUNT = 10**11
 LEDGER = ("order_count", "amount_count", "amount_units", "inexact_count", "inexact_amount")
 
 
@@ -37,10 +39,9 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     """
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
-        moves = _entries(new, 1).unionByName(_entries(old, -1)).withColumn("moved", F.lit(True))
-        ledger = union_all([moves, mart.read(stored).select(*KEY, *LEDGER)])
-        balances = ledger.groupBy(*KEY).agg(*_sums(), F.bool_or("moved").alias("moved"))
-        draft = mart.write_draft(_with_totals(balances.where("moved")))
+        held = mart.read(stored).selectExpr(*KEY, *LEDGER, "false AS is_affected")
+        entries = union_all([held, _entries(new, 1), _entries(old, -1)])
+        draft = mart.write_draft(_with_totals(_balances(entries)))
         written = mart.read_draft(draft)
         if written.where(F.col("inexact_count") > 0).isEmpty():
             return draft
@@ -50,7 +51,7 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
         return mart.write_draft(_with_totals(corrected))
 
     def in_full(rows: DataFrame) -> DataFrame:
-        return _with_totals(_entries(rows, 1).groupBy(*KEY).agg(*_sums()))
+        return _with_totals(_balances(_entries(rows, 1)))
 
     _refresh(mart, orders, in_full, changes)
 
@@ -63,7 +64,10 @@ def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) ->
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
         changed = join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True)
-        return mart.write_draft(customer_orders(orders, changed, how="inner"))
+        if not fits_broadcast(changed):
+            changed = materialize(changed)
+        enriched = with_customer_details(orders, changed, "inner")
+        return mart.write_draft(enriched.select(*ENRICHED_COLUMNS))
 
     _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes)
 
@@ -87,30 +91,33 @@ def _refresh(
 
 def _entries(orders: DataFrame, sign: int) -> DataFrame:
     """What each order adds to its customer's ledger, or with a ``sign`` of -1 takes from it."""
-    amount = F.col("amount")
-    units = F.rint(amount * UNITS)
-    is_exact = (F.abs(amount) < MAX_EXACT_AMOUNT) & (units / UNITS == amount)
-    return orders.select(
+    units = f"rint(amount * {UNITS})"
+    is_exact = f"(abs(amount) < {MAX_EXACT_AMOUNT} AND {units} / {UNITS} = amount)"
+    return orders.selectExpr(
         *KEY,
-        F.lit(sign).alias("order_count"),
-        F.when(amount.isNotNull(), sign).otherwise(0).alias("amount_count"),
-        F.when(is_exact, sign * units.cast("long")).cast("decimal(38,0)").alias("amount_units"),
-        F.when(~is_exact, sign).otherwise(0).alias("inexact_count"),
-        F.when(~is_exact, sign * amount).alias("inexact_amount"),
+        f"{sign}L AS order_count",
+        f"if(amount IS NULL, 0, {sign}L) AS amount_count",
+        f"CAST(if({is_exact}, {sign} * bigint({units}), 0) AS decimal(38, 0)) AS amount_units",
+        f"if(NOT {is_exact}, {sign}L, 0) AS inexact_count",
+        f"if(NOT {is_exact}, {sign} * amount, 0) AS inexact_amount",
+        "true AS is_affected",
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum(column).alias(column) for column in LEDGER]
+def _balances(entries: DataFrame) -> DataFrame:
+    """The sums of the entries of each affected customer."""
+    sums = [F.expr(f"sum({column}) AS {column}") for column in LEDGER]
+    balances = entries.groupBy(*KEY).agg(*sums, F.bool_or("is_affected").alias("is_affected"))
+    return balances.where("is_affected")
 
 
 def _with_totals(balances: DataFrame) -> DataFrame:
-    inexact = F.when(F.col("inexact_count") > 0, F.col("inexact_amount")).otherwise(0.0)
-    has_amounts = F.col("amount_count") > 0
-    total = F.when(has_amounts, F.zeroifnull("amount_units").cast("double") / UNITS + inexact)
-    return balances.withColumn("inexact_amount", inexact).select(
+    inexact = "if(inexact_count > 0, inexact_amount, 0)"
+    total = f"if(amount_count > 0, double(amount_units) / {UNITS} + {inexact}, NULL)"
+    return balances.selectExpr(
         *KEY,
-        *LEDGER,
-        total.alias("total_amount"),
-        F.try_divide(total, "amount_count").alias("avg_amount"),
+        *LEDGER[:-1],
+        f"{inexact} AS inexact_amount",
+        f"{total} AS total_amount",
+        f"try_divide({total}, amount_count) AS avg_amount",
     )

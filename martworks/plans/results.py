@@ -1,24 +1,36 @@
-"""What running a model came to, and the record of it that the warehouse keeps."""
+"""What running a model came to."""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators.checks import Check, count_failures
+from martworks.operators.combine import literal_rows
 
 log = logging.getLogger(__name__)
 
-PACKAGE = "martworks"
+# What a summary can show of a model's result.
+SUMMARY_TYPES = {
+    "model_name": "string",
+    "command": "string",
+    "status": "string",
+    "succeeded": "boolean",
+    "row_count": "bigint",
+    "quarantined_rows": "bigint",
+    "test_count": "int",
+    "tests_passed": "int",
+    "error_detail": "string",
+}
 
 
 @dataclass(frozen=True)
 class CheckResult:
+    """The outcome of one test, with a query that shows what failed."""
+
     name: str
     failures: int
     severity: str
@@ -71,11 +83,15 @@ class ModelResult:
     def tests_passed(self) -> int | None:
         return None if self.checks is None else sum(check.passed for check in self.checks)
 
+    @property
+    def exception_text(self) -> str | None:
+        return f"{type(self.error).__name__}: {self.error}" if self.error else None
+
     @property
     def error_detail(self) -> str | None:
         """The exception, or each failed test with its number of failures; None if all is well."""
         if self.error:
-            return f"exception: {self.error!r}"
+            return f"exception: {self.exception_text}"
         failed = sorted((c.name, c.failures) for c in self.checks or () if c.status == "fail")
         return "; ".join(f"{name}: {failures}" for name, failures in failed) or None
 
@@ -88,39 +104,6 @@ class ModelResult:
         detail = f" ({self.error_detail})" if self.error_detail else ""
         log.log(level, "%s %s: %s%s", self.command, self.model_name, self.status, detail)
 
-    def to_record(self, record_id: int, started_at: datetime, seconds: float) -> str:
-        """One line of JSON in the layout of the ``run_results`` source."""
-        model_status = "success" if self.status == "failed" else self.status
-        entries = [
-            {
-                "unique_id": f"model.{PACKAGE}.{self.model_name}",
-                "status": model_status,
-                "message": None if self.row_count is None else f"{self.row_count} rows",
-                "execution_time": seconds,
-            }
-        ]
-        entries += [
-            {
-                "unique_id": f"test.{PACKAGE}.{check.name}",
-                "status": check.status,
-                "message": None if check.passed else f"{check.failures} failures",
-                "severity": check.severity,
-                "compiled_code": check.sql,
-            }
-            for check in self.checks or ()
-        ]
-        return json.dumps(
-            {
-                "run_id": record_id,
-                "model_name": self.model_name,
-                "command": self.command,
-                "started_at": started_at.isoformat(),
-                "succeeded": self.succeeded,
-                "runner_error": repr(self.error) if self.error else None,
-                "results_json": json.dumps({"metadata": {}, "results": entries}),
-            }
-        )
-
 
 def run_tests(
     rows: DataFrame, table_name: str, checks: Sequence[Check], command: str = "test"
@@ -135,6 +118,12 @@ def run_tests(
     return ModelResult(model_name, command, counts.row_count, outcomes)
 
 
+def summarize(spark: SparkSession, results: Iterable[ModelResult], *columns: str) -> DataFrame:
+    """One row per result, with the chosen ``columns`` of ``SUMMARY_TYPES``."""
+    rows = ([getattr(result, column) for column in columns] for result in results)
+    return literal_rows(spark, rows, ", ".join(f"{c} {SUMMARY_TYPES[c]}" for c in columns))
+
+
 class RunFailed(RuntimeError):
     """Some models did not succeed; ``results`` has the outcome of every model of the run."""
 

@@ -5,25 +5,23 @@ from __future__ import annotations
 import dataclasses
 import functools
 import logging
-import secrets
 import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.time import load_instant
 from martworks.operators.checks import require_sound_keys
+from martworks.plans import run_log
 from martworks.plans.project import PROJECT, Model, Project
 from martworks.plans.quarantine import write_split_drafts
 from martworks.plans.results import ModelResult, raise_on_error, run_tests
-from martworks.session import WAREHOUSE_ZONE, in_parallel
-from martworks.sources.raw import RUN_RESULTS, read_source
+from martworks.session import in_parallel, local_time
+from martworks.sources.raw import read_source
 from martworks.tables.compaction import compact_if_due
-from martworks.tables.reading import apply_changes
 from martworks.tables.table import Table
 from martworks.tables.versions import Draft, Layout
 from martworks.tables.warehouse import Warehouse
@@ -34,6 +32,10 @@ log = logging.getLogger(__name__)
 COMMANDS = ("run", "test", "build")
 
 
+def new_run_id() -> str:
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class Run:
     """One run over a project's models.
@@ -46,12 +48,10 @@ class Run:
     # Gives a source by name. By default the sources are the warehouse's raw tables.
     sources: Callable[[str], DataFrame] | None = None
     project: Project = PROJECT
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     attempt: int = 1
     # The instant for the audit columns; by default the time of each model's write.
     loaded_at: datetime | None = None
-    # Whether a model whose tests failed holds back the models that read it.
-    skip_after_failed_tests: bool = True
     # Whether a build tests the new version first and keeps the old one live if it fails.
     publish_only_if_passed: bool = False
     # Whether models that read sources set aside the rows that would break their tests.
@@ -91,9 +91,8 @@ class Run:
         error. Only an unknown model or command raises here.
         """
         model = self.project.model(name)
-        if command not in COMMANDS:
-            raise ValueError(f"unknown command {command!r}; choose from {', '.join(COMMANDS)}")
-        started_at, clock = self._now(), time.monotonic()
+        require_command(command)
+        started_at, clock = local_time(), time.monotonic()
         try:
             result = self._execute(model, command)
         except Exception as error:
@@ -109,24 +108,31 @@ class Run:
         Models that do not depend on each other run at the same time and fail independently.
         A model that reads one that did not succeed is skipped, and its table is left as it is.
         """
-        names = list(self.project.models if names is None else names)
+        names = list(self.project.models if names is None else dict.fromkeys(names))
         results: dict[str, ModelResult] = {}
 
+        def waits_for(name: str) -> set[str]:
+            return set() if command == "test" else set(self.project.needs(name)).intersection(names)
+
         def execute_or_skip(name: str) -> ModelResult:
-            upstream = (results[needed] for needed in self.project.needs(name) if needed in results)
-            if command != "test" and any(map(self._holds_back, upstream)):
-                return self._recorded(ModelResult(name, command, skipped=True), self._now(), 0.0)
-            return self.execute(name, command)
+            if all(results[needed].succeeded for needed in waits_for(name)):
+                return self.execute(name, command)
+            return self._recorded(ModelResult(name, command, skipped=True), local_time(), 0.0)
 
         while waiting := [name for name in names if name not in results]:
-            ready = [name for name in waiting if set(self.project.needs(name)).isdisjoint(waiting)]
+            ready = [name for name in waiting if waits_for(name).isdisjoint(waiting)]
             results.update(zip(ready, in_parallel(self.warehouse.spark, execute_or_skip, ready)))
         return [results[name] for name in names]
 
-    def store(self, *names: str, command: str = "build") -> list[ModelResult]:
-        """Store ``names`` and all that they read. Failed tests are reported but stop nothing."""
-        lenient = dataclasses.replace(self, skip_after_failed_tests=False)
-        results = lenient.execute_all(self.project.with_upstream(*names), command)
+    def store(self, *names: str) -> list[ModelResult]:
+        """Store ``names`` and all that they read, without testing. Raises if one cannot be."""
+        results = self.execute_all(self.project.with_upstream(*names), "run")
+        raise_on_error(results)
+        return results
+
+    def store_and_test(self, *names: str) -> list[ModelResult]:
+        """Store ``names`` and all that they read, then test each. Failed tests stop nothing."""
+        results = self.execute_all([stored.model_name for stored in self.store(*names)], "test")
         raise_on_error(results)
         return results
 
@@ -139,9 +145,8 @@ class Run:
         draft, set_aside = self._write_drafts(model, table, merges)
         tested = None
         if command == "build" and self.publish_only_if_passed:
-            candidate = table.read_draft(draft)
-            if merges:
-                candidate = apply_changes(table.read(), table.current(), [draft.part])
+            head = table.current()
+            candidate = table.read(head.with_draft(draft)) if merges else table.read_draft(draft)
             tested = run_tests(candidate, table.name, model.checks, command)
             if not tested.succeeded:
                 return tested
@@ -186,28 +191,12 @@ class Run:
             return self.table(name).read()
         return self.sources(name) if self.sources else self.warehouse.read(f"raw.{name}")
 
-    def _holds_back(self, upstream: ModelResult) -> bool:
-        if upstream.status == "failed":
-            return self.skip_after_failed_tests or self.publish_only_if_passed
-        return not upstream.succeeded
-
     def _recorded(self, result: ModelResult, started_at: datetime, seconds: float) -> ModelResult:
         result.report()
-        record_id = secrets.randbits(63)
-        path = f"{_run_log_folder(self.warehouse)}/{record_id}.json"
-        self.warehouse.files.create_once(path, result.to_record(record_id, started_at, seconds))
+        run_log.record(self.warehouse, result, started_at, seconds)
         return result
 
-    @staticmethod
-    def _now() -> datetime:
-        return datetime.now(ZoneInfo(WAREHOUSE_ZONE)).replace(tzinfo=None)
-
-
-def read_run_log(warehouse: Warehouse) -> DataFrame:
-    """One row per model that a run has handled here, in the layout of ``run_results``."""
-    warehouse.files.make_folder(_run_log_folder(warehouse))
-    return warehouse.spark.read.schema(RUN_RESULTS).json(_run_log_folder(warehouse))
-
 
-def _run_log_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/_runs/results"
+def require_command(command: str) -> None:
+    if command not in COMMANDS:
+        raise ValueError(f"unknown command {command!r}; choose from {', '.join(COMMANDS)}")

@@ -2,55 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from martworks.functions.text import is_blank
+from martworks.functions.text import sql_literal
 from martworks.operators.checks import accepted_values, breaks
+from martworks.operators.combine import aggregate_to_rows
 from martworks.sources.raw import column_types
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: nulls, exact distinct values, blanks, and whether it is a key."""
 
-    def figures(field: StructField) -> Column:
-        value, is_text = F.col(field.name), isinstance(field.dataType, StringType)
-        blanks = F.count_if(is_blank(value)) if is_text else F.lit(None)
-        longest = F.max(F.length(value)) if is_text else F.lit(None)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            blanks.cast("long").alias("blank_count"),
-            longest.cast("int").alias("max_length"),
-        )
-
-    profile = rows.agg(F.array(*map(figures, rows.schema)).alias("columns"))
-    return profile.select(F.inline("columns")).withColumn(
-        "is_key", F.col("distinct_count") == F.col("row_count")
-    )
+    def figures(field: StructField) -> dict[str, str]:
+        value = f"`{field.name}`"
+        text = isinstance(field.dataType, StringType)
+        return {
+            "column_name": sql_literal(field.name),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({value})",
+            "distinct_count": f"count(DISTINCT {value})",
+            "blank_count": f"count_if(trim({value}) = '')" if text else "bigint(NULL)",
+            "max_length": f"max(length({value}))" if text else "int(NULL)",
+            "is_key": f"count(DISTINCT {value}) = count(*)",
+        }
+
+    return aggregate_to_rows(rows, map(figures, rows.schema))
 
 
 def column_inventory(rows: DataFrame) -> DataFrame:
     """Per column: its place from 1, its type, and the numbers of rows and of nulls."""
     columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(place).alias("column_no"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-        )
+        {
+            "column_name": sql_literal(name),
+            "column_no": str(place),
+            "data_type": sql_literal(data_type),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count(`{name}`)",
+        }
         for place, (name, data_type) in enumerate(column_types(rows.schema), start=1)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return aggregate_to_rows(rows, columns)
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null key values in several rows, telling plain repeats from conflicting versions."""
-    variants = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    variants = rows.dropna(subset=key).groupBy(*rows.columns).agg(F.count("*").alias("_n"))
     return (
         variants.groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("_n").alias("n_records"), F.count("*").alias("n_variants"))

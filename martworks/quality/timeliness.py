@@ -97,13 +97,14 @@ def daily_volume(rows: DataFrame, day: str, baseline_days: int = BASELINE_DAYS)
     counts = rows.where(F.col(day).isNotNull()).groupBy(day).count()
     span = counts.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     offset = F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset")
-    calendar = span.select("first", offset).select(F.date_add("first", "offset").alias(day), "offset")
+    calendar = span.select("first", offset).withColumn(day, F.date_add("first", "offset"))
 
     # Each day hands its count to the days that it is a baseline for, which needs no global sort.
     handed_on = counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+    is_own, count = F.col("ahead") == 0, F.col("count")
     received = handed_on.groupBy(F.date_add(day, "ahead").alias(day)).agg(
-        F.sum(F.when(F.col("ahead") == 0, F.col("count"))).alias("own"),
-        F.sort_array(F.collect_list(F.when(F.col("ahead") > 0, F.col("count"))), False).alias("past"),
+        F.sum(F.when(is_own, count)).alias("own"),
+        F.sort_array(F.collect_list(F.when(~is_own, count)), asc=False).alias("past"),
     )
 
     def nth_largest(index: int) -> Column:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.files import Files
+from martworks.files import WITHOUT_MARKER, Files
 
 # All that this process writes to the shared folder goes into one subfolder of its own.
 SCRATCH_NAME = f"martworks-{uuid.uuid4().hex}"
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint, the result has column pruning and a true size for the choice of joins.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martworks.models import marts, staging
-from martworks.operators.combine import union_all
+from martworks.operators.combine import join_on_key
 from martworks.plans.merging import Merger
 from martworks.quality.timeliness import add_up_hourly_checks, hourly_checks
+from martworks.session import fits_broadcast
 from martworks.sources.raw import ORDERS
 from martworks.streaming.sinks import into_table
 from martworks.tables.changes import appended_rows
@@ -52,7 +53,8 @@ def enrich_orders(
 
     def enriched(rows: DataFrame) -> DataFrame:
         known = warehouse.read("raw.raw_customers") if customers is None else customers
-        return marts.customer_orders(unseen_changes(rows, table), known, keep=("change_id",))
+        joined = marts.with_customer_details(unseen_changes(rows, table), known, keyed_like=rows)
+        return joined.select("change_id", *marts.ENRICHED_COLUMNS)
 
     return into_table(order_changes, table, enriched)
 
@@ -63,23 +65,13 @@ def total_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse.table(ORDER_TOTALS, Layout(key, null_is_key=True))
 
     def totals(rows: DataFrame) -> DataFrame:
-        entries = rows.select(
-            *key,
-            F.lit(1).alias("order_count"),
-            F.col("amount").isNotNull().cast("int").alias("amount_count"),
-            F.col("amount").alias("total_amount"),
-            F.col("order_date").alias("last_order_date"),
-            F.lit(True).alias("is_new"),
-        )
-        if table.exists():
-            entries = union_all([entries, table.read()])
-        added = entries.groupBy(*key).agg(
-            *(F.sum(name).alias(name) for name in ("order_count", "amount_count", "total_amount")),
-            F.try_divide(F.sum("total_amount"), F.sum("amount_count")).alias("avg_amount"),
-            F.max("last_order_date").alias("last_order_date"),
-            F.bool_or("is_new").alias("is_new"),
-        )
-        return added.where("is_new").drop("is_new")
+        if not table.exists():
+            return marts.with_orders_added(None, rows)
+        stored, buyers = table.read(), rows.select(*key)
+        # A small increment picks its customers out of the mart, which is then not shuffled.
+        if fits_broadcast(buyers) and not fits_broadcast(stored):
+            stored = join_on_key(stored, buyers, key, "semi", null_safe=True)
+        return marts.with_orders_added(stored, rows)
 
     return into_table(orders, table, totals)
 

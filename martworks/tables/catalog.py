@@ -1,18 +1,20 @@
 """Showing tables in Spark's catalog, so that SQL finds them as ``database.table``.
 
-Only external tables and views are made, so no statement here can remove data.
+A table that is one folder is an external table, and a rebuild points it at the next folder. Any
+other is a view over external helper tables named ``table__<digest>``, and a write replaces the
+view. Nothing here is a managed table, so no statement can remove data.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
 import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from martworks.functions.text import sql_literal, sql_names
+from martworks.tables import merge_queries
 from martworks.tables.versions import Part, Version
 
 # Concurrent statements about one name would trip over each other's lookups.
@@ -25,103 +27,114 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(location)}")
 
 
-def bucketed_name(table: str, folder: str) -> str:
-    """The catalog's name for one bucketed folder of ``table``."""
-    return f"{table}__{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-
-
-def declare_bucketed(spark: SparkSession, table: str, version: Version) -> str:
-    """Return a name under which a version's base is read with its buckets known to Spark."""
-    base = version.parts[0]
-    name = bucketed_name(table, base.folder)
-    with _lock:
-        if not spark.catalog.tableExists(name):
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({version.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({sql_names(version.layout.key)}) INTO {base.buckets} BUCKETS "
-                f"LOCATION {sql_literal(base.folder)}"
-            )
-    return name
-
-
-def show_version(spark: SparkSession, name: str, version: Version) -> None:
-    """Make ``name`` stand for ``version``: a view if it has changes, else an external table.
-
-    While the kind and the columns stay the same this is one statement, seen at once by readers.
-    """
-    with _lock:
-        kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-        if version.has_changes or (version.layout.deleted_when and version.parts[0].size):
-            _forget(spark, name, None if kind == "VIEW" else kind)
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_view_query(spark, name, version)}")
-            return
-        location = sql_literal(_one_pattern(version.parts))
-        if kind == "EXTERNAL" and _has_columns(spark, name, version):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        _forget(spark, name, kind)
-        spark.sql(
-            f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
+class CatalogEntry:
+    """What the catalog holds for the table ``name``, whose files are in the folder ``root``."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark = spark
+        self.name = name
+        self.root = root
+        self._declared: set[str] = set()
+
+    def create_database(self) -> None:
+        create_database(self.spark, self.name.partition(".")[0], self.root.rpartition("/")[0])
+
+    def helper_name(self, *identity: str) -> str:
+        return f"{self.name}__{_digest(*identity)}"
+
+    def show(self, version: Version) -> None:
+        """Make the table's name stand for ``version``.
+
+        While its kind and columns stay the same this is one statement, seen at once by readers.
+        """
+        spark, name = self.spark, self.name
+        with _lock:
+            self.create_database()
+            kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else ""
+            location = sql_literal(version.parts[0].folder)
+            if version.layout.key or len(version.parts) > 1:
+                query = self.query(version)
+                self._forget("" if kind == "VIEW" else kind)
+                spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            elif kind == "EXTERNAL" and self._has_columns_of(version):
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            else:
+                self._forget(kind)
+                columns = version.schema.toDDL()
+                spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+
+    def query(self, version: Version) -> str:
+        """SQL for the rows of ``version``. The helper tables that it reads are declared."""
+        layout, columns = version.layout, version.schema.names
+        base, *changes = version.parts
+        if not (layout.key and changes):
+            rows = f"SELECT {sql_names(columns)} FROM {self.relation(version, version.parts)}"
+        elif not layout.unique:
+            sides = (self.relation(version, version.parts), self.relation(version, changes))
+            rows = merge_queries.last_written_groups(*sides, columns, layout)
+        elif base.size < sum(part.size for part in changes):
+            # Sparing so small a base a shuffle is not worth a join, nor are its buckets enough.
+            everything = self.relation(version, version.parts)
+            rows = merge_queries.standing_changes(everything, columns, layout)
+        else:
+            sides = (self.relation(version, [base]), self.relation(version, changes))
+            rows = merge_queries.merged_rows(*sides, columns, layout)
+        return f"SELECT * FROM ({rows}) WHERE {layout.is_live}"
+
+    def relation(self, version: Version, parts: Sequence[Part]) -> str:
+        """A subquery for all rows of ``parts``, with the ``_age`` of each row's part."""
+        if len(parts) == 1 and parts[0].buckets:
+            return f"(SELECT *, 1 AS _age FROM {self._bucketed(version, parts[0])})"
+        ids = ", ".join(sql_literal(_digest(part.folder)) for part in reversed(parts))
+        return (
+            f"(SELECT *, array_position(array({ids}), _part) AS _age "
+            f"FROM {self._partitioned(version, parts)} WHERE _part IN ({ids}))"
         )
 
-
-def _view_query(spark: SparkSession, name: str, version: Version) -> str:
-    """What ``Table.read`` gives for a keyed table, for readers that only have SQL."""
-    layout, (base, *changes) = version.layout, version.parts
-    columns, key = sql_names(version.schema.names), sql_names(layout.key)
-    is_live = f"({layout.deleted_when or 'false'}) IS NOT TRUE"
-    stored = declare_bucketed(spark, name, version) if base.buckets else f"parquet.`{base.folder}`"
-    if not version.has_changes:
-        return f"SELECT {columns} FROM {stored} WHERE {is_live}"
-
-    equals = "<=>" if layout.null_is_key else "="
-    same_key = " AND ".join(f"base.`{c}` {equals} changes.`{c}`" for c in layout.key)
-    places = " ".join(
-        f"WHEN contains(_metadata.file_path, {sql_literal(_own_name(part))}) THEN {place}"
-        for place, part in enumerate(changes, start=1)
-    )
-    contested = f"UNION ALL SELECT *, 0 FROM base SEMI JOIN changes ON {same_key}"
-    order = ", ".join(f"`{column}` DESC" for column in (*layout.precedence, "_part"))
-    return f"""
-        WITH base AS (SELECT {columns} FROM {stored}),
-        changes AS (
-            SELECT {columns}, CASE {places} END AS _part FROM parquet.`{_one_pattern(changes)}`
-        ),
-        ranked AS (
-            SELECT *, rank() OVER (PARTITION BY {key} ORDER BY {order}) AS _place
-            FROM (SELECT * FROM changes {contested if layout.precedence else ""})
-        )
-        SELECT * FROM base ANTI JOIN changes ON {same_key} WHERE {is_live}
-        UNION ALL
-        SELECT {columns} FROM ranked WHERE _place = 1 AND {is_live}
-    """
-
-
-def _has_columns(spark: SparkSession, name: str, version: Version) -> bool:
-    described = spark.sql(f"DESCRIBE TABLE {name}").collect()
-    declared = [(column.name, column.dataType.simpleString()) for column in version.schema]
-    return [(row.col_name, row.data_type) for row in described] == declared
-
-
-def _forget(spark: SparkSession, name: str, kind: str | None) -> None:
-    if kind == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    elif kind == "VIEW":
-        spark.sql(f"DROP VIEW {name}")
-    elif kind is not None:
-        raise ValueError(f"{name} is a {kind.lower()} table; replacing it would delete its data")
-
-
-def _own_name(part: Part) -> str:
-    """The end of a part's path, which no other part's path contains."""
-    return f"/{part.folder.rpartition('/data/')[2]}/"
-
-
-def _one_pattern(parts: Sequence[Part]) -> str:
-    """One location that matches exactly the folders of these parts."""
-    folders = [part.folder for part in parts]
-    if len(folders) == 1:
-        return folders[0]
-    parent = posixpath.commonprefix(folders).rpartition("/")[0]
-    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
+    def _bucketed(self, version: Version, part: Part) -> str:
+        """Declare a helper table through which Spark knows of a part's buckets."""
+        helper = self.helper_name(part.folder)
+        with _lock:
+            if not self.spark.catalog.tableExists(helper):
+                self.create_database()
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {helper} ({version.schema.toDDL()}) USING parquet "
+                    f"CLUSTERED BY ({sql_names(version.layout.key)}) INTO {part.buckets} BUCKETS "
+                    f"LOCATION {sql_literal(part.folder)}"
+                )
+        return helper
+
+    def _partitioned(self, version: Version, parts: Sequence[Part]) -> str:
+        """Declare a helper table that has each of ``parts`` as a partition."""
+        helper = self.helper_name(self.root, version.schema.simpleString())
+        with _lock:
+            if new := [part.folder for part in parts if part.folder not in self._declared]:
+                self.create_database()
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {helper} ({version.schema.toDDL()}) USING parquet "
+                    f"PARTITIONED BY (_part string) LOCATION {sql_literal(f'{self.root}/data')}"
+                )
+                partitions = " ".join(
+                    f"PARTITION (_part = '{_digest(folder)}') LOCATION {sql_literal(folder)}"
+                    for folder in new
+                )
+                self.spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {partitions}")
+                self._declared.update(new)
+        return helper
+
+    def _has_columns_of(self, version: Version) -> bool:
+        described = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
+        declared = [(column.name, column.dataType.simpleString()) for column in version.schema]
+        return [(row.col_name, row.data_type) for row in described] == declared
+
+    def _forget(self, kind: str) -> None:
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.name}")
+        elif kind == "VIEW":
+            self.spark.sql(f"DROP VIEW {self.name}")
+        elif kind:
+            raise ValueError(f"{self.name} is a managed table; replacing it would delete its data")
+
+
+def _digest(*texts: str) -> str:
+    return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:16]

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martworks.operators.combine import join_on_key
-from martworks.tables.reading import (
-    apply_changes,
-    named_keys,
-    scan,
-    standing_changes,
-    without_deleted,
-)
 from martworks.tables.table import Table
 from martworks.tables.versions import Version
 
@@ -23,24 +16,34 @@ def touched_rows(table: Table, before: Version, after: Version) -> tuple[DataFra
     """
     if before.number > after.number:
         raise ValueError(f"version {before.number} is not before version {after.number}")
-    steps = [table.version(number) for number in range(before.number + 1, after.number + 1)]
-    if any(step.operation == "replace" for step in steps):
+    layout, writes = after.layout, _writes(table, before.number, after)
+    if not writes:
+        return table.read(before).limit(0), table.read(after).limit(0)
+    if not layout.key or any(write.operation == "replace" for write in writes):
         return table.read(before), table.read(after)
 
-    layout, written = after.layout, [s.parts[-1] for s in steps if s.operation != "compact"]
-    if not written:
-        return table.read(before).limit(0), table.read(after).limit(0)
-    keys = named_keys(table.spark, after, written)
-    old = join_on_key(table.read(before), keys, layout.key, "semi", null_safe=layout.null_is_key)
-    old = old.select(*after.schema.names)
+    written = [write.parts[-1] for write in writes]
+    keys = table.scan(after.schema, written).select(*layout.key)
+    keys = keys if layout.unique else keys.distinct()
+
+    def rows_in(version: Version) -> DataFrame:
+        named = join_on_key(table.read(version), keys, layout.key, "semi", not layout.can_bucket)
+        return named.selectExpr(*(f"`{column}`" for column in after.schema.names))
+
     if layout.precedence:
-        return old, without_deleted(apply_changes(old, after, written), layout)
-    return old, without_deleted(standing_changes(table.spark, after, written), layout)
+        return rows_in(before), rows_in(after)
+    return rows_in(before), table.read_changes(after, written).where(layout.is_live)
 
 
 def appended_rows(table: Table, since: int, until: Version) -> DataFrame:
     """The rows appended after the version numbered ``since``, up to and with ``until``."""
-    steps = [table.version(number) for number in range(since + 1, until.number + 1)]
-    if any(step.operation in ("replace", "merge") for step in steps):
+    writes = _writes(table, since, until)
+    if any(write.operation in ("replace", "merge") for write in writes):
         raise ValueError(f"{table.name} was not only appended to since version {since}")
-    return scan(table.spark, until.schema, [s.parts[-1] for s in steps if s.operation == "append"])
+    return table.scan(until.schema, [write.parts[-1] for write in writes])
+
+
+def _writes(table: Table, since: int, until: Version) -> list[Version]:
+    """The versions after ``since`` that brought rows, which are in the last part of each."""
+    versions = (table.version(number) for number in range(since + 1, until.number + 1))
+    return [version for version in versions if version.operation != "compact"]

@@ -9,14 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martworks.session import side_by_side
-from martworks.tables.reading import scan, standing_changes
-from martworks.tables.table import MissingTable, Table, WriteConflict
+from martworks.tables.table import Table, WriteConflict
 from martworks.tables.versions import Draft, Part, Version
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Each part is one more scan in every plan that reads a keyed table.
+# Each part is one more folder to list, and in a keyed table more rows to join, on every read.
 MAX_PARTS = 12
 
 
@@ -39,11 +38,9 @@ def compact(
     The rows stay the same, and the old version is live until the new one has been counted.
     Appends and merges that are committed meanwhile are kept on top of the rewritten part.
     """
-    spark, start = table.spark, table.current()
-    if start is None:
-        raise MissingTable(f"{table.name} has not been built")
+    start = table.live()
     parts = start.parts[first_part:]
-    stored = scan(spark, start.schema, parts)
+    stored = table.scan(start.schema, parts)
     files_before, bytes_before = len(stored.inputFiles()), sum(part.size for part in parts)
     if not files_before:
         return Compaction(0, 0, 0, 0, 0)
@@ -52,9 +49,9 @@ def compact(
     if not start.layout.key:
         rows = stored
     else:
-        rows = standing_changes(spark, start, parts) if first_part else table.read(start)
+        rows = table.read_changes(start, parts) if first_part else table.read(start)
     draft, row_count = side_by_side(
-        spark, lambda: _write_in_files(table, start, first_part, rows, files), rows.count
+        table.spark, lambda: _write_in_files(table, rows, files, first_part == 0), rows.count
     )
     written = table.read_draft(draft)
     if written.count() != row_count:
@@ -85,13 +82,11 @@ def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | Non
         return None
 
 
-def _write_in_files(
-    table: Table, start: Version, first_part: int, rows: DataFrame, files: int
-) -> Draft:
-    if start.layout.can_bucket and first_part == 0:
-        return Table(table.spark, table.name, table.root, start.layout).write_base(rows, files)
+def _write_in_files(table: Table, rows: DataFrame, files: int, is_base: bool) -> Draft:
+    if is_base and table.layout.can_bucket:
+        return table.write_base(rows, files)
     # Joining up the splits of a plain scan needs no shuffle.
-    can_coalesce = not start.layout.key and rows.rdd.getNumPartitions() >= files
+    can_coalesce = not table.layout.key and rows.rdd.getNumPartitions() >= files
     return table.write_draft(rows.coalesce(files) if can_coalesce else rows.repartition(files))
 
 

@@ -1,0 +1,75 @@
+"""The Spark SQL that applies merged rows to a keyed table.
+
+It is SQL so that ``Table.read`` and the table's view in the catalog run the very same query.
+The functions take relations with a column ``_age``, which is 1 for the rows of the latest write
+and counts up for earlier ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from martworks.functions.text import sql_names
+from martworks.tables.versions import Layout
+
+
+def standing_changes(changes: str, columns: Sequence[str], layout: Layout) -> str:
+    """The changes that no other change replaces."""
+    if not layout.unique:
+        return last_written_groups(changes, changes, columns, layout)
+    key = sql_names(layout.key)
+    greatest_first = ", ".join([*(f"`{column}` DESC" for column in layout.precedence), "_age"])
+    return f"""
+        SELECT {sql_names(columns)} FROM (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {greatest_first}) AS _rank
+            FROM {changes}
+        ) WHERE _rank = 1
+    """
+
+
+def last_written_groups(rows: str, changes: str, columns: Sequence[str], layout: Layout) -> str:
+    """Those of ``rows`` whose key is in no later change, for keys that have many rows each.
+
+    The right side has one row per key, so adaptive execution can split a hot key of the left.
+    """
+    key = sql_names(layout.key)
+    return f"""
+        SELECT {sql_names(columns)} FROM {rows} AS stored
+        ANTI JOIN (SELECT {key}, min(_age) AS _age FROM {changes} GROUP BY {key}) AS written
+        ON {_same_key(layout)} AND stored._age > written._age
+    """
+
+
+def merged_rows(base: str, changes: str, columns: Sequence[str], layout: Layout) -> str:
+    """The base of a table with a unique key, with the changes merged in.
+
+    The base is not shuffled for the join if the changed keys are few enough for Spark to
+    broadcast, or if it is in buckets to which they can be sent.
+    """
+    standing = standing_changes(changes, columns, layout)
+    if layout.precedence:
+        return _greater_of_each_key(base, standing, columns, layout)
+    return f"""
+        SELECT {sql_names(columns)} FROM {base} AS stored
+        ANTI JOIN {changes} AS written ON {_same_key(layout)}
+        UNION ALL {standing}
+    """
+
+
+def _greater_of_each_key(base: str, standing: str, columns: Sequence[str], layout: Layout) -> str:
+    stored_rank, written_rank = (
+        f"struct({', '.join(f'{side}.`{column}`' for column in layout.precedence)})"
+        for side in ("stored", "written")
+    )
+    stored_stands = f"_is_written IS NULL OR {stored_rank} > {written_rank}"
+    picked = (f"if({stored_stands}, stored.`{c}`, written.`{c}`) AS `{c}`" for c in columns)
+    return f"""
+        SELECT {", ".join(picked)} FROM {base} AS stored
+        FULL JOIN (SELECT *, true AS _is_written FROM ({standing})) AS written
+        ON {_same_key(layout)}
+    """
+
+
+def _same_key(layout: Layout) -> str:
+    equals = "=" if layout.can_bucket else "<=>"
+    return " AND ".join(f"stored.`{column}` {equals} written.`{column}`" for column in layout.key)

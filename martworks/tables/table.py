@@ -16,13 +16,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from martworks.files import Files
+from martworks.files import WITHOUT_MARKER, Files
 from martworks.session import estimated_bytes, shuffle_partitions
-from martworks.tables import catalog
-from martworks.tables.reading import apply_changes, scan, without_deleted
+from martworks.tables.catalog import CatalogEntry
+from martworks.tables.merge_queries import standing_changes
 from martworks.tables.versions import Draft, Layout, Part, Version
 
 log = logging.getLogger(__name__)
@@ -43,25 +43,38 @@ class Table:
 
     The methods that write take a DataFrame or a draft. ``load_id`` makes a write happen once: it
     is committed together with the rows, and a write whose id the table already holds is skipped.
-    ``notes`` are committed with the rows too.
+    ``notes`` are committed with the rows too. Without a ``layout`` the stored one is used.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, name: str, root: str, layout: Layout | None = None):
         self.spark = spark
         self.name = name
         self.root = root
-        self.layout = layout
         self.files = Files(spark, root)
+        self._catalog = CatalogEntry(spark, name, root)
         self._known: dict[int, Version] = {}
         self._registers_commits = True
+        if layout is None:
+            layout = head.layout if (head := self.current()) else Layout()
+        self.layout = layout
 
     def current(self) -> Version | None:
         """The live version, or None if there is none. A failed lookup raises instead."""
-        number = max(self._known, default=0) or self._last_listed()
-        while self.files.exists(self._record_path(number + 1)):
-            number += 1
+        # Versions are numbered without gaps, so even a long history takes few lookups.
+        number, step = max(self._known, default=0), 1
+        while step:
+            if self.files.exists(self._record_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         return self.version(number) if number else None
 
+    def live(self) -> Version:
+        """The live version of a table that has to exist."""
+        if head := self.current():
+            return head
+        raise MissingTable(f"{self.name} has not been built")
+
     def version(self, number: int) -> Version:
         if number not in self._known:
             path = self._record_path(number)
@@ -72,7 +85,7 @@ class Table:
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self.version(number) for number in range(1, self._last_listed() + 1)]
+        return [self.version(number) for number in range(1, self.live().number + 1)]
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -88,49 +101,53 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the live one. Later commits do not affect them."""
-        version = version or self.current()
-        if version is None:
-            raise MissingTable(f"{self.name} has not been built")
-        if version.has_changes:
-            rows = apply_changes(self._scan(version, version.parts[:1]), version, version.parts[1:])
-        else:
-            rows = self._scan(version, version.parts)
-        return without_deleted(rows, version.layout)
+        version = version or self.live()
+        if version.layout.key:
+            return self.spark.sql(self._catalog.query(version))
+        return self.scan(version.schema, version.parts)
+
+    def read_changes(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        """The rows of ``parts`` that no other of them replaces, with those that delete a key."""
+        if len(parts) == 1 or not version.layout.key:
+            return self.scan(version.schema, parts)
+        changes = self._catalog.relation(version, parts)
+        return self.spark.sql(standing_changes(changes, version.schema.names, version.layout))
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        return scan(self.spark, draft.schema, [draft.part])
+        return self.scan(draft.schema, [draft.part])
+
+    def scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        """All rows in the folders of ``parts``, whether or not a merge has replaced them."""
+        return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
-    def write_draft(self, rows: DataFrame, files_per: Column | None = None) -> Draft:
-        """Write ``rows``; those that differ in ``files_per`` go to different files."""
+    def write_draft(self, rows: DataFrame) -> Draft:
         folder = self._new_folder()
-        if files_per is None:
-            rows.write.parquet(folder)
-        else:
-            rows.withColumn("piece", files_per).write.partitionBy("piece").parquet(folder)
+        rows.write.options(**WITHOUT_MARKER).parquet(folder)
         return self._draft_in(folder, rows.schema)
 
     def write_drafts(self, rows: DataFrame, by: str, numbers: Sequence[int]) -> list[Draft]:
         """In one pass, write a draft for each of ``numbers`` in the column ``by``, without it."""
         folder, schema = self._new_folder(), rows.drop(by).schema
         if numbers:
-            rows.withColumnRenamed(by, "piece").write.partitionBy("piece").parquet(folder)
+            writer = rows.withColumnRenamed(by, "piece").write.options(**WITHOUT_MARKER)
+            writer.partitionBy("piece").parquet(folder)
         return [self._draft_in(f"{folder}/piece={number}", schema) for number in numbers]
 
-    def write_base(self, rows: DataFrame, buckets: int | None = None) -> Draft:
+    def write_base(self, rows: DataFrame, min_buckets: int = 1) -> Draft:
         """Write a draft of the whole table, in buckets by its key if the layout allows.
 
-        By default there is a bucket for each shuffle partition, so rows that were just reduced
+        All but small tables get a bucket for each shuffle partition, so rows that were just reduced
         to one per key are written without another shuffle.
         """
         if not self.layout.can_bucket:
             return self.write_draft(rows)
-        if buckets is None:
-            buckets = min(shuffle_partitions(self.spark), estimated_bytes(rows) // MIN_BUCKET_BYTES)
+        buckets = min(shuffle_partitions(self.spark), estimated_bytes(rows) // MIN_BUCKET_BYTES)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets, key, folder = max(1, min(buckets, most)), self.layout.key, self._new_folder()
-        self._create_database()
-        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
-        writer.saveAsTable(catalog.bucketed_name(self.name, folder), "parquet", path=folder)
+        buckets = min(max(buckets, min_buckets), most)
+        key, folder = self.layout.key, self._new_folder()
+        self._catalog.create_database()
+        writer = rows.repartition(buckets, *key).write.options(path=folder, **WITHOUT_MARKER)
+        writer.bucketBy(buckets, *key).saveAsTable(self._catalog.helper_name(folder), "parquet")
         return self._draft_in(folder, rows.schema, buckets)
 
     def create(self, schema: StructType) -> Version:
@@ -205,8 +222,7 @@ class Table:
         shown, head = None, self.current()
         # A writer that committed later may have been quicker to reach the catalog.
         while head != shown:
-            self._create_database()
-            catalog.show_version(self.spark, self.name, head)
+            self._catalog.show(head)
             shown, head = head, self.current()
 
     @contextlib.contextmanager
@@ -256,18 +272,6 @@ class Table:
         if any(self.version(number).operation != "compact" for number in since):
             raise WriteConflict(f"{self.name} has changed since version {based_on.number}")
 
-    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        base, *changes = version.parts
-        # The buckets of a base that its changes have outgrown would be too few for the join.
-        if base.buckets and base.size >= sum(part.size for part in changes):
-            self._create_database()
-            return self.spark.table(catalog.declare_bucketed(self.spark, self.name, version))
-        return scan(self.spark, version.schema, parts)
-
-    def _create_database(self) -> None:
-        database, folder = self.name.partition(".")[0], self.root.rpartition("/")[0]
-        catalog.create_database(self.spark, database, folder)
-
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 
@@ -278,7 +282,3 @@ class Table:
 
     def _record_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
-
-    def _last_listed(self) -> int:
-        names = self.files.names(f"{self.root}/_versions")
-        return int(names[-1].removesuffix(".json")) if names else 0

@@ -38,6 +38,11 @@ class Layout:
         """Whether the key spreads rows evenly and is joined by plain equality."""
         return bool(self.key) and self.unique and not self.null_is_key
 
+    @property
+    def is_live(self) -> str:
+        """SQL that is true for the rows that readers see."""
+        return f"({self.deleted_when}) IS NOT TRUE" if self.deleted_when else "true"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -73,10 +78,9 @@ class Version:
     # What the writers keep with the data, such as a high-water mark. Carried forward.
     notes: Mapping[str, Any]
 
-    @property
-    def has_changes(self) -> bool:
-        """Whether some parts replace rows of others."""
-        return bool(self.layout.key) and any(part.size for part in self.parts[1:])
+    def with_draft(self, draft: Draft) -> Version:
+        """What this version would be with ``draft`` merged in, to be read before committing."""
+        return dataclasses.replace(self, parts=[*self.parts, draft.part])
 
     def to_json(self) -> str:
         nested = {

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.files import Files
+from martworks.functions.text import sql_literal
 from martworks.scratch import SCRATCH_NAME, scratch_path
 from martworks.tables import catalog
 from martworks.tables.table import Table
@@ -44,12 +45,15 @@ class Warehouse:
         return _checked(self.prefix + (layer or DEFAULT_LAYER).strip())
 
     def create_layers(self) -> None:
-        """Create the layers' databases, each in its own folder. Existing ones are kept."""
+        """Create the layers' databases, each in its own folder. Real ones are kept as is."""
         for layer in LAYERS:
-            self.files.make_folder(f"{self.root}/{layer}")
-            catalog.create_database(self.spark, self.database(layer), f"{self.root}/{layer}")
+            database, folder = self.database(layer), f"{self.root}/{layer}"
+            self.files.make_folder(folder)
+            catalog.create_database(self.spark, database, folder)
+            if _is_scratch(self.spark, database):
+                self.spark.sql(f"ALTER DATABASE {database} SET LOCATION {sql_literal(folder)}")
 
-    def table(self, name: str, layout: Layout = Layout()) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table ``layer.table``, which need not exist yet."""
         layer, _, table = name.rpartition(".")
         layer, table = _checked(layer.strip() or DEFAULT_LAYER), _checked(table)
@@ -83,12 +87,14 @@ class Warehouse:
 def _layer_names_are_free(spark: SparkSession) -> bool:
     """Whether the catalog is this process's own and shows no real warehouse."""
     return spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and all(
-        SCRATCH_NAME in spark.catalog.getDatabase(layer).locationUri
-        for layer in LAYERS
-        if spark.catalog.databaseExists(layer)
+        _is_scratch(spark, layer) for layer in LAYERS if spark.catalog.databaseExists(layer)
     )
 
 
+def _is_scratch(spark: SparkSession, database: str) -> bool:
+    return SCRATCH_NAME in spark.catalog.getDatabase(database).locationUri
+
+
 def _checked(identifier: str) -> str:
     if not _IDENTIFIER.fullmatch(identifier):
         raise ValueError(f"{identifier!r} is not a valid name for a layer or table")
