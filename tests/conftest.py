@@ -13,6 +13,9 @@ from martworks.tables.warehouse import Warehouse
 from tests import made_up
 from tests.settings import LARGE_TABLE_SETTINGS, using
 
+# The tests run many tiny queries, for which Java's quick compiler is enough.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,8 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # The tests run many tiny queries, for which the quick compiler is enough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

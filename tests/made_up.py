@@ -45,9 +45,9 @@ NAMES = (
     "lone\rreturn",
     '""',
     "#hash",
-    "Nguyễn",
-    "Nguyễn",
-    "￮",
+    "Nguy\u1ec5n",
+    "Nguye\u0302\u0303n",
+    "\uffee",
     "\U0001f600",
     "long " * 2000,
 )
@@ -136,7 +136,8 @@ def _run(chance: random.Random, run_id: int) -> tuple:
         {"metadata": {}, "results": [_entry(chance) for _ in range(chance.randrange(6))]},
         ensure_ascii=chance.random() < 0.5,
     )
-    odd = (None, "", "null", "[]", "{}", '{"results": null}', whole[:-2], f"{whole} x", f"[{whole}]")
+    odd = (None, "", "null", "[]", "{}", '{"results": null}')
+    odd += (whole[:-2], f"{whole} x", f"[{whole}]")
     return (
         run_id,
         chance.choice(("orders", "orders", "sales")),
@@ -158,4 +159,4 @@ def _entry(chance: random.Random) -> dict:
         "compiled_code": (None, "", "select 1"),
         "execution_time": (0, 1.5),
     }
-    return {name: chance.choice(values) for name, values in choices.items() if chance.random() < 0.9}
+    return {name: chance.choice(choices[name]) for name in choices if chance.random() < 0.9}
