@@ -85,6 +85,7 @@ def make_parser() -> argparse.ArgumentParser:
         flag = functools.partial(option, action="store_true")
         option("models", nargs="*", help=f"of {', '.join(PROJECT.models)}; all by default")
         option("--sources", help="read this folder's files instead of the raw tables")
+        option("--source-database", help="read this database's tables instead of the raw tables")
         option("--run-id", default=new_run_id(), help="give a stopped run's id to resume it")
         option("--attempt", type=int, default=1, help="the number of this attempt at the run")
         option("--skewed-orders", type=int, metavar="N", help="stage N generated, skewed orders")
@@ -124,7 +125,7 @@ def _execute_models(warehouse: Warehouse, args: argparse.Namespace) -> int:
     project = PROJECT if args.skewed_orders is None else skew_workload(spark, args.skewed_orders)
     run = Run(
         warehouse,
-        functools.partial(read_verified_source, spark, args.sources) if args.sources else None,
+        _sources(spark, args),
         project,
         run_id=args.run_id,
         attempt=args.attempt,
@@ -142,6 +143,14 @@ def _execute_models(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return SUCCESS if all(result.succeeded for result in results) else FAILED_CHECK
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Callable[[str], DataFrame] | None:
+    if args.sources:
+        return lambda name: read_verified_source(spark, args.sources, name)
+    if args.source_database:
+        return lambda name: spark.table(f"{args.source_database}.{name}")
+    return None
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Create the layers and raw tables, and append a folder of source files once."""
     return _hand_over(load_raw_layer(warehouse.spark, args.sources, warehouse))

@@ -23,7 +23,7 @@ from martworks.sources.raw import CUSTOMERS, ORDERS, read_source
 from martworks.tables.changes import touched_rows
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
-from martworks.tables.versions import Draft, Layout
+from martworks.tables.versions import Draft, Layout, Version
 from martworks.tables.warehouse import Warehouse
 
 LAST_DELIVERY_WINS = Layout(key=("order_id",))
@@ -41,6 +41,10 @@ def _starting_orders(spark: SparkSession, data_dir: str, **empty_columns: str) -
     return orders.withColumns({name: F.lit(None).cast(t) for name, t in empty_columns.items()})
 
 
+def _row_counts(table: Table, versions: list[Version]) -> list[int]:
+    return in_parallel(table.spark, lambda version: table.read(version).count(), versions)
+
+
 def _merged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table(ORDER_TABLE, LAST_DELIVERY_WINS)
@@ -117,18 +121,20 @@ def merge_first_run(
     """Build an order table from deliveries alone, and report what each of them did to it."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table("staging.delivered_orders", LAST_DELIVERY_WINS)
+    merges = Merger(table, ORDERS.names).merge_all(_order_feed(spark, data_dir))
+    effects, row_counts = side_by_side(
+        spark,
+        lambda: merging.merge_effects(table, merges),
+        lambda: _row_counts(table, [merge.after for merge in merges]),
+    )
 
-    def report(merge: Merge) -> tuple:
-        effects, table_rows = side_by_side(
-            spark, lambda: merging.merge_effects(table, merge), table.read(merge.after).count
-        )
+    def report(merge: Merge, effect: tuple[int, int, int], table_rows: int) -> tuple:
         kind = "merge" if merge.before else "create"
-        return (merge.delivery.batch_no, kind, *effects, merge.delivery.null_key_rows, table_rows)
+        return (merge.delivery.batch_no, kind, *effect, merge.delivery.null_key_rows, table_rows)
 
-    merges = Merger(table, ORDERS.names).merge_all(_order_feed(spark, data_dir))
     return literal_rows(
         spark,
-        in_parallel(spark, report, merges),
+        map(report, merges, effects, row_counts),
         "batch_no int, run_kind string, inserted bigint, changed bigint, unchanged bigint, "
         "null_key_rows bigint, table_rows bigint",
     )
@@ -143,14 +149,15 @@ def load_above_high_water_mark(
     """Load each delivery by update time, and report how many late changes that rule misses."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table("staging.orders_by_update_time", LAST_DELIVERY_WINS)
+    loads = load_above_mark(Merger(table, ORDERS.names), _order_feed(spark, data_dir), look_back)
+    row_counts = _row_counts(table, [load.version for load in loads])
 
-    def report(load: MarkedLoad) -> tuple:
-        return (load.batch_no, load.mark, load.taken, load.missed, table.read(load.version).count())
+    def report(load: MarkedLoad, table_rows: int) -> tuple:
+        return (load.batch_no, load.mark, load.taken, load.missed, table_rows)
 
-    loads = load_above_mark(Merger(table, ORDERS.names), _order_feed(spark, data_dir), look_back)
     return literal_rows(
         spark,
-        in_parallel(spark, report, loads),
+        map(report, loads, row_counts),
         "batch_no int, mark timestamp_ntz, taken bigint, missed bigint, table_rows bigint",
     )
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.time import wall_clock
+from martworks.operators.combine import literal_rows
 from martworks.plans.merging import Merger
 from martworks.session import side_by_side
-from martworks.sources.deliveries import Delivery, Feed
+from martworks.sources.deliveries import Feed
 from martworks.tables.versions import Version
 
 
@@ -32,31 +35,51 @@ def load_above_mark(merger: Merger, feed: Feed, look_back: timedelta) -> list[Ma
     The mark is the latest update taken so far. It is a note of the table, so it moves in the
     same commit as the rows or not at all.
     """
-    with merger.table.registering_once():
-        return [
-            _load(merger, delivery, feed.rows_of(delivery), look_back)
-            for delivery in merger.pending(feed).deliveries
-        ]
+    if look_back < timedelta(0):
+        raise ValueError(f"the look-back cannot be negative, got {look_back}")
+    table, stored, pending = merger.table, merger.table.current(), merger.pending(feed)
+    changes = pending.rows.dropna(subset=[*table.layout.key, "updated_at"])
+    marks = _marks(changes, pending.batch_numbers, stored)
+    flagged = _flagged(changes, zip(pending.batch_numbers, marks), look_back)
+    counts, drafts = side_by_side(
+        table.spark,
+        lambda: _taken_and_missed(flagged),
+        lambda: merger.write_drafts(dataclasses.replace(pending, rows=flagged.where("_is_taken"))),
+    )
+
+    loads = []
+    with table.registering_once():
+        for delivery, draft, (mark, moved) in zip(pending.deliveries, drafts, pairwise(marks)):
+            stored = merger.commit(delivery, draft, stored, mark=moved and moved.isoformat()).after
+            taken, missed = counts.get(delivery.batch_no, (0, 0))
+            loads.append(MarkedLoad(delivery.batch_no, mark, taken, missed, stored))
+    return loads
 
 
-def _load(merger: Merger, delivery: Delivery, rows: DataFrame, look_back: timedelta) -> MarkedLoad:
-    table, stored = merger.table, merger.table.current()
+def _marks(changes: DataFrame, batches: list[int], stored: Version | None) -> list[datetime | None]:
+    """The mark before each batch, and after the last.
+
+    A missed change lies below the mark, so the marks are known before any change is taken.
+    """
+    newest = dict(changes.groupBy("batch_no").agg(F.max("updated_at")).collect())
     noted = stored.notes.get("mark") if stored else None
-    mark = datetime.fromisoformat(noted) if noted else None
-    updated_at = F.col("updated_at")
-    is_taken = updated_at > wall_clock(mark) - F.lit(look_back) if mark else F.lit(True)
-    changes = rows.dropna(subset=[*table.layout.key, "updated_at"])
-
-    tally = (
-        changes.select("change_id", updated_at)
-        .distinct()
-        .agg(F.count_if(is_taken), F.count_if(~is_taken), F.max(F.when(is_taken, updated_at)))
-    )
-    ((taken, missed, newest),), draft = side_by_side(
-        table.spark,
-        tally.collect,
-        lambda: table.write_draft(merger.standing_changes(changes.where(is_taken))),
-    )
-    next_mark = max(filter(None, (mark, newest)), default=None)
-    merge = merger.commit(delivery, draft, stored, mark=next_mark and next_mark.isoformat())
-    return MarkedLoad(delivery.batch_no, mark, taken, missed, merge.after)
+    marks = [datetime.fromisoformat(noted) if noted else None]
+    for batch_no in batches:
+        marks.append(max(filter(None, (marks[-1], newest.get(batch_no))), default=None))
+    return marks
+
+
+def _flagged(
+    changes: DataFrame, marks: Iterable[tuple[int, datetime | None]], look_back: timedelta
+) -> DataFrame:
+    """Add ``_is_taken``, by each batch's mark. What is broadcast is one row per batch."""
+    by_batch = literal_rows(changes.sparkSession, marks, "batch_no int, _mark timestamp_ntz")
+    mark = F.col("_mark")
+    is_taken = mark.isNull() | (F.col("updated_at") > mark - F.lit(look_back))
+    return changes.join(F.broadcast(by_batch), "batch_no").withColumn("_is_taken", is_taken)
+
+
+def _taken_and_missed(flagged: DataFrame) -> dict[int, tuple[int, int]]:
+    once = flagged.select("batch_no", "change_id", "_is_taken").distinct()
+    counts = once.groupBy("batch_no").agg(F.count_if("_is_taken"), F.count_if(~F.col("_is_taken")))
+    return {batch_no: (taken, missed) for batch_no, taken, missed in counts.collect()}

@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.operators.checks import key_faults
+from martworks.operators.combine import union_labelled
 from martworks.operators.latest import latest_per_key
 from martworks.session import side_by_side
 from martworks.sources.deliveries import Delivery, Feed
@@ -64,6 +65,12 @@ class Merger:
         keyed = changes.dropna(subset=list(layout.key))
         return latest_per_key(keyed, [*per, *layout.key], order).select(*per, *self.columns)
 
+    def write_drafts(self, feed: Feed) -> list[Draft]:
+        """Write the standing changes of each delivery as a draft, all in one pass."""
+        changes = feed.rows.withColumn("_batch_no", F.col("batch_no"))
+        standing = self.standing_changes(changes, per=["_batch_no"])
+        return self.table.write_drafts(standing, "_batch_no", feed.batch_numbers)
+
     def merge_all(
         self,
         feed: Feed,
@@ -76,8 +83,6 @@ class Merger:
         commits take turns. ``after_commit`` is the place to refresh what is built on the table.
         """
         table, pending = self.table, self.pending(feed)
-        changes = pending.rows.withColumn("_batch_no", F.col("batch_no"))
-        standing = self.standing_changes(changes, per=["_batch_no"])
 
         def store_start() -> None:
             if start is not None and not table.exists():
@@ -89,7 +94,7 @@ class Merger:
         with table.registering_once():
             drafts, _, _ = side_by_side(
                 table.spark,
-                lambda: table.write_drafts(standing, "_batch_no", pending.batch_numbers),
+                lambda: self.write_drafts(pending),
                 lambda: self._set_aside_keyless(pending),
                 store_start,
             )
@@ -130,18 +135,24 @@ def sound_deliveries(feed: Feed) -> tuple[Feed, list[Refusal]]:
     return feed.only(lambda delivery: delivery.batch_no not in refusals), list(refusals.values())
 
 
-def merge_effects(table: Table, merge: Merge) -> tuple[int, int, int]:
-    """How many keys a merge inserted, changed and left unchanged, in a table without precedence."""
-    key = list(table.layout.key)
-    added = table.scan(merge.after.schema, merge.after.parts[-1:])
-    if merge.before is None:
-        return added.count(), 0, 0
-    row = F.struct(*added.columns)
-    stored = table.read(merge.before).select(*key, row.alias("_old"))
-    paired = added.select(*key, row.alias("_new")).join(stored, key, "left")
-    is_same = F.col("_old") == F.col("_new")
-    (effects,) = paired.agg(*map(F.count_if, (F.isnull("_old"), ~is_same, is_same))).collect()
-    return tuple(effects)
+def merge_effects(table: Table, merges: Sequence[Merge]) -> list[tuple[int, int, int]]:
+    """How many keys each of a series of merges inserted, changed and left unchanged.
+
+    In a table without precedence each merged row replaces the one written before it, so one
+    window over the whole series finds them all. A key has at most one row for each merge.
+    """
+    if not merges:
+        return []
+    steps = dict(enumerate(table.scan(m.after.schema, m.after.parts[-1:]) for m in merges))
+    if merges[0].before:
+        steps[-1] = table.read(merges[0].before)
+    row = F.struct(*merges[0].after.schema.names)
+    replaced = F.lag(row).over(Window.partitionBy(*table.layout.key).orderBy("_step"))
+    compared = union_labelled(steps, "_step").select("_step", (replaced == row).alias("is_same"))
+    is_same = F.col("is_same")
+    effects = compared.groupBy("_step").agg(*map(F.count_if, (is_same.isNull(), ~is_same, is_same)))
+    by_step = {step: tuple(counts) for step, *counts in effects.collect()}
+    return [by_step.get(step, (0, 0, 0)) for step in range(len(merges))]
 
 
 def write_counted_draft(merger: Merger, changes: DataFrame, stored: Version) -> Draft:

@@ -122,6 +122,11 @@ class Run:
         while waiting := [name for name in names if name not in results]:
             ready = [name for name in waiting if waits_for(name).isdisjoint(waiting)]
             results.update(zip(ready, in_parallel(self.warehouse.spark, execute_or_skip, ready)))
+        unsuccessful = [name for name in names if not results[name].succeeded]
+        if unsuccessful:
+            log.warning("run %s: %s failed for %s", self.run_id, command, ", ".join(unsuccessful))
+        else:
+            log.info("run %s: %s succeeded", self.run_id, command)
         return [results[name] for name in names]
 
     def store(self, *names: str) -> list[ModelResult]:

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": WAREHOUSE_ZONE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Once a join's smaller side is seen to be this small in every partition, nothing is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     # Merges and streams run the same few plans again and again. These let them be built faster
     # and reuse their generated code.

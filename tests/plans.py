@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.settings import using
 
+# All pairs of rows, Python in a task, or a sort of everything in one task.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Sort \[.*\n.*Exchange SinglePartition")
+
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""

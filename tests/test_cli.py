@@ -4,8 +4,10 @@ import shutil
 import pytest
 
 from martworks import cli
+from martworks.jobs.builds_sql import STAGED_SALES
 from martworks.sources.raw import source_path
 from martworks.tables.warehouse import Warehouse
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -45,6 +47,14 @@ def test_the_skew_workload_needs_no_source(martworks, stored):
     assert stored.read("marts.orders").count() == 51
 
 
+def test_sources_may_be_catalog_tables_with_zoned_times(spark, martworks, stored, odd_dir):
+    sales = spark.read.parquet(source_path(odd_dir, "raw_sales"))
+    zoned = sales.withColumn("updated_at", sales.updated_at.cast("timestamp"))
+    stored.publish("lake.raw_sales", zoned)
+    assert martworks("run stg_sales --source-database lake") == cli.SUCCESS
+    assert_matches_sql(stored.read("staging.stg_sales"), odd_dir, STAGED_SALES)
+
+
 def test_following_an_inbox_takes_each_file_once(spark, martworks, stored, odd_dir, tmp_path):
     sales, inbox = source_path(odd_dir, "raw_sales"), tmp_path / "inbox"
     inbox.mkdir()

@@ -63,6 +63,15 @@ def test_a_long_series_is_compacted_and_stays_readable_at_every_batch(feed_of, o
         assert then.selectExpr("count(*)", "sum(amount)").first() == (batch_no + 1, batch_no)
 
 
+def test_the_effects_of_merges_take_the_stored_rows_into_account(feed_of, open_merger):
+    first = [("a", "x", None), ("b", "x", 1.0)]
+    open_merger().merge_all(feed_of(first))
+    merger = open_merger()
+    later = ([("a", "x", None), ("b", "x", None), ("c", "x", 1.0)], [(None, "x", 1.0)], first)
+    merges = merger.merge_all(feed_of(first, *later))
+    assert merging.merge_effects(merger.table, merges) == [(1, 1, 1), (0, 0, 0), (0, 1, 1)]
+
+
 def test_refusals_give_their_numbers_of_faults(feed_of):
     unsound = [("a", "x", 1.0)] * 3 + [(None, "x", 1.0)] * 2
     sound, refusals = merging.sound_deliveries(feed_of(unsound, [("a", None, None)]))
