@@ -188,8 +188,8 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
 def _history(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """List the versions of a table."""
     for version in warehouse.table(args.table).history():
-        size = sum(part.size for part in version.parts)
-        print(f"{version.number:6}  {version.committed_at}  {version.operation:8} {size:,} bytes")
+        files, size = sum(p.files for p in version.parts), sum(p.size for p in version.parts)
+        print(version.number, version.committed_at, version.operation, f"{files} files, {size} B")
     return SUCCESS
 
 

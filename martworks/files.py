@@ -42,9 +42,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, folder: str) -> int:
-        """The bytes in all files under a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The numbers of bytes and of files under a folder."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getLength(), summary.getFileCount()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.scratch import materialize
-from martworks.session import in_parallel
 
 SEGMENTS = 5
-# K-means can settle on a poor split, so it is started several times and the best fit is kept.
-SEEDS = (1, 2, 3)
+SEED = 1
 MAX_ITERATIONS = 50
 # A fit has settled when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
@@ -55,15 +53,10 @@ def with_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .sortWithinPartitions(*HABITS)
         .select(array_to_vector(F.array(*point)).alias("features"), "customers")
     )
-
-    def fit(seed: int) -> KMeansModel:
-        settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "customers"}
-        # Unlike the default solver, this one copes with finding fewer centres than asked for.
-        return KMeans(k=segments, seed=seed, solver="row", **settings).fit(points)
-
-    fits = in_parallel(habits.sparkSession, fit, SEEDS)
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    # Unlike the default solver, this one copes with finding fewer centres than asked for.
+    k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    model = k_means.setWeightCol("customers").fit(points)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return habits.withColumn("segment", _nearest(point, centres))
 
 

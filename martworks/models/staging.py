@@ -10,10 +10,12 @@ from martworks.sources.raw import CUSTOMERS, ORDERS, SALES
 
 
 def stg_raw_orders(raw_orders: DataFrame) -> DataFrame:
+    """The orders, one to one."""
     return raw_orders.select(*ORDERS.names)
 
 
 def stg_raw_customers(raw_customers: DataFrame) -> DataFrame:
+    """The customers, one to one."""
     return raw_customers.select(*CUSTOMERS.names)
 
 

@@ -33,7 +33,7 @@ def append_source(table: Table, data_dir: str, name: str) -> Version:
 
 def insert_rows(table: Table, rows: Iterable[Sequence]) -> Version:
     """Append a few hand-written rows, such as seed data, in the table's own column types."""
-    return table.append(literal_rows(table.spark, rows, table.read().schema))
+    return table.append(literal_rows(table.spark, rows, table.live().schema))
 
 
 def write_delivery_drafts(table: Table, feed: Feed) -> list[Draft]:

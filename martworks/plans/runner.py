@@ -143,7 +143,11 @@ class Run:
 
     def _execute(self, model: Model, command: str) -> ModelResult:
         table = self.table(model.name)
-        if command == "test" or table.note("run_id") == self.run_id:
+        if command == "test":
+            return self._measure(model, command, table)
+        if table.note("run_id") == self.run_id:
+            # The earlier attempt may have been stopped before its commit reached the catalog.
+            table.register()
             return self._measure(model, command, table)
 
         merges = bool(model.merge_key) and not self.full_refresh and table.exists()

@@ -104,7 +104,7 @@ def unseen_changes(changes: DataFrame, table: Table) -> DataFrame:
         return distinct
     ((first, last),) = changes.agg(F.min("change_id"), F.max("change_id")).collect()
     seen = table.read().where(F.col("change_id").between(first, last)).select("change_id")
-    return distinct.join(seen, "change_id", "anti")
+    return distinct.join(seen.distinct(), "change_id", "anti")
 
 
 @dataclass(frozen=True)

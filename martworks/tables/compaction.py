@@ -31,35 +31,32 @@ class Compaction:
 
 
 def compact(
-    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, first_part: int = 0
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, first_part: int | None = None
 ) -> Compaction:
     """Rewrite the parts from ``first_part`` on as one, in files near the target size.
 
+    By default that is all of a keyed table, and of any other what follows its large files.
     The rows stay the same, and the old version is live until the new one has been counted.
     Appends and merges that are committed meanwhile are kept on top of the rewritten part.
     """
     start = table.live()
+    if first_part is None:
+        first_part = 0 if start.layout.key else _parts_in_large_files(start, target_file_bytes)
     parts = start.parts[first_part:]
-    stored = table.scan(start.schema, parts)
-    files_before, bytes_before = len(stored.inputFiles()), sum(part.size for part in parts)
+    files_before, bytes_before = sum(p.files for p in parts), sum(p.size for p in parts)
     if not files_before:
         return Compaction(0, 0, 0, 0, 0)
-    files = min(files_before, math.ceil(bytes_before / target_file_bytes))
 
-    if not start.layout.key:
-        rows = stored
-    else:
-        rows = table.read_changes(start, parts) if first_part else table.read(start)
+    files = min(files_before, math.ceil(bytes_before / target_file_bytes))
+    rows = table.read_changes(start, parts) if first_part else table.read(start)
     draft, row_count = side_by_side(
         table.spark, lambda: _write_in_files(table, rows, files, first_part == 0), rows.count
     )
-    written = table.read_draft(draft)
-    if written.count() != row_count:
+    if table.read_draft(draft).count() != row_count:
         raise RuntimeError(f"{table.name}: the compacted files do not hold {row_count} rows")
 
     _swap_parts(table, start, first_part, draft.part)
-    files_after = len(written.inputFiles())
-    figures = Compaction(row_count, files_before, files_after, bytes_before, draft.part.size)
+    figures = Compaction(row_count, files_before, draft.part.files, bytes_before, draft.part.size)
     log.info("%s: %s", table.name, figures)
     return figures
 
@@ -82,6 +79,12 @@ def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | Non
         return None
 
 
+def _parts_in_large_files(version: Version, target_file_bytes: int) -> int:
+    """How many of the oldest parts have files of at least half the target size, on average."""
+    is_small = [2 * part.size < part.files * target_file_bytes for part in version.parts]
+    return [*is_small, True].index(True)
+
+
 def _write_in_files(table: Table, rows: DataFrame, files: int, is_base: bool) -> Draft:
     if is_base and table.layout.can_bucket:
         return table.write_base(rows, files)

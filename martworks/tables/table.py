@@ -278,7 +278,7 @@ class Table:
     def _draft_in(self, folder: str, schema: StructType, buckets: int = 0) -> Draft:
         self.files.make_folder(folder)
         plain = StructType([StructField(column.name, column.dataType) for column in schema])
-        return Draft(Part(folder, self.files.size(folder), buckets), plain)
+        return Draft(Part(folder, *self.files.usage(folder), buckets), plain)
 
     def _record_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"

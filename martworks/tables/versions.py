@@ -50,6 +50,7 @@ class Part:
 
     folder: str
     size: int
+    files: int
     # The number of buckets by the table's key, or 0 for plain files.
     buckets: int = 0
 

@@ -73,8 +73,8 @@ class Warehouse:
         """Every table that has a version."""
         found = (
             self.table(f"{layer}.{name}")
-            for layer in self.files.names(self.root)
-            for name in self.files.names(f"{self.root}/{layer}")
+            for layer in filter(_IDENTIFIER.fullmatch, self.files.names(self.root))
+            for name in filter(_IDENTIFIER.fullmatch, self.files.names(f"{self.root}/{layer}"))
         )
         return [table for table in found if table.exists()]
 

@@ -99,10 +99,12 @@ def test_the_quarantine_is_replaced_by_each_run(run_on):
     assert set_aside.read().isEmpty()
 
 
-def test_a_resumed_run_builds_only_what_is_missing(run_on):
+def test_a_resumed_run_builds_only_what_is_missing(spark, run_on):
     first = run_on(CLEAN)
     first.execute("staged")
+    spark.sql(f"DROP TABLE {first.table('staged').name}")
     second = dataclasses.replace(first, attempt=2).execute_all()
+    assert spark.catalog.tableExists(first.table("staged").name)
     assert [(r.published, r.attempt) for r in second] == [(False, 1), (True, 2), (True, 2)]
     assert not any(r.published for r in dataclasses.replace(first, attempt=3).execute_all())
 

@@ -9,6 +9,7 @@ from martworks.sources.raw import SCHEMAS, follow_source
 from martworks.streaming.flows import FLOWS
 from martworks.streaming.sinks import into_table
 from tests.compare import assert_same_rows
+from tests.settings import using
 
 SOURCE = "raw_order_updates"
 
@@ -59,6 +60,24 @@ def test_a_stream_that_lost_its_progress_does_not_go_on(
     assert table.read().count() == 1
 
 
+def test_a_small_increment_rewrites_only_its_own_customers(spark, warehouse, tmp_path):
+    def deliver_orders(count):
+        orders = [(None, f"C{number}", None, None, 2.0, None, None) for number in range(count)]
+        rows = literal_rows(spark, [*orders, (None,) * 7], SCHEMAS[flow.source])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{count}")
+        catch_up(flow.writer(follow_source(spark, str(tmp_path), flow.source), warehouse))
+
+    flow = FLOWS["total_orders"]
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        deliver_orders(5000)
+        deliver_orders(1)
+    table = warehouse.table(flow.table)
+    written = table.scan(table.live().schema, table.live().parts[-1:])
+    totals = written.select("customer_id", "order_count", "total_amount")
+    assert_same_rows(totals, [("C0", 2, 4.0), (None, 2, None)])
+    assert table.read().count() == 5001
+
+
 def test_a_late_repeat_is_dropped_but_a_file_with_an_old_date_is_not(arrivals, deliver, warehouse):
     flow = FLOWS["check_hourly"]
     deliver(1, 5)

@@ -13,6 +13,7 @@ from martworks.tables.versions import Layout
 from martworks.tables.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
+from tests.settings import using
 
 KEYED = Layout(key=("id",))
 
@@ -118,6 +119,20 @@ def test_reading_merges_does_not_shuffle_the_base(spark, warehouse, rows, as_if_
     assert bucketed_scan and "Exchange" not in above_base
 
 
+def test_a_hot_group_is_split_when_merges_are_read(spark, warehouse, rows, as_if_large):
+    table = warehouse.table("marts.t", Layout(["id"], unique=False))
+    table.merge(spark.range(20_000).selectExpr("'hot' AS id", "int(id) AS value"))
+    table.merge(rows(("cold", 1)))
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with using(spark, small_limits):
+        merged = table.read()
+        assert len(merged.collect()) == 20_001
+        assert "skew=true" in plan_of(merged)
+
+
 def test_only_written_keys_are_compared_between_versions(warehouse, rows):
     table = warehouse.table("staging.t", KEYED)
     before = table.merge(rows(("a", 1), ("b", 1)))
@@ -193,6 +208,7 @@ def test_small_writes_do_not_make_a_large_part_be_rewritten(warehouse, rows):
         table.append(rows(("small", number)))
         compact_if_due(table, max_parts=2)
     assert table.live().parts[0] == large and len(table.live().parts) == 2
+    assert compact(table, target_file_bytes=large.size // large.files).row_count == 3
     assert table.read().count() == 3003
 
 
