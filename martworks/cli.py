@@ -22,7 +22,7 @@ from martworks.plans.results import summarize
 from martworks.plans.runner import Run, new_run_id
 from martworks.quality import run_history
 from martworks.quality.validation import validate_load
-from martworks.scratch import discard_scratch
+from martworks.scratch import scratch_space
 from martworks.session import build_session, local_time
 from martworks.sources.raw import SALES, follow_source, read_verified_source
 from martworks.streaming.flows import FLOWS
@@ -52,18 +52,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)
-    with build_session(f"martworks {args.command}") as spark:
-        try:
-            return dispatch(spark, args)
-        finally:
-            discard_scratch(spark)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    with build_session(f"martworks {args.command}", settings=settings) as spark:
+        return dispatch(spark, args)
 
 
 def dispatch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Carry out a parsed command in ``spark`` and return its exit code."""
     try:
-        warehouse = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.scratch(spark)
-        return args.handler(warehouse, args)
+        with scratch_space(spark):
+            root = args.warehouse
+            return args.handler(Warehouse(spark, root) if root else Warehouse.scratch(spark), args)
     except Exception:
         log.exception("%s could not be carried out", args.command)
         return ERROR
@@ -77,7 +76,8 @@ def make_parser() -> argparse.ArgumentParser:
         purpose = purpose or handler.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--warehouse", required=name != "job", help="the warehouse's folder")
-        added.set_defaults(handler=handler)
+        added.add_argument("--conf", action="append", metavar="NAME=VALUE", help="a Spark setting")
+        added.set_defaults(handler=handler, conf=[])
         return added.add_argument
 
     for name, purpose in MODEL_COMMANDS.items():

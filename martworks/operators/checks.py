@@ -119,9 +119,12 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("count") > 1).withColumnRenamed("count", "n_records")
 
 
-def key_faults(rows: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def key_faults(
+    rows: DataFrame, key: Sequence[str], per: Sequence[str] = (), null_is_key: bool = False
+) -> DataFrame:
     """For each group of ``per``: the rows with ``null_keys`` and the ``repeated_keys``."""
-    is_whole, count = all_of(F.col(column).isNotNull() for column in key), F.col("_rows")
+    required = () if null_is_key else key
+    is_whole, count = all_of(F.col(column).isNotNull() for column in required), F.col("_rows")
     return (
         rows.groupBy(*per, *key)
         .agg(F.count("*").alias("_rows"))
@@ -133,9 +136,9 @@ def key_faults(rows: DataFrame, key: Sequence[str], per: Sequence[str] = ()) ->
     )
 
 
-def require_sound_keys(rows: DataFrame, key: Sequence[str]) -> None:
+def require_sound_keys(rows: DataFrame, key: Sequence[str], null_is_key: bool = False) -> None:
     """Raise if a key is null or in several rows, since a merge could not say which row stands."""
-    ((null_keys, repeated_keys),) = key_faults(rows, key).collect()
+    ((null_keys, repeated_keys),) = key_faults(rows, key, null_is_key=null_is_key).collect()
     if null_keys or repeated_keys:
         raise ValueError(
             f"cannot merge on {', '.join(key)}: {null_keys} null and {repeated_keys} repeated keys"

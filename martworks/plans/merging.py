@@ -79,14 +79,14 @@ class Merger:
     ) -> list[Merge]:
         """Merge the pending deliveries in order, after storing ``start`` if there is no table yet.
 
-        No draft depends on the table, so all come from one pass over the feed and only the
-        commits take turns. ``after_commit`` is the place to refresh what is built on the table.
+        ``start`` has each key once. ``after_commit`` is the place to refresh what is built on the
+        table. No draft depends on the table, so only the commits take turns.
         """
         table, pending = self.table, self.pending(feed)
 
         def store_start() -> None:
             if start is not None and not table.exists():
-                table.merge(start, STARTING_LOAD)
+                table.merge(table.write_base(start), STARTING_LOAD)
             if table.exists():
                 after_commit()
 

@@ -14,7 +14,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.time import load_instant
-from martworks.operators.checks import require_sound_keys
 from martworks.plans import run_log
 from martworks.plans.project import PROJECT, Model, Project
 from martworks.plans.quarantine import write_split_drafts
@@ -179,8 +178,7 @@ class Run:
             draft, set_aside = write_split_drafts(table, rows, errors)
         else:
             draft = table.write_draft(rows) if merges else table.write_base(rows)
-        if model.merge_key:
-            require_sound_keys(table.read_draft(draft), model.merge_key)
+        table.require_sound_keys(draft)
         return draft, set_aside
 
     def _measure(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the subfolder that this process made. Results that read from it become unusable."""
+@contextlib.contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the subfolder that this process made, and so all results stored in it."""
     folder = f"{shared_folder(spark)}/{SCRATCH_NAME}"
-    Files(spark, folder).remove(folder)
+    try:
+        yield
+    finally:
+        Files(spark, folder).remove(folder)

@@ -22,6 +22,8 @@ def into_table(
 ) -> DataStreamWriter:
     """A writer that merges each prepared increment into a keyed table, or else appends it.
 
+    If the table's key is unique, ``prepare`` has to leave each key once.
+
     Spark keeps its progress in the table's folder, and the table notes the increment's number
     in the same commit as its rows. If the job stops between the two, Spark offers the increment
     again and it is skipped. ``after_commit`` is called even then, so it must be repeatable.
@@ -32,7 +34,7 @@ def into_table(
         progress = {"query_id": query_id, "increment": increment}
         if not _is_written(table, progress):
             add = table.merge if table.layout.key else table.append
-            add(prepare(rows), notes={"stream": progress})
+            add(table.write_addition(prepare(rows)), notes={"stream": progress})
         after_commit()
         compact_if_due(table)
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from martworks.files import WITHOUT_MARKER, Files
+from martworks.operators.checks import require_sound_keys
 from martworks.session import estimated_bytes, shuffle_partitions
 from martworks.tables.catalog import CatalogEntry
 from martworks.tables.merge_queries import standing_changes
@@ -41,9 +42,13 @@ class WriteConflict(RuntimeError):
 class Table:
     """The table ``database.table`` in the folder ``root``.
 
-    The methods that write take a DataFrame or a draft. ``load_id`` makes a write happen once: it
-    is committed together with the rows, and a write whose id the table already holds is skipped.
-    ``notes`` are committed with the rows too. Without a ``layout`` the stored one is used.
+    Without a ``layout`` the stored one is used.
+
+    The methods that commit take a DataFrame or a draft. A DataFrame is appended or merged only if
+    it fits a unique key; for a draft, that is up to whoever wrote it.
+
+    ``load_id`` makes a write happen once: it is committed together with the rows, and a write
+    whose id the table already holds is skipped. ``notes`` are committed with the rows too.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, layout: Layout | None = None):
@@ -52,7 +57,7 @@ class Table:
         self.root = root
         self.files = Files(spark, root)
         self._catalog = CatalogEntry(spark, name, root)
-        self._known: dict[int, Version] = {}
+        self._last_seen: Version | None = None
         self._registers_commits = True
         if layout is None:
             layout = head.layout if (head := self.current()) else Layout()
@@ -61,13 +66,14 @@ class Table:
     def current(self) -> Version | None:
         """The live version, or None if there is none. A failed lookup raises instead."""
         # Versions are numbered without gaps, so even a long history takes few lookups.
-        number, step = max(self._known, default=0), 1
+        number, step = self._last_seen.number if self._last_seen else 0, 1
         while step:
             if self.files.exists(self._record_path(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return self.version(number) if number else None
+        self._last_seen = head = self.version(number) if number else None
+        return head
 
     def live(self) -> Version:
         """The live version of a table that has to exist."""
@@ -76,12 +82,12 @@ class Table:
         raise MissingTable(f"{self.name} has not been built")
 
     def version(self, number: int) -> Version:
-        if number not in self._known:
-            path = self._record_path(number)
-            if not self.files.exists(path):
-                raise MissingTable(f"{self.name} has no version {number}")
-            self._known[number] = Version.from_json(self.files.read_text(path))
-        return self._known[number]
+        """The version with this number, counted from 1."""
+        if (seen := self._last_seen) and seen.number == number:
+            return seen
+        if not self.files.exists(self._record_path(number)):
+            raise MissingTable(f"{self.name} has no version {number}")
+        return Version.from_json(self.files.read_text(self._record_path(number)))
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
@@ -121,6 +127,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
     def write_draft(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` to a new folder, without committing them."""
         folder = self._new_folder()
         rows.write.options(**WITHOUT_MARKER).parquet(folder)
         return self._draft_in(folder, rows.schema)
@@ -150,6 +157,17 @@ class Table:
         writer.bucketBy(buckets, *key).saveAsTable(self._catalog.helper_name(folder), "parquet")
         return self._draft_in(folder, rows.schema, buckets)
 
+    def write_addition(self, rows: DataFrame) -> Draft:
+        """Write a draft to append or merge. A table's first rows are written as its base."""
+        head = self.current()
+        has_base = head is not None and any(part.size for part in head.parts)
+        return self.write_draft(rows) if has_base else self.write_base(rows)
+
+    def require_sound_keys(self, draft: Draft) -> None:
+        """Raise if the table has a unique key and ``draft`` would break it."""
+        if self.layout.key and self.layout.unique:
+            require_sound_keys(self.read_draft(draft), self.layout.key, self.layout.null_is_key)
+
     def create(self, schema: StructType) -> Version:
         """Commit an empty first version, unless the table exists."""
         if not self.exists():
@@ -187,9 +205,9 @@ class Table:
     ) -> Version:
         """Put ``rows`` in the place of the stored rows with the same keys, and insert the rest.
 
-        Only ``rows`` is written, so the cost follows the change and not the table. If the key
-        is unique, ``rows`` must have each key once. If they were computed from a version of this
-        table, pass it as ``based_on`` to be told of a conflict. A missing table is created.
+        Only ``rows`` is written, so the cost follows the change and not the table. If they were
+        computed from a version of this table, pass it as ``based_on`` to be told of a conflict.
+        A missing table is created.
         """
         if not self.layout.key:
             raise ValueError(f"{self.name} has no key to merge on")
@@ -211,11 +229,11 @@ class Table:
         text = Version(number, operation, now, schema, layout, parts, loads, dict(notes)).to_json()
         if not self.files.create_once(self._record_path(number), text):
             return None
-        self._known[number] = Version.from_json(text)
+        self._last_seen = committed = Version.from_json(text)
         log.info("%s: version %d (%s)", self.name, number, operation)
         if self._registers_commits:
             self.register()
-        return self._known[number]
+        return committed
 
     def register(self) -> None:
         """Show the live version in Spark's catalog. Every commit does this by itself."""
@@ -251,11 +269,11 @@ class Table:
                 return head
             if head:
                 self._require_fit(head, rows.schema, based_on)
-            earlier = [part for part in head.parts if part.size] if head else []
             if not isinstance(rows, Draft):
-                rows = self.write_draft(rows) if earlier else self.write_base(rows)
+                rows = self.write_addition(rows)
+                self.require_sound_keys(rows)
 
-            parts = [*earlier, rows.part]
+            parts = [*(part for part in (head.parts if head else ()) if part.size), rows.part]
             loads = [*(head.loads if head else ()), *([load_id] if load_id else ())]
             all_notes = {**(head.notes if head else {}), **notes}
             if version := self.try_commit(head, operation, rows.schema, parts, loads, all_notes):

@@ -3,16 +3,16 @@ from types import SimpleNamespace
 import pytest
 
 from martworks.files import Files
-from martworks.scratch import discard_scratch, materialize, shared_folder
+from martworks.scratch import materialize, scratch_space, shared_folder
 
 
 def test_only_the_folder_of_this_process_is_discarded(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = Files(spark, shared)
     files.create_once(f"{shared}/of-another-run", "kept")
-    written = materialize(spark.range(3)).inputFiles()
-    assert all(path.startswith(f"file://{shared}/") for path in written)
-    discard_scratch(spark)
+    with scratch_space(spark):
+        written = materialize(spark.range(3)).inputFiles()
+    assert written and all(path.startswith(f"file://{shared}/") for path in written)
     assert not any(map(files.exists, written))
     assert files.read_text(f"{shared}/of-another-run") == "kept"
 

@@ -143,6 +143,15 @@ def test_only_written_keys_are_compared_between_versions(warehouse, rows):
     assert_same_rows(new, [("a", 2), ("c", 3)])
 
 
+@pytest.mark.parametrize("unsound", [[("b", 1), ("b", 1)], [(None, 1)]])
+def test_a_merge_with_a_repeated_or_null_key_is_refused(warehouse, rows, unsound):
+    table = warehouse.table("staging.t", KEYED)
+    before = table.merge(rows(("a", 1)))
+    with pytest.raises(ValueError, match="cannot merge on id"):
+        table.merge(rows(("a", 2), *unsound))
+    assert table.live() == before
+
+
 def test_a_merge_from_stale_rows_is_a_conflict_unless_they_were_only_compacted(warehouse, rows):
     table = warehouse.table("staging.t", KEYED)
     seen = table.merge(rows(("a", 1)))
@@ -189,6 +198,7 @@ def test_compaction_aims_at_the_target_size(warehouse, rows):
     halved = compact(table, target_file_bytes=stored_bytes // 2 + 1)
     assert (halved.row_count, halved.files_before, halved.files_after) == (6, 6, 2)
     assert compact(table).files_after == 1
+    assert appended_rows(table, 3, table.live()).isEmpty()
     assert_holds(table, *[("a", number) for number in range(3)] * 2)
 
 
