@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from martworks.models.customers import DETAILS
 from martworks.models.marts import ENRICHED_COLUMNS, customer_orders, with_customer_details
 from martworks.operators.combine import join_on_key, union_all
-from martworks.scratch import materialize
-from martworks.session import fits_broadcast
+from martworks.scratch import with_true_size
 from martworks.tables.changes import touched_rows
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
@@ -64,9 +63,7 @@ def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) ->
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
         changed = join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True)
-        if not fits_broadcast(changed):
-            changed = materialize(changed)
-        enriched = with_customer_details(orders, changed, "inner")
+        enriched = with_customer_details(orders, with_true_size(changed), "inner")
         return mart.write_draft(enriched.select(*ENRICHED_COLUMNS))
 
     _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes)

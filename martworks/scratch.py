@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.files import WITHOUT_MARKER, Files
+from martworks.session import fits_broadcast
 
 # All that this process writes to the shared folder goes into one subfolder of its own.
 SCRATCH_NAME = f"martworks-{uuid.uuid4().hex}"
@@ -45,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Materialize a join's side that Spark estimates, perhaps wrongly, too large to broadcast."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 @contextlib.contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the subfolder that this process made, and so all results stored in it."""

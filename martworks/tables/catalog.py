@@ -71,7 +71,7 @@ class CatalogEntry:
             rows = f"SELECT {sql_names(columns)} FROM {self.relation(version, version.parts)}"
         elif not layout.unique:
             sides = (self.relation(version, version.parts), self.relation(version, changes))
-            rows = merge_queries.last_written_groups(*sides, columns, layout)
+            rows = merge_queries.standing_groups_view(*sides, columns, layout)
         elif base.size < sum(part.size for part in changes):
             # Sparing so small a base a shuffle is not worth a join, nor are its buckets enough.
             everything = self.relation(version, version.parts)
@@ -86,10 +86,10 @@ class CatalogEntry:
         if len(parts) == 1 and parts[0].buckets:
             return f"(SELECT *, 1 AS _age FROM {self._bucketed(version, parts[0])})"
         ids = ", ".join(sql_literal(_digest(part.folder)) for part in reversed(parts))
-        return (
-            f"(SELECT *, array_position(array({ids}), _part) AS _age "
-            f"FROM {self._partitioned(version, parts)} WHERE _part IN ({ids}))"
-        )
+        return f"""(
+            SELECT {sql_names(version.schema.names)}, array_position(array({ids}), _part) AS _age
+            FROM {self._partitioned(version, parts)} WHERE _part IN ({ids})
+        )"""
 
     def _bucketed(self, version: Version, part: Part) -> str:
         """Declare a helper table through which Spark knows of a part's buckets."""

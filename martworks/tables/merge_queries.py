@@ -1,6 +1,6 @@
-"""The Spark SQL that applies merged rows to a keyed table.
+"""The queries that apply merged rows to a keyed table.
 
-It is SQL so that ``Table.read`` and the table's view in the catalog run the very same query.
+For a unique key they are SQL, so that ``Table.read`` and the table's view run the very same query.
 The functions take relations with a column ``_age``, which is 1 for the rows of the latest write
 and counts up for earlier ones.
 """
@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from martworks.functions.text import sql_names
+from martworks.operators.skew import skew_join
+from martworks.scratch import with_true_size
 from martworks.tables.versions import Layout
 
 
 def standing_changes(changes: str, columns: Sequence[str], layout: Layout) -> str:
-    """The changes that no other change replaces."""
-    if not layout.unique:
-        return last_written_groups(changes, changes, columns, layout)
+    """The changes to a unique key that no other change replaces."""
     key = sql_names(layout.key)
     greatest_first = ", ".join([*(f"`{column}` DESC" for column in layout.precedence), "_age"])
     return f"""
@@ -27,19 +30,6 @@ def standing_changes(changes: str, columns: Sequence[str], layout: Layout) -> st
     """
 
 
-def last_written_groups(rows: str, changes: str, columns: Sequence[str], layout: Layout) -> str:
-    """Those of ``rows`` whose key is in no later change, for keys that have many rows each.
-
-    The right side has one row per key, so adaptive execution can split a hot key of the left.
-    """
-    key = sql_names(layout.key)
-    return f"""
-        SELECT {sql_names(columns)} FROM {rows} AS stored
-        ANTI JOIN (SELECT {key}, min(_age) AS _age FROM {changes} GROUP BY {key}) AS written
-        ON {_same_key(layout)} AND stored._age > written._age
-    """
-
-
 def merged_rows(base: str, changes: str, columns: Sequence[str], layout: Layout) -> str:
     """The base of a table with a unique key, with the changes merged in.
 
@@ -56,6 +46,24 @@ def merged_rows(base: str, changes: str, columns: Sequence[str], layout: Layout)
     """
 
 
+def standing_groups(rows: DataFrame, writes: int, layout: Layout) -> DataFrame:
+    """Each key's rows from the last of the ``writes`` that has it. A key may hold most rows."""
+    later = rows.where(F.col("_age") < writes)
+    last_writes = with_true_size(later.groupBy(*layout.key).agg(F.min("_age").alias("_last")))
+    marked = skew_join(rows, last_writes, layout.key, null_safe=True)
+    return marked.where("_last IS NULL OR _age = _last").drop("_age", "_last")
+
+
+def standing_groups_view(rows: str, changes: str, columns: Sequence[str], layout: Layout) -> str:
+    """``standing_groups`` for a view, which has to leave hot keys to adaptive execution."""
+    key = sql_names(layout.key)
+    return f"""
+        SELECT {sql_names(columns)} FROM {rows} AS stored
+        ANTI JOIN (SELECT {key}, min(_age) AS _age FROM {changes} GROUP BY {key}) AS written
+        ON {_same_key(layout)} AND stored._age > written._age
+    """
+
+
 def _greater_of_each_key(base: str, standing: str, columns: Sequence[str], layout: Layout) -> str:
     stored_rank, written_rank = (
         f"struct({', '.join(f'{side}.`{column}`' for column in layout.precedence)})"

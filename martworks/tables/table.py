@@ -23,7 +23,7 @@ from martworks.files import WITHOUT_MARKER, Files
 from martworks.operators.checks import require_sound_keys
 from martworks.session import estimated_bytes, shuffle_partitions
 from martworks.tables.catalog import CatalogEntry
-from martworks.tables.merge_queries import standing_changes
+from martworks.tables.merge_queries import standing_changes, standing_groups
 from martworks.tables.versions import Draft, Layout, Part, Version
 
 log = logging.getLogger(__name__)
@@ -108,16 +108,19 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the live one. Later commits do not affect them."""
         version = version or self.live()
-        if version.layout.key:
+        if version.layout.key and version.layout.unique:
             return self.spark.sql(self._catalog.query(version))
-        return self.scan(version.schema, version.parts)
+        rows = self.read_changes(version, version.parts)
+        return rows.where(version.layout.is_live) if version.layout.deleted_when else rows
 
     def read_changes(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         """The rows of ``parts`` that no other of them replaces, with those that delete a key."""
         if len(parts) == 1 or not version.layout.key:
             return self.scan(version.schema, parts)
         changes = self._catalog.relation(version, parts)
-        return self.spark.sql(standing_changes(changes, version.schema.names, version.layout))
+        if version.layout.unique:
+            return self.spark.sql(standing_changes(changes, version.schema.names, version.layout))
+        return standing_groups(self.spark.sql(changes), len(parts), version.layout)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self.scan(draft.schema, [draft.part])

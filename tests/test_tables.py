@@ -12,7 +12,7 @@ from martworks.tables.table import MissingTable, WriteConflict
 from martworks.tables.versions import Layout
 from martworks.tables.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.plans import plan_of
+from tests.plans import largest_task_share, plan_of
 from tests.settings import using
 
 KEYED = Layout(key=("id",))
@@ -123,12 +123,14 @@ def test_a_hot_group_is_split_when_merges_are_read(spark, warehouse, rows, as_if
     table = warehouse.table("marts.t", Layout(["id"], unique=False))
     table.merge(spark.range(20_000).selectExpr("'hot' AS id", "int(id) AS value"))
     table.merge(rows(("cold", 1)))
+    assert largest_task_share(table.read()) < 0.5
+
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with using(spark, small_limits):
-        merged = table.read()
+        merged = spark.table(table.name)
         assert len(merged.collect()) == 20_001
         assert "skew=true" in plan_of(merged)
 
