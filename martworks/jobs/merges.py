@@ -19,7 +19,7 @@ from martworks.plans.merging import Merge, Merger
 from martworks.plans.results import raise_on_failure, run_tests
 from martworks.session import in_parallel, side_by_side
 from martworks.sources.deliveries import Delivery, Feed, read_feed
-from martworks.sources.raw import CUSTOMERS, ORDERS, read_source
+from martworks.sources.raw import CUSTOMERS, ORDERS, read_source, source_id
 from martworks.tables.changes import touched_rows
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
@@ -232,13 +232,13 @@ def refresh_customer_orders(
     """Merge each delivery into the customers and enrich anew the orders of those who changed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     orders = read_source(spark, data_dir, "raw_orders")
+    orders_id = source_id(spark, data_dir, "raw_orders")
     customers = warehouse.table("staging.current_customers", Layout(key=("customer_id",)))
     mart = warehouse.table("marts.current_customer_orders", refresh.ENRICHED_LAYOUT)
     start = current_customers(read_source(spark, data_dir, "raw_customers")).drop("source_rows")
+    feed = read_feed(spark, data_dir, "raw_customer_updates")
     with mart.registering_once():
         Merger(customers, CUSTOMERS.names).merge_all(
-            read_feed(spark, data_dir, "raw_customer_updates"),
-            start,
-            after_commit=lambda: refresh.refresh_enriched_orders(mart, orders, customers),
+            feed, start, lambda: refresh.refresh_enriched_orders(mart, customers, orders, orders_id)
         )
     return mart.read()

@@ -1,7 +1,8 @@
 """Bringing marts up to date with a merged table, rewriting only the customers affected.
 
 A mart notes which version of the table it reflects. A refresh covers everything since that
-version, so one that was missed or stopped is made up for by the next.
+version, so one that was missed or stopped is made up for by the next. If the table was rebuilt
+in between, so is the mart.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from martworks.models.customers import DETAILS
 from martworks.models.marts import ENRICHED_COLUMNS, customer_orders, with_customer_details
 from martworks.operators.combine import join_on_key, union_all
 from martworks.scratch import with_true_size
-from martworks.tables.changes import touched_rows
+from martworks.tables.changes import touched_rows, was_rebuilt
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
 from martworks.tables.versions import Draft, Layout, Version
@@ -55,10 +56,12 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     _refresh(mart, orders, in_full, changes)
 
 
-def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) -> None:
+def refresh_enriched_orders(
+    mart: Table, customers: Table, orders: DataFrame, orders_id: str
+) -> None:
     """Enrich anew the orders of the customers whose name, email or region has changed.
 
-    ``orders`` must be the rows that the mart was first built from.
+    ``orders_id`` stands for the content of ``orders``. When it changes, the mart is rebuilt.
     """
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
@@ -66,7 +69,7 @@ def refresh_enriched_orders(mart: Table, orders: DataFrame, customers: Table) ->
         enriched = with_customer_details(orders, with_true_size(changed), "inner")
         return mart.write_draft(enriched.select(*ENRICHED_COLUMNS))
 
-    _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes)
+    _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes, orders_id)
 
 
 def _refresh(
@@ -74,11 +77,16 @@ def _refresh(
     table: Table,
     in_full: Callable[[DataFrame], DataFrame],
     changes: Callable[[Version, Version, DataFrame, DataFrame], Draft],
+    other_inputs: str = "",
 ) -> None:
     """Build ``mart`` from ``table``, or merge the ``changes`` made from its old and new rows."""
-    stored, source = mart.current(), table.current()
-    notes = {"source_version": source.number}
-    if stored is None:
+    stored, source = mart.current(), table.live()
+    notes = {"source_version": source.number, "other_inputs": other_inputs}
+    if (
+        stored is None
+        or stored.notes.get("other_inputs") != other_inputs
+        or was_rebuilt(table, stored.notes["source_version"], source)
+    ):
         mart.replace(in_full(table.read(source)), notes)
     elif stored.notes["source_version"] < source.number:
         old, new = touched_rows(table, table.version(stored.notes["source_version"]), source)

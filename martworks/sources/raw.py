@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from martworks.files import Files
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -81,6 +83,13 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def source_id(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when a source is moved, gains or loses files, or changes in size."""
+    files, path = Files(spark, data_dir), source_path(data_dir, name)
+    size, count = files.usage(path)
+    return f"{files.absolute(path)}: {count} files, {size} bytes"
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a source by its declared schema, so that no job is spent on inferring one."""
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))

@@ -19,7 +19,7 @@ def touched_rows(table: Table, before: Version, after: Version) -> tuple[DataFra
     layout, writes = after.layout, _writes(table, before.number, after)
     if not writes:
         return table.read(before).limit(0), table.read(after).limit(0)
-    if not layout.key or any(write.operation == "replace" for write in writes):
+    if not layout.key or was_rebuilt(table, before.number, after):
         return table.read(before), table.read(after)
 
     written = [write.parts[-1] for write in writes]
@@ -43,6 +43,11 @@ def appended_rows(table: Table, since: int, until: Version) -> DataFrame:
     return table.scan(until.schema, [write.parts[-1] for write in writes])
 
 
+def was_rebuilt(table: Table, since: int, until: Version) -> bool:
+    """Whether the whole table was replaced after the version numbered ``since``."""
+    return any(write.operation == "replace" for write in _writes(table, since, until))
+
+
 def _writes(table: Table, since: int, until: Version) -> list[Version]:
     """The versions after ``since`` that brought rows, which are in the last part of each."""
     versions = (table.version(number) for number in range(since + 1, until.number + 1))

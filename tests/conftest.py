@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "managed"),
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,

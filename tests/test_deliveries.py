@@ -13,6 +13,7 @@ from martworks.plans.high_water_mark import load_above_mark
 from martworks.plans.merging import Merger, Refusal
 from martworks.plans.publishing import publish_passing_deliveries
 from martworks.sources.deliveries import Feed
+from martworks.sources.raw import CUSTOMERS, ORDERS
 from martworks.tables.compaction import MAX_PARTS
 from martworks.tables.versions import Layout
 from tests.compare import assert_same_rows
@@ -135,3 +136,25 @@ def test_a_missed_refresh_is_made_up_for_and_writes_only_affected_customers(
     assert_same_rows(written.select("customer_id", "order_count"), [("x", 0), ("z", 1)])
     totals = mart.read().select("customer_id", "total_amount")
     assert_same_rows(totals, [("quiet", 2.0), ("z", 4.0)])
+
+
+def test_enriched_orders_are_rebuilt_only_when_a_refresh_would_not_do(spark, warehouse):
+    customers = warehouse.table("staging.customers", Layout(key=("customer_id",)))
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_LAYOUT)
+
+    def named(**names):
+        return literal_rows(spark, [(*pair, *[None] * 4) for pair in names.items()], CUSTOMERS)
+
+    def refreshed(buyers: str) -> tuple[str, dict]:
+        orders = literal_rows(spark, [(None, buyer, *[None] * 5) for buyer in buyers], ORDERS)
+        refresh.refresh_enriched_orders(mart, customers, orders, orders_id=buyers)
+        names = mart.read().select("customer_id", "customer_name")
+        return mart.live().operation, dict(names.collect())
+
+    customers.merge(named(x="first"))
+    assert refreshed("xy") == ("replace", {"x": "first", "y": None})
+    customers.merge(named(y="late"))
+    assert refreshed("xy") == ("merge", {"x": "first", "y": "late"})
+    customers.replace(named(y="only"))
+    assert refreshed("xy") == ("replace", {"x": None, "y": "only"})
+    assert refreshed("yz") == ("replace", {"y": "only", "z": None})
