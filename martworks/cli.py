@@ -49,6 +49,7 @@ REPORTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Carry out a command line in a session of its own and return the exit code."""
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)

@@ -21,9 +21,9 @@ from martworks.session import in_parallel, side_by_side
 from martworks.sources.deliveries import Delivery, Feed, read_feed
 from martworks.sources.raw import CUSTOMERS, ORDERS, read_source, source_id
 from martworks.tables.changes import touched_rows
-from martworks.tables.compaction import compact_if_due
+from martworks.tables.compaction import compact
 from martworks.tables.table import Table
-from martworks.tables.versions import Draft, Layout, Version
+from martworks.tables.versions import Layout, Version
 from martworks.tables.warehouse import Warehouse
 
 LAST_DELIVERY_WINS = Layout(key=("order_id",))
@@ -45,6 +45,13 @@ def _row_counts(table: Table, versions: list[Version]) -> list[int]:
     return in_parallel(table.spark, lambda version: table.read(version).count(), versions)
 
 
+def _test_order_key(table: Table) -> None:
+    """Raise if the live version has a null or repeated order id."""
+    result = run_tests(table.read(), table.name, [not_null("order_id"), unique("order_id")])
+    result.report()
+    raise_on_failure([result])
+
+
 def _merged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table(ORDER_TABLE, LAST_DELIVERY_WINS)
@@ -58,11 +65,8 @@ def merge_order_updates(
 ) -> DataFrame:
     """Merge each delivery into the orders: a change replaces its order whole, or adds it."""
     table = _merged_orders(spark, data_dir, warehouse)
-    rows = table.read()
-    result = run_tests(rows, table.name, [not_null("order_id"), unique("order_id")])
-    result.report()
-    raise_on_failure([result])
-    return rows
+    _test_order_key(table)
+    return table.read()
 
 
 def read_earlier_order_version(
@@ -183,9 +187,10 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
 def concurrent_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse separate runs that write one order table at the same time.
 
-    Two runs backfill the source's completed and other orders by appending, one run merges each
-    delivery, and the backfills compact the table while the rest are still at work. The newest
-    update wins whatever the order of the commits, so the result is that of one run at a time.
+    Two runs backfill the source's completed and other orders by appending, and one run merges
+    each delivery. While the rest are still at work, one backfill goes on to compact the table and
+    the other to test its key. The newest update wins whatever the order of the commits, so the
+    result is that of one run at a time.
     """
     warehouse, feed = Warehouse.scratch(spark), _order_feed(spark, data_dir)
     open_table = functools.partial(warehouse.table, "staging.shared_orders", NEWEST_UPDATE_WINS)
@@ -193,19 +198,22 @@ def concurrent_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     history = history.withColumn("_done", F.col("status").eqNullSafe("completed").cast("int"))
     completed, others = open_table().write_drafts(history, "_done", [1, 0])
 
-    def backfill(draft: Draft) -> None:
-        open_table().append(draft)
-
     def backfill_and_compact() -> None:
-        backfill(completed)
-        compact_if_due(open_table(), max_parts=0)
+        table = open_table()
+        table.append(completed)
+        compact(table)
+
+    def backfill_and_read() -> None:
+        table = open_table()
+        table.append(others)
+        _test_order_key(table)
 
     def merge(delivery: Delivery) -> None:
         merger = Merger(open_table(), [*ORDERS.names, "change_id"])
         merger.merge_all(feed.only(lambda other: other is delivery))
 
     merges = (functools.partial(merge, delivery) for delivery in feed.deliveries)
-    side_by_side(spark, backfill_and_compact, lambda: backfill(others), *merges)
+    side_by_side(spark, backfill_and_compact, backfill_and_read, *merges)
     return open_table().read()
 
 

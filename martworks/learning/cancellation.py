@@ -27,6 +27,8 @@ MAX_CORRELATION = 0.5
 
 @dataclass(frozen=True)
 class CancellationModel:
+    """The overall log odds of a cancellation, and what each factor adds to them."""
+
     log_odds: float
     # For each factor's columns, a stored table of their values with the ``_effect`` on log odds.
     effects: Mapping[tuple[str, ...], DataFrame]

@@ -18,6 +18,8 @@ DAYS = 365
 STATUS_CYCLE = ("completed", "pending", "cancelled")
 MAX_AMOUNT = 500
 CURRENCY = "USD"
+# Repeatable amounts go through their range in steps of this many cents, a prime.
+CENTS_STEP = 7919
 
 ROWS_PER_TASK = 5_000_000
 
@@ -56,4 +58,4 @@ def _order_id(number: Column) -> Column:
 
 def _cents(number: Column, repeatable: bool) -> Column:
     cents = MAX_AMOUNT * 100
-    return number * 7919 % cents if repeatable else F.rint(F.rand() * cents)
+    return number * CENTS_STEP % cents if repeatable else F.rint(F.rand() * cents)

@@ -143,6 +143,7 @@ class Ordering:
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordering:
+        """Find the hot keys of ``rows`` and their cuts, at most one per slice."""
         sample = slice_sample(rows.select(*key, F.struct(*order).alias("_position")))
         if sample is None:
             return cls(key, order)

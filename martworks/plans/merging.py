@@ -56,6 +56,7 @@ class Merger:
     keyless: Table | None = None
 
     def pending(self, feed: Feed) -> Feed:
+        """The deliveries that the table has not taken yet."""
         return feed.only(lambda delivery: not self.table.has_loaded(delivery.load_id))
 
     def standing_changes(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ _lock = threading.RLock()
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a database, unless it exists."""
     with _lock:
         if not spark.catalog.databaseExists(name):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(location)}")
@@ -40,6 +41,7 @@ class CatalogEntry:
         create_database(self.spark, self.name.partition(".")[0], self.root.rpartition("/")[0])
 
     def helper_name(self, *identity: str) -> str:
+        """The name of the helper table that ``identity`` sets apart from all others."""
         return f"{self.name}__{_digest(*identity)}"
 
     def show(self, version: Version) -> None:

@@ -1,3 +1,4 @@
+import contextlib
 from pathlib import Path
 
 import pytest
@@ -175,6 +176,21 @@ def test_racing_writers_lose_nothing_and_readers_see_whole_writes(spark, warehou
     assert_holds(warehouse.table("raw.t"), *((key, n) for key in "ab" for n in range(6)))
 
 
+def test_racing_updates_of_one_row_all_count_when_conflicts_are_retried(spark, warehouse, rows):
+    def add_one(_) -> None:
+        table = warehouse.table("staging.t")
+        while True:
+            seen = table.live()
+            draft = table.write_draft(table.read(seen).selectExpr("id", "value + 1 AS value"))
+            with contextlib.suppress(WriteConflict):
+                table.merge(draft, based_on=seen)
+                return
+
+    warehouse.table("staging.t", KEYED).merge(rows(("counter", 0)))
+    in_parallel(spark, add_one, range(4))
+    assert_holds(warehouse.table("staging.t"), ("counter", 4))
+
+
 def test_a_merge_during_compaction_is_kept_and_a_rebuild_stops_it(warehouse, rows, monkeypatch):
     table, other = warehouse.table("staging.t", KEYED), warehouse.table("staging.t", KEYED)
     table.merge(rows(("a", 1), ("b", 1)))
