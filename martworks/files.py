@@ -65,7 +65,7 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.rename(temporary, target):
+        if not self._fs.exists(target) and self._fs.rename(temporary, target):
             return True
         self._fs.delete(temporary, False)
         if not self._fs.exists(target):

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         settings={
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "managed"),
+            # Gives viewfs://mounted/data, a file system that is not the local one.
+            "spark.hadoop.fs.viewfs.mounttable.mounted.link./data": folder.as_uri(),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.showConsoleProgress": "false",

@@ -261,6 +261,15 @@ def test_a_new_catalog_is_filled_from_the_folders(spark, warehouse, rows):
     assert_same_rows(spark.table("attached_staging.merged"), [("a", 2)])
 
 
+def test_tables_work_on_other_file_systems(spark, rows):
+    table = Warehouse(spark, "viewfs://mounted/data/warehouse", "mounted_").table("raw.t", KEYED)
+    first = table.merge(rows(("a", 1), ("b", 1)))
+    table.merge(rows(("a", 2)))
+    assert table.try_commit(first, "replace", first.schema, first.parts, [], {}) is None
+    compact(table)
+    assert_holds(table, ("a", 2), ("b", 1))
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path), prefix="managed_")
     warehouse.create_layers()
