@@ -14,7 +14,7 @@ The rows are shuffled once, and without a hot key the plan is the plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -105,6 +105,16 @@ def last_known(value: Column) -> Running:
     )
 
 
+def first_row(*columns: str) -> Running:
+    """A struct of the ``columns`` of the key's first row."""
+    return Running(
+        within=lambda window: F.first(F.struct(*columns)).over(_so_far(window)),
+        summary=lambda position: F.min_by(F.struct(*columns), position),
+        carry=lambda firsts, slices: F.first(firsts).over(_so_far(slices)),
+        combine=lambda own, first: F.coalesce(first, own),
+    )
+
+
 def previous_row(*columns: str) -> Running:
     """A struct of the preceding row's ``columns``; null for a key's first row."""
     return Running(
@@ -140,35 +150,46 @@ class Ordering:
     most_cuts: int = 0
     # Whether rows that tie in the order fill a slice by themselves; no cut separates those.
     has_heavy_ties: bool = False
+    tie_breakers: Sequence[str] = ()
 
     @classmethod
-    def sampled_from(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordering:
+    def sampled_from(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        min_slice_rows: int | None = None,
+    ) -> Ordering:
         """Find the hot keys of ``rows`` and their cuts, at most one per slice."""
-        sample = slice_sample(rows.select(*key, F.struct(*order).alias("_position")))
+        positions = rows.select(*key, F.struct(*order).alias("_position"))
+        sample = slice_sample(positions, min_slice_rows)
         if sample is None:
             return cls(key, order)
         place = F.row_number().over(Window.partitionBy(*key).orderBy("_position"))
-        cuts = (
+        cuts = materialize(
             sample.withColumn("_place", place)
             .where(F.col("_place") % SAMPLED_ROWS_PER_SLICE == 0)
             .groupBy(*key)
             .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_n"))
-            .withColumn("_tied", F.size("_cuts") < F.col("_n"))
         )
-        found = cuts.toArrow()
-        if not found.num_rows:
+        most_cuts, tied = cuts.agg(F.max("_n"), F.max(F.size("_cuts") < F.col("_n"))).first()
+        if not most_cuts:
             return cls(key, order)
-        fixed = rows.sparkSession.createDataFrame(found, cuts.schema).select(*key, "_cuts")
-        return cls(key, order, fixed, max(found["_n"].to_pylist()), any(found["_tied"].to_pylist()))
+        return cls(key, order, cuts.select(*key, "_cuts"), most_cuts, tied)
+
+    def then_by(self, *columns: str) -> Ordering:
+        """This order, with the same cuts, and its ties settled by further columns."""
+        return replace(self, tie_breakers=columns)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per keyword argument to ``rows``."""
+        order = [*self.order, *self.tie_breakers]
         if self.cuts is None:
-            window = Window.partitionBy(*self.key).orderBy(*self.order)
+            window = Window.partitionBy(*self.key).orderBy(*order)
             return rows.withColumns({name: how.within(window) for name, how in columns.items()})
 
         group = [*self.key, "_slice"]
-        position = F.struct(*self.order)
+        position = F.struct(*order)
         over_slices = Window.partitionBy(*self.key).orderBy("_slice")
         carries = (
             self._sliced(rows, "inner")
@@ -182,7 +203,7 @@ class Ordering:
                 ),
             )
         )
-        window = Window.partitionBy(*group).orderBy(*self.order)
+        window = Window.partitionBy(*group).orderBy(*order)
         within = self._sliced(rows, "left").withColumns(
             {name: how.within(window) for name, how in columns.items()}
         )
@@ -207,16 +228,26 @@ class Ordering:
         return marked.drop("_cuts")
 
 
+def ordered(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Ordering]:
+    """The rows with an ordering that can cut them anywhere.
+
+    If copies of one row would fill a task, every row is given a stored ``_serial`` to cut them by.
+    """
+    ordering = Ordering.sampled_from(rows, key, order)
+    if not ordering.has_heavy_ties:
+        return rows, ordering
+    rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    return rows, Ordering.sampled_from(rows, key, [*order, "_serial"])
+
+
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running values over each key's rows, taken by ascending ``order`` with nulls first.
 
-    ``rows`` is evaluated up to four times, so materialize it first if it is costly. If copies
-    of one row would fill a task, every row is given a stored serial number to cut them by.
+    ``rows`` is evaluated up to four times, so materialize it first if it is costly.
     """
-    ordering = Ordering.sampled_from(rows, key, order)
-    if ordering.has_heavy_ties:
-        rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        ordering = Ordering.sampled_from(rows, key, [*order, "_serial"])
+    rows, ordering = ordered(rows, key, order)
     return ordering.annotate(rows, **columns).drop("_serial")

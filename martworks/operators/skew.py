@@ -22,15 +22,17 @@ MIN_SLICE_ROWS_SETTING = "spark.martworks.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
+def slice_sample(rows: DataFrame, min_slice_rows: int | None = None) -> DataFrame | None:
     """A sample with ``SAMPLED_ROWS_PER_SLICE`` rows for each slice; None for a small table.
 
     Its size follows the number of shuffle partitions, not the data, and so does the size of
-    all that is derived from it and then collected or broadcast.
+    all that is derived from it and then collected or broadcast. Rows that are large or costly
+    may ask for smaller slices than the session's with ``min_slice_rows``.
     """
     spark = rows.sparkSession
     slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if min_slice_rows is None:
+        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
     if row_count <= min_slice_rows:
         return None
