@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm import language, licenses, main_text, pieces, url_filter
+from martworks.llm import language, licenses, main_text, minhash, mixing, pieces, top_k, url_filter
 from martworks.llm.piece_model import PieceModel
 from martworks.llm.url_filter import ALLOW, BLOCK, pattern_rule, site_rule
 from martworks.sources.raw import source_path
@@ -27,6 +27,8 @@ UNWANTED_URLS = (
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # One document in this many is held out from learning languages, to measure the predictions by.
 FOLDS = 5
+# Every vector whose id is a multiple of this asks for its neighbours.
+QUERY_STEP = 50
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -38,6 +40,11 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def training_mix(docs: DataFrame) -> mixing.Mix:
+    """150% of the corpus, with the weights 5, 2 and 1 in turn and no source more than twice."""
+    return mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, max_epochs=2)
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every page's URL by the site rules, and where none fits by the unwanted patterns."""
     rules = [*SITE_RULES, *(pattern_rule(BLOCK, pattern) for pattern in UNWANTED_URLS)]
@@ -60,6 +67,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "mean_match")
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """For each query vector, the ``k`` others with the greatest quantized inner product."""
+    vectors = top_k.quantize(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    queries = vectors.where(F.col("id") % QUERY_STEP == 0)
+    return top_k.top_k(queries, vectors, k, exclude_own_id=True).withColumnRenamed("id", "vec_id")
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scan every document for licenses, and locate the names of the three most used ones."""
     scanned = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
@@ -81,3 +95,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     extracted = main_text.extract_main_text(read_table(spark, sf_dir, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, directly or in a chain."""
+    docs = read_table(spark, sf_dir, "documents")
+    return minhash.near_duplicate_classes(docs, shingle_words=3, similarity=0.85)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of words that the training mix takes of every document."""
+    allotments = training_mix(read_table(spark, sf_dir, "documents")).allotments()
+    return allotments.select("doc_id", "size", "source_size", "target", "taken", "source")

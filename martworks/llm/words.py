@@ -42,3 +42,9 @@ def run_hashes(places: Iterable[np.ndarray]) -> np.ndarray:
         hashes = hashes * _MULTIPLIER
         hashes = (hashes ^ (hashes >> np.uint64(32))) + following
     return hashes
+
+
+def sorted_set(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending."""
+    hashes = np.sort(hashes)
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
