@@ -113,7 +113,7 @@ def _regions(lines: Sequence[Line], blocks: Sequence[Element], votes: np.ndarray
     def continues_best(box: Element) -> bool:
         return bool(box.names) and (box.names, box.parent) == (best.names, best.parent)
 
-    return [box for box, own in weights.items() if own >= RIVAL_SHARE * most or continues_best(box)]
+    return [box for box in blocks if weights[box] >= RIVAL_SHARE * most or continues_best(box)]
 
 
 def _dense_runs(lines: Sequence[Line], dense: np.ndarray, allowed: np.ndarray) -> np.ndarray:

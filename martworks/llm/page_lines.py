@@ -25,8 +25,15 @@ BLOCKS = (FURNITURE | BOXES | PROSE).union(
     "table tbody tfoot th thead tr ul".split()
 )
 PAGE = frozenset(["html", "head", "body"])
-# Elements whose end tag may be left out before the next of their kind.
-SIBLINGS = frozenset("a dd dt li td th tr".split())
+# The open blocks that a start tag ends, since their own end tags may be left out.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # The words of a class, id or role that mark page furniture.
 FURNITURE_NAMES = frozenset(
@@ -83,8 +90,8 @@ class _LineParser(HTMLParser):
             self._end_line()
         if tag in BLOCKS and tag != "br" and self.current.block.tag == "p":
             self._close("p")
-        if tag in SIBLINGS and tag in (self.current.tag, self.current.block.tag):
-            self._close(tag)
+        while self.current.block.tag in IMPLIED_ENDS.get(tag, ()):
+            self._close(self.current.block.tag)
         self._tags += 1
         if tag not in VOID and tag not in PAGE:
             self._enter(tag, dict(attrs))
