@@ -3,10 +3,11 @@
 1. Each shingle is hashed once and lands in one bin, which keeps its least hash. Empty bins are
    filled by optimal densification (Shrivastava, ICML 2017). Each band of bins names a bucket.
 2. Documents with equal sets are represented by one of them from here on.
-3. A bucket's members are compared with its centre only, so there are fewer pairs than members.
-   Links are confirmed on the whole sets.
-4. A star misses the links between two members that are not both linked with the centre. The
-   members of buckets that still hold several components go through an exact join for those.
+3. Each bucket is a star around one centre, and a document is compared with the centre that it
+   shares the most buckets with. So there are fewer pairs than documents. Links are confirmed on
+   the whole sets.
+4. Stars miss the links between members that are not both linked with a centre. The members of
+   buckets that still hold several components go through an exact join for those.
 
 So every similar pair that shares a bucket ends up connected, and the bands are chosen for a pair
 right at the threshold to share none less than once in 100,000 times.
@@ -110,7 +111,7 @@ def near_duplicate_classes(
     candidates = _pick(texts, materialize(ids), "semi")
     sets = materialize(candidates.select("doc_id", shingles("text")).toDF("id", "elements"))
 
-    pairs = stars.selectExpr("id AS a", "centre AS b")
+    pairs = stars.where("is_compared").selectExpr("id AS a", "centre AS b")
     components = connected_components(set_links.confirmed(pairs, sets, threshold))
     unsettled = materialize(_unsettled(stars, components))
     if not unsettled.isEmpty():
@@ -139,7 +140,7 @@ def drop_near_duplicates(
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """``bucket, id, centre`` for each member of a bucket but its centre.
+    """``bucket, id, centre, is_compared`` for each member of a bucket but its centre.
 
     The centre is the member that meets the most others over all its buckets. That is the most
     typical of a group of copies, and mostly the same one in every band, so the stars coincide.
@@ -149,14 +150,21 @@ def _stars(members: DataFrame) -> DataFrame:
     shared = materialize(skew_join(members, sizes, ["bucket"], "inner").select("bucket", "id", met))
     centre = F.min_by("id", F.struct(-F.col("met"), "id")).alias("centre")
     starred = skew_join(shared, shared.groupBy("bucket").agg(centre), ["bucket"], "inner")
-    return materialize(starred.where(F.col("id") != F.col("centre")).drop("met"))
+    together = F.count("*").over(Window.partitionBy("id", "centre"))
+    edges = starred.where("id != centre").repartition("id").withColumn("together", together)
+    nearest = F.first("centre").over(Window.partitionBy("id").orderBy(F.desc("together"), "centre"))
+    is_compared = (F.col("centre") == nearest).alias("is_compared")
+    return materialize(edges.select("bucket", "id", "centre", is_compared))
 
 
 def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets in which two have been neither compared nor connected."""
-    spread = set_links.with_component(stars, components).groupBy("bucket")
+    """The members of buckets in which two may have been neither compared nor connected."""
+    members = stars.selectExpr(
+        "bucket", "explode(if(is_compared, array(id), array(id, centre))) AS id"
+    )
+    spread = set_links.with_component(members, components).groupBy("bucket")
     mixed = spread.agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return skew_join(stars, mixed, ["bucket"], "semi").select("id").distinct()
+    return skew_join(members, mixed, ["bucket"], "semi").select("id").distinct()
 
 
 def _pick(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
