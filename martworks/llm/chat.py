@@ -29,9 +29,9 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one row for each window.
 
-    A window holds the conversation's opening system turn if there is one, then as many of the
-    previous window's last turns as fit in ``history`` tokens and in the budget, then its own turns.
-    Every turn is the own turn of exactly one window. The columns are:
+    A window holds the conversation's opening system turn if there is one, then as many of the last
+    turns that the previous window owns as fit in ``history`` tokens and in the budget, then its own
+    turns. Every turn is owned by exactly one window. The columns are:
 
     * ``conv_id``, ``window_no`` (from 1), ``text`` and ``n_tokens``.
     * ``n_repeated``: the number of leading turns that an earlier window owns.
