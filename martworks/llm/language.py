@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.tasks import as_text, batch_udf, share, with_fields
+from martworks.llm.tasks import as_text, batch_udf, per_worker, with_fields
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -178,7 +178,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, column: str = "text
     null or has no letter is ``und`` with zeros, as is any text for a model without languages.
     Repeated rows are judged alike, and no rows give no rows. Nothing is shuffled.
     """
-    shared = share(docs.sparkSession, model)
+    shared = per_worker(docs.sparkSession, lambda: model)
     predict = batch_udf(lambda texts: shared.value.predict(texts), PREDICTION)
     return with_fields(docs, predict(as_text(column)))
 

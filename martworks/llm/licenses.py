@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from martworks.llm.license_terms import DEMANDS, TERMS, UNKNOWN, Expression, evaluate
-from martworks.llm.tasks import as_bytes, row_udf, share, with_fields
+from martworks.llm.tasks import as_bytes, per_worker, row_udf, with_fields
 from martworks.llm.words import WITHOUT_PUNCTUATION
 
 # The names of the three most used licenses, each with its family.
@@ -166,6 +166,6 @@ def scan_licenses(
 
     A null text is empty, repeated rows are scanned alike, and no rows give no rows.
     """
-    scanner = share(docs.sparkSession, LicenseScanner(notices))
+    scanner = per_worker(docs.sparkSession, lambda: LicenseScanner(notices))
     scan = row_udf(lambda text: scanner.value.scan(text), FINDINGS)
     return with_fields(docs, scan(as_bytes(column)))

@@ -1,138 +1,111 @@
 """SentencePiece encoding and decoding.
 
-An Aho-Corasick automaton over the pieces reads a text once. At each position its output links list
-the pieces that end there, and each of them relaxes the best score of that position: a Viterbi
-search without a lattice.
-
-The scores of a unigram model are log probabilities and simply add up. Those of a BPE model are
-merge ranks, whose sum means nothing. But a row of pieces is what merging gives exactly if every two
-neighbours are what merging their own text gives. So for such a model a step scores 0 between such
-neighbours and is barred otherwise, and the same search finds the ids the model was trained on.
+No piece can span two characters that are neighbours in none of the pieces. Texts are cut at all
+such places into words, and each distinct word of a batch is searched once.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from array import array
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martworks.llm.automaton import NO_PATTERN, Automaton
+from martworks.llm.automaton import NO_PATTERN
 from martworks.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from martworks.llm.tasks import as_text, row_udf, share, with_fields
-
-# A worker remembers this many words, and as many pairs of pieces: some 150 MB at most.
-REMEMBERED = 500_000
-LONGEST_REMEMBERED_WORD = 32
-# How far an unknown character scores below the least likely piece.
-UNKNOWN_PENALTY = 10.0
-UNKNOWN_TEXT = " \u2047 "
+from martworks.llm.tasks import as_text, batch_udf, per_worker, row_udf, with_fields
+from martworks.llm.viterbi import Viterbi
+
+UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
+# The first code points that take 1, 2, 3 and 4 bytes in UTF-8.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+# Pairs of characters are hashed into this many slots. A collision only saves a cut.
+PAIR_SLOTS = 2**20
 ENCODING = "token_ids array<int>, n_tokens long, round_trips boolean"
 
 
-class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+def _code_points(texts: Iterable[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
 
-    def __init__(self, function: Callable):
-        self._function = function
 
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(key) <= LONGEST_REMEMBERED_WORD:
-            self[key] = value
-        return value
+def _pair_slots(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return (firsts * 1031 + seconds) & (PAIR_SLOTS - 1)
 
 
 class PieceCodec:
-    """Turns one text into ids and back."""
+    """Turns texts into ids and back."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
-        self._ids = model.ids_of_type(NORMAL)
-        self._automaton = Automaton(self._ids)
+        self._viterbi = Viterbi(model)
         self._unknown = model.types.index(UNKNOWN)
-        self._byte_ids = {int(text[1:-1], 16): i for text, i in model.ids_of_type(BYTE).items()}
-        self._normalizer = model.normalizer and sentencepiece.SentencePieceProcessor(
-            model_proto=model.normalizer
-        )
-
-        self._lengths = [len(text) for text in model.texts]
-        self._lengths[self._unknown] = 1
-        self._scores = [0.0] * len(model.scores) if model.is_bpe else model.scores
-        self._unknown_score = min(self._scores) - UNKNOWN_PENALTY
-
-        self._surfaces = {piece: text.encode() for text, piece in self._ids.items()}
-        self._surfaces |= {piece: bytes([byte]) for byte, piece in self._byte_ids.items()}
-        self._surfaces |= dict.fromkeys(model.ids_of_type(CONTROL).values(), b"")
-
-        # Unless a piece reaches from one word into the next, each word is a search of its own.
-        spans_words = any(" " in text.lstrip(" ") for text in self._ids)
-        self._words = re.compile("(?s).+" if spans_words else " *+[^ ]+| +")
-        self._encoded = _Memo(self._encode_word)
-        self._may_follow = _Memo(self._are_neighbours)
-
-    def encode(self, text: str) -> np.ndarray:
+        self._prefix = " " if model.adds_space else ""
+        self._normalizer = None
+        if model.normalizer:
+            self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.normalizer)
+
+        pairs = (a + b for text in model.ids_of_type(NORMAL) for a, b in itertools.pairwise(text))
+        self._in_no_piece = np.ones(PAIR_SLOTS, bool)
+        self._in_no_piece[_pair_slots(*_code_points(pairs).reshape(-1, 2).T)] = False
+
+        byte_ids = [piece for _, piece in sorted(model.ids_of_type(BYTE).items())]
+        surfaces = dict(enumerate(map(str.encode, model.texts)))
+        surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
+        surfaces |= dict.fromkeys(model.ids_of_type(CONTROL).values(), b"")
+        surfaces[self._unknown] = UNKNOWN_TEXT.encode()
+        self._byte_ids = np.array(byte_ids)
+        self._surfaces = pa.array(surfaces.values(), pa.large_binary())
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        texts = [self._normalized(text) for text in texts]
+        codes, text_bounds = _code_points(texts), np.cumsum([0, *map(len, texts)])
+        is_bound = np.ones(len(codes) + 1, bool)
+        is_bound[1:-1] = self._in_no_piece.take(_pair_slots(codes[:-1], codes[1:]))
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+
+        buffers = [None, pa.py_buffer(word_bounds * codes.itemsize), pa.py_buffer(codes)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers)
+        distinct = words.dictionary_encode()
+        by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
+        text_ends = by_word.offsets.to_numpy()[word_bounds.searchsorted(text_bounds[1:])]
+        return list(map(self._finished, np.split(by_word.values.to_numpy(), text_ends)[:-1]))
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text that ids of the vocabulary spell."""
+        _, _, spelled = self._surfaces.take(np.asarray(ids, np.int32)).buffers()
+        return spelled.to_pybytes().decode(errors="replace").removeprefix(self._prefix)
+
+    def _normalized(self, text: str) -> str:
         if self._normalizer:
-            text = self._normalizer.normalize(text).replace(SPACE_MARK, " ")
-        elif text and self._model.adds_space:
-            text = " " + text
-        packed = b"".join(map(self._encoded.__getitem__, self._words.findall(text)))
-        return np.frombuffer(packed, np.int32)
-
-    def decode(self, ids: Sequence[int | None]) -> str:
-        unknown = [UNKNOWN_TEXT.encode()] * len(ids)
-        text = b"".join(map(self._surfaces.get, ids, unknown)).decode(errors="replace")
-        return text.removeprefix(" ") if self._model.adds_space else text
-
-    def _encode_word(self, word: str) -> bytes:
-        """The packed ids of the best path, read back from the end of the word."""
-        last, end, backwards = self._viterbi(word), len(word), []
-        while end:
-            piece = last[end]
-            end -= self._lengths[piece]
-            if piece == self._unknown and self._byte_ids:
-                backwards += [self._byte_ids[byte] for byte in reversed(word[end].encode())]
-            elif piece != self._unknown or backwards[-1:] != [piece]:
-                backwards.append(piece)
-        return array("i", backwards[::-1]).tobytes()
-
-    def _viterbi(self, word: str) -> list[int]:
-        """For each position, the last piece of the best path that ends there."""
-        automaton, lengths, scores = self._automaton, self._lengths, self._scores
-        unconstrained, may_follow = not self._model.is_bpe, self._may_follow
-        best, last, state = [0.0], [self._unknown], 0
-        for end, character in enumerate(word, 1):
-            state = automaton.step(state, character)
-            top = -math.inf if character in self._ids else best[-1] + self._unknown_score
-            choice, piece = self._unknown, automaton.longest[state]
-            while piece != NO_PATTERN:
-                start = end - lengths[piece]
-                score = best[start] + scores[piece]
-                if score > top and (unconstrained or may_follow[last[start], piece]):
-                    top, choice = score, piece
-                piece = automaton.output_link[piece]
-            best.append(top)
-            last.append(choice)
-        return last
-
-    def _are_neighbours(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the characters of two pieces by rank ends in those two pieces."""
-        texts = [self._model.texts[piece] for piece in pair if piece != self._unknown]
-        parts = list("".join(texts))
-        while merges := [
-            (-self._model.scores[self._ids[merged]], place, merged)
-            for place, merged in enumerate(map(str.__add__, parts, parts[1:]))
-            if merged in self._ids
-        ]:
-            _, place, merged = min(merges)
-            parts[place : place + 2] = [merged]
-        return parts == texts
+            return self._normalizer.normalize(text).replace(SPACE_MARK, " ")
+        return text and self._prefix + text
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each word, which is given in UTF-32."""
+        _, byte_offsets, data = words.buffers()
+        offsets = np.frombuffer(byte_offsets, np.int64, len(words) + 1) // 4
+        codes = np.frombuffer(data or b"", "<u4", offsets[-1])
+        ends = self._viterbi.piece_ends(codes, offsets)
+
+        in_bytes = (ends == self._unknown) & bool(len(self._byte_ids))
+        counts = (ends != NO_PATTERN).astype(np.int64)
+        counts[in_bytes] = np.searchsorted(UTF8_STEPS, codes[in_bytes], "right")
+        ids = np.repeat(ends, counts).astype(np.int32)
+        if in_bytes.any():
+            spelled = codes[in_bytes].tobytes().decode("utf-32-le").encode()
+            ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return pa.LargeListArray.from_arrays(np.append(0, counts.cumsum())[offsets], ids)
+
+    def _finished(self, ids: np.ndarray) -> np.ndarray:
+        """A run of unknown characters is one unknown piece."""
+        is_unknown = ids == self._unknown
+        repeats = np.flatnonzero(is_unknown[1:] & is_unknown[:-1])
+        return np.delete(ids, repeats) if len(repeats) else ids
 
 
 def encode(docs: DataFrame, model: PieceModel, column: str = "text") -> DataFrame:
@@ -143,13 +116,13 @@ def encode(docs: DataFrame, model: PieceModel, column: str = "text") -> DataFram
     holds for a literal U+2581 too, which is therefore not mistaken for a space. Repeated rows are
     encoded alike, and no rows give no rows. Nothing is shuffled.
     """
-    codec = share(docs.sparkSession, PieceCodec(model))
+    codec = per_worker(docs.sparkSession, lambda: PieceCodec(model))
 
-    def encoded(text: str) -> tuple:
-        ids = codec.value.encode(text)
-        return ids, len(ids), codec.value.decode(ids.tolist()) == text
+    def encoded(texts: list[str]) -> list[tuple]:
+        pairs = zip(codec.value.encode(texts), texts)
+        return [(ids, len(ids), codec.value.decode(ids) == text) for ids, text in pairs]
 
-    return with_fields(docs, row_udf(encoded, ENCODING)(as_text(column)))
+    return with_fields(docs, batch_udf(encoded, ENCODING)(as_text(column)))
 
 
 def decode(rows: DataFrame, model: PieceModel, column: str = "token_ids") -> DataFrame:
@@ -158,6 +131,8 @@ def decode(rows: DataFrame, model: PieceModel, column: str = "token_ids") -> Dat
     Control pieces spell nothing. The unknown piece, a null and an id outside the vocabulary spell
     U+2047, and bytes that are not UTF-8 spell U+FFFD.
     """
-    codec = share(rows.sparkSession, PieceCodec(model))
-    decoded = row_udf(lambda ids: (codec.value.decode(ids or ()),), "text string")
-    return with_fields(rows, decoded(column))
+    codec = per_worker(rows.sparkSession, lambda: PieceCodec(model))
+    decoded = row_udf(lambda ids: (codec.value.decode(ids or []),), "text string")
+    last_id, unknown = len(model.texts) - 1, model.types.index(UNKNOWN)
+    known = F.transform(column, lambda i: F.when(i.between(0, last_id), i).otherwise(unknown))
+    return with_fields(rows, decoded(known))

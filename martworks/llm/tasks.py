@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Spark bounds an Arrow batch in bytes. Only this many of its rows are Python objects at a time.
-ROWS_AT_A_TIME = 512
+# Of an Arrow batch only this much, or else one row, is worked on at a time.
+BYTES_AT_A_TIME = 4 * 1024 * 1024
 
 
 def batch_udf(function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
@@ -24,14 +25,22 @@ def batch_udf(function: Callable[..., Sequence], returns: str) -> Callable[...,
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), ROWS_AT_A_TIME):
-            values = (column.slice(start, ROWS_AT_A_TIME).to_pylist() for column in columns)
-            parts.append(pa.array(function(*values), arrow_type))
+        for portion in _portions(columns):
+            parts.append(pa.array(function(*(part.to_pylist() for part in portion)), arrow_type))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, spark_type)
 
 
+def _portions(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+    half = len(columns[0]) // 2
+    if half and sum(column.nbytes for column in columns) > BYTES_AT_A_TIME:
+        yield from _portions([column[:half] for column in columns])
+        yield from _portions([column[half:] for column in columns])
+    elif len(columns[0]):
+        yield columns
+
+
 def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """An Arrow UDF from a function of one row's values."""
     return batch_udf(lambda *columns: list(map(function, *columns)), returns)
@@ -57,14 +66,17 @@ def as_bytes(column: Column | str) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast an object with its code. A Python worker loads it once for all its tasks."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+def per_worker(spark: SparkSession, build: Callable[[], Any]) -> Broadcast:
+    """A broadcast whose value each Python worker builds once and keeps for all its tasks."""
+    shipped = _Call(pickle.loads, cloudpickle.dumps(build))
+    return spark.sparkContext.broadcast(_Call(operator.call, shipped))
+
 
+class _Call:
+    """Turns into ``function(argument)`` when it is unpickled."""
 
-class _WithCode:
-    def __init__(self, model: Any):
-        self.model = model
+    def __init__(self, function: Callable, argument: Any):
+        self._call = function, (argument,)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.model),)
+        return self._call

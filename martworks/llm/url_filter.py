@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.tasks import as_text, row_udf, share, with_fields
+from martworks.llm.tasks import as_text, per_worker, row_udf, with_fields
 from martworks.llm.words import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
@@ -113,7 +113,8 @@ def judge_urls(
     address = F.regexp_extract(as_text(column), "(?s)://(.*)", 1)
     host = ascii_lower(F.regexp_extract(address, "^[^/?#]*", 0))
     path = F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1)
-    index = share(pages.sparkSession, RuleIndex(rules, _url_counts(pages, address, rules)))
+    url_counts = _url_counts(pages, address, rules)
+    index = per_worker(pages.sparkSession, lambda: RuleIndex(rules, url_counts))
 
     def judge(address: str, host: str, path: str) -> tuple:
         fitting = index.value.fitting(address)

@@ -7,7 +7,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martworks.llm import pieces
+from martworks.llm import pieces, viterbi
 from martworks.llm.automaton import NO_PATTERN, Automaton
 from martworks.llm.jobs import PIECE_MODEL_FILE, load_piece_model
 from martworks.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
@@ -16,6 +16,7 @@ from martworks.operators.combine import literal_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
 thoroughly = settings(max_examples=400, deadline=None, database=None)
+ANY_TEXT = st.text(st.characters(codec="utf-8", exclude_characters="▁"))
 # A unigram vocabulary that is made up for the tests.
 UNIGRAMS = {"▁": -2.1, "a": -3.3, "b": -3.7, "ab": -4.9, "▁a": -4.2, "bab": -6.05, "b▁a": -5.13}
 
@@ -61,18 +62,19 @@ def test_output_links_list_every_pattern_that_ends_at_a_place(patterns, text):
 
 
 @thoroughly
-@given(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text("etainrs -=\n"))
-def test_a_bpe_model_gives_the_ids_of_its_own_library(bpe_path, text):
+@given(st.lists(ANY_TEXT | st.text("etainrs -=\n")))
+def test_a_bpe_model_gives_the_ids_of_its_own_library(bpe_path, texts):
     codec, library = both_encoders(bpe_path)
-    assert codec.encode(text).tolist() == library.encode(text)
-    assert codec.decode(library.encode(text)) == text
+    encoded = codec.encode(texts)
+    assert [ids.tolist() for ids in encoded] == list(map(library.encode, texts))
+    assert list(map(codec.decode, encoded)) == texts
 
 
 @thoroughly
 @given(st.text("aab c", max_size=14))
 def test_a_unigram_model_gives_a_path_as_likely_as_its_own_library(unigram_path, text):
     codec, library = both_encoders(unigram_path)
-    found, wanted = codec.encode(text).tolist(), library.encode(text)
+    found, wanted = codec.encode([text])[0].tolist(), library.encode(text)
     assert sorted(found) == sorted(wanted)
     assert codec.decode(found) == library.decode(wanted)
 
@@ -82,11 +84,12 @@ def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
         PieceModel.load(model_file(tmp_path, [("<unk>", 0, UNKNOWN), ("<x>", 0, USER_DEFINED)]))
 
 
-def test_forgetting_words_changes_no_id(bpe_path, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED", 5)
-    codec, library = both_encoders(bpe_path)
-    text = prose(1, 300) + " " * 70 + "=" * 70
-    assert codec.encode(text).tolist() == library.encode(text)
+@pytest.mark.parametrize("setting", [("LONGEST_BATCHED_WORD", 0), ("CACHE_SLOTS", 7)])
+def test_searching_word_by_word_or_with_tiny_caches_changes_no_id(bpe_path, monkeypatch, setting):
+    _, library = both_encoders(bpe_path)
+    monkeypatch.setattr(viterbi, *setting)
+    text = prose(1, 300) + " " * 70 + "=" * 70 + "\0語"
+    assert PieceCodec(PieceModel.load(bpe_path)).encode([text])[0].tolist() == library.encode(text)
 
 
 def test_odd_texts_make_an_exact_round_trip(spark):
