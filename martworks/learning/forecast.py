@@ -1,7 +1,8 @@
 """The number of rows to expect each day, as a yardstick for new loads.
 
 The forecast is a weekly level times each weekday's share of a week. Both are averages of
-quartiles, so a sale day or an outage in the history does not move them.
+quartiles, so a sale day or an outage in the history does not move them. Both are learned from the
+whole history, in which a day counts less for the level the older it is.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from martworks.operators.combine import join_on_key
 from martworks.scratch import materialize
 
 FORECAST_DAYS = 28
-LEVEL_DAYS = 28
-PROFILE_DAYS = 52 * 7
+# Weights have to be whole numbers. The latest day gets this one, and no day less than 1.
+FULL_WEIGHT = 10**9
 
 
-def forecast_daily_rows(rows: DataFrame, group: str, day: str) -> DataFrame:
+def forecast_daily_rows(
+    rows: DataFrame, group: str, day: str, half_life_days: float = 14
+) -> DataFrame:
     """``actual_rows`` and ``expected_rows`` per group for the last ``FORECAST_DAYS`` days.
 
     Only earlier rows are learned from, and a group without any has no forecast. After the
@@ -29,19 +32,22 @@ def forecast_daily_rows(rows: DataFrame, group: str, day: str) -> DataFrame:
     offset, count = F.col("offset"), F.zeroifnull("count")
     counts = counts.select(group, F.datediff(day, first_day).alias("offset"), "count")
 
-    offsets = F.explode(F.sequence(F.lit(-PROFILE_DAYS), F.lit(FORECAST_DAYS - 1)))
-    calendar = counts.where(offset < 0).select(group).distinct().withColumn("offset", offsets)
+    # A group's history is whole weeks, and at least as long as the forecast.
+    start = F.least(F.floor(F.min(offset) / 7).cast("int") * 7, F.lit(-FORECAST_DAYS))
+    starts = counts.where(offset < 0).groupBy(group).agg(start.alias("offset"))
+    calendar = starts.withColumn("offset", F.explode(F.sequence(offset, F.lit(FORECAST_DAYS - 1))))
     days = join_on_key(calendar, counts, [group, "offset"], "left", null_safe=True)
 
     same_week = Window.partitionBy(group, F.floor(offset / 7))
     same_weekday = Window.partitionBy(group, F.pmod(offset, 7))
     share = F.when(offset < 0, F.try_divide(count, F.sum(count).over(same_week)))
-    level = F.when(offset.between(-LEVEL_DAYS, -1), F.try_divide(count, "usual_share"))
+    level = F.when(offset < 0, F.try_divide(count, "usual_share"))
+    recency = F.floor(FULL_WEIGHT * F.pow(2.0, (offset + 1) / half_life_days)) + 1
     return (
         days.repartition(group)
         .withColumn("share", share)
         .withColumn("usual_share", _typical(F.col("share"), same_weekday))
-        .withColumn("level", _typical(level, Window.partitionBy(group)))
+        .withColumn("level", _typical(level, Window.partitionBy(group), recency))
         .where(offset >= 0)
         .select(
             group,
@@ -52,7 +58,7 @@ def forecast_daily_rows(rows: DataFrame, group: str, day: str) -> DataFrame:
     )
 
 
-def _typical(value: Column, window: WindowSpec) -> Column:
+def _typical(value: Column, window: WindowSpec, weight: Column | int = 1) -> Column:
     """The mean of the three quartiles of the non-null values in ``window``."""
-    quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(window)
+    quartiles = F.percentile(value, [0.25, 0.5, 0.75], weight).over(window)
     return F.aggregate(quartiles, F.lit(0.0), lambda total, quartile: total + quartile) / 3

@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from martworks.jobs import predictions
+from martworks.session import using
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.settings import using
 
 SCORE_FROM = date(2025, 7, 1)
 
@@ -126,3 +126,12 @@ def test_the_forecast_does_not_see_the_days_that_it_forecasts(spark, odd_dir, tm
 )
 def test_nothing_is_learned_from_empty_sources(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_sales_from_years_ago_shape_the_forecast(spark, odd_dir, tmp_path):
+    sales = made_up.odd_sources()["raw_sales"]
+    mondays = (date(2022, 1, 3) + timedelta(weeks=week) for week in range(30))
+    old = [(None, None, None, day, None, None, None, "APAC", None) for day in mondays]
+    longer_dir = made_up.write_sources(tmp_path, {"raw_sales": sales + old})
+    short, long = (predictions.forecast_sales_volume(spark, data) for data in (odd_dir, longer_dir))
+    assert {row.region for row in set(short.collect()) - set(long.collect())} == {"APAC"}
