@@ -49,20 +49,30 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per key and ``pct``: ``value_count`` and an actual value near that percentile.
 
-    The value's rank is off by at most ``rank_error`` times the key's non-null rows.
+    The value's rank is off by at most ``rank_error`` times the key's non-null rows, 99 times in
+    100, and by twice that practically never.
     """
     percents = sorted(percents)
-    accuracy = math.ceil(1 / rank_error)
-    # These summaries cannot be merged in two stages, so their number is tied to the cluster's
-    # size instead of the number of input files.
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    summaries = (
-        rows.select(*key, value)
-        .where(F.col(value).isNotNull())
-        .coalesce(tasks)
-        .groupBy(*key)
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+    # The size of a KLL summary for that error, by the fit that Apache DataSketches publishes.
+    size = math.ceil((2.296 / rank_error) ** (1 / 0.9723))
+    # The summary would skip NaN, which sorts above all numbers.
+    number = F.nanvl(F.col(value).cast("double"), F.lit(math.inf))
+    partial = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*key, F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("value_count"),
+            F.max(value).alias("greatest"),
+            F.kll_sketch_agg_double(number, size).alias("summary"),
+        )
     )
-    by_percent = F.map_from_arrays(F.lit(percents), "estimates")
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("summary", size), ranks)
+    summaries = partial.groupBy(*key).agg(
+        F.sum("value_count").alias("value_count"),
+        F.max("greatest").alias("greatest"),
+        estimates.alias("estimates"),
+    )
+    actual = F.expr("transform(estimates, x -> if(x = double('inf'), greatest, x))")
+    by_percent = F.map_from_arrays(F.lit(percents), actual)
     return summaries.select(*key, "value_count", F.explode(by_percent).alias("pct", value))

@@ -8,6 +8,7 @@ import pytest
 from martworks.jobs import estimates
 from martworks.operators.sketches import frequent_values
 from tests.compare import run_sql, tuples
+from tests.plans import plan_of
 
 
 @pytest.fixture(params=["larger_sample_dir", "odd_dir", "empty_dir"])
@@ -61,3 +62,8 @@ def test_amount_quantiles(spark, data_dir):
         slack = 0.001 * count + 1
         assert count == len(values) and first <= last
         assert first - slack <= pct * count / 100 <= last + slack
+
+
+def test_quantile_summaries_are_merged_in_two_stages_from_a_full_width_scan(spark, sample_dir):
+    plan = plan_of(estimates.approx_amount_quantiles(spark, sample_dir))
+    assert "Coalesce" not in plan and plan.count("Exchange hashpartitioning") == 2
