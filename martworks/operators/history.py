@@ -25,9 +25,9 @@ def validity_periods(
     """
     ordering = Ordering.sampled_from(versions, key, [time])
     standing = latest_per_key(versions, [*key, time], precedence).select(*key, time, *tracked)
-    compared = ordering.annotate(standing, _previous=previous_row(*tracked))
+    compared = ordering.annotate(ordering.prepared(standing), _previous=previous_row(*tracked))
     changes = compared.where(~F.col("_previous").eqNullSafe(F.struct(*tracked))).drop("_previous")
-    return ordering.annotate(changes, _next=next_row(time)).select(
+    return ordering.annotate(ordering.prepared(changes), _next=next_row(time)).select(
         *key,
         F.col(time).alias("valid_from"),
         F.col("_next")[time].alias("valid_to"),

@@ -181,6 +181,10 @@ class Ordering:
         """This order, with the same cuts, and its ties settled by further columns."""
         return replace(self, tie_breakers=columns)
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, stored if ``annotate`` is going to read them twice."""
+        return rows if self.cuts is None else materialize(rows)
+
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per keyword argument to ``rows``."""
         order = [*self.order, *self.tie_breakers]
@@ -251,3 +255,25 @@ def with_running(
     """
     rows, ordering = ordered(rows, key, order)
     return ordering.annotate(rows, **columns).drop("_serial")
+
+
+def with_preceding(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, count: int
+) -> DataFrame:
+    """Add ``preceding``, the non-null values of the key's ``count`` rows just before each row.
+
+    A key's rows are numbered and cut into blocks. Each block also borrows the last rows of the one
+    before it, so that all blocks can be worked on by different tasks.
+    """
+    if count < 1:
+        raise ValueError(f"at least one row has to precede, not {count}")
+    size = 64 * count
+    blocks = F.expr(f"explode(sequence(_no div {size}, (_no + {count}) div {size}))")
+    before = Window.partitionBy(*key, "_block").orderBy("_no").rowsBetween(-count, -1)
+    return (
+        with_running(rows, key, order, _no=row_number())
+        .withColumn("_block", blocks)
+        .withColumn("preceding", F.collect_list(value).over(before))
+        .where(f"_block = _no div {size}")
+        .drop("_no", "_block")
+    )
