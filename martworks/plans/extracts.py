@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martworks.files import Files
 from martworks.operators.combine import union_labelled
 from martworks.session import in_parallel
 from martworks.sources.csv_files import read_csv, write_csv
@@ -42,16 +44,26 @@ def write_extracts(
 ) -> list[Extract]:
     """Write each table as a folder of CSV files, all under the same stamp.
 
-    The outbound folder is ``_outbound`` in the warehouse unless another is given.
+    The outbound folder is ``_outbound`` in the warehouse unless another is given. Extracts are
+    written under hidden names and get their own once all are whole. One that has its name already
+    is finished and left alone, so a delivery that was stopped can be retried under its stamp.
     """
     folder = outbound_dir or f"{warehouse.root}/_outbound"
+    files = Files(warehouse.spark, folder)
 
-    def write(name: str) -> Extract:
+    def planned(name: str) -> Extract:
         file_name = f"{name}_{stamp.strftime(STAMP_FORMAT)}.csv"
-        write_csv(tables[name], f"{folder}/{file_name}")
         return Extract(name, file_name, f"{folder}/{file_name}", tables[name].schema)
 
-    extracts = in_parallel(warehouse.spark, write, tables)
+    def write_hidden(extract: Extract) -> str:
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        write_csv(tables[extract.name], hidden)
+        return hidden
+
+    extracts = list(map(planned, tables))
+    missing = [extract for extract in extracts if not files.exists(extract.path)]
+    for extract, hidden in zip(missing, in_parallel(warehouse.spark, write_hidden, missing)):
+        files.move(hidden, extract.path)
     paths = ", ".join(extract.path for extract in extracts)
     log.info("wrote %d extracts stamped %s: %s", len(extracts), stamp.isoformat(), paths)
     return extracts
