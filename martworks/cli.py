@@ -7,18 +7,19 @@ from __future__ import annotations
 
 import argparse
 import functools
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks import jobs
 from martworks.jobs.loads import load_raw_layer
+from martworks.parameters import named_value, parse_arguments
 from martworks.plans import extracts, run_log
 from martworks.plans.project import PROJECT, STG_SALES, skew_workload
-from martworks.plans.results import summarize
+from martworks.plans.results import RunFailed, summarize
 from martworks.plans.runner import Run, new_run_id
 from martworks.quality import run_history
 from martworks.quality.validation import validate_load
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 SUCCESS, FAILED_CHECK, ERROR = 0, 1, 2
 SHOWN_ROWS = 50
 MEBIBYTE = 1024 * 1024
+PAIRS = {"action": "append", "default": [], "type": named_value, "metavar": "NAME=VALUE"}
 
 MODEL_COMMANDS = {
     "build": "Store models and run their tests.",
@@ -45,6 +47,7 @@ REPORTS = {
     "summaries": run_history.summaries,
     "failures": run_history.failure_details,
     "streaks": run_history.failure_streaks,
+    "slow": run_history.slow_runs,
 }
 
 
@@ -53,8 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = make_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    with build_session(f"martworks {args.command}", settings=settings) as spark:
+    with build_session(f"martworks {args.command}", settings=dict(args.conf)) as spark:
         return dispatch(spark, args)
 
 
@@ -64,6 +66,9 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> int:
         with scratch_space(spark):
             root = args.warehouse
             return args.handler(Warehouse(spark, root) if root else Warehouse.scratch(spark), args)
+    except RunFailed as failure:
+        log.error("%s", failure)
+        return ERROR if any(result.error for result in failure.results) else FAILED_CHECK
     except Exception:
         log.exception("%s could not be carried out", args.command)
         return ERROR
@@ -77,8 +82,8 @@ def make_parser() -> argparse.ArgumentParser:
         purpose = purpose or handler.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--warehouse", required=name != "job", help="the warehouse's folder")
-        added.add_argument("--conf", action="append", metavar="NAME=VALUE", help="a Spark setting")
-        added.set_defaults(handler=handler, conf=[])
+        added.add_argument("--conf", **PAIRS, help="a Spark setting")
+        added.set_defaults(handler=handler)
         return added.add_argument
 
     for name, purpose in MODEL_COMMANDS.items():
@@ -90,6 +95,7 @@ def make_parser() -> argparse.ArgumentParser:
         option("--run-id", default=new_run_id(), help="give a stopped run's id to resume it")
         option("--attempt", type=int, default=1, help="the number of this attempt at the run")
         option("--skewed-orders", type=int, metavar="N", help="stage N generated, skewed orders")
+        option("--var", **PAIRS, help="a run variable, such as format=orc or adaptive=false")
         flag("--with-upstream", help="include all models that the named ones read")
         flag("--quarantine", help="set aside source rows that would fail a test")
         flag("--publish-only-if-passed", help="keep the old table if a build fails a test")
@@ -118,6 +124,7 @@ def make_parser() -> argparse.ArgumentParser:
     option("name", choices=jobs.by_name(), metavar="name", help="one of %(choices)s")
     option("--sources", required=True, help="the folder with the source files")
     option("--output", help="write the whole result to this new Parquet folder")
+    option("--set", **PAIRS, help="a parameter of the job, such as look_back=36h or top=3")
     return parser
 
 
@@ -133,6 +140,7 @@ def _execute_models(warehouse: Warehouse, args: argparse.Namespace) -> int:
         publish_only_if_passed=args.publish_only_if_passed,
         quarantine=args.quarantine,
         full_refresh=args.full_refresh,
+        variables=dict(args.var),
     )
     log.info("run %s, attempt %d", run.run_id, run.attempt)
     names = project.with_upstream(*args.models) if args.with_upstream else args.models
@@ -153,7 +161,7 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Callable[[str], D
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Create the layers and raw tables, and append a folder of source files once."""
+    """Create the layers and raw tables, and append the source files not loaded yet."""
     return _hand_over(load_raw_layer(warehouse.spark, args.sources, warehouse))
 
 
@@ -201,11 +209,13 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Run a ready-made job as of now. Without a warehouse, none of its tables is kept."""
-    job, now = jobs.by_name()[args.name], local_time()
-    offered = {"warehouse": warehouse, "now": now, "stamp": now, "loaded_at": None}
-    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    return _hand_over(job(warehouse.spark, args.sources, **taken), args.output)
+    """Run a ready-made job. Without a warehouse, none of its tables is kept."""
+    job, started_at = jobs.by_name()[args.name], local_time()
+    rows = job(warehouse.spark, args.sources, **parse_arguments(job, dict(args.set), warehouse))
+    _hand_over(rows, args.output)
+    failed = run_log.read(warehouse).where(f"NOT succeeded AND started_at >= '{started_at}'")
+    is_invalid = "all_passed" in rows.columns and not rows.where(~F.col("all_passed")).isEmpty()
+    return FAILED_CHECK if is_invalid or not failed.isEmpty() else SUCCESS
 
 
 def _hand_over(rows: DataFrame, output: str | None = None) -> int:

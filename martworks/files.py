@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,7 +17,6 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._is_local = self._fs.getUri().getScheme() == "file"
 
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -54,34 +52,14 @@ class Files:
         finally:
             stream.close()
 
-    def create_once(self, path: str, text: str) -> bool:
-        """Make a file appear whole, unless it exists. Of racing callers exactly one gets True."""
-        target = self._path(path)
-        temporary = self._path(target.getParent(), f".{uuid.uuid4().hex}")
-        if self._is_local:
-            return _link_once(temporary.toUri().getPath(), target.toUri().getPath(), text)
-        stream = self._fs.create(temporary, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole. An existing one is never replaced."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        temporary = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(temporary), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.exists(target) and self._fs.rename(temporary, target):
-            return True
-        self._fs.delete(temporary, False)
-        if not self._fs.exists(target):
-            raise OSError(f"could not create {path}")
-        return False
-
-
-def _link_once(temporary: str, target: str, text: str) -> bool:
-    # A local rename silently replaces its target, whereas a hard link refuses to.
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(temporary, "x", encoding="utf-8") as file:
-        file.write(text)
-    try:
-        os.link(temporary, target)
-        return True
-    except FileExistsError:
-        return False
-    finally:
-        os.unlink(temporary)
+        self.move(temporary, path)

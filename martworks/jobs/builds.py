@@ -6,18 +6,18 @@ Failed tests are logged and recorded in the warehouse's run log, but the tables
 from __future__ import annotations
 
 import dataclasses
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.time import start_of_day_in, wall_clock_in
 from martworks.operators.combine import union_all
-from martworks.plans.project import STG_SALES, Project, skew_workload
+from martworks.plans.project import COHORT_PROJECT, STG_SALES, Project, skew_workload
 from martworks.plans.runner import Run
 from martworks.quality.consistency import reconcile
 from martworks.quality.validation import validate_load
-from martworks.session import WAREHOUSE_ZONE
+from martworks.session import WAREHOUSE_ZONE, local_time
 from martworks.sources.raw import SALES, read_source
 from martworks.tables.warehouse import Warehouse
 
@@ -75,17 +75,24 @@ def build_orders_mart(
     return _built(Run.over(spark, data_dir, warehouse), "orders")
 
 
+def build_customer_cohorts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the mart of how many of each month's new customers order again in later months."""
+    return _built(Run.over(spark, data_dir, warehouse, project=COHORT_PROJECT), "customer_cohorts")
+
+
 def validate_staged_sales(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    now: datetime = datetime(2026, 1, 2),
+    now: datetime | None = None,
     max_age: timedelta = timedelta(hours=48),
 ) -> DataFrame:
     """Stage the sales, then confirm that a reader of the catalog finds them whole and fresh."""
     run = Run.over(spark, data_dir, warehouse)
     run.store("stg_sales")
-    return validate_load(spark, run.table("stg_sales").name, SALES, now, max_age)
+    return validate_load(spark, run.table("stg_sales").name, SALES, now or local_time(), max_age)
 
 
 def quarantine_sales(
@@ -112,7 +119,7 @@ def stamp_load_time(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    loaded_at: datetime | None = datetime(2026, 1, 31, 17, 30, tzinfo=UTC),
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Stage the orders at ``loaded_at``, or now if None, and show their times in the local zone.
 

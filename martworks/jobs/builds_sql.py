@@ -67,3 +67,17 @@ SELECT order_id, order_date,
        1769880600::BIGINT AS etl_epoch, TIMESTAMP '2026-02-01 00:30:00' AS etl_local
 FROM raw_orders
 """
+
+CUSTOMER_COHORTS = """
+WITH months AS (
+    SELECT customer_id, date_trunc('month', order_date)::DATE AS activity_month,
+           min(activity_month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM raw_orders WHERE customer_id IS NOT NULL AND order_date <> DATE '1970-01-01'
+), sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM months GROUP BY 1
+)
+SELECT cohort_month, activity_month,
+       date_diff('month', cohort_month, activity_month)::INT AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention
+FROM months JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3, 4
+"""

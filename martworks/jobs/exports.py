@@ -1,4 +1,4 @@
-"""CSV extracts of the marts for a partner."""
+"""CSV extracts of the marts for a partner, stamped with the present time by default."""
 
 from __future__ import annotations
 
@@ -8,33 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.plans.extracts import CONTROL_COLUMNS, deliver_marts, read_extract, write_extracts
 from martworks.plans.runner import Run
+from martworks.session import local_time
 from martworks.tables.warehouse import Warehouse
 
-DEFAULT_STAMP = datetime(2026, 1, 1, 6, 30)
-
 
 def export_marts_to_csv(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    stamp: datetime = DEFAULT_STAMP,
+    stamp: datetime | None = None,
     outbound_dir: str | None = None,
 ) -> DataFrame:
     """Store and extract both marts, and return a manifest counted from the written files."""
     run = Run.over(spark, data_dir, warehouse)
     run.store(*CONTROL_COLUMNS)
-    return deliver_marts(run.warehouse, stamp, outbound_dir)
+    return deliver_marts(run.warehouse, stamp or local_time(), outbound_dir)
 
 
 def export_customer_orders_read_back(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    stamp: datetime = DEFAULT_STAMP,
+    stamp: datetime | None = None,
     outbound_dir: str | None = None,
 ) -> DataFrame:
     """Extract the enriched orders straight from the sources; return what a consumer reads."""
     run = Run.over(spark, data_dir, warehouse)
     mart = {"customer_orders": run.project.preview("customer_orders", run.sources)}
-    (extract,) = write_extracts(run.warehouse, mart, stamp, outbound_dir)
+    (extract,) = write_extracts(run.warehouse, mart, stamp or local_time(), outbound_dir)
     return read_extract(spark, extract)

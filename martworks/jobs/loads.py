@@ -11,7 +11,7 @@ from martworks.plans import raw_layer
 from martworks.plans.project import ORDER_CHECKS
 from martworks.plans.publishing import Candidate, publish_passing_deliveries
 from martworks.quality.profiles import column_inventory
-from martworks.session import in_parallel, side_by_side
+from martworks.session import in_parallel
 from martworks.sources.deliveries import read_feed
 from martworks.sources.raw import ORDERS, read_source
 from martworks.tables.compaction import TARGET_FILE_BYTES, compact
@@ -23,7 +23,7 @@ def load_raw_layer(
 ) -> DataFrame:
     """Set up the layers, load the sources into the raw tables, and list what each column holds.
 
-    The files of one folder are taken once, so running this again changes nothing.
+    Each file is taken once, so running this again loads only the files that have come since.
     """
     tables = raw_layer.set_up(warehouse or Warehouse.scratch(spark))
     in_parallel(spark, lambda name: raw_layer.append_source(tables[name], data_dir, name), tables)
@@ -36,11 +36,8 @@ def append_order_deliveries(
 ) -> DataFrame:
     """Append every delivery to the raw orders. The last is offered twice, as a retry would."""
     table = (warehouse or Warehouse.scratch(spark)).table("raw.raw_orders")
-    feed, _ = side_by_side(
-        spark,
-        lambda: read_feed(spark, data_dir, "raw_order_updates"),
-        lambda: raw_layer.append_source(table, data_dir, "raw_orders"),
-    )
+    feed = read_feed(spark, data_dir, "raw_order_updates")
+    raw_layer.append_source(table, data_dir, "raw_orders")
     raw_layer.append_deliveries(table, feed)
     raw_layer.append_deliveries(table, feed.only(lambda delivery: delivery is feed.deliveries[-1]))
     return table.read()
@@ -49,13 +46,13 @@ def append_order_deliveries(
 def rebuild_and_swap(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the per-customer mart, rebuild it with the deliveries added, and show both versions."""
+    """Build the per-customer mart, rebuild it with the deliveries added, and show both builds."""
     table = (warehouse or Warehouse.scratch(spark)).table("marts.order_totals")
     orders = read_source(spark, data_dir, "raw_orders")
     delivered = read_source(spark, data_dir, "raw_order_updates").select(*ORDERS.names)
     earlier = table.replace(marts.orders(orders))
-    live = table.replace(marts.orders(orders.unionByName(delivered)))
-    versions = {earlier.number: table.read(earlier), live.number: spark.table(table.name)}
+    table.replace(marts.orders(orders.unionByName(delivered)))
+    versions = {1: table.read(earlier), 2: spark.table(table.name)}
     return union_labelled(versions, "version_no").select(
         "version_no", "customer_id", "order_count", "total_amount"
     )

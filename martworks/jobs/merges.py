@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +10,25 @@ from pyspark.sql import functions as F
 from martworks.models.customers import current_customers
 from martworks.models.orders import current_orders
 from martworks.operators.checks import not_null, unique
-from martworks.operators.combine import literal_rows
+from martworks.operators.combine import literal_rows, union_labelled
 from martworks.operators.diff import diff_rows
 from martworks.plans import merging, refresh
 from martworks.plans.high_water_mark import MarkedLoad, load_above_mark
 from martworks.plans.merging import Merge, Merger
+from martworks.plans.project import PROJECT
 from martworks.plans.results import raise_on_failure, run_tests
 from martworks.session import in_parallel, side_by_side
-from martworks.sources.deliveries import Delivery, Feed, read_feed
+from martworks.sources.deliveries import Feed, read_feed
 from martworks.sources.raw import CUSTOMERS, ORDERS, read_source, source_id
 from martworks.tables.changes import touched_rows
-from martworks.tables.compaction import compact
 from martworks.tables.table import Table
 from martworks.tables.versions import Layout, Version
 from martworks.tables.warehouse import Warehouse
 
-LAST_DELIVERY_WINS = Layout(key=("order_id",))
-NEWEST_UPDATE_WINS = Layout(key=("order_id",), precedence=("updated_at", "change_id"))
+BY_ORDER = Layout(key=("order_id",))
+WITH_DELETIONS = Layout(key=("order_id",), deleted_when="is_deleted")
 ORDER_TABLE = "staging.current_orders"
+TOTALS_COLUMNS = ("customer_id", "order_count", "total_amount", "avg_amount")
 
 
 def _order_feed(spark: SparkSession, data_dir: str) -> Feed:
@@ -54,7 +54,7 @@ def _test_order_key(table: Table) -> None:
 
 def _merged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table(ORDER_TABLE, LAST_DELIVERY_WINS)
+    table = warehouse.table(ORDER_TABLE, BY_ORDER)
     merger = Merger(table, ORDERS.names, keyless=warehouse.table(f"{ORDER_TABLE}_keyless"))
     merger.merge_all(_order_feed(spark, data_dir), _starting_orders(spark, data_dir))
     return table
@@ -99,9 +99,9 @@ def merge_newest_wins(
 ) -> DataFrame:
     """Merge each delivery into the orders, but never let an older state replace a newer one."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("staging.newest_orders", NEWEST_UPDATE_WINS)
+    table = warehouse.table("staging.newest_orders", BY_ORDER)
     keyless = warehouse.table("staging.newest_orders_keyless")
-    Merger(table, [*ORDERS.names, "change_id"], keyless).merge_all(
+    Merger(table, [*ORDERS.names, "change_id"], keyless, merging.NEWEST_UPDATE).merge_all(
         _order_feed(spark, data_dir), _starting_orders(spark, data_dir, change_id="bigint")
     )
     return table.read()
@@ -112,7 +112,7 @@ def merge_strict_keys(
 ) -> DataFrame:
     """Merge only the deliveries without a null or repeated order id; log the others' faults."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("staging.strictly_merged_orders", LAST_DELIVERY_WINS)
+    table = warehouse.table("staging.strictly_merged_orders", BY_ORDER)
     sound, _ = merging.sound_deliveries(_order_feed(spark, data_dir))
     merger = Merger(table, [*ORDERS.names, F.col("batch_no").alias("last_batch_no")])
     merger.merge_all(sound, _starting_orders(spark, data_dir, last_batch_no="int"))
@@ -124,7 +124,7 @@ def merge_first_run(
 ) -> DataFrame:
     """Build an order table from deliveries alone, and report what each of them did to it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("staging.delivered_orders", LAST_DELIVERY_WINS)
+    table = warehouse.table("staging.delivered_orders", BY_ORDER)
     merges = Merger(table, ORDERS.names).merge_all(_order_feed(spark, data_dir))
     effects, row_counts = side_by_side(
         spark,
@@ -152,7 +152,7 @@ def load_above_high_water_mark(
 ) -> DataFrame:
     """Load each delivery by update time, and report how many late changes that rule misses."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("staging.orders_by_update_time", LAST_DELIVERY_WINS)
+    table = warehouse.table("staging.orders_by_update_time", BY_ORDER)
     loads = load_above_mark(Merger(table, ORDERS.names), _order_feed(spark, data_dir), look_back)
     row_counts = _row_counts(table, [load.version for load in loads])
 
@@ -174,55 +174,22 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: int
     warehouse, feed = Warehouse.scratch(spark), _order_feed(spark, data_dir)
     columns = [*ORDERS.names, F.col("batch_no").alias("last_batch_no")]
 
-    stopped = Merger(warehouse.table("staging.counted_orders", LAST_DELIVERY_WINS), columns)
+    stopped = Merger(warehouse.table("staging.counted_orders", BY_ORDER), columns)
     merging.merge_and_count(stopped, feed.only(lambda delivery: delivery.batch_no <= stop_after))
     if left := stopped.pending(feed).deliveries:
         merging.write_counted_draft(stopped, feed.rows_of(left[0]), stopped.table.current())
 
-    restarted = Merger(warehouse.table("staging.counted_orders", LAST_DELIVERY_WINS), columns)
+    restarted = Merger(warehouse.table("staging.counted_orders", BY_ORDER), columns)
     merging.merge_and_count(restarted, feed)
     return restarted.table.read()
 
 
-def concurrent_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse separate runs that write one order table at the same time.
-
-    Two runs backfill the source's completed and other orders by appending, and one run merges
-    each delivery. While the rest are still at work, one backfill goes on to compact the table and
-    the other to test its key. The newest update wins whatever the order of the commits, so the
-    result is that of one run at a time.
-    """
-    warehouse, feed = Warehouse.scratch(spark), _order_feed(spark, data_dir)
-    open_table = functools.partial(warehouse.table, "staging.shared_orders", NEWEST_UPDATE_WINS)
-    history = _starting_orders(spark, data_dir, change_id="bigint")
-    history = history.withColumn("_done", F.col("status").eqNullSafe("completed").cast("int"))
-    completed, others = open_table().write_drafts(history, "_done", [1, 0])
-
-    def backfill_and_compact() -> None:
-        table = open_table()
-        table.append(completed)
-        compact(table)
-
-    def backfill_and_read() -> None:
-        table = open_table()
-        table.append(others)
-        _test_order_key(table)
-
-    def merge(delivery: Delivery) -> None:
-        merger = Merger(open_table(), [*ORDERS.names, "change_id"])
-        merger.merge_all(feed.only(lambda other: other is delivery))
-
-    merges = (functools.partial(merge, delivery) for delivery in feed.deliveries)
-    side_by_side(spark, backfill_and_compact, backfill_and_read, *merges)
-    return open_table().read()
-
-
 def refresh_orders_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge each delivery into the orders and update the totals of the customers it affects."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    orders = warehouse.table(ORDER_TABLE, LAST_DELIVERY_WINS)
+    orders = warehouse.table(ORDER_TABLE, BY_ORDER)
     mart = warehouse.table("marts.current_order_totals", refresh.TOTALS_LAYOUT)
     merger = Merger(orders, ORDERS.names, keyless=warehouse.table(f"{ORDER_TABLE}_keyless"))
     with mart.registering_once():
@@ -231,7 +198,7 @@ def refresh_orders_mart(
             _starting_orders(spark, data_dir),
             after_commit=lambda: refresh.refresh_order_totals(mart, orders),
         )
-    return mart.read().select("customer_id", "order_count", "total_amount", "avg_amount")
+    return mart.read().select(*TOTALS_COLUMNS)
 
 
 def refresh_customer_orders(
@@ -250,3 +217,38 @@ def refresh_customer_orders(
             feed, start, lambda: refresh.refresh_enriched_orders(mart, customers, orders, orders_id)
         )
     return mart.read()
+
+
+def merge_with_deletes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge a feed that can also delete orders, and carry each delivery into both marts.
+
+    Returns the rows of both, labelled in ``mart``. Their failed tests are logged and stop nothing.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    orders = warehouse.table("staging.remaining_orders", WITH_DELETIONS)
+    enriched = warehouse.table("marts.remaining_customer_orders", refresh.ENRICHED_BY_ORDER_LAYOUT)
+    totals = warehouse.table("marts.remaining_order_totals", refresh.TOTALS_LAYOUT)
+    customers = read_source(spark, data_dir, "raw_customers")
+    customers_id = source_id(spark, data_dir, "raw_customers")
+
+    def refresh_marts() -> None:
+        side_by_side(
+            spark,
+            lambda: refresh.refresh_changed_orders(enriched, orders, customers, customers_id),
+            lambda: refresh.refresh_order_totals(totals, orders),
+        )
+
+    keyless = warehouse.table("staging.remaining_orders_keyless")
+    feed = read_feed(spark, data_dir, "raw_order_changelog")
+    with enriched.registering_once(), totals.registering_once():
+        Merger(orders, [*ORDERS.names, "is_deleted"], keyless).merge_all(
+            feed, _starting_orders(spark, data_dir, is_deleted="boolean"), refresh_marts
+        )
+
+    marts = {"customer_orders": enriched.read().drop("is_deleted")}
+    marts["orders"] = totals.read().select(*TOTALS_COLUMNS)
+    for (model, rows), table in zip(marts.items(), (enriched, totals)):
+        run_tests(rows, table.name, PROJECT.model(model).checks).report()
+    return union_labelled(marts, "mart")

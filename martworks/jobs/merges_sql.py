@@ -27,6 +27,8 @@ def _merged(columns: str, taken: str = "true", first_by: str = "batch_no") -> st
 
 MERGED_ORDERS = _merged(_ORDER_COLUMNS)
 
+LAST_DELIVERED_ORDERS = _merged(f"{_ORDER_COLUMNS}, change_id")
+
 ORDERS_AFTER_THIRD_BATCH = _merged(_ORDER_COLUMNS, taken="batch_no <= 3")
 
 NEWEST_ORDERS = _merged(f"{_ORDER_COLUMNS}, change_id", first_by="updated_at")
@@ -120,3 +122,21 @@ FROM raw_orders o LEFT JOIN (
     ) = 1
 ) c ON o.customer_id = c.customer_id
 """
+
+MARTS_AFTER_DELETIONS = f"""
+WITH remaining AS (
+    FROM (({_STARTING_ORDERS}) UNION ALL BY NAME FROM raw_order_changelog)
+    WHERE order_id IS NOT NULL
+    QUALIFY is_deleted IS NOT TRUE AND row_number() OVER (
+        PARTITION BY order_id ORDER BY batch_no DESC NULLS LAST, change_id DESC NULLS LAST
+    ) = 1
+)
+SELECT 'customer_orders' AS mart, o.order_id, o.customer_id, c.customer_name,
+       c.email AS customer_email, c.region AS customer_region, o.order_date, o.status, o.amount,
+       o.currency, o.updated_at
+FROM remaining o LEFT JOIN raw_customers c ON o.customer_id = c.customer_id
+UNION ALL BY NAME
+SELECT 'orders' AS mart, customer_id, count(*) AS order_count, sum(amount) AS total_amount,
+       avg(amount) AS avg_amount
+FROM remaining GROUP BY customer_id
+"""

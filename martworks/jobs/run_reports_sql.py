@@ -68,3 +68,18 @@ SELECT model_name, check_name, count(*) AS runs, count(*) FILTER (NOT passed) AS
        max(streak) AS longest_streak, arg_max(streak, n) AS current_streak
 FROM streaks GROUP BY model_name, check_name
 """
+
+SLOW_RUNS = f"""
+WITH {_ENTRIES}, timed AS (
+    SELECT run_id, model_name, started_at, min_by(execution_time, entry_no) AS seconds FROM entries
+    WHERE starts_with(unique_id, 'model.') AND status = 'success' AND execution_time IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *,
+       quantile_disc(seconds, 0.5) OVER (
+           PARTITION BY model_name ORDER BY started_at, run_id
+           ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING
+       ) AS usual_seconds,
+       coalesce(seconds > 3 * usual_seconds, false) AS is_slow
+FROM timed
+"""

@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.operators.combine import union_labelled
+from martworks.operators.combine import literal_rows, union_labelled
 from martworks.plans import run_log
-from martworks.plans.project import INCREMENTAL_ORDERS, Project
+from martworks.plans.project import INCREMENTAL_ORDERS, PROJECT, Project
 from martworks.plans.results import raise_on_error, raise_on_failure, summarize
 from martworks.plans.runner import Run, require_command
+from martworks.plans.settings import Settings
 from martworks.quality.run_history import check_results
-from martworks.sources.raw import ORDERS, read_source
+from martworks.session import WAREHOUSE_ZONE, in_parallel
+from martworks.sources.raw import read_verified_source
+from martworks.tables.catalog import stored_format
 from martworks.tables.warehouse import Warehouse
 
+PROJECT_SETTINGS = {
+    "format": "parquet",
+    "time_zone": WAREHOUSE_ZONE,
+    "adaptive": True,
+    "shuffle_partitions": 64,
+}
+RUN_VARIABLES = {"format": "orc"}
+MODEL_SETTINGS = {
+    "stg_sales": {"format": "parquet"},
+    "stg_raw_customers": {"shuffle_partitions": 16},
+    "orders": {"adaptive": False},
+}
+
 
 def run_one_model(
     spark: SparkSession,
@@ -63,17 +80,48 @@ def run_all_models_with_quarantine(
     return summarize(spark, results, "model_name", "row_count", "quarantined_rows", "tests_passed")
 
 
+def run_configured_project(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    variables: Settings = RUN_VARIABLES,
+    project_settings: Settings = PROJECT_SETTINGS,
+    model_settings: Mapping[str, Settings] = MODEL_SETTINGS,
+) -> DataFrame:
+    """Store and test every model in its own format and under its own SQL settings.
+
+    Reports each table's format as the catalog has it, and the settings that the session really had
+    while it was built. Failed tests are logged and stop nothing.
+    """
+    project = PROJECT.configured(project_settings, model_settings)
+    run = Run.over(spark, data_dir, warehouse, project=project, variables=variables)
+    run.store_and_test(*project.models)
+
+    def observed(name: str) -> tuple:
+        table = run.table(name)
+        file_format, row_count = stored_format(spark, table.name), spark.table(table.name).count()
+        return (name, file_format, *table.note("settings").values(), row_count)
+
+    return literal_rows(
+        spark,
+        in_parallel(spark, observed, project.models),
+        "model_name string, file_format string, time_zone string, adaptive boolean, "
+        "shuffle_partitions int, row_count bigint",
+    )
+
+
 def run_incremental_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the incremental order model on the source, then on the deliveries, and return it.
 
-    The model is the same both times: the first run creates its table and the second merges.
+    The model is the same both times: the first run creates its table and the second merges. The
+    last delivery wins, and each order keeps the ``change_id`` that brought it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    for source in ("raw_orders", "raw_order_updates"):
-        arrived = {"raw_orders": read_source(spark, data_dir, source).select(*ORDERS.names)}
-        run = Run(warehouse, arrived.get, Project([INCREMENTAL_ORDERS]))
+    sources = ("raw_orders", "raw_order_updates")
+    for arrived in [read_verified_source(spark, data_dir, source) for source in sources]:
+        run = Run(warehouse, {"raw_orders": arrived}.get, Project([INCREMENTAL_ORDERS]))
         raise_on_failure(run.execute_all())
     return run.stored_rows(INCREMENTAL_ORDERS.name)
 
@@ -83,8 +131,8 @@ def logged_check_results(
 ) -> DataFrame:
     """Store and test every model, then read each test's record from the warehouse's run log."""
     run = Run.over(spark, data_dir, warehouse)
-    run.store_and_test(*run.project.models)
-    records = check_results(run_log.read(run.warehouse))
+    log_ids = [result.log_id for result in run.store_and_test(*run.project.models)]
+    records = check_results(run_log.read(run.warehouse).where(F.col("run_id").isin(log_ids)))
     return records.select("check_name", "passed", "message", "severity")
 
 

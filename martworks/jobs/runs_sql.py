@@ -60,16 +60,18 @@ SELECT model_name, if(starts_with(model_name, 'stg_'), 1, 2) AS attempt, row_cou
 FROM ({MODEL_ROW_COUNTS})
 """
 
-INCREMENTALLY_BUILT_ORDERS = """
-SELECT * EXCLUDE (change_id, batch_no, received_at)
-FROM (FROM raw_orders UNION ALL BY NAME FROM raw_order_updates)
-WHERE order_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY order_id
-    ORDER BY change_id IS NULL, updated_at DESC NULLS LAST, customer_id DESC NULLS LAST,
-             order_date DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST,
-             currency DESC NULLS LAST
-) = 1
+CONFIGURED_MODELS = """
+SELECT model_name, file_format, 'Asia/Ho_Chi_Minh' AS time_zone, adaptive, shuffle_partitions,
+       row_count
+FROM (
+    VALUES ('stg_raw_orders', 'orc', true, 64, (SELECT count(*) FROM raw_orders)),
+           ('stg_raw_customers', 'orc', true, 16, (SELECT count(*) FROM raw_customers)),
+           ('stg_sales', 'parquet', true, 64, (SELECT count(*) FROM raw_sales)),
+           ('customer_orders', 'orc', true, 64,
+            (SELECT count(*) FROM raw_orders LEFT JOIN raw_customers USING (customer_id))),
+           ('orders', 'orc', false, 64,
+            (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM raw_orders)))
+) AS models (model_name, file_format, adaptive, shuffle_partitions, row_count)
 """
 
 LOGGED_TEST_OUTCOMES = f"""

@@ -11,6 +11,7 @@ from martworks.operators.checks import check_report
 from martworks.operators.combine import union_all, union_labelled
 from martworks.plans.project import PROJECT
 from martworks.quality import consistency, profiles, timeliness
+from martworks.session import local_time
 from martworks.sources.deliveries import FEED_KEYS
 from martworks.sources.raw import ORDER_STATUSES, RAW_KEYS, read_source
 
@@ -60,11 +61,12 @@ def check_sales_totals(
 def source_freshness(
     spark: SparkSession,
     data_dir: str,
-    now: datetime = datetime(2026, 2, 12, 6),
+    now: datetime | None = None,
     warn_after: timedelta = timedelta(hours=12),
     error_after: timedelta = timedelta(hours=48),
 ) -> DataFrame:
     """The size and the age of every source at ``now``. Rows dated in the future do not count."""
+    now = now or local_time()
     ages = {
         name: timeliness.freshness(read_source(spark, data_dir, name), now, warn_after, error_after)
         for name in (*RAW_KEYS, *FEED_KEYS)

@@ -9,19 +9,30 @@ from martworks.functions.time import MICROS_PER_HOUR, micros_between
 from martworks.operators.latest import latest_per_key
 from martworks.operators.quantiles import exact_quantiles
 from martworks.operators.running import previous_row, row_number, running_sum, with_running
+from martworks.sources.raw import ORDERS
 
 # A customer's orders go by date and amount; the id makes the order repeatable.
 SEQUENCE_ORDER = ("order_date", "amount", "order_id")
 SEQUENCE_COLUMNS = ("customer_id", "order_seq", "order_id", "order_date", "amount")
+# Of a source's rows for one order the greatest in these columns stands.
+RECENCY = ("updated_at", "customer_id", "order_date", "status", "amount", "currency")
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:
     """The most recently updated row of each non-null order id; the other columns break ties."""
-    return latest_per_key(
-        raw_orders.where(F.col("order_id").isNotNull()),
-        ["order_id"],
-        ["updated_at", "customer_id", "order_date", "status", "amount", "currency"],
-    )
+    return latest_per_key(raw_orders.dropna(subset="order_id"), ["order_id"], RECENCY)
+
+
+def last_delivered_orders(arrived: DataFrame) -> DataFrame:
+    """Each order as last delivered, with its ``change_id``, whatever its update time.
+
+    Rows that came in no delivery have no ``change_id``, and stand as in ``current_orders``.
+    """
+    if "change_id" not in arrived.columns:
+        return current_orders(arrived).withColumn("change_id", F.lit(None).cast("long"))
+    keyed = arrived.dropna(subset="order_id")
+    last = latest_per_key(keyed, ["order_id"], ["batch_no", "change_id"])
+    return last.select(*ORDERS.names, "change_id")
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:

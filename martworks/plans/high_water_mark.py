@@ -50,7 +50,7 @@ def load_above_mark(merger: Merger, feed: Feed, look_back: timedelta) -> list[Ma
     loads = []
     with table.registering_once():
         for delivery, draft, (mark, moved) in zip(pending.deliveries, drafts, pairwise(marks)):
-            stored = merger.commit(delivery, draft, stored, mark=moved and moved.isoformat()).after
+            stored = merger.commit(delivery, draft, mark=moved and moved.isoformat()).after
             taken, missed = counts.get(delivery.batch_no, (0, 0))
             loads.append(MarkedLoad(delivery.batch_no, mark, taken, missed, stored))
     return loads

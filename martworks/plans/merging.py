@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.operators.checks import key_faults
-from martworks.operators.combine import union_labelled
+from martworks.operators.combine import union_all, union_labelled
 from martworks.operators.latest import latest_per_key
 from martworks.session import side_by_side
 from martworks.sources.deliveries import Delivery, Feed
@@ -26,6 +26,8 @@ from martworks.tables.versions import Draft, Version
 log = logging.getLogger(__name__)
 
 STARTING_LOAD = "start"
+# The precedence under which a stale change never replaces a newer state.
+NEWEST_UPDATE = ("updated_at", "change_id")
 
 
 @dataclass(frozen=True)
@@ -54,23 +56,46 @@ class Merger:
     columns: Sequence[str | Column]
     # Receives the rows that have no key and so cannot be merged.
     keyless: Table | None = None
+    # Stored columns in which a change must exceed the stored row to replace it, with null lowest.
+    # Without them the last delivery wins.
+    precedence: Sequence[str] = ()
 
     def pending(self, feed: Feed) -> Feed:
         """The deliveries that the table has not taken yet."""
         return feed.only(lambda delivery: not self.table.has_loaded(delivery.load_id))
 
     def standing_changes(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """Each key's greatest change: by the table's precedence, if any, then by arrival."""
+        """Each key's greatest change: by the precedence, if any, then by arrival."""
         layout = self.table.layout
-        order = list(dict.fromkeys([*layout.precedence, "change_id"]))
+        order = list(dict.fromkeys([*self.precedence, "change_id"]))
         keyed = changes.dropna(subset=list(layout.key))
         return latest_per_key(keyed, [*per, *layout.key], order).select(*per, *self.columns)
 
     def write_drafts(self, feed: Feed) -> list[Draft]:
         """Write the standing changes of each delivery as a draft, all in one pass."""
         changes = feed.rows.withColumn("_batch_no", F.col("batch_no"))
-        standing = self.standing_changes(changes, per=["_batch_no"])
-        return self.table.write_drafts(standing, "_batch_no", feed.batch_numbers)
+        standing, batches = self.standing_changes(changes, per=["_batch_no"]), feed.batch_numbers
+        return self.table.write_drafts(self._winners(standing, changes), "_batch_no", batches)
+
+    def winning_changes(self, changes: DataFrame) -> DataFrame:
+        """The rows to merge for changes that arrive together."""
+        standing = self.standing_changes(changes).withColumn("_batch_no", F.lit(0))
+        return self._winners(standing, changes).drop("_batch_no")
+
+    def _winners(self, standing: DataFrame, changes: DataFrame) -> DataFrame:
+        """Leave out what does not exceed the stored row and all earlier batches in precedence.
+
+        That is settled here, once, so readers need only take the last write of each key.
+        """
+        if not self.precedence:
+            return standing
+        if self.table.exists():
+            standing = union_all([standing, self.table.look_up(changes)])
+        rank = F.struct(*self.precedence)
+        by_batch = Window.partitionBy(*self.table.layout.key).orderBy("_batch_no")
+        to_beat = F.max(rank).over(by_batch.rowsBetween(Window.unboundedPreceding, -1))
+        judged = standing.withColumn("_wins", F.coalesce(rank > to_beat, F.lit(True)))
+        return judged.where(F.col("_wins") & F.col("_batch_no").isNotNull()).drop("_wins")
 
     def merge_all(
         self,
@@ -81,36 +106,39 @@ class Merger:
         """Merge the pending deliveries in order, after storing ``start`` if there is no table yet.
 
         ``start`` has each key once. ``after_commit`` is the place to refresh what is built on the
-        table. No draft depends on the table, so only the commits take turns.
+        table. All drafts are written in one pass, so only the commits take turns.
         """
         table, pending = self.table, self.pending(feed)
 
         def store_start() -> None:
             if start is not None and not table.exists():
-                table.merge(table.write_base(start), STARTING_LOAD)
+                table.merge(table.write_base(start), [STARTING_LOAD])
+
+        def catch_up() -> None:
+            store_start()
             if table.exists():
                 after_commit()
 
         merges = []
         with table.registering_once():
+            if self.precedence:
+                store_start()
             drafts, _, _ = side_by_side(
                 table.spark,
                 lambda: self.write_drafts(pending),
                 lambda: self._set_aside_keyless(pending),
-                store_start,
+                catch_up,
             )
             for delivery, draft in zip(pending.deliveries, drafts):
                 merges.append(self.commit(delivery, draft))
                 after_commit()
         return merges
 
-    def commit(
-        self, delivery: Delivery, draft: Draft, based_on: Version | None = None, **notes: Any
-    ) -> Merge:
+    def commit(self, delivery: Delivery, draft: Draft, **notes: Any) -> Merge:
         """Commit a delivery's draft together with the record of the delivery."""
         notes = {"batch_no": delivery.batch_no, "null_key_rows": delivery.null_key_rows, **notes}
         before = self.table.current()
-        after = self.table.merge(draft, delivery.load_id, notes, based_on)
+        after = self.table.merge(draft, [delivery.load_id], notes)
         log.info("%s: %d rows have no key", delivery.load_id, delivery.null_key_rows)
         compact_if_due(self.table)
         return Merge(delivery, before, after)
@@ -123,7 +151,7 @@ class Merger:
         drafts = self.keyless.write_drafts(rows, "_batch_no", affected.batch_numbers)
         with self.keyless.registering_once():
             for delivery, draft in zip(affected.deliveries, drafts):
-                self.keyless.append(draft, delivery.load_id)
+                self.keyless.append(draft, [delivery.load_id])
 
 
 def sound_deliveries(feed: Feed) -> tuple[Feed, list[Refusal]]:
@@ -170,9 +198,8 @@ def merge_and_count(merger: Merger, feed: Feed) -> None:
     with table.registering_once():
         table.create(feed.rows.select(*merger.columns, F.lit(0).alias("merge_count")).schema)
         for delivery in merger.pending(feed).deliveries:
-            stored = table.current()
-            draft = write_counted_draft(merger, feed.rows_of(delivery), stored)
-            merger.commit(delivery, draft, based_on=stored)
+            draft = write_counted_draft(merger, feed.rows_of(delivery), table.live())
+            merger.commit(delivery, draft)
 
 
 def version_after_batch(table: Table, batch_no: int) -> Version:

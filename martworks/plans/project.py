@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.models import marts, staging, synthetic
-from martworks.models.orders import current_orders
+from martworks.models import cohorts, marts, staging, synthetic
+from martworks.models.orders import last_delivered_orders
 from martworks.operators.checks import Check, accepted_values, not_null, satisfies, unique
+from martworks.plans.settings import Settings
 from martworks.sources.raw import ORDER_STATUSES
 
 
@@ -28,6 +29,8 @@ class Model:
     audit_columns: Sequence[str] = ("etl_at",)
     # With a key the model is incremental: once its table exists, its rows are merged into it.
     merge_key: tuple[str, ...] = ()
+    # These override the run's variables and the project's settings, for this model alone.
+    settings: Settings = field(default_factory=dict)
 
     @property
     def table_name(self) -> str:
@@ -35,9 +38,10 @@ class Model:
 
 
 class Project:
-    """Models by name. Each is listed after the models that it reads."""
+    """Models by name, each listed after the models that it reads, and the settings for all."""
 
-    def __init__(self, models: Iterable[Model]):
+    def __init__(self, models: Iterable[Model], settings: Settings | None = None):
+        self.settings = settings or {}
         self.models: dict[str, Model] = {}
         for model in models:
             readers = [other.name for other in self.models.values() if model.name in other.inputs]
@@ -71,7 +75,16 @@ class Project:
 
     def with_model(self, model: Model) -> Project:
         """This project with ``model`` in the place of its namesake, or else added at the end."""
-        return Project({**self.models, model.name: model}.values())
+        return Project({**self.models, model.name: model}.values(), self.settings)
+
+    def configured(self, settings: Settings, by_model: Mapping[str, Settings]) -> Project:
+        """This project with further settings for all its models, and for some of them by name."""
+        project = Project(self.models.values(), {**self.settings, **settings})
+        for name, own in by_model.items():
+            model = self.model(name)
+            with_own = dataclasses.replace(model, settings={**model.settings, **own})
+            project = project.with_model(with_own)
+        return project
 
 
 ORDER_CHECKS = (not_null("order_id"), unique("order_id"), not_null("customer_id"))
@@ -121,12 +134,29 @@ ORDERS = Model(
 
 PROJECT = Project([STG_RAW_ORDERS, STG_RAW_CUSTOMERS, STG_SALES, CUSTOMER_ORDERS, ORDERS])
 
-# For a source that delivers only new and changed orders, which each run then merges.
+CUSTOMER_MONTHS = Model(
+    name="customer_months",
+    layer="intermediate",
+    inputs=("stg_raw_orders",),
+    select=cohorts.customer_months,
+    checks=(not_null("customer_id"), not_null("activity_month")),
+)
+CUSTOMER_COHORTS = Model(
+    name="customer_cohorts",
+    layer="marts",
+    inputs=("customer_months",),
+    select=cohorts.customer_cohorts,
+    checks=(not_null("cohort_month"), satisfies("retention", "retention BETWEEN 0 AND 1")),
+)
+COHORT_PROJECT = Project([STG_RAW_ORDERS, CUSTOMER_MONTHS, CUSTOMER_COHORTS])
+
+# For a source that delivers only new and changed orders, which each run then merges. The last
+# delivery wins, within a run as from one run to the next.
 INCREMENTAL_ORDERS = Model(
     name="incremental_orders",
     layer="intermediate",
     inputs=("raw_orders",),
-    select=current_orders,
+    select=last_delivered_orders,
     checks=(
         not_null("order_id"),
         unique("order_id"),

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import functions as F
 
-from martworks.files import Files
 from martworks.operators.combine import literal_rows
 from martworks.sources import raw
 from martworks.sources.deliveries import Feed
@@ -24,11 +23,20 @@ def set_up(warehouse: Warehouse) -> dict[str, Table]:
     return tables
 
 
-def append_source(table: Table, data_dir: str, name: str) -> Version:
-    """Append a source's files, once per folder. Files with undeclared columns are refused."""
-    rows = raw.read_verified_source(table.spark, data_dir, name)
-    load_id = Files(table.spark, data_dir).absolute(raw.source_path(data_dir, name))
-    return table.append(rows, load_id)
+def append_source(table: Table, data_dir: str, name: str) -> None:
+    """Append, as one commit, those files of a source that the table has not loaded yet.
+
+    Nothing is written if a new file has undeclared columns, or if a loaded one has changed since.
+    """
+    files = raw.source_files(table.spark, data_dir, name)
+    load_ids = {path: f"{state} in {path}" for path, state in files.items()}
+    loaded = table.loads()
+    new = {path: load_id for path, load_id in load_ids.items() if load_id not in loaded}
+    if changed := new.keys() & {load_id.partition(" in ")[2] for load_id in loaded}:
+        raise ValueError(f"{min(changed)} has changed since it was loaded into {table.name}")
+    if new:
+        rows = raw.read_verified_files(table.spark, list(map(raw.literal_path, new)), name)
+        table.append(rows, list(new.values()))
 
 
 def insert_rows(table: Table, rows: Iterable[Sequence]) -> Version:
@@ -52,4 +60,4 @@ def append_deliveries(table: Table, feed: Feed) -> None:
         raw.require_columns(feed.rows.drop(*raw.ENVELOPE.names).schema, head.schema, table.name)
     with table.registering_once():
         for delivery, draft in zip(pending.deliveries, write_delivery_drafts(table, pending)):
-            table.append(draft, delivery.load_id, {"batch_no": delivery.batch_no})
+            table.append(draft, [delivery.load_id], {"batch_no": delivery.batch_no})

@@ -1,4 +1,4 @@
-"""Bringing marts up to date with a merged table, rewriting only the customers affected.
+"""Bringing marts up to date with a merged table, shuffling and rewriting only what is affected.
 
 A mart notes which version of the table it reflects. A refresh covers everything since that
 version, so one that was missed or stopped is made up for by the next. If the table was rebuilt
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from martworks.models.customers import DETAILS
 from martworks.models.marts import ENRICHED_COLUMNS, customer_orders, with_customer_details
 from martworks.operators.combine import join_on_key, union_all
-from martworks.scratch import with_true_size
+from martworks.operators.pruning import maybe_among
+from martworks.scratch import materialize, with_true_size
+from martworks.session import fits_broadcast
 from martworks.tables.changes import touched_rows, was_rebuilt
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
@@ -23,7 +25,9 @@ from martworks.tables.versions import Draft, Layout, Version
 
 KEY = ("customer_id",)
 TOTALS_LAYOUT = Layout(KEY, null_is_key=True, deleted_when="order_count = 0")
-ENRICHED_LAYOUT = Layout(KEY, unique=False, null_is_key=True)
+# With the order in its key, a hot customer's rows are spread over all tasks of any reader.
+ENRICHED_LAYOUT = Layout((*KEY, "order_id"), unique=False, null_is_key=True)
+ENRICHED_BY_ORDER_LAYOUT = Layout(("order_id",), unique=False, deleted_when="is_deleted")
 
 # Amounts are added up in whole ten-thousandths, so that taking one back leaves no trace.
 UNITS = 10_000
@@ -35,17 +39,18 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     """Move the changed orders out of their old owners' totals and into their new owners'.
 
     An amount that is no whole number of units, such as NaN, cannot be taken back without a
-    trace. If an affected customer holds one, such amounts are added up afresh.
+    trace. If an affected customer holds one, that customer's such amounts are added up afresh.
     """
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
-        held = mart.read(stored).selectExpr(*KEY, *LEDGER, "false AS is_affected")
-        entries = union_all([held, _entries(new, 1), _entries(old, -1)])
-        draft = mart.write_draft(_with_totals(_balances(entries)))
-        written = mart.read_draft(draft)
-        if written.where(F.col("inexact_count") > 0).isEmpty():
+        moved = materialize(_balances(_entries(new, 1).union(_entries(old, -1))))
+        held = mart.look_up(moved, stored).selectExpr(*KEY, *LEDGER, "false AS is_affected")
+        draft = mart.write_draft(_with_totals(_balances(held.unionByName(moved))))
+        written, is_inexact = mart.read_draft(draft), F.col("inexact_count") > 0
+        if written.where(is_inexact).isEmpty():
             return draft
-        inexact = _entries(orders.read(source), 1).where(F.col("inexact_count") > 0)
+        inexact = _entries(orders.read(source), 1).where(is_inexact)
+        inexact = maybe_among(inexact, written.where(is_inexact), KEY)
         afresh = inexact.groupBy(*KEY).agg(F.sum("inexact_amount").alias("inexact_amount"))
         corrected = join_on_key(written.drop("inexact_amount"), afresh, KEY, "left", null_safe=True)
         return mart.write_draft(_with_totals(corrected))
@@ -65,13 +70,35 @@ def refresh_enriched_orders(
     """
 
     def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
-        changed = join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True)
-        enriched = with_customer_details(orders, with_true_size(changed), "inner")
+        changed = with_true_size(join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True))
+        theirs = orders
+        if not fits_broadcast(changed):
+            # Once stored, these orders are all that the join samples for hot keys and shuffles.
+            theirs = materialize(maybe_among(orders, changed, KEY))
+        enriched = with_customer_details(theirs, changed, "inner")
         return mart.write_draft(enriched.select(*ENRICHED_COLUMNS))
 
     _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes, orders_id)
 
 
+def refresh_changed_orders(
+    mart: Table, orders: Table, customers: DataFrame, customers_id: str
+) -> None:
+    """Enrich the orders that were added or changed, and take the deleted ones out of the mart.
+
+    ``customers_id`` stands for the content of ``customers``. When it changes, the mart is rebuilt.
+    """
+
+    def in_full(rows: DataFrame) -> DataFrame:
+        return customer_orders(rows, customers).withColumn("is_deleted", F.lit(False))
+
+    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
+        gone = old.join(new, "order_id", "anti").selectExpr("order_id", "true AS is_deleted")
+        return mart.write_draft(union_all([in_full(new), gone]))
+
+    _refresh(mart, orders, in_full, changes, customers_id)
+
+
 def _refresh(
     mart: Table,
     table: Table,
@@ -90,7 +117,7 @@ def _refresh(
         mart.replace(in_full(table.read(source)), notes)
     elif stored.notes["source_version"] < source.number:
         old, new = touched_rows(table, table.version(stored.notes["source_version"]), source)
-        mart.merge(changes(source, stored, old, new), notes=notes, based_on=stored)
+        mart.merge(changes(source, stored, old, new), notes=notes)
         compact_if_due(mart)
 
 

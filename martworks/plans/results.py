@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,8 @@ class ModelResult:
     attempt: int | None = None
     skipped: bool = False
     error: Exception | None = None
+    # The ``run_id`` of this result in the run log.
+    log_id: int = field(default_factory=lambda: secrets.randbits(63), compare=False)
 
     @property
     def status(self) -> str:

@@ -6,7 +6,6 @@ The reports in ``martworks.quality.run_history`` therefore work on both.
 from __future__ import annotations
 
 import json
-import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ def record(warehouse: Warehouse, result: ModelResult, started_at: datetime, seco
     """Add one model's outcome as a file of its own, so that runs never contend for the log."""
     entries = [_model_entry(result, seconds), *map(_test_entry, result.checks or ())]
     row = {
-        "run_id": secrets.randbits(63),
+        "run_id": result.log_id,
         "model_name": result.model_name,
         "command": result.command,
         "started_at": started_at.isoformat(),
@@ -30,7 +29,7 @@ def record(warehouse: Warehouse, result: ModelResult, started_at: datetime, seco
         "runner_error": result.exception_text,
         "results_json": json.dumps({"metadata": {}, "results": entries}),
     }
-    warehouse.files.create_once(f"{_folder(warehouse)}/{row['run_id']}.json", json.dumps(row))
+    warehouse.files.write_text(f"{_folder(warehouse)}/{result.log_id}.json", json.dumps(row))
 
 
 def read(warehouse: Warehouse) -> DataFrame:

@@ -14,11 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.time import load_instant
-from martworks.plans import run_log
+from martworks.plans import run_log, settings
 from martworks.plans.project import PROJECT, Model, Project
 from martworks.plans.quarantine import write_split_drafts
 from martworks.plans.results import ModelResult, raise_on_error, run_tests
-from martworks.session import in_parallel, local_time
+from martworks.session import in_parallel, local_time, using
 from martworks.sources.raw import read_source
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
@@ -57,6 +57,8 @@ class Run:
     quarantine: bool = False
     # Whether incremental models are rebuilt in full as well.
     full_refresh: bool = False
+    # The caller's settings. They override the project's, but not a model's own.
+    variables: settings.Settings = field(default_factory=dict)
 
     @classmethod
     def over(
@@ -66,12 +68,17 @@ class Run:
         sources = functools.partial(read_source, spark, data_dir)
         return cls(warehouse or Warehouse.scratch(spark), sources, **options)
 
+    def settings_of(self, name: str) -> settings.Settings:
+        return {**self.project.settings, **self.variables, **self.project.model(name).settings}
+
     def table(self, name: str) -> Table:
-        model = self.project.model(name)
-        return self.warehouse.table(model.table_name, Layout(key=model.merge_key))
+        model, file_format = self.project.model(name), settings.file_format(self.settings_of(name))
+        layout = Layout(key=model.merge_key, file_format=file_format)
+        return self.warehouse.table(model.table_name, layout)
 
     def quarantine_table(self, name: str) -> Table:
-        return self.warehouse.table(f"{self.project.model(name).table_name}_quarantine")
+        layout = Layout(file_format=settings.file_format(self.settings_of(name)))
+        return self.warehouse.table(f"{self.project.model(name).table_name}_quarantine", layout)
 
     def stored_rows(self, name: str) -> DataFrame:
         """A model's live rows without the audit columns."""
@@ -87,13 +94,15 @@ class Run:
         """Carry out a command on one model only, and report and record the result.
 
         Failed tests and exceptions are in the result; ``raise_on_failure`` turns them into an
-        error. Only an unknown model or command raises here.
+        error. Only an unknown model, command or setting raises here.
         """
         model = self.project.model(name)
         require_command(command)
+        sql_settings = settings.for_spark(self.settings_of(name))
         started_at, clock = local_time(), time.monotonic()
         try:
-            result = self._execute(model, command)
+            with using(self.warehouse.spark, sql_settings):
+                result = self._execute(model, command)
         except Exception as error:
             log.exception("%s %s raised", command, name)
             result = ModelResult(name, command, error=error)
@@ -106,6 +115,7 @@ class Run:
 
         Models that do not depend on each other run at the same time and fail independently.
         A model that reads one that did not succeed is skipped, and its table is left as it is.
+        One with SQL settings runs by itself, since they hold for the whole session meanwhile.
         """
         names = list(self.project.models if names is None else dict.fromkeys(names))
         results: dict[str, ModelResult] = {}
@@ -113,6 +123,9 @@ class Run:
         def waits_for(name: str) -> set[str]:
             return set() if command == "test" else set(self.project.needs(name)).intersection(names)
 
+        def shares_session(name: str) -> bool:
+            return not settings.for_spark(self.settings_of(name))
+
         def execute_or_skip(name: str) -> ModelResult:
             if all(results[needed].succeeded for needed in waits_for(name)):
                 return self.execute(name, command)
@@ -120,6 +133,7 @@ class Run:
 
         while waiting := [name for name in names if name not in results]:
             ready = [name for name in waiting if waits_for(name).isdisjoint(waiting)]
+            ready = [name for name in ready if shares_session(name)] or ready[:1]
             results.update(zip(ready, in_parallel(self.warehouse.spark, execute_or_skip, ready)))
         unsuccessful = [name for name in names if not results[name].succeeded]
         if unsuccessful:
@@ -160,6 +174,7 @@ class Run:
                 return tested
 
         notes = {"run_id": self.run_id, "attempt": self.attempt, "quarantined_rows": 0}
+        notes["settings"] = settings.in_force(self.warehouse.spark)
         if set_aside:
             notes["quarantined_rows"] = table.read_draft(set_aside).count()
             self.quarantine_table(model.name).replace(set_aside, notes)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import contextlib
 import tempfile
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.files import WITHOUT_MARKER, Files
@@ -14,6 +16,7 @@ from martworks.session import fits_broadcast
 
 # All that this process writes to the shared folder goes into one subfolder of its own.
 SCRATCH_NAME = f"martworks-{uuid.uuid4().hex}"
+_own_folders: dict[str, Files] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+    """Return a new, unused path in the shared folder. It lasts until this process ends."""
+    folder = f"{shared_folder(spark)}/{SCRATCH_NAME}"
+    if folder not in _own_folders:
+        _own_folders[folder] = Files(spark, folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@atexit.register
+def _remove_own_folders() -> None:
+    # If Spark's own process has gone first, the folders have to stay.
+    with contextlib.suppress(Py4JError, OSError):
+        for folder, files in _own_folders.items():
+            files.remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import contextlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import Any, TypeVar
@@ -45,6 +46,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextlib.contextmanager
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings, and on leaving put back the earlier ones, even after an error."""
+    with contextlib.ExitStack() as restore:
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            if before is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+        yield
+
+
 def local_time() -> datetime:
     """What a clock in the warehouse's time zone shows now."""
     return datetime.now(ZoneInfo(WAREHOUSE_ZONE)).replace(tzinfo=None)

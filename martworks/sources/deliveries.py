@@ -9,9 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.sources.raw import read_source
+from martworks.sources.raw import read_verified_source
 
+# The feeds of whole new states, each with the column that names the record.
 FEED_KEYS = {"raw_order_updates": "order_id", "raw_customer_updates": "customer_id"}
+# The feeds whose changes can also delete their record.
+CHANGELOG_KEYS = {"raw_order_changelog": "order_id"}
 
 
 @dataclass(frozen=True)
@@ -55,5 +58,6 @@ class Feed:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    """One of the declared feeds."""
-    return Feed.of(read_source(spark, data_dir, name), name, FEED_KEYS[name])
+    """One of the declared feeds. It is refused if any of its files has other columns."""
+    key = (FEED_KEYS | CHANGELOG_KEYS)[name]
+    return Feed.of(read_verified_source(spark, data_dir, name), name, key)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -16,7 +21,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from martworks.files import Files
+from martworks.session import in_parallel
+
+# The column in which a stream's rows name the file that they came from.
+FILE_COLUMN = "_file"
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -69,6 +77,9 @@ SCHEMAS = {
     "raw_sales": SALES,
     "raw_order_updates": StructType(ENVELOPE.fields + ORDERS.fields),
     "raw_customer_updates": StructType(ENVELOPE.fields + CUSTOMERS.fields),
+    "raw_order_changelog": StructType(
+        [*ENVELOPE.fields, *ORDERS.fields, StructField("is_deleted", BooleanType())]
+    ),
     "run_results": RUN_RESULTS,
 }
 # The raw tables, each with the column that is meant to identify its rows.
@@ -83,11 +94,16 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def source_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The path of each of a source's files, with its size and modification time as a text."""
+    listed = spark.read.format("binaryFile").load(source_path(data_dir, name))
+    state = F.format_string("%d bytes at %d", "length", F.unix_millis("modificationTime"))
+    return dict(sorted(listed.select("path", state).collect()))
+
+
 def source_id(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A text that changes when a source is moved, gains or loses files, or changes in size."""
-    files, path = Files(spark, data_dir), source_path(data_dir, name)
-    size, count = files.usage(path)
-    return f"{files.absolute(path)}: {count} files, {size} bytes"
+    """A text that changes when any of a source's files is added, removed, moved or rewritten."""
+    return hashlib.sha256(repr(source_files(spark, data_dir, name)).encode()).hexdigest()
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,23 +114,56 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def follow_source(
     spark: SparkSession, inbox: str, name: str, max_bytes_per_increment: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of a source as they arrive anywhere under ``inbox``."""
+    """Stream the Parquet files of a source as they arrive anywhere under ``inbox``.
+
+    The rows also have ``FILE_COLUMN``, by which the sink verifies each increment's files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     # By default Spark ignores files dated a week before the newest, such as a late backfill.
     reader = reader.option("maxFileAge", "36500d")
     if max_bytes_per_increment:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_increment)
-    return reader.parquet(inbox)
+    return _with_file(reader.parquet(inbox))
 
 
 def read_verified_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a source after checking that its files have the declared columns and types.
+    """Scan a source after checking that each of its files has the declared columns and types."""
+    return read_verified_files(spark, [source_path(data_dir, name)], name)
+
+
+def read_verified_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """Scan some files or folders of the source ``name``, after checking every file."""
+    together = spark.read.option("mergeSchema", True).parquet(*paths)
+    require_columns(together.schema, SCHEMAS[name], name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    if len(together.inputFiles()) > 1:
+        require_whole_files(_with_file(rows))
+    return rows
 
-    A plain scan by a declared schema would read a missing column as all null.
+
+def require_whole_files(rows: DataFrame) -> None:
+    """Raise if a file named in ``FILE_COLUMN`` lacks one of the other columns.
+
+    A scan by a declared schema reads a missing column as all null. So only the files in which
+    some column has no value at all need to be opened one by one.
     """
-    found = spark.read.parquet(source_path(data_dir, name)).schema
-    require_columns(found, SCHEMAS[name], name)
-    return read_source(spark, data_dir, name)
+    spark, declared = rows.sparkSession, rows.drop(FILE_COLUMN).schema
+    fewest_values = F.array_min(F.array(*map(F.count, declared.names))).alias("values")
+    suspects = rows.groupBy(FILE_COLUMN).agg(fewest_values).where(F.col("values") == 0)
+
+    def verify(path: str) -> None:
+        require_columns(spark.read.parquet(literal_path(path)).schema, declared, path)
+
+    in_parallel(spark, verify, (unquote(uri) for uri, _ in suspects.collect()))
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers will see no wildcard."""
+    return "".join(f"\\{character}" if character in "{}[]*?\\" else character for character in path)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
 
 def column_types(schema: StructType) -> list[tuple[str, str]]:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martworks.models import marts, staging
-from martworks.operators.combine import join_on_key
-from martworks.plans.merging import Merger
+from martworks.operators.pruning import maybe_among
+from martworks.plans.merging import NEWEST_UPDATE, Merger
 from martworks.quality.timeliness import add_up_hourly_checks, hourly_checks
-from martworks.session import fits_broadcast
 from martworks.sources.raw import ORDERS
 from martworks.streaming.sinks import into_table
 from martworks.tables.changes import appended_rows
@@ -35,14 +34,14 @@ HOURLY_CHECKS = "marts.hourly_order_checks"
 
 def stage_sales(sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each sale to the staging table, as the batch model would store it."""
-    return into_table(staging.stg_sales(sales), warehouse.table(SALES))
+    return into_table(sales, warehouse.table(SALES), staging.stg_sales)
 
 
 def merge_orders(order_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each order's most recently updated change, in whatever order the changes arrive."""
-    layout = Layout(key=("order_id",), precedence=("updated_at", "change_id"))
-    merger = Merger(warehouse.table(CURRENT_ORDERS, layout), [*ORDERS.names, "change_id"])
-    return into_table(order_changes, merger.table, merger.standing_changes)
+    table = warehouse.table(CURRENT_ORDERS, Layout(key=("order_id",)))
+    merger = Merger(table, [*ORDERS.names, "change_id"], precedence=NEWEST_UPDATE)
+    return into_table(order_changes, table, merger.winning_changes)
 
 
 def enrich_orders(
@@ -61,17 +60,10 @@ def enrich_orders(
 
 def total_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add each increment's orders to the stored totals of their customers, and of no others."""
-    key = ("customer_id",)
-    table = warehouse.table(ORDER_TOTALS, Layout(key, null_is_key=True))
+    table = warehouse.table(ORDER_TOTALS, Layout(key=("customer_id",), null_is_key=True))
 
     def totals(rows: DataFrame) -> DataFrame:
-        if not table.exists():
-            return marts.with_orders_added(None, rows)
-        stored, buyers = table.read(), rows.select(*key)
-        # A small increment picks its customers out of the mart, which is then not shuffled.
-        if fits_broadcast(buyers) and not fits_broadcast(stored):
-            stored = join_on_key(stored, buyers, key, "semi", null_safe=True)
-        return marts.with_orders_added(stored, rows)
+        return marts.with_orders_added(table.look_up(rows) if table.exists() else None, rows)
 
     return into_table(orders, table, totals)
 
@@ -96,14 +88,19 @@ def check_hourly(order_changes: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def unseen_changes(changes: DataFrame, table: Table) -> DataFrame:
     """One row for each ``change_id`` that ``table`` does not hold yet.
 
-    Many copies of one change shrink to one per task before the shuffle. Ids rise with arrival,
-    so Parquet statistics skip the stored files outside the increment's range of ids.
+    Many copies of one change shrink to one per task before the shuffle. Ids rise with arrival, so
+    most lie above all stored ones and pass straight through. Only the others are looked up, and
+    however old they are, the rest of the history is not shuffled.
     """
-    distinct = changes.distinct()
+    distinct, change_id = changes.distinct(), F.col("change_id")
     if not table.exists():
         return distinct
-    ((first, last),) = changes.agg(F.min("change_id"), F.max("change_id")).collect()
-    seen = table.read().where(F.col("change_id").between(first, last)).select("change_id")
+    (first_offered,) = changes.agg(F.min(change_id)).first()
+    stored = table.read().select(change_id).where(change_id >= F.lit(first_offered))
+    (last_stored,) = stored.agg(F.max(change_id)).first()
+    if last_stored is None:
+        return distinct
+    seen = maybe_among(stored, changes.where(change_id <= last_stored), ["change_id"])
     return distinct.join(seen.distinct(), "change_id", "anti")
 
 

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from martworks.sources.raw import FILE_COLUMN, require_whole_files
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
 
@@ -22,7 +23,8 @@ def into_table(
 ) -> DataStreamWriter:
     """A writer that merges each prepared increment into a keyed table, or else appends it.
 
-    If the table's key is unique, ``prepare`` has to leave each key once.
+    If the table's key is unique, ``prepare`` has to leave each key once. A source file that lacks
+    a declared column stops the stream before any of its increment is written.
 
     Spark keeps its progress in the table's folder, and the table notes the increment's number
     in the same commit as its rows. If the job stops between the two, Spark offers the increment
@@ -33,8 +35,10 @@ def into_table(
         query_id = table.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
         progress = {"query_id": query_id, "increment": increment}
         if not _is_written(table, progress):
+            if FILE_COLUMN in rows.columns:
+                require_whole_files(rows)
             add = table.merge if table.layout.key else table.append
-            add(table.write_addition(prepare(rows)), notes={"stream": progress})
+            add(table.write_addition(prepare(rows.drop(FILE_COLUMN))), notes={"stream": progress})
         after_commit()
         compact_if_due(table)
 

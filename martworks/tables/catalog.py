@@ -8,14 +8,14 @@ view. Nothing here is a managed table, so no statement can remove data.
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from martworks.functions.text import sql_literal, sql_names
-from martworks.tables import merge_queries
-from martworks.tables.versions import Part, Version
+from martworks.tables.versions import Layout, Part, Version
 
 # Concurrent statements about one name would trip over each other's lookups.
 _lock = threading.RLock()
@@ -28,6 +28,17 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(location)}")
 
 
+def last_write_rank(layout: Layout) -> str:
+    """SQL that is 1 for a key's rows from the last write that has it, given each row's ``_age``."""
+    return f"rank() OVER (PARTITION BY {sql_names(layout.key)} ORDER BY _age)"
+
+
+def stored_format(spark: SparkSession, name: str) -> str | None:
+    """The file format that the catalog shows for a table; None for a view."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+    return json.loads(described).get("provider")
+
+
 class CatalogEntry:
     """What the catalog holds for the table ``name``, whose files are in the folder ``root``."""
 
@@ -58,33 +69,38 @@ class CatalogEntry:
                 query = self.query(version)
                 self._forget("" if kind == "VIEW" else kind)
                 spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-            elif kind == "EXTERNAL" and self._has_columns_of(version):
+            elif kind == "EXTERNAL" and self._is_declared_like(version):
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             else:
                 self._forget(kind)
-                columns = version.schema.toDDL()
-                spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+                spark.sql(f"CREATE TABLE {name} {_declaration(version)} LOCATION {location}")
 
     def query(self, version: Version) -> str:
         """SQL for the rows of ``version``. The helper tables that it reads are declared."""
-        layout, columns = version.layout, version.schema.names
+        layout, columns = version.layout, sql_names(version.schema.names)
         base, *changes = version.parts
+
+        def last_written(parts: Sequence[Part]) -> str:
+            ranked = f"*, {last_write_rank(layout)} AS _rank FROM {self.relation(version, parts)}"
+            return f"SELECT {columns} FROM (SELECT {ranked}) WHERE _rank = 1"
+
         if not (layout.key and changes):
-            rows = f"SELECT {sql_names(columns)} FROM {self.relation(version, version.parts)}"
-        elif not layout.unique:
-            sides = (self.relation(version, version.parts), self.relation(version, changes))
-            rows = merge_queries.standing_groups_view(*sides, columns, layout)
+            rows = f"SELECT {columns} FROM {self.relation(version, version.parts)}"
         elif base.size < sum(part.size for part in changes):
             # Sparing so small a base a shuffle is not worth a join, nor are its buckets enough.
-            everything = self.relation(version, version.parts)
-            rows = merge_queries.standing_changes(everything, columns, layout)
+            rows = last_written(version.parts)
         else:
-            sides = (self.relation(version, [base]), self.relation(version, changes))
-            rows = merge_queries.merged_rows(*sides, columns, layout)
+            equals = "=" if layout.can_bucket else "<=>"
+            same_key = " AND ".join(f"stored.`{c}` {equals} written.`{c}`" for c in layout.key)
+            rows = f"""
+                SELECT {columns} FROM {self.relation(version, [base])} AS stored
+                ANTI JOIN {self.relation(version, changes)} AS written ON {same_key}
+                UNION ALL {last_written(changes)}
+            """
         return f"SELECT * FROM ({rows}) WHERE {layout.is_live}"
 
     def relation(self, version: Version, parts: Sequence[Part]) -> str:
-        """A subquery for all rows of ``parts``, with the ``_age`` of each row's part."""
+        """A subquery for all rows of ``parts``, with an ``_age`` that is 1 in the last part."""
         if len(parts) == 1 and parts[0].buckets:
             return f"(SELECT *, 1 AS _age FROM {self._bucketed(version, parts[0])})"
         ids = ", ".join(sql_literal(_digest(part.folder)) for part in reversed(parts))
@@ -100,7 +116,7 @@ class CatalogEntry:
             if not self.spark.catalog.tableExists(helper):
                 self.create_database()
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {helper} ({version.schema.toDDL()}) USING parquet "
+                    f"CREATE TABLE IF NOT EXISTS {helper} {_declaration(version)} "
                     f"CLUSTERED BY ({sql_names(version.layout.key)}) INTO {part.buckets} BUCKETS "
                     f"LOCATION {sql_literal(part.folder)}"
                 )
@@ -108,12 +124,12 @@ class CatalogEntry:
 
     def _partitioned(self, version: Version, parts: Sequence[Part]) -> str:
         """Declare a helper table that has each of ``parts`` as a partition."""
-        helper = self.helper_name(self.root, version.schema.simpleString())
+        helper = self.helper_name(self.root, _declaration(version))
         with _lock:
             if new := [part.folder for part in parts if part.folder not in self._declared]:
                 self.create_database()
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {helper} ({version.schema.toDDL()}) USING parquet "
+                    f"CREATE TABLE IF NOT EXISTS {helper} {_declaration(version)} "
                     f"PARTITIONED BY (_part string) LOCATION {sql_literal(f'{self.root}/data')}"
                 )
                 partitions = " ".join(
@@ -124,10 +140,11 @@ class CatalogEntry:
                 self._declared.update(new)
         return helper
 
-    def _has_columns_of(self, version: Version) -> bool:
+    def _is_declared_like(self, version: Version) -> bool:
         described = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
         declared = [(column.name, column.dataType.simpleString()) for column in version.schema]
-        return [(row.col_name, row.data_type) for row in described] == declared
+        same_columns = [(row.col_name, row.data_type) for row in described] == declared
+        return same_columns and stored_format(self.spark, self.name) == version.layout.file_format
 
     def _forget(self, kind: str) -> None:
         if kind == "EXTERNAL":
@@ -138,5 +155,9 @@ class CatalogEntry:
             raise ValueError(f"{self.name} is a managed table; replacing it would delete its data")
 
 
+def _declaration(version: Version) -> str:
+    return f"({version.schema.toDDL()}) USING {version.layout.file_format}"
+
+
 def _digest(*texts: str) -> str:
     return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:16]

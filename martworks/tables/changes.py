@@ -24,15 +24,8 @@ def touched_rows(table: Table, before: Version, after: Version) -> tuple[DataFra
 
     written = [write.parts[-1] for write in writes]
     keys = table.scan(after.schema, written).select(*layout.key)
-    keys = keys if layout.unique else keys.distinct()
-
-    def rows_in(version: Version) -> DataFrame:
-        named = join_on_key(table.read(version), keys, layout.key, "semi", not layout.can_bucket)
-        return named.selectExpr(*(f"`{column}`" for column in after.schema.names))
-
-    if layout.precedence:
-        return rows_in(before), rows_in(after)
-    return rows_in(before), table.read_changes(after, written).where(layout.is_live)
+    old = join_on_key(table.look_up(keys, before), keys, layout.key, "semi", null_safe=True)
+    return old, table.read(after.as_changes(written)).where(layout.is_live)
 
 
 def appended_rows(table: Table, since: int, until: Version) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from martworks.session import side_by_side
-from martworks.tables.table import Table, WriteConflict
-from martworks.tables.versions import Draft, Part, Version
+from martworks.tables.table import Table
+from martworks.tables.versions import Draft, Part
 
 log = logging.getLogger(__name__)
 
@@ -37,51 +38,43 @@ def compact(
 
     By default that is all of a keyed table, and of any other what follows its large files.
     The rows stay the same, and the old version is live until the new one has been counted.
-    Appends and merges that are committed meanwhile are kept on top of the rewritten part.
     """
     start = table.live()
     if first_part is None:
-        first_part = 0 if start.layout.key else _parts_in_large_files(start, target_file_bytes)
+        settled = _parts_in_large_files(start.parts, target_file_bytes)
+        first_part = 0 if start.layout.key else settled
     parts = start.parts[first_part:]
     files_before, bytes_before = sum(p.files for p in parts), sum(p.size for p in parts)
     if not files_before:
         return Compaction(0, 0, 0, 0, 0)
 
     files = min(files_before, math.ceil(bytes_before / target_file_bytes))
-    rows = table.read_changes(start, parts) if first_part else table.read(start)
+    rows = table.read(start.as_changes(parts) if first_part else start)
     draft, row_count = side_by_side(
         table.spark, lambda: _write_in_files(table, rows, files, first_part == 0), rows.count
     )
     if table.read_draft(draft).count() != row_count:
         raise RuntimeError(f"{table.name}: the compacted files do not hold {row_count} rows")
 
-    _swap_parts(table, start, first_part, draft.part)
+    table.switch("compact", start.schema, [*start.parts[:first_part], draft.part], start.notes)
     figures = Compaction(row_count, files_before, draft.part.files, bytes_before, draft.part.size)
     log.info("%s: %s", table.name, figures)
     return figures
 
 
 def compact_if_due(table: Table, max_parts: int = MAX_PARTS) -> Compaction | None:
-    """Fold the newest parts together once there are too many.
-
-    A part is rewritten only when as many bytes have arrived after it, so frequent small merges
-    do not rewrite a large table again and again.
-    """
+    """Once a table has too many parts, fold together the small ones that follow its base."""
     head = table.current()
-    if head is None or len(head.parts) <= max_parts:
-        return None
-    sizes = [part.size for part in head.parts]
-    outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
-    try:
-        return compact(table, first_part=next(outgrown, len(sizes) - 2))
-    except WriteConflict:
-        log.info("%s: another writer compacted first", table.name)
+    if head is None:
         return None
+    first_small = _parts_in_large_files(head.parts[1:], TARGET_FILE_BYTES) + 1
+    is_due = len(head.parts) - first_small >= max_parts
+    return compact(table, first_part=first_small) if is_due else None
 
 
-def _parts_in_large_files(version: Version, target_file_bytes: int) -> int:
+def _parts_in_large_files(parts: Sequence[Part], target_file_bytes: int) -> int:
     """How many of the oldest parts have files of at least half the target size, on average."""
-    is_small = [2 * part.size < part.files * target_file_bytes for part in version.parts]
+    is_small = [2 * part.size < part.files * target_file_bytes for part in parts]
     return [*is_small, True].index(True)
 
 
@@ -91,14 +84,3 @@ def _write_in_files(table: Table, rows: DataFrame, files: int, is_base: bool) ->
     # Joining up the splits of a plain scan needs no shuffle.
     can_coalesce = not table.layout.key and rows.rdd.getNumPartitions() >= files
     return table.write_draft(rows.coalesce(files) if can_coalesce else rows.repartition(files))
-
-
-def _swap_parts(table: Table, start: Version, first_part: int, rewritten: Part) -> None:
-    while True:
-        head = table.current()
-        if any(part.size and part not in head.parts for part in start.parts):
-            raise WriteConflict(f"{table.name} was rewritten during the compaction")
-        later = [part for part in head.parts if part not in start.parts]
-        parts = [*start.parts[:first_part], rewritten, *later]
-        if table.try_commit(head, "compact", head.schema, parts, head.loads, head.notes):
-            return

@@ -1,10 +1,8 @@
-"""A Parquet table that readers see one whole version at a time.
+"""A table of plain files that readers see one whole version at a time.
 
-Every write has two steps. Spark first writes a *draft* to a folder of its own, which no reader
-knows of. The draft is then *committed* by creating the next numbered record in ``_versions``,
-which lists the folders that make up the table. Only one writer can create a given number, so
-a write is seen whole or not at all, and writers that race cannot lose each other's work.
-Nothing is overwritten or removed, so earlier versions stay readable.
+Spark first writes a *draft* to a folder of its own, which no reader knows of. One small record in
+``_versions`` then switches the table to its next list of folders. Nothing is overwritten or
+removed, so earlier versions stay readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,9 +19,9 @@ from pyspark.sql.types import StructField, StructType
 
 from martworks.files import WITHOUT_MARKER, Files
 from martworks.operators.checks import require_sound_keys
+from martworks.operators.pruning import maybe_among
 from martworks.session import estimated_bytes, shuffle_partitions
-from martworks.tables.catalog import CatalogEntry
-from martworks.tables.merge_queries import standing_changes, standing_groups
+from martworks.tables.catalog import CatalogEntry, last_write_rank
 from martworks.tables.versions import Draft, Layout, Part, Version
 
 log = logging.getLogger(__name__)
@@ -35,10 +33,6 @@ class MissingTable(LookupError):
     """The table, or the requested version of it, has not been committed."""
 
 
-class WriteConflict(RuntimeError):
-    """Another writer changed the rows that this write was computed from. It is safe to rerun."""
-
-
 class Table:
     """The table ``database.table`` in the folder ``root``.
 
@@ -47,8 +41,8 @@ class Table:
     The methods that commit take a DataFrame or a draft. A DataFrame is appended or merged only if
     it fits a unique key; for a draft, that is up to whoever wrote it.
 
-    ``load_id`` makes a write happen once: it is committed together with the rows, and a write
-    whose id the table already holds is skipped. ``notes`` are committed with the rows too.
+    ``loads`` names the deliveries or files that the rows came from. It is committed together with
+    the rows, as are ``notes``, and a write whose loads the table already holds is skipped.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, layout: Layout | None = None):
@@ -58,6 +52,8 @@ class Table:
         self.files = Files(spark, root)
         self._catalog = CatalogEntry(spark, name, root)
         self._last_seen: Version | None = None
+        self._loads: set[str] = set()
+        self._loads_read_to = 0
         self._registers_commits = True
         if layout is None:
             layout = head.layout if (head := self.current()) else Layout()
@@ -97,8 +93,18 @@ class Table:
         return self.current() is not None
 
     def has_loaded(self, load_id: str) -> bool:
+        return load_id in self.loads()
+
+    def loads(self) -> set[str]:
+        """Every delivery or file taken since the table was last replaced."""
         head = self.current()
-        return head is not None and load_id in head.loads
+        for number in range(self._loads_read_to + 1, head.number + 1 if head else 0):
+            version = self.version(number)
+            if version.operation == "replace":
+                self._loads = set()
+            self._loads.update(version.loads)
+            self._loads_read_to = number
+        return self._loads
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the live version."""
@@ -108,31 +114,30 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the live one. Later commits do not affect them."""
         version = version or self.live()
-        if version.layout.key and version.layout.unique:
+        if version.layout.key:
             return self.spark.sql(self._catalog.query(version))
-        rows = self.read_changes(version, version.parts)
-        return rows.where(version.layout.is_live) if version.layout.deleted_when else rows
-
-    def read_changes(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        """The rows of ``parts`` that no other of them replaces, with those that delete a key."""
-        if len(parts) == 1 or not version.layout.key:
-            return self.scan(version.schema, parts)
-        changes = self._catalog.relation(version, parts)
-        if version.layout.unique:
-            return self.spark.sql(standing_changes(changes, version.schema.names, version.layout))
-        return standing_groups(self.spark.sql(changes), len(parts), version.layout)
+        return self.scan(version.schema, version.parts)
+
+    def look_up(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows that have one of ``keys``, and perhaps a few more. No others are shuffled."""
+        version = version or self.live()
+        layout, written = version.layout, self._catalog.relation(version, version.parts)
+        rows = maybe_among(self.spark.sql(written), keys, layout.key)
+        ranked = rows.selectExpr("*", f"{last_write_rank(layout)} AS _rank")
+        return ranked.where(f"_rank = 1 AND {layout.is_live}").drop("_rank", "_age")
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self.scan(draft.schema, [draft.part])
 
     def scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         """All rows in the folders of ``parts``, whether or not a merge has replaced them."""
-        return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
+        file_format = (parts[0] if parts else self.layout).file_format
+        return self.spark.read.load([part.folder for part in parts], file_format, schema)
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new folder, without committing them."""
         folder = self._new_folder()
-        rows.write.options(**WITHOUT_MARKER).parquet(folder)
+        rows.write.save(folder, self.layout.file_format, **WITHOUT_MARKER)
         return self._draft_in(folder, rows.schema)
 
     def write_drafts(self, rows: DataFrame, by: str, numbers: Sequence[int]) -> list[Draft]:
@@ -140,7 +145,7 @@ class Table:
         folder, schema = self._new_folder(), rows.drop(by).schema
         if numbers:
             writer = rows.withColumnRenamed(by, "piece").write.options(**WITHOUT_MARKER)
-            writer.partitionBy("piece").parquet(folder)
+            writer.partitionBy("piece").save(folder, self.layout.file_format)
         return [self._draft_in(f"{folder}/piece={number}", schema) for number in numbers]
 
     def write_base(self, rows: DataFrame, min_buckets: int = 1) -> Draft:
@@ -157,7 +162,8 @@ class Table:
         key, folder = self.layout.key, self._new_folder()
         self._catalog.create_database()
         writer = rows.repartition(buckets, *key).write.options(path=folder, **WITHOUT_MARKER)
-        writer.bucketBy(buckets, *key).saveAsTable(self._catalog.helper_name(folder), "parquet")
+        helper = self._catalog.helper_name(folder)
+        writer.bucketBy(buckets, *key).saveAsTable(helper, self.layout.file_format)
         return self._draft_in(folder, rows.schema, buckets)
 
     def write_addition(self, rows: DataFrame) -> Draft:
@@ -175,76 +181,64 @@ class Table:
         """Commit an empty first version, unless the table exists."""
         if not self.exists():
             empty = self._draft_in(self._new_folder(), schema)
-            self.try_commit(None, "create", empty.schema, [empty.part], [], {})
+            self.switch("create", empty.schema, [empty.part], {})
         return self.current()
 
     def replace(self, rows: DataFrame | Draft, notes: Mapping[str, Any] | None = None) -> Version:
         """Make ``rows`` the whole table, with a fresh record of loads and notes."""
         draft = rows if isinstance(rows, Draft) else self.write_base(rows)
-        version = None
-        while version is None:
-            head = self.current()
-            version = self.try_commit(head, "replace", draft.schema, [draft.part], [], notes or {})
-        return version
+        return self.switch("replace", draft.schema, [draft.part], notes or {})
 
     def append(
         self,
         rows: DataFrame | Draft,
-        load_id: str | None = None,
+        loads: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Add ``rows`` without reading or rewriting the stored ones. A missing table is created.
 
         A keyed table keeps its key even so: a row whose key is stored already acts as a merge.
         """
-        return self._add("append", rows, load_id, notes or {}, None)
+        return self._add("append", rows, loads, notes or {})
 
     def merge(
         self,
         rows: DataFrame | Draft,
-        load_id: str | None = None,
+        loads: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
-        based_on: Version | None = None,
     ) -> Version:
         """Put ``rows`` in the place of the stored rows with the same keys, and insert the rest.
 
-        Only ``rows`` is written, so the cost follows the change and not the table. If they were
-        computed from a version of this table, pass it as ``based_on`` to be told of a conflict.
-        A missing table is created.
+        Only ``rows`` is written, so the cost follows the change and not the table. A missing table
+        is created.
         """
         if not self.layout.key:
             raise ValueError(f"{self.name} has no key to merge on")
-        return self._add("merge", rows, load_id, notes or {}, based_on)
+        return self._add("merge", rows, loads, notes or {})
 
-    def try_commit(
+    def switch(
         self,
-        head: Version | None,
         operation: str,
         schema: StructType,
         parts: Sequence[Part],
-        loads: Sequence[str],
         notes: Mapping[str, Any],
-    ) -> Version | None:
-        """Commit the version that follows ``head``; None if another writer was first."""
+        loads: Sequence[str] = (),
+    ) -> Version:
+        """Make ``parts`` the table's next version."""
+        head, now = self.current(), datetime.now(UTC).isoformat()
         number = head.number + 1 if head else 1
-        layout = self.layout if head is None or operation == "replace" else head.layout
-        now = datetime.now(UTC).isoformat()
-        text = Version(number, operation, now, schema, layout, parts, loads, dict(notes)).to_json()
-        if not self.files.create_once(self._record_path(number), text):
-            return None
-        self._last_seen = committed = Version.from_json(text)
+        version = Version(number, operation, now, schema, self.layout, parts, loads, dict(notes))
+        self.files.write_text(self._record_path(number), version.to_json())
+        self._last_seen = Version.from_json(version.to_json())
         log.info("%s: version %d (%s)", self.name, number, operation)
         if self._registers_commits:
             self.register()
-        return committed
+        return self._last_seen
 
     def register(self) -> None:
         """Show the live version in Spark's catalog. Every commit does this by itself."""
-        shown, head = None, self.current()
-        # A writer that committed later may have been quicker to reach the catalog.
-        while head != shown:
+        if head := self.current():
             self._catalog.show(head)
-            shown, head = head, self.current()
 
     @contextlib.contextmanager
     def registering_once(self) -> Iterator[None]:
@@ -261,37 +255,29 @@ class Table:
         self,
         operation: str,
         rows: DataFrame | Draft,
-        load_id: str | None,
+        loads: Sequence[str],
         notes: Mapping[str, Any],
-        based_on: Version | None,
     ) -> Version:
-        while True:
-            head = self.current()
-            if head and load_id in head.loads:
-                log.info("%s: %s is already loaded", self.name, load_id)
-                return head
-            if head:
-                self._require_fit(head, rows.schema, based_on)
-            if not isinstance(rows, Draft):
-                rows = self.write_addition(rows)
-                self.require_sound_keys(rows)
-
-            parts = [*(part for part in (head.parts if head else ()) if part.size), rows.part]
-            loads = [*(head.loads if head else ()), *([load_id] if load_id else ())]
-            all_notes = {**(head.notes if head else {}), **notes}
-            if version := self.try_commit(head, operation, rows.schema, parts, loads, all_notes):
-                return version
-
-    def _require_fit(self, head: Version, schema: StructType, based_on: Version | None) -> None:
+        head = self.current()
+        if loads and self.loads().issuperset(loads):
+            log.info("%s: %s is already loaded", self.name, ", ".join(loads))
+            return head
+        if head:
+            self._require_fit(head, rows.schema)
+        if not isinstance(rows, Draft):
+            rows = self.write_addition(rows)
+            self.require_sound_keys(rows)
+        parts = [*(part for part in (head.parts if head else ()) if part.size), rows.part]
+        all_notes = {**(head.notes if head else {}), **notes}
+        return self.switch(operation, rows.schema, parts, all_notes, loads)
+
+    def _require_fit(self, head: Version, schema: StructType) -> None:
         if schema.simpleString() != head.schema.simpleString():
             raise ValueError(
                 f"{self.name} holds {head.schema.simpleString()}, not {schema.simpleString()}"
             )
         if head.layout != self.layout:
             raise ValueError(f"{self.name} is stored with {head.layout}, not {self.layout}")
-        since = range(based_on.number + 1, head.number + 1) if based_on else ()
-        if any(self.version(number).operation != "compact" for number in since):
-            raise WriteConflict(f"{self.name} has changed since version {based_on.number}")
 
     def _new_folder(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
@@ -299,7 +285,8 @@ class Table:
     def _draft_in(self, folder: str, schema: StructType, buckets: int = 0) -> Draft:
         self.files.make_folder(folder)
         plain = StructType([StructField(column.name, column.dataType) for column in schema])
-        return Draft(Part(folder, *self.files.usage(folder), buckets), plain)
+        part = Part(folder, *self.files.usage(folder), self.layout.file_format, buckets)
+        return Draft(part, plain)
 
     def _record_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"

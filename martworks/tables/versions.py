@@ -1,4 +1,4 @@
-"""The record of a table version: which Parquet folders it consists of and how it came about."""
+"""The record of a table version: which folders it consists of and how it came about."""
 
 from __future__ import annotations
 
@@ -13,30 +13,29 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Layout:
-    """How the rows of a keyed table replace one another."""
+    """How a table is stored, and which stored rows a merged row replaces."""
 
     # The columns on which rows are merged. Empty for a table that is only rebuilt or appended.
     key: tuple[str, ...] = ()
-    # Of two rows of a key the one greater in these columns stands, whenever it was written.
-    # Without them, and on a tie, the later write stands.
-    precedence: tuple[str, ...] = ()
     # False if a key has many rows, which a merge then replaces together.
     unique: bool = True
     # True if null is a key like any other. Otherwise no stored row may have a null key.
     null_is_key: bool = False
     # SQL that is true for a merged row whose purpose is to delete its key.
     deleted_when: str | None = None
+    # The name of any of Spark's file formats that keeps types and values, such as orc.
+    file_format: str = "parquet"
 
     def __post_init__(self):
         object.__setattr__(self, "key", tuple(self.key))
-        object.__setattr__(self, "precedence", tuple(self.precedence))
-        if self.precedence and not (self.key and self.unique):
-            raise ValueError("precedence can only decide between the rows of a unique key")
+        object.__setattr__(self, "file_format", self.file_format.lower())
+        if self.file_format in ("csv", "json", "text", "xml"):
+            raise ValueError(f"{self.file_format} would not keep every value of a table")
 
     @property
     def can_bucket(self) -> bool:
-        """Whether the key spreads rows evenly and is joined by plain equality."""
-        return bool(self.key) and self.unique and not self.null_is_key
+        """Whether the table is joined on its key by plain equality."""
+        return bool(self.key) and not self.null_is_key
 
     @property
     def is_live(self) -> str:
@@ -46,11 +45,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder that is written once and never changed."""
+    """A folder of files that is written once and never changed."""
 
     folder: str
     size: int
     files: int
+    file_format: str = "parquet"
     # The number of buckets by the table's key, or 0 for plain files.
     buckets: int = 0
 
@@ -74,7 +74,7 @@ class Version:
     layout: Layout
     # Oldest first. In a keyed table the first is the base and the others are changes to it.
     parts: Sequence[Part]
-    # Every delivery taken since the table was last replaced.
+    # The deliveries or files that this version took.
     loads: Sequence[str]
     # What the writers keep with the data, such as a high-water mark. Carried forward.
     notes: Mapping[str, Any]
@@ -83,6 +83,11 @@ class Version:
         """What this version would be with ``draft`` merged in, to be read before committing."""
         return dataclasses.replace(self, parts=[*self.parts, draft.part])
 
+    def as_changes(self, parts: Sequence[Part]) -> Version:
+        """A version of only ``parts``, in which the rows that delete a key can be read too."""
+        layout = dataclasses.replace(self.layout, deleted_when=None)
+        return dataclasses.replace(self, parts=parts, layout=layout)
+
     def to_json(self) -> str:
         nested = {
             "schema": self.schema.jsonValue(),

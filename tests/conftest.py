@@ -8,10 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from martworks.session import build_session
+from martworks.session import build_session, using
 from martworks.tables.warehouse import Warehouse
 from tests import made_up
-from tests.settings import LARGE_TABLE_SETTINGS, using
+from tests.settings import LARGE_TABLE_SETTINGS
 
 # The tests run many tiny queries, for which Java's quick compiler is enough.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -29,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.hadoop.fs.viewfs.mounttable.mounted.link./data": folder.as_uri(),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,

@@ -80,6 +80,7 @@ def odd_sources(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_order_updates": _feed(chance, _order),
         "raw_customer_updates": _feed(chance, _customer),
         "run_results": [_run(chance, run_id) for run_id in range(300)],
+        "raw_order_changelog": _feed(chance, _logged_order),
     }
 
 
@@ -101,6 +102,10 @@ def _order(chance: random.Random) -> tuple:
     return (_id(chance, "O", 300), _id(chance, "C", 150), day, *values)
 
 
+def _logged_order(chance: random.Random) -> tuple:
+    return (*_order(chance), chance.choice((True, True, False, False, None)))
+
+
 def _customer(chance: random.Random) -> tuple:
     address = f"user{chance.randrange(400)}@example.com"
     email = chance.choice((address, f" {address.upper()} ", chance.choice(EMAILS)))

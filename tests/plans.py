@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import re
+from collections.abc import Callable, Iterator
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.settings import using
+from martworks.session import using
 
 # All pairs of rows, Python in a task, or a sort of everything in one task.
 UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Sort \[.*\n.*Exchange SinglePartition")
@@ -17,10 +18,39 @@ UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Sort \[.*\n.*Exchange Sing
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with using(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        with contextlib.redirect_stdout(io.StringIO()) as printed:
-            rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextlib.contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Gives a list that gains every DataFrame which is written meanwhile."""
+    written: list[DataFrame] = []
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            written.append(writer._df)
+            write(writer, *args, **options)
+
+        return record_and_write
+
+    names = ("save", "saveAsTable", "parquet", "csv")
+    methods = {name: recording(getattr(DataFrameWriter, name)) for name in names}
+    with mock.patch.multiple(DataFrameWriter, **methods):
+        yield written
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows`` and count the rows that pass through all its shuffles."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    with using(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
 
 
 def largest_task_share(rows: DataFrame) -> float:

@@ -1,29 +1,7 @@
-"""Changing session settings for the length of a test."""
-
-from __future__ import annotations
-
-import contextlib
-from collections.abc import Iterator, Mapping
-
-from pyspark.sql import SparkSession
+"""Session settings for the length of a test."""
 
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
 
 LARGE_TABLE_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "1"}
 # This zone skips the hour from 02:00 on 2025-03-09, in which some made-up times fall.
 DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "America/Los_Angeles"}
-
-
-@contextlib.contextmanager
-def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -67,3 +67,27 @@ def test_following_an_inbox_takes_each_file_once(spark, martworks, stored, odd_d
 def test_a_job_writes_its_whole_result(spark, martworks, odd_dir, tmp_path):
     assert martworks(f"job source_freshness --sources {odd_dir} --output {tmp_path}/ages") == 0
     assert spark.read.parquet(f"{tmp_path}/ages").count() == 5
+
+
+def test_a_job_takes_parameters_and_fails_with_its_tests(spark, martworks, odd_dir, tmp_path):
+    job = f"job --sources {odd_dir}"
+    assert martworks(f"{job} run_one_model") == cli.FAILED_CHECK
+    assert martworks(f"{job} run_one_model --set must_succeed=true") == cli.FAILED_CHECK
+    assert martworks(f"{job} run_one_model --set model=orders --set command=run") == cli.SUCCESS
+    assert martworks(f"{job} run_one_model --set nothing=1") == cli.ERROR
+
+    validate = f"{job} validate_staged_sales --set now=2026-01-02T01:00"
+    assert martworks(f"{validate} --set max_age=1h") == cli.SUCCESS
+    assert martworks(f"{validate} --set max_age=59m") == cli.FAILED_CHECK
+    assert martworks(f"{job} top_products_by_region --set top=1 --output {tmp_path}/top") == 0
+    assert spark.read.parquet(f"{tmp_path}/top").agg({"product_rank": "max"}).first()[0] == 1
+
+
+def test_run_variables_choose_the_format(spark, martworks, stored, odd_dir):
+    for file_format in ("orc", "parquet"):
+        assert martworks(f"run stg_sales --sources {odd_dir} --var format={file_format}") == 0
+        sales = spark.table("staging.stg_sales")
+        assert all(path.endswith(file_format) for path in sales.inputFiles())
+        assert_matches_sql(sales, odd_dir, STAGED_SALES)
+    for variable in ("format=csv", "fromat=orc", "shuffle_partitions=many"):
+        assert martworks(f"run stg_sales --sources {odd_dir} --var {variable}") == cli.ERROR

@@ -1,6 +1,7 @@
 """Merging numbered deliveries, and keeping marts current from them."""
 
 import math
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -17,6 +18,7 @@ from martworks.sources.raw import CUSTOMERS, ORDERS
 from martworks.tables.compaction import MAX_PARTS
 from martworks.tables.versions import Layout
 from tests.compare import assert_same_rows
+from tests.plans import largest_task_share, plan_of, recorded_writes, shuffled_rows
 
 COLUMNS = ("order_id", "customer_id", "amount")
 
@@ -158,3 +160,52 @@ def test_enriched_orders_are_rebuilt_only_when_a_refresh_would_not_do(spark, war
     customers.replace(named(y="only"))
     assert refreshed("xy") == ("replace", {"x": None, "y": "only"})
     assert refreshed("yz") == ("replace", {"y": "only", "z": None})
+
+
+def test_stale_changes_are_left_out_when_writing_so_filters_reach_the_base(
+    spark, feed_of, warehouse
+):
+    columns = "order_id string, updated_at int, status string"
+    start = [(f"o{n}", 5, "start", None) for n in range(3000)] + [("undated", None, "start", None)]
+    feed = feed_of(
+        [("o0", 4, "stale"), ("o1", 5, "tie"), ("o2", 9, "newer"), ("undated", None, "tie")],
+        [("o1", 5, "later tie"), ("o2", 8, "stale"), ("o3", None, "stale"), ("new", None, "new")],
+        columns=columns,
+    )
+    table = warehouse.table("staging.newest", Layout(key=("order_id",)))
+    start = literal_rows(spark, start, f"{columns}, change_id bigint")
+    Merger(table, start.columns, precedence=merging.NEWEST_UPDATE).merge_all(feed, start)
+
+    changed = table.read().where("status != 'start'").select("order_id", "status")
+    wanted = [("o1", "later tie"), ("o2", "newer"), ("undated", "tie"), ("new", "new")]
+    assert re.search(r"Bucketed: .*PushedFilters: \[[^]]*status", plan_of(changed))
+    assert_same_rows(changed, wanted)
+    assert table.scan(start.schema, table.live().parts).where("status = 'stale'").isEmpty()
+
+
+def test_a_refresh_of_the_totals_shuffles_no_unaffected_row(
+    spark, feed_of, open_merger, warehouse, as_if_large
+):
+    merger, mart = open_merger(), warehouse.table("marts.totals", refresh.TOTALS_LAYOUT)
+    start = spark.range(5000).selectExpr("string(id)", "string(id)", "1 / 3").toDF(*COLUMNS)
+    batches = ([("1", "2", 4.0)], [("3", "1", 5.0)])
+    for count in (0, 1, 2):
+        merger.merge_all(feed_of(*batches[:count]), start)
+        with recorded_writes() as written:
+            refresh.refresh_order_totals(mart, merger.table)
+    assert 0 < sum(map(shuffled_rows, written)) < 50
+
+
+def test_enriching_anew_shuffles_only_affected_orders_and_readers_split_a_hot_customer(
+    spark, warehouse, as_if_large
+):
+    customers = warehouse.table("staging.customers", Layout(key=("customer_id",)))
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_LAYOUT)
+    placed = [(str(n), "hot" if n else "cold", *[None] * 5) for n in range(5000)]
+    orders = literal_rows(spark, placed, ORDERS)
+    for name in ("first", "second"):
+        customers.merge(literal_rows(spark, [("cold", name, *[None] * 4)], CUSTOMERS))
+        with recorded_writes() as written:
+            refresh.refresh_enriched_orders(mart, customers, orders, orders_id="unchanged")
+    assert 0 < sum(map(shuffled_rows, written)) < 50
+    assert largest_task_share(spark.table(mart.name)) < 0.5

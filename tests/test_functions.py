@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martworks.functions import text, time
 from martworks.operators.combine import literal_rows
+from martworks.session import using
 from tests.compare import assert_same_rows
-from tests.settings import DAYLIGHT_SAVING_ZONE, using
+from tests.settings import DAYLIGHT_SAVING_ZONE
 
 
 def assert_maps(spark, function, data_type, cases):

@@ -7,9 +7,10 @@ from martworks.operators.components import connected_components
 from martworks.operators.diff import diff_rows
 from martworks.operators.history import as_of_join, validity_periods
 from martworks.operators.latest import latest_per_key
+from martworks.session import using
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
-from tests.settings import LARGE_TABLE_SETTINGS, using
+from tests.settings import LARGE_TABLE_SETTINGS
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ import pytest
 from martworks.jobs import builds, loads, runs
 from martworks.operators.checks import not_null, unique
 from martworks.operators.combine import literal_rows
-from martworks.plans import run_log
+from martworks.plans import run_log, settings
 from martworks.plans.project import Model, Project
 from martworks.plans.results import RunFailed, raise_on_failure
 from martworks.plans.runner import Run
@@ -15,6 +15,7 @@ from martworks.quality.validation import validate_load
 from martworks.sources.raw import SALES, read_verified_source
 from martworks.tables.warehouse import LAYERS
 from tests.compare import assert_same_rows
+from tests.plans import UNSCALABLE, plan_of, recorded_writes
 
 CLEAN = [("a", 1), ("b", None)]
 DIRTY = [("c", 1), ("c", 2), (None, 3), ("d", 4)]
@@ -180,3 +181,33 @@ def test_validation_reports_what_is_missing(spark, warehouse):
     for name, found in expected.items():
         outcome = validate_load(spark, name, SALES, datetime(2026, 1, 2), timedelta(days=2))
         assert_same_rows(outcome, [(*found, None, False, 5, False)])
+
+
+def test_a_models_settings_reach_no_other_model_even_after_an_error(spark, warehouse):
+    seen, before = {}, settings.in_force(spark)
+
+    def model(name: str, **own) -> Model:
+        def select():
+            seen[name] = settings.in_force(spark)
+            return spark.range(1).selectExpr(f"assert_true('{name}' != 'broken') IS NULL AS fine")
+
+        return Model(name, "staging", (), select, settings=own)
+
+    models = [model("broken", adaptive=False), model("tuned", shuffle_partitions=3), model("plain")]
+    project = Project(models, {"shuffle_partitions": 5, "time_zone": "UTC"})
+    results = Run(warehouse, project=project, variables={"shuffle_partitions": 7}).execute_all()
+    assert [result.status for result in results] == ["error", "success", "success"]
+    assert [tuple(own.values()) for own in seen.values()] == [
+        ("UTC", False, 7),
+        ("UTC", True, 3),
+        ("UTC", True, 7),
+    ]
+    assert settings.in_force(spark) == before
+
+
+def test_a_cross_join_in_a_model_shows_in_the_plans_that_write(spark, warehouse):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    planted = Model("pairs", "marts", (), lambda: pairs)
+    with recorded_writes() as written:
+        Run(warehouse, project=Project([planted])).store("pairs")
+    assert any(UNSCALABLE.search(plan_of(rows)) for rows in written)

@@ -9,7 +9,7 @@ from martworks.scratch import materialize, scratch_space, shared_folder
 def test_only_the_folder_of_this_process_is_discarded(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = Files(spark, shared)
-    files.create_once(f"{shared}/of-another-run", "kept")
+    files.write_text(f"{shared}/of-another-run", "kept")
     with scratch_space(spark):
         written = materialize(spark.range(3)).inputFiles()
     assert written and all(path.startswith(f"file://{shared}/") for path in written)
@@ -25,6 +25,8 @@ def test_a_cluster_has_to_name_a_shared_folder():
 
 def test_a_file_is_created_only_once(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), f"{tmp_path}/folder/record"
-    assert [files.create_once(path, text) for text in ("first", "second")] == [True, False]
+    files.write_text(path, "first")
+    with pytest.raises(FileExistsError):
+        files.write_text(path, "second")
     assert files.read_text(path) == "first"
-    assert [entry.name for entry in (tmp_path / "folder").iterdir()] == ["record"]
+    assert {entry.name for entry in (tmp_path / "folder").iterdir()} == {"record", ".record.crc"}

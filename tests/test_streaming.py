@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martworks.operators.combine import literal_rows
+from martworks.session import using
 from martworks.sources.raw import SCHEMAS, follow_source
-from martworks.streaming.flows import FLOWS
+from martworks.streaming.flows import FLOWS, unseen_changes
 from martworks.streaming.sinks import into_table
 from tests.compare import assert_same_rows
-from tests.settings import using
+from tests.plans import shuffled_rows
 
 SOURCE = "raw_order_updates"
 
@@ -86,3 +87,19 @@ def test_a_late_repeat_is_dropped_but_a_file_with_an_old_date_is_not(arrivals, d
         os.utime(file, (1, 1))
     catch_up(flow.writer(arrivals, warehouse))
     assert_same_rows(warehouse.read(flow.table).select("changes", "passed"), [(3, True)])
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, arrivals, deliver, warehouse, tmp_path):
+    spark.read.parquet(str(deliver(1))).drop("amount").write.parquet(f"{tmp_path}/narrow")
+    with pytest.raises(StreamingQueryException, match="narrow/.* is declared as"):
+        catch_up(into_table(arrivals, warehouse.table("raw.t")))
+    assert warehouse.tables() == []
+
+
+def test_one_old_repeat_does_not_shuffle_the_history(spark, warehouse, as_if_large):
+    table = warehouse.table("staging.changes")
+    table.append(spark.range(20_000).toDF("change_id"))
+    offered = literal_rows(spark, zip([0, 19_999, 20_000, 20_000]), "change_id long")
+    unseen = unseen_changes(offered, table)
+    assert_same_rows(unseen, [(20_000,)])
+    assert shuffled_rows(unseen) < 20

@@ -1,20 +1,18 @@
-import contextlib
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from martworks.operators.combine import literal_rows
-from martworks.session import in_parallel
 from martworks.tables import compaction
 from martworks.tables.changes import appended_rows, touched_rows
 from martworks.tables.compaction import compact, compact_if_due
-from martworks.tables.table import MissingTable, WriteConflict
+from martworks.tables.table import MissingTable
 from martworks.tables.versions import Layout
 from martworks.tables.warehouse import Warehouse
 from tests.compare import assert_same_rows
-from tests.plans import largest_task_share, plan_of
-from tests.settings import using
+from tests.plans import plan_of, shuffled_rows
 
 KEYED = Layout(key=("id",))
 
@@ -59,9 +57,9 @@ def test_a_rebuild_may_change_the_columns_but_an_append_may_not(warehouse, rows)
 
 def test_an_append_happens_once_and_rewrites_nothing(warehouse, rows):
     table = warehouse.table("raw.t")
-    stored_files = set(table.read(table.append(rows(("a", 1)), "first")).inputFiles())
-    table.append(rows(("a", 1), (None, None)), "second")
-    warehouse.table("raw.t").append(rows(("z", 9)), "second")
+    stored_files = set(table.read(table.append(rows(("a", 1)), ["first"])).inputFiles())
+    table.append(rows(("a", 1), (None, None)), ["second"])
+    warehouse.table("raw.t").append(rows(("z", 9)), ["second"])
     assert_holds(table, ("a", 1), ("a", 1), (None, None))
     assert stored_files < set(table.read().inputFiles())
     assert_same_rows(appended_rows(table, 1, table.live()), [("a", 1), (None, None)])
@@ -78,10 +76,10 @@ def test_an_append_happens_once_and_rewrites_nothing(warehouse, rows):
             id="the last write wins, even with a null",
         ),
         pytest.param(
-            Layout(["id"], precedence=["value"]),
-            [[("a", 5), ("b", None), ("d", None)], [("a", 3), ("b", 2)], [("b", 1), ("c", None)]],
-            [("a", 5), ("b", 2), ("c", None), ("d", None)],
-            id="the greatest wins",
+            Layout(["id"], unique=False, deleted_when="value = 0", file_format="ORC"),
+            [[("a", 5), ("a", 6), ("b", 1)], [("a", 0), ("b", 0)], [("b", 2), ("b", 2)]],
+            [("b", 2), ("b", 2)],
+            id="groups are deleted whole, in another format",
         ),
         pytest.param(
             Layout(["id"], null_is_key=True, deleted_when="value = 0"),
@@ -110,7 +108,7 @@ def test_merges_and_their_compaction(warehouse, rows, layout, writes, expected,
         assert_same_rows(table.read(), [*expected, *others])
 
 
-@pytest.mark.parametrize("layout", [KEYED, Layout(["id"], precedence=["value"])])
+@pytest.mark.parametrize("layout", [KEYED, Layout(["id"], unique=False)])
 def test_reading_merges_does_not_shuffle_the_base(spark, warehouse, rows, as_if_large, layout):
     table = warehouse.table("staging.t", layout)
     base = spark.range(5000).selectExpr("string(id) AS id", "1 AS value")
@@ -120,20 +118,23 @@ def test_reading_merges_does_not_shuffle_the_base(spark, warehouse, rows, as_if_
     assert bucketed_scan and "Exchange" not in above_base
 
 
-def test_a_hot_group_is_split_when_merges_are_read(spark, warehouse, rows, as_if_large):
-    table = warehouse.table("marts.t", Layout(["id"], unique=False))
-    table.merge(spark.range(20_000).selectExpr("'hot' AS id", "int(id) AS value"))
-    table.merge(rows(("cold", 1)))
-    assert largest_task_share(table.read()) < 0.5
+def test_a_lookup_shuffles_only_the_rows_that_it_finds(spark, warehouse, rows, as_if_large):
+    table = warehouse.table("marts.t", Layout(["id"], null_is_key=True, deleted_when="value = 0"))
+    table.merge(spark.range(20_000).selectExpr("nullif(string(id), '0') AS id", "1 AS value"))
+    table.merge(rows(("7", 2), ("8", 0), ("9", 2)))
+    found = table.look_up(rows(("7", 0), ("8", 0), (None, 0), ("unknown", 0)))
+    assert_same_rows(found, [("7", 2), (None, 1)])
+    assert shuffled_rows(found) < 20
 
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with using(spark, small_limits):
-        merged = spark.table(table.name)
-        assert len(merged.collect()) == 20_001
-        assert "skew=true" in plan_of(merged)
+
+def test_a_version_records_only_its_own_loads_and_a_rebuild_forgets_all(warehouse, rows):
+    table = warehouse.table("raw.t")
+    for name in ("first", "second"):
+        table.append(rows((name, 1)), [name])
+    assert table.live().loads == ["second"]
+    assert warehouse.table("raw.t").loads() == {"first", "second"}
+    table.replace(rows())
+    assert not table.loads()
 
 
 def test_only_written_keys_are_compared_between_versions(warehouse, rows):
@@ -155,59 +156,6 @@ def test_a_merge_with_a_repeated_or_null_key_is_refused(warehouse, rows, unsound
     assert table.live() == before
 
 
-def test_a_merge_from_stale_rows_is_a_conflict_unless_they_were_only_compacted(warehouse, rows):
-    table = warehouse.table("staging.t", KEYED)
-    seen = table.merge(rows(("a", 1)))
-    compact(table)
-    table.merge(rows(("a", 2)), based_on=seen)
-    with pytest.raises(WriteConflict):
-        table.merge(rows(("a", 3)), based_on=seen)
-    assert_holds(table, ("a", 2))
-
-
-def test_racing_writers_lose_nothing_and_readers_see_whole_writes(spark, warehouse, rows):
-    def append_pair(number: int) -> int:
-        table = warehouse.table("raw.t")
-        table.append(rows(("a", number), ("b", number)), f"pair {number}")
-        return table.read().count()
-
-    counts = in_parallel(spark, append_pair, [*range(6), 0, 1])
-    assert all(count % 2 == 0 for count in counts)
-    assert_holds(warehouse.table("raw.t"), *((key, n) for key in "ab" for n in range(6)))
-
-
-def test_racing_updates_of_one_row_all_count_when_conflicts_are_retried(spark, warehouse, rows):
-    def add_one(_) -> None:
-        table = warehouse.table("staging.t")
-        while True:
-            seen = table.live()
-            draft = table.write_draft(table.read(seen).selectExpr("id", "value + 1 AS value"))
-            with contextlib.suppress(WriteConflict):
-                table.merge(draft, based_on=seen)
-                return
-
-    warehouse.table("staging.t", KEYED).merge(rows(("counter", 0)))
-    in_parallel(spark, add_one, range(4))
-    assert_holds(warehouse.table("staging.t"), ("counter", 4))
-
-
-def test_a_merge_during_compaction_is_kept_and_a_rebuild_stops_it(warehouse, rows, monkeypatch):
-    table, other = warehouse.table("staging.t", KEYED), warehouse.table("staging.t", KEYED)
-    table.merge(rows(("a", 1), ("b", 1)))
-    write_base, meanwhile = table.write_base, iter([other.merge, other.replace])
-
-    def interrupted(*args):
-        next(meanwhile)(rows(("a", 2)))
-        return write_base(*args)
-
-    monkeypatch.setattr(table, "write_base", interrupted)
-    compact(table)
-    assert_holds(table, ("a", 2), ("b", 1))
-    with pytest.raises(WriteConflict):
-        compact(table)
-    assert_holds(table, ("a", 2))
-
-
 def test_compaction_aims_at_the_target_size(warehouse, rows):
     table = warehouse.table("raw.t")
     for number in range(3):
@@ -245,10 +193,10 @@ def test_a_failed_lookup_is_not_taken_for_a_missing_table(warehouse, rows):
     with pytest.raises(MissingTable):
         table.read()
     table.merge(rows(("a", 1)))
-    (record,) = Path(table.root.removeprefix("file:"), "_versions").iterdir()
+    (record,) = Path(table.root.removeprefix("file:"), "_versions").glob("*.json")
     # The record is corrupted on purpose for the test.
     record.write_text("{")
-    with pytest.raises(ValueError):
+    with pytest.raises(Py4JJavaError, match="Checksum"):
         warehouse.table("staging.t", KEYED).merge(rows(("b", 2)))
 
 
@@ -263,9 +211,8 @@ def test_a_new_catalog_is_filled_from_the_folders(spark, warehouse, rows):
 
 def test_tables_work_on_other_file_systems(spark, rows):
     table = Warehouse(spark, "viewfs://mounted/data/warehouse", "mounted_").table("raw.t", KEYED)
-    first = table.merge(rows(("a", 1), ("b", 1)))
+    table.merge(rows(("a", 1), ("b", 1)))
     table.merge(rows(("a", 2)))
-    assert table.try_commit(first, "replace", first.schema, first.parts, [], {}) is None
     compact(table)
     assert_holds(table, ("a", 2), ("b", 1))
 
