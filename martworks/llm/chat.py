@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martworks.llm.chat_template import ROLE_END, ROLE_START, TURN_END, render_turn
 from martworks.operators.running import first_row, ordered, previous_row, row_number, running_sum
-from martworks.scratch import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # The tokens that the template spends on a turn.
@@ -79,10 +78,8 @@ def format_chats(
         F.min(F.struct(*ordering.order)).alias("position"),
     )
     spans = spans.select("conv_id", "position.*", "span", "own", "own_tokens", "system")
-    if ordering.cuts is not None:
-        spans = materialize(spans)
     linked = ordering.then_by("span").annotate(
-        spans, window_no=row_number(), previous=previous_row("own")
+        ordering.prepared(spans), window_no=row_number(), previous=previous_row("own")
     )
     return _windows(linked, budget, history)
 

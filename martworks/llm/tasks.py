@@ -15,19 +15,36 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Of an Arrow batch only this much, or else one row, is worked on at a time.
-BYTES_AT_A_TIME = 4 * 1024 * 1024
+BYTES_AT_A_TIME = 2 * 1024 * 1024
 
 
-def batch_udf(function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF from a function that takes a list per column and gives a result per row."""
+def batch_udf(function: Callable[[list], Sequence], returns: str) -> Callable[..., Column]:
+    """An Arrow UDF from a function that gives a result for each of a list of values.
+
+    Results are sent back portion by portion, so they may be much larger than the values.
+    """
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for (portion,) in _portions([batch]):
+                yield pa.array(function(portion.to_pylist()), arrow_type)
+
+    return F.arrow_udf(apply, spark_type)
+
+
+def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """An Arrow UDF from a function of one row's values. Several in a query share one worker."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], arrow_type)]
+        results = [pa.array([], arrow_type)]
         for portion in _portions(columns):
-            parts.append(pa.array(function(*(part.to_pylist() for part in portion)), arrow_type))
-        return pa.concat_arrays(parts)
+            values = (column.to_pylist() for column in portion)
+            results.append(pa.array(list(map(function, *values)), arrow_type))
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, spark_type)
 
@@ -41,11 +58,6 @@ def _portions(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
         yield columns
 
 
-def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF from a function of one row's values."""
-    return batch_udf(lambda *columns: list(map(function, *columns)), returns)
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have the same names.
 
