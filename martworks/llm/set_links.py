@@ -2,21 +2,27 @@
 
 A set is a row of ``id`` and distinct ``elements``, and a pair or link is a row of ``a`` and ``b``.
 Pairs are pruned by length, prefix and position (Xiao, Wang, Lin and Yu, WWW 2008), none of which
-loses a link. Two sets that are known to be connected are never paired.
+loses a link. A *list* holds the sets of one length partition that have an element in their prefix.
+Two sets that are known to be connected are never paired.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.llm import crowds
+from martworks.operators.combine import union_all
 from martworks.operators.components import connected_components
 from martworks.operators.skew import skew_join
 from martworks.scratch import materialize
 
+# A list whose probes would each meet more foreign sets than this is compared block by block.
+MAX_PAIRS_PER_PROBE = 32
 _LIST_KEY = ("element", "length_partition")
 
 
@@ -87,24 +93,25 @@ def pairs_with_list_heads(prefixes: DataFrame) -> DataFrame:
 def completed(
     components: DataFrame, prefixes: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Merge ``components`` along every link among the sets of ``prefixes`` that they still lack.
-
-    A probe first meets one summary row for each component in a list, and only then the members of
-    foreign components. So a list of a million near copies costs a million rows, not their square.
-    """
+    """Merge ``components`` along every link among the sets of ``prefixes`` that they still lack."""
     prefixes = materialize(with_component(prefixes, components))
-    indexed, part_key = _indexed(prefixes), [*_LIST_KEY, "other_component"]
-    parts = indexed.groupBy(*part_key).agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    met = skew_join(_probing(prefixes), parts, _LIST_KEY, "inner")
-    foreign = met.where(_may_link() & (F.col("component") != F.col("other_component")))
-    probes = materialize(foreign.drop("other_size", "other_reach"))
-    if probes.isEmpty():
-        return components
-    pairs = _pairs(skew_join(probes, indexed, part_key, "inner", right_repeats=True))
-    links = materialize(confirmed(pairs, sets, threshold))
-    if links.isEmpty():
+    indexed = _indexed(prefixes)
+    met = skew_join(_probing(prefixes), _summaries(indexed, _LIST_KEY), _LIST_KEY, "inner")
+    probes = materialize(met.where(_may_link()).drop("other_size", "other_reach"))
+    lists = materialize(_mixed_lists(probes))
+    kinds = {is_crowded for (is_crowded,) in lists.select("is_crowded").distinct().collect()}
+
+    def probes_of(wanted: str) -> DataFrame:
+        return skew_join(probes, lists.where(wanted), _LIST_KEY, "semi")
+
+    found, members = [], None
+    if True in kinds:
+        members = _crowd_members(probes_of("is_crowded"))
+        found.append(crowds.spanning_links(members, sets, threshold))
+    if False in kinds:
+        pairs = _foreign_pairs(probes_of("NOT is_crowded"), indexed)
+        found.append(confirmed(_outside_crowds(pairs, members), sets, threshold))
+    if not found or (links := materialize(union_all(found))).isEmpty():
         return components
     return connected_components(links.union(components.select("node", "component")))
 
@@ -133,8 +140,47 @@ def _indexed(prefixes: DataFrame) -> DataFrame:
 
 
 def _probing(prefixes: DataFrame) -> DataFrame:
-    own = F.col("length_partition")
-    return prefixes.withColumn("length_partition", F.explode(F.array(own, own - 1)))
+    """Each entry in its own and the next lower partition, and whether it ``is_listed`` there."""
+    stepped = prefixes.withColumn("step", F.explode(F.lit([0, 1])))
+    moved = stepped.withColumn("length_partition", F.expr("length_partition - step"))
+    return moved.withColumn("is_listed", F.expr("step = 0 AND reach >= size")).drop("step")
+
+
+def _summaries(indexed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each group of listed sets, one that may link with whatever any of them may link with."""
+    bounds = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    return indexed.groupBy(*key).agg(*bounds)
+
+
+def _mixed_lists(probes: DataFrame) -> DataFrame:
+    """The lists in which sets of different components meet, and whether each ``is_crowded``."""
+    parts = probes.groupBy(*_LIST_KEY, "component").agg(
+        F.count("*").cast("double").alias("probing"), F.count_if("is_listed").alias("listed")
+    )
+    foreign_pairs = F.expr("sum(probing) * sum(listed) - sum(probing * listed)")
+    lists = parts.groupBy(*_LIST_KEY).agg(
+        F.count("*").alias("components"),
+        (foreign_pairs > MAX_PAIRS_PER_PROBE * F.sum("probing")).alias("is_crowded"),
+    )
+    return lists.where(F.col("components") > 1)
+
+
+def _foreign_pairs(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    """A probe meets one summary for each component in a list, and then only foreign members."""
+    part_key = [*_LIST_KEY, "other_component"]
+    met = skew_join(probes, _summaries(indexed, part_key), _LIST_KEY, "inner")
+    foreign = met.where(_may_link() & (F.col("component") != F.col("other_component")))
+    directed = materialize(foreign.drop("other_size", "other_reach"))
+    return _pairs(skew_join(directed, indexed, part_key, "inner", right_repeats=True))
+
+
+def _crowd_members(probes: DataFrame) -> DataFrame:
+    """Each probing set once, with its ``crowd``: all the sets that common lists chain it to."""
+    probes = materialize(probes)
+    heads = probes.groupBy(*_LIST_KEY).agg(F.min("id").alias("b"))
+    chained = connected_components(skew_join(probes, heads, _LIST_KEY).selectExpr("id AS a", "b"))
+    members = probes.select("id", "size", "component").distinct()
+    return materialize(members.join(chained.selectExpr("node AS id", "component AS crowd"), "id"))
 
 
 def _may_link() -> Column:
@@ -143,3 +189,14 @@ def _may_link() -> Column:
 
 def _pairs(met: DataFrame) -> DataFrame:
     return met.where(_may_link()).selectExpr("id AS a", "other_id AS b")
+
+
+def _outside_crowds(pairs: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The pairs that do not lie within one crowd, where they are compared anyway."""
+    if members is None:
+        return pairs
+    labelled = pairs = materialize(pairs.distinct())
+    for end in ("a", "b"):
+        own = members.selectExpr(f"id AS {end}", f"crowd AS crowd_{end}")
+        labelled = skew_join(labelled, own, [end], keyed_like=pairs)
+    return labelled.where("(crowd_a = crowd_b) IS NOT TRUE").select("a", "b")

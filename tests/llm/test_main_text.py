@@ -60,8 +60,8 @@ def test_smoothing_lifts_a_short_line_among_long_ones_into_the_dense_cluster():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <article> <nav> <a\thref> </a> <li> <td> <br/> <script> <!-- --> "
-            "<![ <? </ < & &#xD800; <p\thidden> <h1> <main> <div\tclass=ad> word word word".split()
+            "<p> </p> <div> </div> <article> <nav> <a\thref> </a> <li> <td> <br/> <script> <!-- "
+            "--> <![ <? </ < & &#xD800; <p\thidden> <h1> <main> <div\tclass=ad> word word".split()
             + ["&#" + "9" * 5000]
         )
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martworks.llm import minhash, set_links
+from martworks.llm import crowds, minhash, set_links
 from martworks.llm.minhash import Sketcher, drop_near_duplicates, near_duplicate_classes
 from martworks.operators.combine import literal_rows
 from martworks.session import using
@@ -58,18 +58,37 @@ def test_links_that_no_star_has_are_found(spark, monkeypatch):
     assert dict(found.collect()) == least_linked_ids([shingles(text, 5) for text in texts], 0.8)
 
 
-def test_large_groups_cost_about_one_comparison_for_each_distinct_text(spark, monkeypatch):
-    base, passage, compared = prose(1, 200), prose(2, 100), []
-    texts = [base] * 500 + [edited(base, 2, n) for n in range(500)]
-    texts += [f"{passage} {prose(10 + n, 25)}" for n in range(500)]
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gains the number of pairs in each round of comparing whole sets pair by pair."""
+    counts, confirmed = [], set_links.confirmed
 
-    def counted(pairs, *rest, confirmed=set_links.confirmed):
-        compared.append(pairs.distinct().count())
+    def counted(pairs, *rest):
+        counts.append(pairs.distinct().count())
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(set_links, "confirmed", counted)
+    return counts
+
+
+def test_large_groups_cost_about_one_comparison_for_each_distinct_text(spark, compared):
+    base, passage = prose(1, 200), prose(2, 100)
+    texts = [base] * 500 + [edited(base, 2, n) for n in range(500)]
+    texts += [f"{passage} {prose(10 + n, 25)}" for n in range(500)]
     assert near_duplicate_classes(documents(spark, texts)).where("kept").count() == 501
-    assert sum(compared) < 5 * 1000
+    assert sum(compared) <= 1000
+
+
+def test_a_crowd_just_below_the_threshold_is_settled_exactly_without_its_pairs(
+    spark, compared, monkeypatch
+):
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 150)
+    monkeypatch.setattr(crowds, "ELEMENTS_AT_A_TIME", 100)
+    texts = [edited(prose(n % 2, 120), 3, n) for n in range(900)]
+    least = least_linked_ids([shingles(text, 3) for text in texts], 0.85)
+    found = near_duplicate_classes(documents(spark, texts), 3, 0.85)
+    assert dict(found.select("doc_id", "component_id").collect()) == least
+    assert 100 < len(set(least.values())) < 800 and sum(compared) < 5 * len(texts)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

@@ -49,7 +49,7 @@ def test_a_shard_finds_what_brute_force_finds(monkeypatch, k, least):
 def test_a_common_weak_term_is_only_probed_for_competitive_rows(monkeypatch):
     vectors = [(n, [0, 1], [1, 9 + n]) if n % 500 == 0 else (n, [0], [1]) for n in range(3000)]
     probed, probe = [], Postings.probe
-    monkeypatch.setattr(Postings, "probe", lambda own, rows: probed.extend(rows) or probe(own, rows))
+    monkeypatch.setattr(Postings, "probe", lambda own, at: probed.extend(at) or probe(own, at))
     assert list(shard_of(vectors).best([(0, 1), (1, 1)], 2, None)) == [(2500, 2510), (2000, 2010)]
     assert len(probed) == 3
 
