@@ -20,14 +20,14 @@ def named_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-def parse_arguments(job: Callable, texts: Mapping[str, str], warehouse: Warehouse) -> dict[str, Any]:
+def parse_arguments(job: Callable, texts: Mapping[str, str], warehouse: Warehouse) -> dict:
     """The job's keyword arguments, with ``warehouse`` if it takes one.
 
     Times are in ISO 8601 and durations like ``36h``. Numbers, truth values, lists and mappings
     are JSON.
     """
     declared = typing.get_type_hints(job)
-    choices = [name for name in declared if name not in ("spark", "data_dir", "warehouse", "return")]
+    choices = sorted(declared.keys() - {"spark", "data_dir", "warehouse", "return"})
     if unknown := texts.keys() - choices:
         raise ValueError(f"{job.__name__} has no {min(unknown)!r}; it takes {choices}")
     arguments = {name: _parsed(text, declared[name]) for name, text in texts.items()}
