@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.session import shuffle_partitions
+
 # A shard is searched in segments that grow, so that the large ones meet a high threshold.
 FIRST_SEGMENT_ROWS = 1024
 SEGMENT_GROWTH = 8
@@ -161,8 +163,9 @@ def top_k(
     asked = queries.withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
     searched = vectors.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
     # A fixed number of tasks, since a cell's work is far more than its bytes suggest.
+    tasks = 4 * min(blocks * shards, shuffle_partitions(vectors.sparkSession))
     asked, searched = (
-        side.repartition(4 * blocks * shards, "block", "shard").groupBy("block", "shard")
+        side.repartition(tasks, "block", "shard").groupBy("block", "shard")
         for side in (asked, searched)
     )
     hits = asked.cogroup(searched).applyInArrow(search, "query_id long, id long, score long")
