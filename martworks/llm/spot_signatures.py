@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm import set_links
-from martworks.llm.tasks import as_bytes, row_udf
+from martworks.llm.tasks import row_udf
 from martworks.llm.words import WITHOUT_PUNCTUATION, run_hashes, sorted_set, word_hashes
 from martworks.operators.components import connected_components
 from martworks.scratch import materialize
@@ -26,40 +26,42 @@ COMMON_WORDS = """
     le la les un une du de est sont et en que qui dans pour par sur avec au pas
     el los las una del es son y por con para se su al lo no
 """.split()
-# A text with fewer anchors is not prose in these languages, and all its words serve as anchors.
-MIN_ANCHORS = 3
+# So that other languages, code and tables have fingerprints too, every word is an anchor in a text
+# with fewer common words than this, and in a stretch of more words than this without one.
+MIN_COMMON_WORDS = 3
+LONGEST_IGNORED_STRETCH = 32
 
 
 class SpotSigner:
     """Makes chains of ``chain`` content words, taking every ``distance``-th after an anchor."""
 
-    def __init__(self, anchors: Iterable[str] = COMMON_WORDS, chain: int = 2, distance: int = 1):
-        self._anchors = frozenset(anchor.encode().lower() for anchor in anchors)
+    def __init__(self, common: Iterable[str] = COMMON_WORDS, chain: int = 2, distance: int = 1):
+        self._common = frozenset(word.encode().lower() for word in common)
         self._steps = range(distance - 1, chain * distance, distance)
 
-    def __call__(self, text: bytes) -> np.ndarray:
+    def __call__(self, text: bytes | None) -> np.ndarray:
         """The sorted, distinct 64-bit signatures of a whole text."""
+        text = text or b""
         words = text.translate(WITHOUT_PUNCTUATION).split() or text.split()
         hashes = word_hashes(words)
-        is_anchor = np.frombuffer(bytes(map(self._anchors.__contains__, words)), bool)
-        anchors = np.flatnonzero(is_anchor)
-        if MIN_ANCHORS <= len(anchors) < len(words):
-            content, following = hashes[~is_anchor], anchors - np.arange(len(anchors))
-        else:
-            anchors = np.arange(len(words))
-            content, following = hashes, anchors + 1
+        is_common = np.frombuffer(bytes(map(self._common.__contains__, words)), bool)
+        stretch = is_common.cumsum()
+        is_long = np.bincount(stretch) > LONGEST_IGNORED_STRETCH
+        anchors = np.flatnonzero(is_common | is_long[stretch] | (len(is_long) <= MIN_COMMON_WORDS))
+        following = anchors + 1 - stretch[anchors]
         # A chain that runs past the end of the text is filled up with zeros.
-        content = np.append(content, np.uint64(0))
+        content = np.append(hashes[~is_common], np.uint64(0))
         chains = (content.take(following + step, mode="clip") for step in self._steps)
         return sorted_set(run_hashes([hashes[anchors], *chains]).view(np.int64))
 
 
 def fingerprint(text: Column | str, signer: SpotSigner | None = None) -> Column:
-    """The fingerprint of a whole text, as a sorted array; empty if the text is null or blank.
+    """The fingerprint of a whole text or its UTF-8, as a sorted array; empty if null or blank.
 
     Letter case in A-Z and ASCII punctuation make no difference, unless there is nothing else.
     """
-    return row_udf(signer or SpotSigner(), "array<long>")(as_bytes(text))
+    column = F.col(text) if isinstance(text, str) else text
+    return row_udf(signer or SpotSigner(), "array<long>")(column.cast("binary"))
 
 
 def likeness(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:

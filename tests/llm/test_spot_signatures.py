@@ -59,3 +59,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
 
 def test_no_rows_give_no_classes(spark):
     assert fingerprint_classes(documents(spark, [])).isEmpty()
+
+
+def test_a_list_stays_like_itself_when_a_little_prose_is_added(spark):
+    items = " | ".join(f"item{n}" for n in range(200))
+    assert likenesses(spark, [(items, f"{items} {prose(1, 30)}")])[0] > 0.8
