@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by tag ratios (Weninger, Hsu and Han, WWW 2010).
 
-1. Each line gets its ratio of text to tags. Links count as no text, and neither does what the
-   markup itself declares to be furniture or leaves outside its article.
+1. Each line gets its ratio of text to tags. Links count as no text, and neither do rows of
+   comments or teasers, or what the markup declares to be furniture or leaves outside its article.
 2. A Gaussian kernel smooths the ratios, so a short line is judged with its neighbours.
 3. Two clusters, one held at zero, give the threshold between dense and sparse lines.
 4. Dense lines vote for the boxes around them, and the winners are the content regions. Taking a
@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame
 from martworks.llm.page_lines import BOXES, PROSE, Element, Line, read_lines
 from martworks.llm.tasks import as_text, row_udf, with_fields
 
-# A further box is content if it has this share of the best box's dense text.
-RIVAL_SHARE = 0.5
+# A box with a headline wins if it has this share of the densest box's text. On a page without
+# such a box, all that have the second share are content.
+HEADLINE_SHARE, RIVAL_SHARE = 0.1, 0.5
+# A comment or teaser has at most this many lines, and its author and date this many characters.
+RECORD_LINES, BYLINE_CHARS = 6, 60
 # A line with more of its text in links is a menu entry, unless it is a paragraph or heading.
 MENU_LINK_SHARE = 0.6
 
@@ -58,7 +61,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # The square root keeps one very long paragraph from making all others look sparse.
     ratios = np.sqrt(chars / [max(1, line.tags) for line in lines])
     dense = dense_cluster(smoothed(ratios, sigma) * (chars > 0))
-    regions = _regions(lines, blocks, chars * dense)
+    regions = _regions(lines, blocks, chars, dense)
     is_menu = np.array([_is_menu_entry(line) for line in lines])
     content = _within(len(lines), (region for region in regions if region.parent))
     if blocks[0] in regions:
@@ -93,27 +96,53 @@ def _eligible(lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarra
         declared = eligible & _within(len(lines), (block for block in blocks if block.tag == tag))
         if chars[declared].any():
             eligible = declared
-    return eligible
+    own = eligible & ~_within(len(lines), _records(lines, blocks))
+    return own if chars[own].any() else eligible
 
 
-def _regions(lines: Sequence[Line], blocks: Sequence[Element], votes: np.ndarray) -> list[Element]:
-    """The box with the most dense text, its like siblings, and boxes that come near it."""
+def _records(lines: Sequence[Line], blocks: Sequence[Element]) -> list[Element]:
+    """Boxes in a row of like ones that all open with a byline or a link, as comments do."""
+    rows = defaultdict(list)
+    for block in blocks:
+        if block.tag in ("article", "div") and block.end - block.start > 1:
+            rows[block.kind].append(block)
+
+    def opens_like_a_record(box: Element) -> bool:
+        first = lines[box.start]
+        is_byline = len(first.text) <= BYLINE_CHARS and first.block.tag not in PROSE
+        is_teaser = first.link_share == 1 and first.block.tag != "h1"
+        return box.end - box.start <= RECORD_LINES and (is_byline or is_teaser)
+
+    alike = (row for row in rows.values() if len(row) > 1 and all(map(opens_like_a_record, row)))
+    return [box for row in alike for box in row]
+
+
+def _regions(
+    lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarray, dense: np.ndarray
+) -> list[Element]:
+    """The winning boxes, and the siblings of the same name that continue the best of them."""
     box_of = {blocks[0]: blocks[0]}
     for block in blocks[1:]:
         outer = box_of[block.parent.block]
         is_box = block.tag == "article" or (block.tag in BOXES and block.end - block.start > 1)
         box_of[block] = block if is_box and outer.tag != "article" else outer
 
-    weights: Counter[Element] = Counter()
-    for line, vote in zip(lines, votes):
-        if vote:
-            weights[box_of[line.block]] += vote
-    ((best, most),) = weights.most_common(1)
-
-    def continues_best(box: Element) -> bool:
-        return bool(box.names) and (box.names, box.parent) == (best.names, best.parent)
-
-    return [box for box in blocks if weights[box] >= RIVAL_SHARE * most or continues_best(box)]
+    votes, prose, headed = Counter(), Counter(), []
+    for line, size, is_dense in zip(lines, chars, dense):
+        box = box_of[line.block]
+        votes[box] += size * is_dense
+        if line.block.tag != "h1":
+            prose[box] += size * (is_dense or line.block.tag == "p")
+        elif size and box.parent:
+            headed.append(box)
+
+    ((best, most),) = votes.most_common(1)
+    winners = [box for box in votes if votes[box] >= RIVAL_SHARE * most]
+    if headed := [box for box in headed if prose[box] >= HEADLINE_SHARE * most]:
+        best = max(headed, key=prose.get)
+        winners = [best, *(box for box in winners if box in headed)]
+    alike = (box for box in blocks if box.names == best.names and box.parent is best.parent)
+    return [*winners, *alike] if best.names else winners
 
 
 def _dense_runs(lines: Sequence[Line], dense: np.ndarray, allowed: np.ndarray) -> np.ndarray:

@@ -63,6 +63,11 @@ class Element:
     # The innermost block at or around this element.
     block: Element | None = None
 
+    @property
+    def kind(self) -> tuple:
+        """What siblings that play the same part have in common, whatever their serial numbers."""
+        return self.parent, self.tag, *NAME_WORD.findall(self.names)
+
 
 @dataclass
 class Line:

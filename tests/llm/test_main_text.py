@@ -14,6 +14,7 @@ PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 400), prose(3, 30), "End."]
 BODY = "<h1>Headline</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(6)) + "</ul>"
 CHATTER = f"<p>{prose(4, 300)}</p><p>{prose(5, 300)}</p>"
+THREAD = "".join(f"<div id=c{n}><div>Reader {n}, Monday</div>{CHATTER}</div>" for n in range(3))
 SMALL_PRINT = "<div><span>Copyright</span> <b>2025</b></div>"
 
 LAYOUTS = {
@@ -23,6 +24,8 @@ LAYOUTS = {
         <div class=story>{BODY}</div><div id=comments><article>{CHATTER}</article></div>""",
     "unnamed boxes": f"""<div>{MENU}</div><div>{BODY}</div>
         <div><h3>About</h3><p>{prose(6, 40)}</p>{MENU}</div>{SMALL_PRINT}""",
+    "long unnamed sidebar": f"<div>{prose(7, 400)}</div><div>{BODY}</div><div>{CHATTER * 3}</div>",
+    "unnamed comments": f"<div><h1>Site</h1>{MENU}</div><div>{BODY}<div>{THREAD}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{SMALL_PRINT}</table>",
     "no box": f"{SMALL_PRINT}{MENU}{BODY}{MENU}{SMALL_PRINT}",
     "wrapped": f"<form><div class=has-sidebar><div>{BODY}</div><aside>Tip</aside></div></form>",

@@ -60,7 +60,7 @@ def test_links_that_no_star_has_are_found(spark, monkeypatch):
 
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
-    """Gains the number of pairs in each round of comparing whole sets pair by pair."""
+    """Gains the number of pairs each time that whole sets are compared pair by pair."""
     counts, confirmed = [], set_links.confirmed
 
     def counted(pairs, *rest):
