@@ -26,6 +26,7 @@ from martworks.llm import set_links
 from martworks.llm.tasks import as_bytes, row_udf, with_fields
 from martworks.llm.words import run_hashes, sorted_set, word_hashes
 from martworks.operators.components import connected_components
+from martworks.operators.pruning import maybe_among
 from martworks.operators.skew import skew_join
 from martworks.scratch import materialize
 
@@ -174,4 +175,5 @@ def _pick(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_IDS_SETTING, str(DEFAULT_MAX_BROADCAST_IDS))
     if ids.count() <= int(limit):
         return packed.join(F.broadcast(ids), key, how).select("row.*")
-    return skew_join(packed, ids, [key], how).select("row.*")
+    thinned = maybe_among(packed, ids, [key]) if how == "semi" else packed
+    return skew_join(thinned, ids, [key], how, keyed_like=packed).select("row.*")
