@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, IEEE Trans. Inf. Theory, 1993).
 
-Each language has a reference text. A document is cut into phrases, each the longest match that
-the reference offers at that place, which the reference's suffix automaton finds in one step per
+Each language has an example text. A document is cut into phrases, each the longest match that
+the example offers at that place, which the example's suffix automaton finds in one step per
 byte. Text of the same language needs few, long phrases. The number of phrases times the bits that
 naming one takes estimates the cross entropy, and the language with the least wins.
 """
@@ -24,7 +24,7 @@ LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 # Texts are parsed in blocks of this many bytes, many side by side. No phrase spans two blocks.
 BLOCK_BYTES = 256
 PADDING = b"\0"
-# What a phrase costs besides its place in the reference. It keeps a tiny reference from winning.
+# What a phrase costs besides its place in the example. It keeps a tiny example from winning.
 LENGTH_BITS = 8
 PREDICTION = "lang_pred string, score double, mean_match double"
 
@@ -35,8 +35,8 @@ def letters_of(text: str) -> bytes:
     return f" {' '.join(words)} ".encode() if words else b""
 
 
-def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
-    """The moves of each state. From state 0 they spell exactly the substrings of ``reference``."""
+def suffix_automaton(example: bytes) -> list[dict[int, int]]:
+    """The moves of each state. From state 0 they spell exactly the substrings of ``example``."""
     moves: list[dict[int, int]] = [{}]
     link, depth, last = [-1], [0], 0
 
@@ -46,7 +46,7 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
         depth.append(own_depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in example:
         state, last = last, new_state({}, 0, depth[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -64,18 +64,18 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """A reference's suffix automaton as a table that starts a new phrase where a match ends.
+    """An example's suffix automaton as a table that starts a new phrase where a match ends.
 
     An entry is the offset of the next state's row, complemented if the byte opens a phrase.
     """
 
-    def __init__(self, reference: bytes):
-        self.bits_per_phrase = math.log2(len(reference)) + LENGTH_BITS
-        # Column 0 is for bytes that the reference lacks, each a phrase by itself.
-        columns = {byte: place for place, byte in enumerate(sorted({*PADDING, *reference}), 1)}
+    def __init__(self, example: bytes):
+        self.bits_per_phrase = math.log2(len(example)) + LENGTH_BITS
+        # Column 0 is for bytes that the example lacks, each a phrase by itself.
+        columns = {byte: place for place, byte in enumerate(sorted({*PADDING, *example}), 1)}
         self._columns = np.array([columns.get(byte, 0) for byte in range(256)], np.uint8)
 
-        moves, width = suffix_automaton(reference), len(columns) + 1
+        moves, width = suffix_automaton(example), len(columns) + 1
         table = np.full((len(moves), width), ~0, np.int32)
         table[:, columns[PADDING[0]]] = 0
         for byte, target in moves[0].items():
@@ -97,10 +97,10 @@ class CrossParser:
 
 
 class LanguageModel:
-    """One cross-parser for each language whose reference text has a letter."""
+    """One cross-parser for each language whose example text has a letter."""
 
-    def __init__(self, references: Mapping[str, str]):
-        letters = {language: letters_of(references[language]) for language in sorted(references)}
+    def __init__(self, examples: Mapping[str, str]):
+        letters = {language: letters_of(examples[language]) for language in sorted(examples)}
         self.languages = [language for language, text in letters.items() if text]
         self._parsers = [CrossParser(letters[language]) for language in self.languages]
 
@@ -139,7 +139,7 @@ def learn_languages(
     passage_chars: int = 256,
     max_languages: int = 64,
 ) -> LanguageModel:
-    """Build each language's reference from a bounded sample of the columns ``text`` and ``lang``.
+    """Build each language's example from a bounded sample of the columns ``text`` and ``lang``.
 
     The sample is the ``texts_per_language`` distinct texts with the least hashes, so copies count
     once and reruns agree. Each gives one passage of ``passage_chars`` from a place that its hash
@@ -149,20 +149,23 @@ def learn_languages(
     texts = labelled.where(F.col("lang").isNotNull() & _has_letter("text")).select(
         "lang", "text", F.xxhash64("text").alias("hash")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    least = texts.select("lang", "hash").distinct().withColumn("place", place)
-    by_language = least.where(F.col("place") <= texts_per_language).groupBy("lang")
-    cuts = by_language.agg(F.max("hash").alias("cut")).limit(max_languages + 1).toArrow()
-    if cuts.num_rows > max_languages:
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("distinct_texts"))
+    sizes = sizes.limit(max_languages + 1).toArrow()
+    if sizes.num_rows > max_languages:
         raise ValueError(f"lang has more than max_languages={max_languages} values")
 
+    # Hashes are uniform, so one tells its own place among them closely enough to shuffle only few.
+    likely_place = (F.col("hash") / 2.0**64 + 0.5) * F.col("distinct_texts")
     starts = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
     passage = F.substring("text", F.pmod("hash", starts).cast("int") + 1, passage_chars)
     sample = (
-        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(cuts)), "lang")
-        .where(F.col("hash") <= F.col("cut"))
-        .select("lang", passage)
+        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+        .where(likely_place <= 2 * texts_per_language + 32)
+        .select("lang", "hash", passage.alias("passage"))
         .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+        .where(F.col("place") <= texts_per_language)
+        .select("lang", as_text("passage"))
     )
     passages = defaultdict(list)
     for language, text in sorted(sample.collect()):

@@ -16,11 +16,11 @@ from tests.llm.corpus import SYLLABLES, column, documents, prose
 MODEL = LanguageModel({language: prose(0, 2000, language) for language in SYLLABLES})
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, example: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in example:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -28,8 +28,8 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.text("abé ", max_size=60), st.lists(st.text("abéz ", max_size=40), min_size=1))
-def test_the_automaton_counts_the_phrases_of_a_plain_search(reference, texts):
-    model, letters = LanguageModel({"xx": f"a{reference}"}), letters_of(f"a{reference}")
+def test_the_automaton_counts_the_phrases_of_a_plain_search(example, texts):
+    model, letters = LanguageModel({"xx": f"a{example}"}), letters_of(f"a{example}")
     texts = [letters_of(text * 9) for text in texts]
 
     def blockwise(text: bytes) -> int:
