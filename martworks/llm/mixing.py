@@ -23,6 +23,8 @@ from martworks.scratch import materialize
 
 Source = str | None
 
+# A source with fewer documents is sorted as one range.
+MIN_RANGE_DOCUMENTS = 1000
 BUDGETS = "source string, source_size long, target double, epochs long, rest long"
 END_OF_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
@@ -128,7 +130,7 @@ def _placement(seed: int) -> tuple[Column, Column]:
 def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """Add the key in which each budget's last epoch ends, its size and its words before the end."""
     by_key = sizes.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    ordering = Ordering.sampled_from(sizes, ["source"], ["key"])
+    ordering = Ordering.sampled_from(sizes, ["source"], ["key"], MIN_RANGE_DOCUMENTS)
     summed = ordering.annotate(by_key, through=running_sum(F.col("size")))
     budgeted = join_on_key(summed, F.broadcast(budgets), ["source"], "inner", null_safe=True)
     cuts = budgeted.where("through - size <= rest AND rest < through").selectExpr(
