@@ -97,12 +97,21 @@ class CrossParser:
 
 
 class LanguageModel:
-    """One cross-parser for each language whose example text has a letter."""
+    """One cross-parser for each language whose example text has a letter.
+
+    The parsers are hundreds of times larger than the texts, so each worker builds its own.
+    """
 
     def __init__(self, examples: Mapping[str, str]):
         letters = {language: letters_of(examples[language]) for language in sorted(examples)}
         self.languages = [language for language, text in letters.items() if text]
-        self._parsers = [CrossParser(letters[language]) for language in self.languages]
+        self._examples = [letters[language] for language in self.languages]
+        self._built: list[CrossParser] = []
+
+    @property
+    def _parsers(self) -> list[CrossParser]:
+        self._built = self._built or list(map(CrossParser, self._examples))
+        return self._built
 
     def count_phrases(self, texts: Sequence[bytes]) -> np.ndarray:
         """The phrases that each text (a row) needs in each language (a column)."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 
 # Of an Arrow batch only this much, or else one row, is worked on at a time.
 BYTES_AT_A_TIME = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def batch_udf(function: Callable[[list], Sequence], returns: str) -> Callable[..., Column]:
@@ -31,7 +32,7 @@ def batch_udf(function: Callable[[list], Sequence], returns: str) -> Callable[..
             for (portion,) in _portions([batch]):
                 yield pa.array(function(portion.to_pylist()), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    return _in_small_batches(apply, spark_type)
 
 
 def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
@@ -46,6 +47,17 @@ def row_udf(function: Callable[..., Any], returns: str) -> Callable[..., Column]
             results.append(pa.array(list(map(function, *values)), arrow_type))
         return pa.concat_arrays(results)
 
+    return _in_small_batches(apply, spark_type)
+
+
+def _in_small_batches(apply: Callable, spark_type: DataType) -> Callable[..., Column]:
+    """Make the UDF, and lower the session's batch size unless the user has chosen one.
+
+    A batch is held several times over outside the Java heap, and by default it has 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 7 * BYTES_AT_A_TIME // 8)
     return F.arrow_udf(apply, spark_type)
 
 

@@ -21,11 +21,12 @@ import numpy as np
 from martworks.llm.automaton import NO_PATTERN, Automaton
 from martworks.llm.piece_model import NORMAL, UNKNOWN, PieceModel
 
+BARRED = -math.inf
 # How far an unknown character scores below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Longer words are too few to be worth searching side by side.
 LONGEST_BATCHED_WORD = 48
-# The size of each cache, a prime. Together they take at most some 150 MB in a worker.
+# The size of each cache, a prime. Together they take at most some 120 MB in a worker.
 CACHE_SLOTS = 700_001
 
 
@@ -33,14 +34,18 @@ class _Cached:
     """A function of two 32-bit numbers, with its recent results kept for whole arrays of them."""
 
     def __init__(self, function: Callable[[int, int], float], dtype: type):
-        self.one = functools.lru_cache(CACHE_SLOTS // 2)(function)
+        remembered = functools.lru_cache(CACHE_SLOTS // 2)
+        self._of_key = remembered(lambda key: function(*divmod(key, 2**32)))
         self._keys, self._values = np.full(CACHE_SLOTS, -1), np.zeros(CACHE_SLOTS, dtype)
 
+    def one(self, first: int, second: int) -> float:
+        return self._of_key(first << 32 | second)
+
     def many(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         keys = firsts << 32 | seconds
         slots = keys % CACHE_SLOTS
         values, missing = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
-        values[missing] = list(map(self.one, firsts[missing].tolist(), seconds[missing].tolist()))
+        values[missing] = list(map(self._of_key, keys[missing].tolist()))
         self._keys[slots[missing]], self._values[slots[missing]] = keys[missing], values[missing]
         return values
 
@@ -124,7 +129,7 @@ class Viterbi:
         if not self._model.is_bpe:
             return self._model.scores[piece]
         pair = [self._model.texts[each] for each in (previous, piece) if each != self._unknown]
-        return 0.0 if self._merged("".join(pair)) == pair else -math.inf
+        return 0.0 if self._merged("".join(pair)) == pair else BARRED
 
     def _merged(self, text: str) -> list[str]:
         """What is left after merging neighbours, the best rank and then the leftmost first."""
