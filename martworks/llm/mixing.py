@@ -9,23 +9,25 @@ whole epochs. One cut per source is then all it takes to mix the texts, which ar
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.words import word_count
 from martworks.operators.combine import join_on_key, literal_rows
-from martworks.operators.running import Ordering, running_sum
+from martworks.operators.skew import SLICES_PER_PARTITION
 from martworks.scratch import materialize
+from martworks.session import shuffle_partitions
 
 Source = str | None
 
 # A source with fewer documents is sorted as one range.
 MIN_RANGE_DOCUMENTS = 1000
-BUDGETS = "source string, source_size long, target double, epochs long, rest long"
+BUDGETS = "source string, source_size long, target double, epochs long, rest long, ranges long"
 END_OF_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
@@ -107,18 +109,23 @@ def mix_sources(
     rows. One row per source is collected and broadcast, so more than ``max_sources`` are an error.
     """
     sizes = materialize(docs.select("doc_id", *_placement(seed), word_count("text").alias("size")))
-    totals = dict(sizes.groupBy("source").sum("size").limit(max_sources + 1).collect())
-    if len(totals) > max_sources:
+    by_source = sizes.groupBy("source").agg(F.sum("size"), F.count("*"))
+    sources = by_source.limit(max_sources + 1).collect()
+    if len(sources) > max_sources:
         raise ValueError(f"source has more than max_sources={max_sources} values")
+    totals = {source: size for source, size, _ in sources}
     if not isinstance(weights, Mapping):
         in_order = sorted(totals, key=lambda source: (source is None, source))
         weights = dict(zip(in_order, itertools.cycle(weights)))
     targets = source_targets(totals, weights, Fraction(share) * sum(totals.values()), max_epochs)
-    planned = (
-        (source, size, float(targets[source]), *divmod(round(targets[source]), max(size, 1)))
-        for source, size in totals.items()
-    )
-    budgets = literal_rows(docs.sparkSession, planned, BUDGETS)
+    most_ranges = SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    per_range = max(MIN_RANGE_DOCUMENTS, sum(count for *_, count in sources) / most_ranges)
+
+    def budget(source: Source, size: int, count: int) -> tuple:
+        epochs, rest = divmod(round(targets[source]), max(size, 1))
+        return source, size, float(targets[source]), epochs, rest, math.ceil(count / per_range)
+
+    budgets = literal_rows(docs.sparkSession, itertools.starmap(budget, sources), BUDGETS)
     return Mix(docs, sizes, _cuts(sizes, budgets), seed)
 
 
@@ -129,16 +136,35 @@ def _placement(seed: int) -> tuple[Column, Column]:
 
 def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """Add the key in which each budget's last epoch ends, its size and its words before the end."""
-    by_key = sizes.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    ordering = Ordering.sampled_from(sizes, ["source"], ["key"], MIN_RANGE_DOCUMENTS)
-    summed = ordering.annotate(by_key, through=running_sum(F.col("size")))
-    budgeted = join_on_key(summed, F.broadcast(budgets), ["source"], "inner", null_safe=True)
-    cuts = budgeted.where("through - size <= rest AND rest < through").selectExpr(
-        "source", "key AS cut_key", "size AS cut_size", "rest - (through - size) AS cut_words"
+    budgeted = join_on_key(sizes, F.broadcast(budgets), ["source"], "inner", null_safe=True)
+    # Keys are uniform, so equal spans of them hold about equally many documents.
+    span = F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("ranges"))
+    summed = _prefix_sums(budgeted.withColumn("range", span))
+    cuts = summed.where("before <= rest AND rest < before + size").selectExpr(
+        "source", "key AS cut_key", "size AS cut_size", "rest - before AS cut_words"
     )
     return materialize(join_on_key(budgets, cuts, ["source"], "left", null_safe=True))
 
 
+def _prefix_sums(ranged: DataFrame) -> DataFrame:
+    """Each distinct key with its ``size`` and the sum of the sizes ``before`` it in its source.
+
+    Every range is sorted and summed by itself, and then offset by the totals of the earlier ones.
+    Those are one row for each range, so the sources and shuffle partitions bound their number.
+    """
+    size, in_range = F.sum("size").alias("size"), ["source", "range"]
+
+    def sum_before(order: str, *within: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*within).orderBy(order)) - F.col("size")
+
+    totals = ranged.groupBy(*in_range).agg(size)
+    offsets = totals.select(*in_range, sum_before("range", "source").alias("offset"))
+    keys = ranged.groupBy(*in_range, "key", "rest").agg(size)
+    summed = keys.withColumn("before", sum_before("key", *in_range))
+    placed = join_on_key(summed, F.broadcast(offsets), in_range, "inner", null_safe=True)
+    return placed.withColumn("before", F.col("offset") + F.col("before"))
+
+
 def _in_last_epoch(size: Column) -> Column:
     """The words that a document of this size gives to its source's unfinished epoch."""
     share_of_cut = F.floor(F.col("cut_words") * size / F.col("cut_size"))
