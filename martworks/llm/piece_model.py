@@ -48,8 +48,8 @@ class PieceModel:
         model_type = trainer.get(MODEL_TYPE, UNIGRAM)
         if model_type not in (UNIGRAM, BPE) or trainer.get(WHITESPACE_AS_SUFFIX):
             raise ValueError(f"{path} is not a unigram or BPE model with leading spaces")
-        if USER_DEFINED in types or UNUSED in types:
-            raise ValueError(f"{path} has user-defined or unused pieces")
+        if model_type == BPE and UNUSED in types:
+            raise ValueError(f"{path} merges through unused pieces")
         rewrites = normalizer.get(CHARACTER_MAP) or normalizer.get(REMOVE_EXTRA_WHITESPACES, True)
         return cls(
             texts=[piece[PIECE_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces],

@@ -1,12 +1,14 @@
 """SentencePiece encoding and decoding.
 
 No piece can span two characters that are neighbours in none of the pieces. Texts are cut at all
-such places into words, and each distinct word of a batch is searched once.
+such places into words, and each distinct word of a batch is searched once. A user-defined piece,
+such as the mark of a chat turn, is a word by itself; of overlapping ones, the leftmost and longest.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -16,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.automaton import NO_PATTERN
-from martworks.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from martworks.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 from martworks.llm.tasks import as_text, batch_udf, per_worker, row_udf, with_fields
 from martworks.llm.viterbi import Viterbi
 
@@ -50,6 +60,8 @@ class PieceCodec:
         pairs = (a + b for text in model.ids_of_type(NORMAL) for a, b in itertools.pairwise(text))
         self._in_no_piece = np.ones(PAIR_SLOTS, bool)
         self._in_no_piece[_pair_slots(*_code_points(pairs).reshape(-1, 2).T)] = False
+        longest_first = sorted(model.ids_of_type(USER_DEFINED), key=len, reverse=True)
+        self._user_defined = longest_first and re.compile("|".join(map(re.escape, longest_first)))
 
         byte_ids = [piece for _, piece in sorted(model.ids_of_type(BYTE).items())]
         surfaces = dict(enumerate(map(str.encode, model.texts)))
@@ -66,6 +78,8 @@ class PieceCodec:
         is_bound = np.ones(len(codes) + 1, bool)
         is_bound[1:-1] = self._in_no_piece.take(_pair_slots(codes[:-1], codes[1:]))
         is_bound[text_bounds] = True
+        if self._user_defined:
+            self._keep_whole(texts, text_bounds, is_bound)
         word_bounds = np.flatnonzero(is_bound)
 
         buffers = [None, pa.py_buffer(word_bounds * codes.itemsize), pa.py_buffer(codes)]
@@ -85,6 +99,14 @@ class PieceCodec:
             return self._normalizer.normalize(text).replace(SPACE_MARK, " ")
         return text and self._prefix + text
 
+    def _keep_whole(self, texts: Sequence[str], starts: np.ndarray, is_bound: np.ndarray) -> None:
+        """Make each user-defined piece in the texts one word."""
+        for text, offset in zip(texts, starts):
+            for found in self._user_defined.finditer(text):
+                start, end = offset + found.start(), offset + found.end()
+                is_bound[start:end] = False
+                is_bound[[start, end]] = True
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A list of ids for each word, which is given in UTF-32."""
         _, byte_offsets, data = words.buffers()

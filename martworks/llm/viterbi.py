@@ -19,7 +19,7 @@ from collections.abc import Callable
 import numpy as np
 
 from martworks.llm.automaton import NO_PATTERN, Automaton
-from martworks.llm.piece_model import NORMAL, UNKNOWN, PieceModel
+from martworks.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 BARRED = -math.inf
 # How far an unknown character scores below the least likely piece.
@@ -61,7 +61,7 @@ class Viterbi:
         self._lengths = np.array([len(text) for text in model.texts])
         self._lengths[self._unknown] = 1
 
-        automaton = Automaton(self._ids)
+        automaton = Automaton(self._ids | model.ids_of_type(USER_DEFINED))
         self._longest = np.array(automaton.longest)
         self._output_link = np.array(automaton.output_link)
         self._next_state = _Cached(lambda state, code: automaton.step(state, chr(code)), np.int64)
@@ -126,6 +126,9 @@ class Viterbi:
         return ends.reshape(size, count)
 
     def _step_score(self, previous: int, piece: int) -> float:
+        # A user-defined piece is a word by itself, and no other way through it scores higher.
+        if self._model.types[piece] == USER_DEFINED:
+            return 0.0
         if not self._model.is_bpe:
             return self._model.scores[piece]
         pair = [self._model.texts[each] for each in (previous, piece) if each != self._unknown]

@@ -1,6 +1,7 @@
 import functools
 import os
 import struct
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from martworks.llm import pieces, viterbi
 from martworks.llm.automaton import NO_PATTERN, Automaton
 from martworks.llm.jobs import PIECE_MODEL_FILE, load_piece_model
-from martworks.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from martworks.llm.piece_model import NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from martworks.llm.pieces import PieceCodec
 from martworks.operators.combine import literal_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
@@ -20,6 +21,9 @@ ANY_TEXT = st.text(st.characters(codec="utf-8", exclude_characters="▁"))
 # A unigram vocabulary that is made up for the tests.
 UNIGRAMS = {"▁": -2.1, "a": -3.3, "b": -3.7, "ab": -4.9, "▁a": -4.2, "bab": -6.05, "b▁a": -5.13}
 
+# User-defined pieces that are made up for the tests. One starts another, and one is very long.
+MARKS = ("<turn>", "<turn>user", "⸨", "<" + "x" * 60 + ">")
+
 
 @functools.cache
 def both_encoders(path: str) -> tuple[PieceCodec, sentencepiece.SentencePieceProcessor]:
@@ -31,9 +35,8 @@ def bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
 
 
-def model_file(folder, entries) -> str:
-    """Write pieces, each a text, a score and a type, in the model file's wire format."""
-    data = b""
+def model_file(folder, entries, data: bytes = b"") -> str:
+    """Add pieces, each a text, a score and a type, to ``data`` in the model file's wire format."""
     for text, score, kind in entries:
         raw = text.encode()
         piece = struct.pack(f"<BB{len(raw)}sBfBB", 10, len(raw), raw, 21, score, 24, kind)
@@ -79,9 +82,28 @@ def test_a_unigram_model_gives_a_path_as_likely_as_its_own_library(unigram_path,
     assert codec.decode(found) == library.decode(wanted)
 
 
-def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.load(model_file(tmp_path, [("<unk>", 0, UNKNOWN), ("<x>", 0, USER_DEFINED)]))
+@pytest.fixture(scope="module", params=["bpe_path", "unigram_path"])
+def marked_path(request, tmp_path_factory) -> str:
+    plain = Path(request.getfixturevalue(request.param)).read_bytes()
+    entries = [(mark, 0, USER_DEFINED) for mark in MARKS]
+    return model_file(tmp_path_factory.mktemp("marked"), entries, plain)
+
+
+@thoroughly
+@given(st.lists(st.lists(st.sampled_from([*MARKS, "<tu", ">", "a", " ", "語"])).map("".join)))
+def test_user_defined_pieces_stay_whole_as_in_their_own_library(marked_path, texts):
+    codec, library = both_encoders(marked_path)
+    encoded, wanted = codec.encode(texts), list(map(library.encode, texts))
+    assert [ids.tolist() for ids in encoded] == wanted
+    assert list(map(codec.decode, encoded)) == list(map(library.decode, wanted))
+
+
+def test_unused_pieces_are_passed_over_unless_merging_needs_them(tmp_path, bpe_path, unigram_path):
+    unused = [("▁abab", -0.1, UNUSED)]
+    codec, library = both_encoders(model_file(tmp_path, unused, Path(unigram_path).read_bytes()))
+    assert codec.encode(["abab"])[0].tolist() == library.encode("abab")
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel.load(model_file(tmp_path, unused, Path(bpe_path).read_bytes()))
 
 
 @pytest.mark.parametrize("setting", [("LONGEST_BATCHED_WORD", 0), ("CACHE_SLOTS", 7)])
