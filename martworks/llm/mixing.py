@@ -56,9 +56,10 @@ class Mix:
     sizes: DataFrame
     cuts: DataFrame
     seed: int
+    counts_words: bool
 
     def allotments(self) -> DataFrame:
-        """For each row: ``doc_id, source, size, source_size, target`` and the words ``taken``."""
+        """For each row: ``doc_id, source, size, source_size, target`` and the size ``taken``."""
         taken = F.col("epochs") * F.col("size") + _in_last_epoch(F.col("size"))
         return self._with_cut(self.sizes).select(
             "doc_id", "source", "size", "source_size", "target", taken.alias("taken")
@@ -69,7 +70,10 @@ class Mix:
 
         The last epoch of a source ends inside a document, whose text then stops at that word. With
         ``whole``, that document is instead taken entirely if half of it fits, and else not at all.
+        A mix by given token counts can only be taken whole.
         """
+        if not (whole or self.counts_words):
+            raise ValueError("token counts do not tell where to cut a text; pass whole=True")
         keyed = self.docs.select(*_placement(self.seed), F.struct("*").alias("row"))
         at_cut = F.col("key") == F.col("cut_key")
         half_fits = 2 * F.col("cut_words") >= F.col("cut_size")
@@ -97,8 +101,12 @@ def mix_sources(
     max_epochs: float = 4,
     seed: int = 0,
     max_sources: int = 100_000,
+    tokens_column: str | None = None,
 ) -> Mix:
-    """Plan a mix of ``share`` times the corpus's words, from ``doc_id``, ``source`` and ``text``.
+    """Plan a mix of ``share`` times the corpus's size, from ``doc_id``, ``source`` and ``text``.
+
+    A size is the number of words, unless ``tokens_column`` gives each text's count of tokens. A
+    null or negative count is 0.
 
     ``weights`` names each source's weight, 0 if it is left out. A sequence is instead dealt to the
     sources in turn, by code point with null last. Each source gives its target to the word.
@@ -108,7 +116,9 @@ def mix_sources(
     gives the same whole number of words. Other columns are left as they are, and no rows give no
     rows. One row per source is collected and broadcast, so more than ``max_sources`` are an error.
     """
-    sizes = materialize(docs.select("doc_id", *_placement(seed), word_count("text").alias("size")))
+    counted = F.greatest(tokens_column, F.lit(0)) if tokens_column else word_count("text")
+    sizes = docs.select("doc_id", *_placement(seed), counted.cast("long").alias("size"))
+    sizes = materialize(sizes)
     by_source = sizes.groupBy("source").agg(F.sum("size"), F.count("*"))
     sources = by_source.limit(max_sources + 1).collect()
     if len(sources) > max_sources:
@@ -126,7 +136,7 @@ def mix_sources(
         return source, size, float(targets[source]), epochs, rest, math.ceil(count / per_range)
 
     budgets = literal_rows(docs.sparkSession, itertools.starmap(budget, sources), BUDGETS)
-    return Mix(docs, sizes, _cuts(sizes, budgets), seed)
+    return Mix(docs, sizes, _cuts(sizes, budgets), seed, counts_words=not tokens_column)
 
 
 def _placement(seed: int) -> tuple[Column, Column]:
