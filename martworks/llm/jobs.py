@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm import language, licenses, main_text, minhash, mixing, pieces, top_k, url_filter
+from martworks.llm.chat import format_chats
 from martworks.llm.piece_model import PieceModel
+from martworks.llm.spot_signatures import fingerprint_classes
 from martworks.llm.url_filter import ALLOW, BLOCK, pattern_rule, site_rule
 from martworks.sources.raw import source_path
 
@@ -91,12 +93,22 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Format every conversation as training windows with loss masks."""
+    return format_chats(read_table(spark, sf_dir, "conversations"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     extracted = main_text.extract_main_text(read_table(spark, sf_dir, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose prose is alike, whatever menus and lists surround it."""
+    return fingerprint_classes(read_table(spark, sf_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, directly or in a chain."""
     docs = read_table(spark, sf_dir, "documents")
