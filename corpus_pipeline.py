@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.llm import language, minhash, pieces
+from martworks.llm import cli, language, minhash, pieces
 from martworks.llm.jobs import load_piece_model, read_table, training_mix
 from martworks.scratch import materialize
 
@@ -57,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    cli.main(only=run)
