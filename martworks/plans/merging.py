@@ -62,7 +62,7 @@ class Merger:
 
     def pending(self, feed: Feed) -> Feed:
         """The deliveries that the table has not taken yet."""
-        return feed.only(lambda delivery: not self.table.has_loaded(delivery.load_id))
+        return feed.pending(self.table.loads())
 
     def standing_changes(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """Each key's greatest change: by the precedence, if any, then by arrival."""
@@ -138,7 +138,7 @@ class Merger:
         """Commit a delivery's draft together with the record of the delivery."""
         notes = {"batch_no": delivery.batch_no, "null_key_rows": delivery.null_key_rows, **notes}
         before = self.table.current()
-        after = self.table.merge(draft, [delivery.load_id], notes)
+        after = self.table.merge(draft, delivery.loads, notes)
         log.info("%s: %d rows have no key", delivery.load_id, delivery.null_key_rows)
         compact_if_due(self.table)
         return Merge(delivery, before, after)
@@ -146,12 +146,13 @@ class Merger:
     def _set_aside_keyless(self, feed: Feed) -> None:
         if self.keyless is None:
             return
-        affected = feed.only(lambda delivery: delivery.null_key_rows > 0)
+        pending = feed.pending(self.keyless.loads())
+        affected = pending.only(lambda delivery: delivery.null_key_rows > 0)
         rows = affected.rows.where(F.isnull(feed.key)).withColumn("_batch_no", F.col("batch_no"))
         drafts = self.keyless.write_drafts(rows, "_batch_no", affected.batch_numbers)
         with self.keyless.registering_once():
             for delivery, draft in zip(affected.deliveries, drafts):
-                self.keyless.append(draft, [delivery.load_id])
+                self.keyless.append(draft, delivery.loads)
 
 
 def sound_deliveries(feed: Feed) -> tuple[Feed, list[Refusal]]:

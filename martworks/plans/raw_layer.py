@@ -53,11 +53,12 @@ def write_delivery_drafts(table: Table, feed: Feed) -> list[Draft]:
 def append_deliveries(table: Table, feed: Feed) -> None:
     """Append, in order and each as one commit, the deliveries that the table does not have yet.
 
-    A feed whose record columns differ from the table's is refused before anything is written.
+    Nothing is written if the feed's record columns differ from the table's, or if a delivery has
+    grown since it was loaded.
     """
-    pending = feed.only(lambda delivery: not table.has_loaded(delivery.load_id))
+    pending = feed.pending(table.loads())
     if head := table.current():
         raw.require_columns(feed.rows.drop(*raw.ENVELOPE.names).schema, head.schema, table.name)
     with table.registering_once():
         for delivery, draft in zip(pending.deliveries, write_delivery_drafts(table, pending)):
-            table.append(draft, [delivery.load_id], {"batch_no": delivery.batch_no})
+            table.append(draft, delivery.loads, {"batch_no": delivery.batch_no})

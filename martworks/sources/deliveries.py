@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from martworks.sources.raw import read_verified_source
 FEED_KEYS = {"raw_order_updates": "order_id", "raw_customer_updates": "customer_id"}
 # The feeds whose changes can also delete their record.
 CHANGELOG_KEYS = {"raw_order_changelog": "order_id"}
+_COUNTED_LOAD = re.compile(r"(.+) with (\d+) changes")
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,12 @@ class Delivery:
     load_id: str
     batch_no: int
     null_key_rows: int
+    distinct_changes: int
+
+    @property
+    def loads(self) -> list[str]:
+        """What a table records on taking this delivery: its name, and how large it was then."""
+        return [self.load_id, f"{self.load_id} with {self.distinct_changes} changes"]
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,9 @@ class Feed:
     @classmethod
     def of(cls, changes: DataFrame, name: str, key: str) -> Feed:
         """The feed of ``changes``. Only one small row per delivery is collected."""
-        batches = changes.groupBy("batch_no").agg(F.count_if(F.col(key).isNull())).collect()
-        deliveries = [Delivery(f"{name}/{no}", no, null_keys) for no, null_keys in sorted(batches)]
+        counts = F.count_if(F.col(key).isNull()), F.count_distinct("change_id")
+        batches = sorted(changes.groupBy("batch_no").agg(*counts).collect())
+        deliveries = [Delivery(f"{name}/{batch.batch_no}", *batch) for batch in batches]
         return cls(key, changes, deliveries)
 
     @property
@@ -56,6 +65,22 @@ class Feed:
         rows = self.rows.where(F.col("batch_no").isin([delivery.batch_no for delivery in wanted]))
         return dataclasses.replace(self, rows=rows, deliveries=wanted)
 
+    def pending(self, loads: Collection[str]) -> Feed:
+        """The deliveries that a table with these ``loads`` has not taken yet.
+
+        Changes that are only sent again are passed over. New ones in a delivery that was taken,
+        as when one of its files arrives late, would be lost that way, and so are an error.
+        """
+        taken = {found[1]: int(found[2]) for found in map(_COUNTED_LOAD.fullmatch, loads) if found}
+        for delivery in self.deliveries:
+            name, changes = delivery.load_id, delivery.distinct_changes
+            if changes > taken.get(name, changes):
+                raise ValueError(
+                    f"{name} has grown from {taken[name]} to {changes} changes since it was "
+                    "loaded; move the further ones to a new batch"
+                )
+        return self.only(lambda delivery: delivery.load_id not in loads)
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
     """One of the declared feeds. It is refused if any of its files has other columns."""

@@ -92,9 +92,6 @@ class Table:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def has_loaded(self, load_id: str) -> bool:
-        return load_id in self.loads()
-
     def loads(self) -> set[str]:
         """Every delivery or file taken since the table was last replaced."""
         head = self.current()

@@ -70,6 +70,19 @@ def test_a_feed_file_that_lacks_a_column_is_refused_before_any_write(
     assert warehouse.tables() == []
 
 
+@pytest.mark.parametrize("job", [loads.append_order_deliveries, merges.merge_order_updates])
+def test_a_delivery_sent_again_is_skipped_but_one_that_has_grown_is_refused(
+    spark, inbox, deliver, warehouse, job
+):
+    deliver("raw_order_updates", "first", 20)
+    stored = job(spark, inbox, warehouse).count()
+    deliver("raw_order_updates", "sent again", 20)
+    assert job(spark, inbox, warehouse).count() == stored
+    deliver("raw_order_updates", "late", 60)
+    with pytest.raises(ValueError, match=r"raw_order_updates/\d+ has grown"):
+        job(spark, inbox, warehouse)
+
+
 def test_a_stopped_export_is_finished_under_its_stamp(spark, odd_dir, tmp_path, monkeypatch):
     def stop_at_the_second_extract(files, source, target, move=Files.move):
         if "/customer_orders_2026" in target:
