@@ -83,9 +83,12 @@ def _eligible(lines: Sequence[Line], blocks: Sequence[Element], chars: np.ndarra
     text_before = np.append(0, chars.cumsum())
     is_core = _within(len(lines), (block for block in blocks if block.tag in ("main", "h1")))
     core_before = np.append(0, is_core.cumsum())
+    has_story = any(block.tag in ("article", "h2") for block in blocks if block.end > block.start)
 
     def wraps_page(block: Element) -> bool:
-        # Such as a form around everything, or a box named "has-sidebar".
+        # Such as a form around everything, a box named "sidebar-layout", or a menu left unclosed.
+        if has_story and block.tag in ("form", "nav") and block.end - block.start == len(lines):
+            return True
         has_core = core_before[block.end] > core_before[block.start]
         has_most = text_before[block.end] - text_before[block.start] > text_before[-1] / 2
         return block.tag != "header" and has_core and has_most
@@ -162,8 +165,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, column: str = "html"
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line breaks. ``sigma`` is the width of the smoothing, in lines. Broken markup is read
-    as far as it goes. A page that is null, empty or all furniture has the empty text. Repeated rows
-    are extracted alike, and no rows give no rows. Nothing is shuffled.
+    as far as it goes, which as in a browser is up to a tag or comment that never ends. A page that
+    is null, empty or all furniture has the empty text. Repeated rows are extracted alike, and no
+    rows give no rows. Nothing is shuffled.
     """
 
     def extract(html: str) -> tuple[str, int]:

@@ -43,9 +43,14 @@ FURNITURE_NAMES = frozenset(
     "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "category-social" or "has-sidebar" give a box's topic or neighbours, not its part.
+DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic|has|no|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, which is no character anyway.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# A comment, also with the ends that browsers accept and the base class does not: "<!-->", "--!>".
+COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*+)>)", re.DOTALL)
+MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 @dataclass(eq=False)
@@ -112,11 +117,19 @@ class _LineParser(HTMLParser):
             if self.current.in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        comment = COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         # Browsers read ``<![...>`` as a comment, whereas the base class raises on unknown kinds.
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
+        # As in a browser, a tag or comment that never ends takes the rest of the page. The base
+        # class would give it as text, and search that rest anew from every further "<".
+        if MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self.current:
             self._leave()
@@ -124,10 +137,10 @@ class _LineParser(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self.current
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        marks = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_NAMES
-        marks |= {tag} & FURNITURE
+        words = NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))
+        marks = FURNITURE_NAMES.intersection(map(str.lower, words)) | ({tag} & FURNITURE)
         if self._open["article"]:
-            marks.discard("header")
+            marks -= {"header"}
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
 
         self.current = element = Element(tag, names, parent, len(self.lines), block=parent.block)

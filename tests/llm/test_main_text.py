@@ -43,6 +43,32 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page).split("\n") == ["Headline", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post tag-social category-ads'>{}</article><div class=sidebar>Tip</div>",
+        "<div class='content has-sidebar no-comments'>{}</div><footer>Imprint</footer>",
+        f"<form><div class=menu>{MENU}</div><div>{{}}</div><footer>Imprint</footer></form>",
+        f"<nav>{MENU}<article>{{}}</article>",
+    ],
+    ids=["topics", "neighbours", "form around all", "unclosed menu"],
+)
+def test_an_article_without_a_top_headline_is_not_taken_for_furniture(page):
+    text = main_text(page.format(BODY.replace("h1>", "h2>")))
+    assert text.split("\n") == ["Headline", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("unfinished", ["<a b='", "<a b='>' ", "<!--", "</a ", "<?x ", "<![x "])
+@pytest.mark.parametrize("repeats", [1, 50_000])
+def test_markup_that_never_ends_is_no_text_and_is_searched_once(unfinished, repeats):
+    assert main_text("<p>The story." + unfinished * repeats) == "The story."
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!-- <p>no --!>", "<!-- no -- >"])
+def test_text_goes_on_after_an_oddly_ended_comment(comment):
+    assert main_text(f"<p>1 {comment}< 2, said AT&T") == "1 < 2, said AT&T"
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><p> a&amp;b &lt;p&gt;\n\t<i>un</i><!-- no -->broken &#x1F600;&eacute;<br>next
         <p><b>see <a href=/x>a very long linked title</a><li>item<![odd]></article>"""
