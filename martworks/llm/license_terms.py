@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # The terms of use, from the least to the most demanding.
@@ -24,6 +25,13 @@ LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception",
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(r"[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|\S")
 VERSION = re.compile(r"-\d.*|\+")
+PROSE = re.compile(
+    r"""^\s*+ ([A-Za-z]++) \s++ (?!(?:and|or|with)\b) [a-z]     # "See the file"
+    | (?<![\w-]) (?:and|or|with) \s++
+      ( later\b | [a-z]++ (?=\s++ (?!(?:and|or|with)\b) [a-z]) )  # "or later", "and so on"
+    """,
+    re.VERBOSE,
+)
 
 
 class Expression(NamedTuple):
@@ -34,25 +42,60 @@ class Expression(NamedTuple):
     labels: frozenset[str]
 
 
+@dataclass
+class _Operand:
+    """An identifier, with the operator before it and the brackets that open and close at it."""
+
+    name: str
+    operator: str = ""
+    opens: int = 0
+    closes: int = 0
+
+    @property
+    def label(self) -> str:
+        return VERSION.sub("", self.name)
+
+    def __str__(self) -> str:
+        return f"{self.operator} {'(' * self.opens}{self.name}{')' * self.closes}".lstrip()
+
+
+class _Clause(NamedTuple):
+    """The operands from ``first`` to ``last``. Joining two copies neither, however long."""
+
+    first: _Operand
+    last: _Operand
+    demand: int
+
+
 def evaluate(line: str) -> Expression | None:
-    """Evaluate the expression that ``line`` starts with; None if it is malformed.
+    """Evaluate the expression that ``line`` starts with; None if it is malformed or a sentence.
 
     ``WITH`` binds tightest, then ``AND``, then ``OR``. A choice demands what its easier side does,
     a conjunction what its harder side does, and a linking exception weakens copyleft. Whatever
-    follows a complete expression, such as the end of a comment, is ignored.
+    follows a complete expression, such as the end of a comment or "and so on", is ignored.
     """
-    stack: list[Expression] = []
+    operands: list[_Operand] = []
+    stack: list[_Clause] = []
     try:
-        for token in _postfix(line.lower()):
+        for token in _postfix(_before_prose(line).lower()):
             if token in PRECEDENCE:
                 right = stack.pop()
                 stack.append(_combined(stack.pop(), token, right))
             else:
-                label = VERSION.sub("", token)
-                stack.append(Expression(token, DEMANDS.get(label, UNKNOWN), frozenset([label])))
+                operands.append(operand := _Operand(token))
+                stack.append(_Clause(operand, operand, DEMANDS.get(operand.label, UNKNOWN)))
     except ValueError:
         return None
-    return stack[0]
+    labels = frozenset(operand.label for operand in operands if operand.operator != "with")
+    return Expression(" ".join(map(str, operands)), stack[0].demand, labels)
+
+
+def _before_prose(line: str) -> str:
+    """The line up to where it reads as a sentence, whose words would pass for unknown licenses."""
+    for found in PROSE.finditer(line):
+        if (found[1] or found[2]).lower() not in DEMANDS:
+            return line[: found.start()]
+    return line
 
 
 def _postfix(line: str) -> Iterator[str]:
@@ -80,12 +123,15 @@ def _postfix(line: str) -> Iterator[str]:
     yield from reversed(waiting)
 
 
-def _combined(left: Expression, operator: str, right: Expression) -> Expression:
-    text = f"({left.text} {operator} {right.text})"
+def _combined(left: _Clause, operator: str, right: _Clause) -> _Clause:
     if operator != "with":
-        decide = min if operator == "or" else max
-        return Expression(text, decide(left.demand, right.demand), left.labels | right.labels)
-    if left.text.startswith("(") or right.text.startswith("("):
+        demand = (min if operator == "or" else max)(left.demand, right.demand)
+    elif left.first is not left.last or right.first is not right.last:
         raise ValueError("WITH joins one license and one exception")
-    weakens = left.demand == COPYLEFT and any(name in right.text for name in LINKING_EXCEPTIONS)
-    return Expression(text, WEAK_COPYLEFT if weakens else left.demand, left.labels)
+    else:
+        allows_linking = any(name in right.first.name for name in LINKING_EXCEPTIONS)
+        demand = WEAK_COPYLEFT if allows_linking and left.demand == COPYLEFT else left.demand
+    left.first.opens += 1
+    right.first.operator = operator
+    right.last.closes += 1
+    return _Clause(left.first, right.last, demand)

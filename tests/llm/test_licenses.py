@@ -64,6 +64,30 @@ def test_expressions_follow_precedence_and_brackets(line, text, terms):
     assert (expression.text, TERMS[expression.demand]) == (text, terms)
 
 
+@pytest.mark.parametrize(
+    ("line", "labels"),
+    [
+        ("MIT and then we went home", {"mit"}),
+        ("GPL-2.0 or later", {"gpl"}),
+        ("(MIT OR Apache-2.0) with no warranty", {"mit", "apache"}),
+        ("mit or zlib at your choice", {"mit", "zlib"}),
+        ("GPL-2.0-or-later and curl", {"gpl", "curl"}),
+        ("curl and beerware or MIT", {"curl", "beerware", "mit"}),
+        ("MIT AND Beerware applies here", {"mit", "beerware"}),
+        (" See the file LICENSE", None),
+    ],
+)
+def test_the_words_of_a_sentence_are_no_licenses_but_unknown_names_are(line, labels):
+    expression = evaluate(line)
+    assert (expression and expression.labels) == labels
+
+
+def test_a_very_long_expression_is_evaluated_whole():
+    names = [f"licenseref-own{n}" for n in range(100_000)]
+    expression = evaluate(" OR ".join([*names, "MIT"]))
+    assert (expression.labels, TERMS[expression.demand]) == ({*names, "mit"}, "permissive")
+
+
 @pytest.mark.parametrize("line", ["", "OR MIT", "MIT AND", "(MIT", "()", "(MIT OR ISC) WITH x"])
 def test_a_malformed_expression_has_no_value(line):
     assert evaluate(line) is None
