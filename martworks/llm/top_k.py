@@ -28,6 +28,7 @@ from martworks.session import shuffle_partitions
 FIRST_SEGMENT_ROWS = 1024
 SEGMENT_GROWTH = 8
 MAX_SCORE = 2**63 - 1
+TOO_LARGE = "the weights are too large for 64-bit scores; scale them down"
 HITS = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
 
 Query = Sequence[tuple[int, int]]
@@ -50,17 +51,30 @@ class Postings(NamedTuple):
         return self.weights[places] * (self.rows[places] == rows)
 
 
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, rows and weights, by term and then row. A term that a row repeats is summed up."""
+    term_lists = vectors["terms"].combine_chunks()
+    terms = term_lists.flatten().to_numpy()
+    by_term = terms.argsort(kind="stable")
+    terms, rows = terms[by_term], term_lists.value_parent_indices().to_numpy()[by_term]
+    weights = vectors["weights"].combine_chunks().flatten().to_numpy()[by_term]
+
+    repeats = (terms[1:] == terms[:-1]) & (rows[1:] == rows[:-1])
+    if not repeats.any():
+        return terms, rows, weights
+    firsts = np.flatnonzero(np.append(True, ~repeats))
+    if np.abs(np.add.reduceat(weights.astype(float), firsts)).max() >= MAX_SCORE:
+        raise OverflowError(TOO_LARGE)
+    return terms[firsts], rows[firsts], np.add.reduceat(weights, firsts)
+
+
 class Segment:
     """An inverted index over some vectors."""
 
     def __init__(self, vectors: pa.Table):
         self.ids = vectors["id"].to_numpy()
-        term_lists = vectors["terms"].combine_chunks()
-        terms = term_lists.flatten().to_numpy()
-        by_term = terms.argsort(kind="stable")
-        rows = term_lists.value_parent_indices().to_numpy()[by_term]
-        weights = vectors["weights"].combine_chunks().flatten().to_numpy()[by_term]
-        distinct, starts = np.unique(terms[by_term], return_index=True)
+        terms, rows, weights = _entries(vectors)
+        distinct, starts = np.unique(terms, return_index=True)
         lists = zip(distinct.tolist(), np.split(rows, starts[1:]), np.split(weights, starts[1:]))
         self.postings = {
             term: Postings(held_by, own, int(own.min()), int(own.max()))
@@ -72,7 +86,7 @@ class Segment:
         found = ((factor, self.postings.get(term)) for term, factor in query)
         lists = [(held.bound(factor), factor, held) for factor, held in found if held]
         if sum(abs(factor) * max(-p.least, p.greatest) for _, factor, p in lists) > MAX_SCORE:
-            raise OverflowError("the weights are too large for 64-bit scores; scale them down")
+            raise OverflowError(TOO_LARGE)
         lists.sort(key=lambda entry: entry[0])
         bounds = list(itertools.accumulate((entry[0] for entry in lists), initial=0))
         non_essential = max(0, bisect.bisect_right(bounds, threshold) - 1)
@@ -144,7 +158,8 @@ def top_k(
     Ties go to the smaller id, and a vector that shares no term scores 0. A row with a null
     anywhere, or with unequal numbers of terms and weights, takes no part. Of rows that share an id,
     the greatest vector stands for all. Other columns are ignored, and an empty side gives no rows.
-    Weights whose products could overflow a score are an error.
+    The weights of a term that a vector repeats add up, so a list of tokens with weights of 1 counts
+    them. Weights whose products could overflow a score are an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

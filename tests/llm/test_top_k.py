@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -22,9 +23,11 @@ def sparse_vectors(count: int, seed: int, least: int = -4) -> list[tuple]:
 
 
 def best_by_brute_force(query: tuple, vectors: list[tuple], k: int) -> list[tuple[int, int]]:
-    factors = dict(zip(*query[1:]))
+    factors = Counter()
+    for term, factor in zip(*query[1:]):
+        factors[term] += factor
     scored = (
-        (own_id, sum(factors.get(term, 0) * weight for term, weight in zip(terms, weights)))
+        (own_id, sum(factors[term] * weight for term, weight in zip(terms, weights)))
         for own_id, terms, weights in vectors
         if own_id != query[0]
     )
@@ -46,6 +49,17 @@ def test_a_shard_finds_what_brute_force_finds(monkeypatch, k, least):
         assert found == best_by_brute_force(query, vectors, k)
 
 
+def test_the_weights_of_a_repeated_term_add_up(monkeypatch):
+    monkeypatch.setattr(search, "FIRST_SEGMENT_ROWS", 4)
+    vectors = [(n, [term % 3 for term in terms], own) for n, terms, own in sparse_vectors(300, 4)]
+    shard = shard_of(vectors)
+    for query in vectors[:80]:
+        found = list(shard.best(list(zip(*query[1:])), 5, query[0]))
+        assert found == best_by_brute_force(query, vectors, 5)
+    with pytest.raises(OverflowError, match="too large for 64-bit scores"):
+        shard_of([(0, [7] * 4, [2**62] * 4)])
+
+
 def test_a_common_weak_term_is_only_probed_for_competitive_rows(monkeypatch):
     vectors = [(n, [0, 1], [1, 9 + n]) if n % 500 == 0 else (n, [0], [1]) for n in range(3000)]
     probed, probe = [], Postings.probe
