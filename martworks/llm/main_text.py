@@ -143,7 +143,7 @@ def _regions(
     winners = [box for box in votes if votes[box] >= RIVAL_SHARE * most]
     if headed := [box for box in headed if prose[box] >= HEADLINE_SHARE * most]:
         best = max(headed, key=prose.get)
-        winners = [best, *(box for box in winners if box in headed)]
+        winners = [best, *set(winners).intersection(headed)]
     alike = (box for box in blocks if box.names == best.names and box.parent is best.parent)
     return [*winners, *alike] if best.names else winners
 

@@ -69,6 +69,11 @@ def test_text_goes_on_after_an_oddly_ended_comment(comment):
     assert main_text(f"<p>1 {comment}< 2, said AT&T") == "1 < 2, said AT&T"
 
 
+def test_all_of_very_many_stories_on_one_page_are_kept():
+    page = "<div><h1>Headline</h1><p>The story.</p></div>" * 15_000
+    assert main_text(page).split("\n") == ["Headline", "The story."] * 15_000
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><p> a&amp;b &lt;p&gt;\n\t<i>un</i><!-- no -->broken &#x1F600;&eacute;<br>next
         <p><b>see <a href=/x>a very long linked title</a><li>item<![odd]></article>"""
