@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martworks.operators.combine import union_all
 from martworks.operators.skew import skew_join
+from martworks.session import partitions_for
 
 ENRICHED_COLUMNS = (
     "order_id",
@@ -41,7 +42,15 @@ def with_customer_details(
         F.col("email").alias("customer_email"),
         F.col("region").alias("customer_region"),
     )
-    return skew_join(rows, details, ["customer_id"], how, right_repeats=True, keyed_like=keyed_like)
+    return skew_join(
+        rows,
+        details,
+        ["customer_id"],
+        how,
+        right_repeats=True,
+        keyed_like=keyed_like,
+        partitions=partitions_for(rows if keyed_like is None else keyed_like),
+    )
 
 
 def orders(staged_orders: DataFrame) -> DataFrame:

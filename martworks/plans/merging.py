@@ -129,9 +129,10 @@ class Merger:
                 lambda: self._set_aside_keyless(pending),
                 catch_up,
             )
-            for delivery, draft in zip(pending.deliveries, drafts):
-                merges.append(self.commit(delivery, draft))
-                after_commit()
+            with table.expecting(drafts):
+                for delivery, draft in zip(pending.deliveries, drafts):
+                    merges.append(self.commit(delivery, draft))
+                    after_commit()
         return merges
 
     def commit(self, delivery: Delivery, draft: Draft, **notes: Any) -> Merge:

@@ -18,7 +18,7 @@ from martworks.operators.combine import join_on_key, union_all
 from martworks.operators.pruning import maybe_among
 from martworks.scratch import materialize, with_true_size
 from martworks.session import fits_broadcast
-from martworks.tables.changes import touched_rows, was_rebuilt
+from martworks.tables.changes import merged_rows, touched_rows, was_rebuilt
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
 from martworks.tables.versions import Draft, Layout, Version
@@ -42,7 +42,8 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     trace. If an affected customer holds one, that customer's such amounts are added up afresh.
     """
 
-    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
+    def changes(before: Version, source: Version, stored: Version) -> Draft:
+        old, new = touched_rows(orders, before, source)
         moved = materialize(_balances(_entries(new, 1).union(_entries(old, -1))))
         held = mart.look_up(moved, stored).selectExpr(*KEY, *LEDGER, "false AS is_affected")
         draft = mart.write_draft(_with_totals(_balances(held.unionByName(moved))))
@@ -69,7 +70,8 @@ def refresh_enriched_orders(
     ``orders_id`` stands for the content of ``orders``. When it changes, the mart is rebuilt.
     """
 
-    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
+    def changes(before: Version, source: Version, stored: Version) -> Draft:
+        old, new = touched_rows(customers, before, source)
         changed = with_true_size(join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True))
         theirs = orders
         if not fits_broadcast(changed):
@@ -89,24 +91,29 @@ def refresh_changed_orders(
     ``customers_id`` stands for the content of ``customers``. When it changes, the mart is rebuilt.
     """
 
-    def in_full(rows: DataFrame) -> DataFrame:
-        return customer_orders(rows, customers).withColumn("is_deleted", F.lit(False))
+    def enriched(rows: DataFrame, buyers: DataFrame = customers) -> DataFrame:
+        return customer_orders(rows, buyers).withColumn("is_deleted", F.lit(False))
 
-    def changes(source: Version, stored: Version, old: DataFrame, new: DataFrame) -> Draft:
-        gone = old.join(new, "order_id", "anti").selectExpr("order_id", "true AS is_deleted")
-        return mart.write_draft(union_all([in_full(new), gone]))
+    def changes(before: Version, source: Version, stored: Version) -> Draft:
+        merged, is_live = merged_rows(orders, before.number, source), F.expr(source.layout.is_live)
+        new, buyers = merged.where(is_live), customers.select(*KEY, *DETAILS)
+        if not fits_broadcast(buyers):
+            buyers = materialize(maybe_among(buyers, new, KEY))
+        # Deleting an order that was never stored does no harm, so the old rows are not looked up.
+        gone = merged.where(~is_live).selectExpr("order_id", "true AS is_deleted")
+        return mart.write_draft(union_all([enriched(new, buyers), gone]))
 
-    _refresh(mart, orders, in_full, changes, customers_id)
+    _refresh(mart, orders, enriched, changes, customers_id)
 
 
 def _refresh(
     mart: Table,
     table: Table,
     in_full: Callable[[DataFrame], DataFrame],
-    changes: Callable[[Version, Version, DataFrame, DataFrame], Draft],
+    changes: Callable[[Version, Version, Version], Draft],
     other_inputs: str = "",
 ) -> None:
-    """Build ``mart`` from ``table``, or merge the ``changes`` made from its old and new rows."""
+    """Build ``mart`` from ``table``, or merge the ``changes`` between two of its versions."""
     stored, source = mart.current(), table.live()
     notes = {"source_version": source.number, "other_inputs": other_inputs}
     if (
@@ -116,8 +123,8 @@ def _refresh(
     ):
         mart.replace(in_full(table.read(source)), notes)
     elif stored.notes["source_version"] < source.number:
-        old, new = touched_rows(table, table.version(stored.notes["source_version"]), source)
-        mart.merge(changes(source, stored, old, new), notes=notes)
+        before = table.version(stored.notes["source_version"])
+        mart.merge(changes(before, source, stored), notes=notes)
         compact_if_due(mart)
 
 

@@ -24,8 +24,20 @@ def touched_rows(table: Table, before: Version, after: Version) -> tuple[DataFra
 
     written = [write.parts[-1] for write in writes]
     keys = table.scan(after.schema, written).select(*layout.key)
-    old = join_on_key(table.look_up(keys, before), keys, layout.key, "semi", null_safe=True)
-    return old, table.read(after.as_changes(written)).where(layout.is_live)
+    replaced = table.look_up_replaced(written, before)
+    old = join_on_key(replaced, keys, layout.key, "semi", null_safe=True)
+    return old, merged_rows(table, before.number, after).where(layout.is_live)
+
+
+def merged_rows(table: Table, since: int, until: Version) -> DataFrame:
+    """Each key's last rows merged after the version numbered ``since``, deletions included.
+
+    Of a table that has no key or was rebuilt meanwhile, these are all its rows.
+    """
+    if not until.layout.key or was_rebuilt(table, since, until):
+        return table.read(until)
+    written = [write.parts[-1] for write in _writes(table, since, until)]
+    return table.read(until.as_changes(written)) if written else table.read(until).limit(0)
 
 
 def appended_rows(table: Table, since: int, until: Version) -> DataFrame:

@@ -20,7 +20,13 @@ from pyspark.sql.types import StructField, StructType
 from martworks.files import WITHOUT_MARKER, Files
 from martworks.operators.checks import require_sound_keys
 from martworks.operators.pruning import maybe_among
-from martworks.session import estimated_bytes, shuffle_partitions
+from martworks.scratch import materialize
+from martworks.session import (
+    estimated_bytes,
+    partitions_for,
+    partitions_for_bytes,
+    shuffle_partitions,
+)
 from martworks.tables.catalog import CatalogEntry, last_write_rank
 from martworks.tables.versions import Draft, Layout, Part, Version
 
@@ -55,6 +61,9 @@ class Table:
         self._loads: set[str] = set()
         self._loads_read_to = 0
         self._registers_commits = True
+        # The parts that are about to be merged, and by base the stored rows that they may replace.
+        self._expected: list[Part] = []
+        self._at_stake: dict[Part, DataFrame] = {}
         if layout is None:
             layout = head.layout if (head := self.current()) else Layout()
         self.layout = layout
@@ -118,10 +127,31 @@ class Table:
     def look_up(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The rows that have one of ``keys``, and perhaps a few more. No others are shuffled."""
         version = version or self.live()
-        layout, written = version.layout, self._catalog.relation(version, version.parts)
-        rows = maybe_among(self.spark.sql(written), keys, layout.key)
-        ranked = rows.selectExpr("*", f"{last_write_rank(layout)} AS _rank")
-        return ranked.where(f"_rank = 1 AND {layout.is_live}").drop("_rank", "_age")
+        written = self.spark.sql(self._catalog.relation(version, version.parts))
+        return _live_among(written, keys, version.layout)
+
+    def look_up_replaced(self, parts: Sequence[Part], version: Version) -> DataFrame:
+        """``look_up`` for the keys in ``parts``, which were written after ``version``."""
+        schema, layout, (base, *changes) = version.schema, version.layout, version.parts
+        keys = self.scan(schema, parts)
+        if not (set(parts) < set(self._expected) and partitions_for_bytes(self.spark, base.size)):
+            return self.look_up(keys, version)
+        if base not in self._at_stake:
+            stored, expected = self.scan(schema, [base]), self.scan(schema, self._expected)
+            self._at_stake[base] = materialize(maybe_among(stored, expected, layout.key))
+        written = self._at_stake[base].selectExpr("*", f"{len(version.parts)} AS _age")
+        if changes:
+            written = written.unionByName(self.spark.sql(self._catalog.relation(version, changes)))
+        return _live_among(written, keys, layout)
+
+    @contextlib.contextmanager
+    def expecting(self, drafts: Sequence[Draft]) -> Iterator[None]:
+        """Let the lookups of what each of ``drafts`` replaces share one scan of a large base."""
+        self._expected, self._at_stake = [draft.part for draft in drafts], {}
+        try:
+            yield
+        finally:
+            self._expected, self._at_stake = [], {}
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self.scan(draft.schema, [draft.part])
@@ -149,13 +179,13 @@ class Table:
         """Write a draft of the whole table, in buckets by its key if the layout allows.
 
         All but small tables get a bucket for each shuffle partition, so rows that were just reduced
-        to one per key are written without another shuffle.
+        to one per key are written without another shuffle. Large ones get more buckets, not larger.
         """
         if not self.layout.can_bucket:
             return self.write_draft(rows)
         buckets = min(shuffle_partitions(self.spark), estimated_bytes(rows) // MIN_BUCKET_BYTES)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(buckets, min_buckets), most)
+        buckets = min(max(partitions_for(rows) or buckets, min_buckets), most)
         key, folder = self.layout.key, self._new_folder()
         self._catalog.create_database()
         writer = rows.repartition(buckets, *key).write.options(path=folder, **WITHOUT_MARKER)
@@ -287,3 +317,10 @@ class Table:
 
     def _record_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
+
+
+def _live_among(written: DataFrame, keys: DataFrame, layout: Layout) -> DataFrame:
+    """Of ``written`` rows with their ``_age``, the live ones that may have one of ``keys``."""
+    rows = maybe_among(written, keys, layout.key)
+    ranked = rows.selectExpr("*", f"{last_write_rank(layout)} AS _rank")
+    return ranked.where(f"_rank = 1 AND {layout.is_live}").drop("_rank", "_age")

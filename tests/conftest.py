@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from martworks.session import build_session, using
 from martworks.tables.warehouse import Warehouse
 from tests import made_up
-from tests.settings import LARGE_TABLE_SETTINGS
+from tests.settings import LARGE_TABLE_SETTINGS, SMALL_TASK_SETTINGS
 
 # The tests run many tiny queries, for which Java's quick compiler is enough.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -52,6 +52,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def in_small_tasks(spark: SparkSession, as_if_large: None) -> Iterator[None]:
+    """Also make small tables outgrow the session's number of shuffle partitions."""
+    with using(spark, SMALL_TASK_SETTINGS):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,7 +1,10 @@
 """Session settings for the length of a test."""
 
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
+from martworks.session import TASK_BYTES_SETTING
 
 LARGE_TABLE_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "1"}
+# With these, a few thousand rows are more than the session's shuffle partitions should hold.
+SMALL_TASK_SETTINGS = {TASK_BYTES_SETTING: "2000"}
 # This zone skips the hour from 02:00 on 2025-03-09, in which some made-up times fall.
 DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "America/Los_Angeles"}
