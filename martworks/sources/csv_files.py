@@ -9,10 +9,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from martworks.functions.text import sql_names
 
 # A file with line breaks inside values is read by a single task, so files are kept small.
 MAX_RECORDS_PER_FILE = 2_000_000
+TARGET_FILE_BYTES = 64 * 1024 * 1024
+# What a number, date or time is taken to need as text.
+OTHER_VALUE_BYTES = 24
 
 _DIALECT = {
     "header": True,
@@ -27,8 +33,12 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a new folder of CSV files, each with a header. Never overwrites."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
+    """Write ``rows`` as a new folder of CSV files, each with a header. Never overwrites.
+
+    A first pass over the text columns finds how many records make a file of the target size.
+    """
+    records = min(MAX_RECORDS_PER_FILE, max(1, int(TARGET_FILE_BYTES / _mean_record_bytes(rows))))
+    rows.write.options(**_DIALECT, maxRecordsPerFile=records).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,3 +48,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     options = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
     reader = spark.read.schema(schema).options(**_DIALECT, **options, nullValue=uuid.uuid4().hex)
     return reader.csv(path)
+
+
+def _mean_record_bytes(rows: DataFrame) -> float:
+    """About how long a record is, with a separator or line end after each value."""
+    texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+    means = [F.expr(f"zeroifnull(avg(zeroifnull(octet_length({sql_names([t])}))))") for t in texts]
+    text_bytes = sum(rows.agg(*means).first()) if texts else 0
+    return text_bytes + OTHER_VALUE_BYTES * (len(rows.columns) - len(texts)) + len(rows.columns)

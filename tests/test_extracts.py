@@ -45,3 +45,13 @@ def test_a_malformed_file_fails_the_read(spark, tmp_path, text):
     (tmp_path / "extract.csv").write_text(text)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
+
+
+def test_long_records_make_more_files_and_not_larger_ones(spark, tmp_path):
+    rows = spark.range(8000, numPartitions=1).selectExpr("id", "repeat('é', 5000) AS `long text`")
+    write_csv(rows, f"{tmp_path}/extract.csv")
+    sizes = [path.stat().st_size for path in tmp_path.glob("extract.csv/*.csv")]
+    assert len(sizes) == 2 and max(sizes) <= 64 * 1024 * 1024
+    read_back = read_csv(spark, f"{tmp_path}/extract.csv", rows.schema)
+    figures = read_back.selectExpr("count(DISTINCT id)", "sum(length(`long text`))").first()
+    assert figures == (8000, 8000 * 5000)
