@@ -7,13 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.operators.combine import join_on_key
+from martworks.operators.skew import hot_keys
+from martworks.session import partitions_for
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, whole, the row of each key that is greatest by ``order``, with null lowest.
 
     Spark applies a filter on ``row_number`` inside each map task as well, so a key sends at
-    most one row per task into the shuffle, however many rows it has.
+    most one row per task into the shuffle, however many rows it has. For that it sorts all that
+    the task reads, so of a large table only the hot keys go that way. The rest is sorted once,
+    after a shuffle into as many partitions as its size needs.
     """
+    if partitions := partitions_for(rows):
+        if (hot := hot_keys(rows, key, partitions)) is not None:
+            crowded, others = (
+                join_on_key(rows, F.broadcast(hot), key, how, null_safe=True)
+                for how in ("semi", "anti")
+            )
+            rows = others.unionByName(_greatest(crowded, key, order))
+        rows = rows.repartition(partitions, *key)
+    return _greatest(rows, key, order)
+
+
+def _greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
     ranked = rows.withColumn("_place", F.row_number().over(greatest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")

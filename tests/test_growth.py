@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from martworks.models import marts
 from martworks.operators.combine import literal_rows
+from martworks.operators.latest import latest_per_key
 from martworks.plans import refresh
 from martworks.plans.merging import Merger
 from martworks.sources.deliveries import Feed
 from martworks.sources.raw import CUSTOMERS, ORDERS
 from martworks.tables.versions import Layout
 from tests.compare import assert_same_rows
-from tests.plans import largest_task_share, recorded_writes, shuffled_rows
+from tests.plans import largest_task_share, plan_of, recorded_writes, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("in_small_tasks")
 
@@ -90,3 +91,20 @@ def test_a_large_table_is_enriched_and_stored_in_more_tasks_than_the_session_has
     table = warehouse.table("marts.enriched", Layout(["order_id"]))
     assert table.replace(enriched).parts[0].buckets >= 32
     assert table.read().count() == 8000
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_latest_rows_are_sorted_once_and_in_tasks_that_do_not_grow(spark, count):
+    rows = spark.range(count).selectExpr("id div 2 AS key", "id")
+    latest = latest_per_key(rows, ["key"], ["id"])
+    assert plan_of(latest).count("Sort ") == 1
+    assert largest_task_share(latest) * count < 400
+    assert_same_rows(latest, rows.where("id % 2 = 1"))
+
+
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_hot_key_of_a_large_table_is_reduced_before_the_shuffle(spark, hot):
+    rows = spark.range(8000).selectExpr(f"if(id < 7900, {hot}, id) AS key", "id")
+    latest = latest_per_key(rows, ["key"], ["id"])
+    assert_same_rows(latest, rows.where("id >= 7899"))
+    assert shuffled_rows(latest) < 250
