@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from martworks.functions.text import sql_literal, sql_names
+from martworks.session import partitions_for_bytes
 from martworks.tables.versions import Layout, Part, Version
 
 # Concurrent statements about one name would trip over each other's lookups.
@@ -81,8 +82,7 @@ class CatalogEntry:
         base, *changes = version.parts
 
         def last_written(parts: Sequence[Part]) -> str:
-            ranked = f"*, {last_write_rank(layout)} AS _rank FROM {self.relation(version, parts)}"
-            return f"SELECT {columns} FROM (SELECT {ranked}) WHERE _rank = 1"
+            return _last_written(version, self.relation(version, parts), self._partitions(parts))
 
         if not (layout.key and changes):
             rows = f"SELECT {columns} FROM {self.relation(version, version.parts)}"
@@ -92,8 +92,10 @@ class CatalogEntry:
         else:
             equals = "=" if layout.can_bucket else "<=>"
             same_key = " AND ".join(f"stored.`{c}` {equals} written.`{c}`" for c in layout.key)
+            # Where a task can hold a bucket's share of the written keys, the base needs no sort.
+            hint = "/*+ SHUFFLE_HASH(written) */" if self._fit_buckets(base, changes) else ""
             rows = f"""
-                SELECT {columns} FROM {self.relation(version, [base])} AS stored
+                SELECT {hint} {columns} FROM {self.relation(version, [base])} AS stored
                 ANTI JOIN {self.relation(version, changes)} AS written ON {same_key}
                 UNION ALL {last_written(changes)}
             """
@@ -109,6 +111,13 @@ class CatalogEntry:
             FROM {self._partitioned(version, parts)} WHERE _part IN ({ids})
         )"""
 
+    def _partitions(self, parts: Sequence[Part]) -> int | None:
+        return partitions_for_bytes(self.spark, sum(part.size for part in parts))
+
+    def _fit_buckets(self, base: Part, changes: Sequence[Part]) -> bool:
+        """Whether ``base`` is large and has a bucket for each task that ``changes`` need."""
+        return bool(self._partitions([base])) and base.buckets >= (self._partitions(changes) or 1)
+
     def _bucketed(self, version: Version, part: Part) -> str:
         """Declare a helper table through which Spark knows of a part's buckets."""
         helper = self.helper_name(part.folder)
@@ -155,6 +164,15 @@ class CatalogEntry:
             raise ValueError(f"{self.name} is a managed table; replacing it would delete its data")
 
 
+def _last_written(version: Version, written: str, partitions: int | None) -> str:
+    """SQL for each key's rows from the last write that has it, among the subquery ``written``."""
+    if partitions:
+        hint = f"/*+ REPARTITION({partitions}, {sql_names(version.layout.key)}) */"
+        written = f"(SELECT {hint} * FROM {written})"
+    ranked = f"*, {last_write_rank(version.layout)} AS _rank FROM {written}"
+    return f"SELECT {sql_names(version.schema.names)} FROM (SELECT {ranked}) WHERE _rank = 1"
+
+
 def _declaration(version: Version) -> str:
     return f"({version.schema.toDDL()}) USING {version.layout.file_format}"
 

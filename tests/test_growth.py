@@ -108,3 +108,19 @@ def test_a_hot_key_of_a_large_table_is_reduced_before_the_shuffle(spark, hot):
     latest = latest_per_key(rows, ["key"], ["id"])
     assert_same_rows(latest, rows.where("id >= 7899"))
     assert shuffled_rows(latest) < 250
+
+
+def test_a_version_is_read_without_sorting_its_base_and_with_changes_in_small_tasks(
+    spark, warehouse
+):
+    def states(count, state):
+        return spark.range(count).selectExpr("md5(string(id)) AS key", f"{state} AS state")
+
+    table = warehouse.table("staging.t", Layout(["key"]))
+    table.replace(table.write_base(states(4000, 0), min_buckets=32))
+    _, earlier, _ = (table.merge(states(600 // state, state)) for state in (1, 2, 3))
+    assert plan_of(table.read(earlier)).count("Sort ") == 1
+    assert largest_task_share(table.read(earlier).where("state > 0")) < 0.15
+    assert_same_rows(table.read(earlier), states(4000, "int(id < 600) + int(id < 300)"))
+    per_key = spark.table(table.name).groupBy("key").agg(F.sum("state").alias("state"))
+    assert_same_rows(per_key, states(4000, "bigint(id < 600) + int(id < 300) + int(id < 200)"))
