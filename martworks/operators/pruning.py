@@ -23,8 +23,13 @@ def maybe_among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
     keys = keys.select(*key)
     if fits_broadcast(keys):
         return join_on_key(rows, F.broadcast(keys), key, "semi", null_safe=True)
-    slot = f"pmod(xxhash64({sql_names(key)}), {64 * FILTER_WORDS})"
-    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    word, bit = map(F.expr, bitmap_place(key))
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def bitmap_place(key: Sequence[str]) -> tuple[str, str]:
+    """SQL for the number of a key's word in the bitmap, and for its bit in that word."""
+    slot = f"pmod(xxhash64({sql_names(key)}), {64 * FILTER_WORDS})"
+    return f"{slot} div 64", f"shiftleft(1L, int({slot} % 64))"

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from martworks.functions.text import sql_literal, sql_names
-from martworks.session import partitions_for_bytes
+from martworks.operators.pruning import bitmap_place
+from martworks.session import fits_broadcast, partitions_for_bytes
 from martworks.tables.versions import Layout, Part, Version
 
 # Concurrent statements about one name would trip over each other's lookups.
@@ -89,6 +90,8 @@ class CatalogEntry:
         elif base.size < sum(part.size for part in changes):
             # Sparing so small a base a shuffle is not worth a join, nor are its buckets enough.
             rows = last_written(version.parts)
+        elif self._join_would_shuffle_large_base(version):
+            rows = self._sparing_untouched_rows(version)
         else:
             equals = "=" if layout.can_bucket else "<=>"
             same_key = " AND ".join(f"stored.`{c}` {equals} written.`{c}`" for c in layout.key)
@@ -118,6 +121,39 @@ class CatalogEntry:
         """Whether ``base`` is large and has a bucket for each task that ``changes`` need."""
         return bool(self._partitions([base])) and base.buckets >= (self._partitions(changes) or 1)
 
+    def _join_would_shuffle_large_base(self, version: Version) -> bool:
+        base, *changes = version.parts
+        if base.buckets or not self._partitions([base]):
+            return False
+        keys = f"SELECT {sql_names(version.layout.key)} FROM {self.relation(version, changes)}"
+        return not fits_broadcast(self.spark.sql(keys))
+
+    def _sparing_untouched_rows(self, version: Version) -> str:
+        """SQL for all rows, of which only those that a change may have replaced are shuffled.
+
+        A bitmap of the written keys tells them apart. It is made of the key's first column, whose
+        fewer values leave more bits clear. A row that it lets through by chance outranks none and
+        is outranked by none.
+        """
+        base, *changes = version.parts
+        columns, written = sql_names(version.schema.names), self.relation(version, changes)
+        oldest = f"{columns}, {len(version.parts)} AS _age"
+        stored = f"(SELECT {oldest} FROM {self.relation(version, [base])})"
+        word, bit = bitmap_place(version.layout.key[:1])
+
+        def sifted(how: str) -> str:
+            return f"""
+                SELECT /*+ BROADCAST(bitmap) */ * FROM {stored} AS stored {how} JOIN
+                (SELECT {word} AS _word, bit_or({bit}) AS _bits FROM {written} GROUP BY {word})
+                AS bitmap ON {word} = _word AND ({bit} & _bits) != 0
+            """
+
+        contested = f"({sifted('SEMI')} UNION ALL {written})"
+        return f"""
+            SELECT {columns} FROM ({sifted("ANTI")})
+            UNION ALL {_last_written(version, contested, self._partitions(version.parts))}
+        """
+
     def _bucketed(self, version: Version, part: Part) -> str:
         """Declare a helper table through which Spark knows of a part's buckets."""
         helper = self.helper_name(part.folder)

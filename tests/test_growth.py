@@ -124,3 +124,18 @@ def test_a_version_is_read_without_sorting_its_base_and_with_changes_in_small_ta
     assert_same_rows(table.read(earlier), states(4000, "int(id < 600) + int(id < 300)"))
     per_key = spark.table(table.name).groupBy("key").agg(F.sum("state").alias("state"))
     assert_same_rows(per_key, states(4000, "bigint(id < 600) + int(id < 300) + int(id < 200)"))
+
+
+def test_reading_a_refreshed_mart_shuffles_only_the_orders_of_changed_customers(spark, warehouse):
+    def enriched(name):
+        ids = ("nullif(id % 500, 0) AS customer_id", "nullif(id div 1000, 0) AS order_id")
+        return spark.range(5000).selectExpr(*ids, "id AS amount", f"{name} AS name")
+
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_LAYOUT)
+    mart.replace(enriched("'first'"))
+    mart.merge(enriched("'second'").where("customer_id IS NULL OR customer_id < 10"))
+    mart.merge(enriched("'third'").where("customer_id = 1"))
+    wanted = enriched("if(id % 500 = 1, 'third', if(id % 500 < 10, 'second', 'first'))")
+    assert_same_rows(mart.read(), wanted)
+    assert_same_rows(spark.table(mart.name), wanted)
+    assert shuffled_rows(mart.read()) < 300
