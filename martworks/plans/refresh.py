Read orders and totals once per series in refresh_orders_mart

Symptom: refresh_orders_mart read 30.5 million rows for 3.5 million rows of input, and each further delivery cost another scan of all orders.
Evidence: The event log shows each of six deliveries scanning the stored orders, all earlier deliveries and the whole mart again, 22.1 million rows in all.
Fix: One pass now finds the replaced orders and the running totals for up to eight pending deliveries. The mart still commits one version after each merge, and a prepared draft is dropped if anything else was written meanwhile.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 998 -> 980 s, shuffle 2.10 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 172 -> 134 MB; at 6 GB of input CPU 4241 -> 2711 s, shuffle 16.20 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 13.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1153 -> 942 s, shuffle 2.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.41 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 172 -> 271 MB.

@@ -3,13 +3,17 @@
 A mart notes which version of the table it reflects. A refresh covers everything since that
 version, so one that was missed or stopped is made up for by the next. If the table was rebuilt
 in between, so is the mart.
+
+Within a series of merges, one pass writes a mart's drafts for several deliveries, so that what they
+are looked up in is read once. Each draft is committed by the refresh that follows its delivery.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.models.customers import DETAILS
@@ -17,11 +21,20 @@ from martworks.models.marts import ENRICHED_COLUMNS, customer_orders, with_custo
 from martworks.operators.combine import join_on_key, union_all
 from martworks.operators.pruning import maybe_among
 from martworks.scratch import materialize, with_true_size
-from martworks.session import fits_broadcast
-from martworks.tables.changes import merged_rows, touched_rows, was_rebuilt
+from martworks.session import fits_broadcast, partitions_for
+from martworks.tables.changes import (
+    STEP,
+    in_steps,
+    merged_rows,
+    touched_rows,
+    was_rebuilt,
+    written_parts,
+)
 from martworks.tables.compaction import compact_if_due
 from martworks.tables.table import Table
-from martworks.tables.versions import Draft, Layout, Version
+from martworks.tables.versions import Draft, Layout, Part, Version
+
+Prepared = TypeVar("Prepared")
 
 KEY = ("customer_id",)
 TOTALS_LAYOUT = Layout(KEY, null_is_key=True, deleted_when="order_count = 0")
@@ -41,15 +54,23 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     An amount that is no whole number of units, such as NaN, cannot be taken back without a
     trace. If an affected customer holds one, that customer's such amounts are added up afresh.
     """
+    is_inexact = F.col("inexact_count") > 0
+
+    def prepare(before: Version, source: Version, upcoming: list[Part]) -> list[tuple[Draft, bool]]:
+        old, new = map(in_steps, touched_rows(orders, before, source, upcoming))
+        entries = _entries(new, 1, per=[STEP]).union(_entries(old, -1, per=[STEP]))
+        moved = materialize(_balances(entries, per=[STEP]))
+        totals = _with_totals(_running_balances(mart.look_up(moved), moved), per=[STEP])
+        drafts = mart.write_drafts(totals, STEP, range(1 + len(upcoming)))
+        written = mart.scan_numbered(mart.live(), [draft.part for draft in drafts], STEP)
+        (inexact_steps,) = written.where(is_inexact).agg(F.collect_set(STEP)).first()
+        return [(draft, step in inexact_steps) for step, draft in enumerate(drafts)]
 
     def changes(before: Version, source: Version, stored: Version) -> Draft:
-        old, new = touched_rows(orders, before, source)
-        moved = materialize(_balances(_entries(new, 1).union(_entries(old, -1))))
-        held = mart.look_up(moved, stored).selectExpr(*KEY, *LEDGER, "false AS is_affected")
-        draft = mart.write_draft(_with_totals(_balances(held.unionByName(moved))))
-        written, is_inexact = mart.read_draft(draft), F.col("inexact_count") > 0
-        if written.where(is_inexact).isEmpty():
+        draft, has_inexact = _next_prepared(mart, orders, before, source, prepare)
+        if not has_inexact:
             return draft
+        written = mart.read_draft(draft)
         inexact = _entries(orders.read(source), 1).where(is_inexact)
         inexact = maybe_among(inexact, written.where(is_inexact), KEY)
         afresh = inexact.groupBy(*KEY).agg(F.sum("inexact_amount").alias("inexact_amount"))
@@ -128,32 +149,67 @@ def _refresh(
         compact_if_due(mart)
 
 
-def _entries(orders: DataFrame, sign: int) -> DataFrame:
+def _next_prepared(
+    mart: Table,
+    table: Table,
+    before: Version,
+    source: Version,
+    prepare: Callable[[Version, Version, list[Part]], list[Prepared]],
+) -> Prepared:
+    """What takes ``mart`` from one version of ``table`` to a later one.
+
+    ``prepare`` gives that, and then one more for each upcoming part, which waits its turn. It is
+    used only if the mart is as it was left and just that part has been written since.
+    """
+    mart_id = (mart.root, mart.note("other_inputs"))
+    written = written_parts(table, before.number, source)
+    waiting = table.prepared.pop((mart_id, before.number), [])
+    awaited, due = waiting.pop(0) if waiting else (None, None)
+    if written != [awaited]:
+        upcoming = table.expected_after(written[0]) if len(written) == 1 else []
+        due, *later = prepare(before, source, upcoming)
+        waiting = list(zip(upcoming, later))
+    if waiting:
+        table.prepared[mart_id, source.number] = waiting
+    return due
+
+
+def _entries(orders: DataFrame, sign: int, per: Sequence[str] = ()) -> DataFrame:
     """What each order adds to its customer's ledger, or with a ``sign`` of -1 takes from it."""
     units = f"rint(amount * {UNITS})"
     is_exact = f"(abs(amount) < {MAX_EXACT_AMOUNT} AND {units} / {UNITS} = amount)"
     return orders.selectExpr(
+        *per,
         *KEY,
         f"{sign}L AS order_count",
         f"if(amount IS NULL, 0, {sign}L) AS amount_count",
         f"CAST(if({is_exact}, {sign} * bigint({units}), 0) AS decimal(38, 0)) AS amount_units",
         f"if(NOT {is_exact}, {sign}L, 0) AS inexact_count",
         f"if(NOT {is_exact}, {sign} * amount, 0) AS inexact_amount",
-        "true AS is_affected",
     )
 
 
-def _balances(entries: DataFrame) -> DataFrame:
-    """The sums of the entries of each affected customer."""
+def _balances(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The sums of the entries of each customer."""
     sums = [F.expr(f"sum({column}) AS {column}") for column in LEDGER]
-    balances = entries.groupBy(*KEY).agg(*sums, F.bool_or("is_affected").alias("is_affected"))
-    return balances.where("is_affected")
+    return entries.groupBy(*per, *KEY).agg(*sums)
+
+
+def _running_balances(held: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each customer's balance after each step that moves it, starting from the one ``held``."""
+    balances = held.select(F.lit(-1).alias(STEP), *KEY, *LEDGER).unionByName(moved)
+    if partitions := partitions_for(balances):
+        balances = balances.repartition(partitions, *KEY)
+    so_far = Window.partitionBy(*KEY).orderBy(STEP)
+    running = balances.withColumns({column: F.sum(column).over(so_far) for column in LEDGER})
+    return running.where(F.col(STEP) >= 0)
 
 
-def _with_totals(balances: DataFrame) -> DataFrame:
+def _with_totals(balances: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     inexact = "if(inexact_count > 0, inexact_amount, 0)"
     total = f"if(amount_count > 0, double(amount_units) / {UNITS} + {inexact}, NULL)"
     return balances.selectExpr(
+        *per,
         *KEY,
         *LEDGER[:-1],
         f"{inexact} AS inexact_amount",

@@ -1,45 +1,69 @@
-"""What changed between two versions of a table."""
+"""What changed between two versions of a table.
+
+Given the ``upcoming`` parts that are to be merged next, the changes run on through those. Each
+write is then a step of its own, and each row has its step, counted from 0, in the column ``STEP``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from martworks.operators.combine import join_on_key
+from martworks.session import partitions_for
 from martworks.tables.table import Table
-from martworks.tables.versions import Version
+from martworks.tables.versions import Layout, Part, Version
+
+STEP = "_step"
 
 
-def touched_rows(table: Table, before: Version, after: Version) -> tuple[DataFrame, DataFrame]:
+def touched_rows(
+    table: Table, before: Version, after: Version, upcoming: Sequence[Part] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The old and the new rows of the keys written after ``before``, up to and with ``after``.
 
     The writes in between name those keys, so the two versions need not be compared in full.
     """
     if before.number > after.number:
         raise ValueError(f"version {before.number} is not before version {after.number}")
-    layout, writes = after.layout, _writes(table, before.number, after)
-    if not writes:
+    layout, written = after.layout, written_parts(table, before.number, after)
+    if not written:
         return table.read(before).limit(0), table.read(after).limit(0)
     if not layout.key or was_rebuilt(table, before.number, after):
         return table.read(before), table.read(after)
 
-    written = [write.parts[-1] for write in writes]
-    keys = table.scan(after.schema, written).select(*layout.key)
-    replaced = table.look_up_replaced(written, before)
-    old = join_on_key(replaced, keys, layout.key, "semi", null_safe=True)
-    return old, merged_rows(table, before.number, after).where(layout.is_live)
+    stored = table.look_up_replaced([*written, *upcoming], before)
+    merged = merged_rows(table, before.number, after, upcoming)
+    if upcoming:
+        old = _replaced_in_each_step(stored, merged, layout)
+    else:
+        keys = table.scan(after.schema, written).select(*layout.key)
+        old = join_on_key(stored, keys, layout.key, "semi", null_safe=True)
+    return old, merged.where(layout.is_live)
 
 
-def merged_rows(table: Table, since: int, until: Version) -> DataFrame:
+def merged_rows(
+    table: Table, since: int, until: Version, upcoming: Sequence[Part] = ()
+) -> DataFrame:
     """Each key's last rows merged after the version numbered ``since``, deletions included.
 
     Of a table that has no key or was rebuilt meanwhile, these are all its rows.
     """
     if not until.layout.key or was_rebuilt(table, since, until):
         return table.read(until)
-    written = [write.parts[-1] for write in _writes(table, since, until)]
+    written = written_parts(table, since, until)
+    if upcoming:
+        return table.scan_numbered(until, [*written, *upcoming], STEP)
     return table.read(until.as_changes(written)) if written else table.read(until).limit(0)
 
 
+def in_steps(changes: DataFrame) -> DataFrame:
+    """``changes`` with their ``STEP``. Those found without upcoming parts are all one step."""
+    return changes if STEP in changes.columns else changes.withColumn(STEP, F.lit(0))
+
+
 def appended_rows(table: Table, since: int, until: Version) -> DataFrame:
     """The rows appended after the version numbered ``since``, up to and with ``until``."""
     writes = _writes(table, since, until)
@@ -53,6 +77,21 @@ def was_rebuilt(table: Table, since: int, until: Version) -> bool:
     return any(write.operation == "replace" for write in _writes(table, since, until))
 
 
+def written_parts(table: Table, since: int, until: Version) -> list[Part]:
+    """The part that each write brought after the version numbered ``since``, oldest first."""
+    return [write.parts[-1] for write in _writes(table, since, until)]
+
+
+def _replaced_in_each_step(stored: DataFrame, merged: DataFrame, layout: Layout) -> DataFrame:
+    """The live rows, stored or merged, whose key is written again, with the step that does so."""
+    states = stored.withColumn(STEP, F.lit(-1)).unionByName(merged)
+    if partitions := partitions_for(merged):
+        states = states.repartition(partitions, *layout.key)
+    latest_first = Window.partitionBy(*layout.key).orderBy(F.desc(STEP))
+    next_step = F.min(STEP).over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    return states.withColumn(STEP, next_step).where(f"{STEP} IS NOT NULL AND {layout.is_live}")
+
+
 def _writes(table: Table, since: int, until: Version) -> list[Version]:
     """The versions after ``since`` that brought rows, which are in the last part of each."""
     versions = (table.version(number) for number in range(since + 1, until.number + 1))

@@ -23,9 +23,11 @@ from martworks.operators.pruning import maybe_among
 from martworks.scratch import materialize
 from martworks.session import (
     estimated_bytes,
+    fits_broadcast,
     partitions_for,
     partitions_for_bytes,
     shuffle_partitions,
+    using,
 )
 from martworks.tables.catalog import CatalogEntry, last_write_rank
 from martworks.tables.versions import Draft, Layout, Part, Version
@@ -33,6 +35,8 @@ from martworks.tables.versions import Draft, Layout, Part, Version
 log = logging.getLogger(__name__)
 
 MIN_BUCKET_BYTES = 512 * 1024
+# The most merges whose effects are worked out in one pass. A task keeps a file open for each.
+MERGES_PER_PASS = 8
 
 
 class MissingTable(LookupError):
@@ -64,6 +68,8 @@ class Table:
         # The parts that are about to be merged, and by base the stored rows that they may replace.
         self._expected: list[Part] = []
         self._at_stake: dict[Part, DataFrame] = {}
+        # For each table that is built on this one, what its refresh has prepared for those parts.
+        self.prepared: dict[tuple, list[tuple[Part, Any]]] = {}
         if layout is None:
             layout = head.layout if (head := self.current()) else Layout()
         self.layout = layout
@@ -124,18 +130,29 @@ class Table:
             return self.spark.sql(self._catalog.query(version))
         return self.scan(version.schema, version.parts)
 
-    def look_up(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows that have one of ``keys``, and perhaps a few more. No others are shuffled."""
+    def look_up(
+        self, keys: DataFrame, version: Version | None = None, by_bucket: bool = False
+    ) -> DataFrame:
+        """The rows that have one of ``keys``, and perhaps a few more. No others are shuffled.
+
+        Many keys, of which none is hot, may be looked up ``by_bucket``. If the whole version is in
+        enough buckets, each then gets its share of the keys, and nothing is broadcast.
+        """
         version = version or self.live()
+        layout, (base, *changes) = version.layout, version.parts
+        if by_bucket and not changes:
+            keys = keys.select(*layout.key)
+            if base.buckets >= (partitions_for(keys) or 1) and not fits_broadcast(keys):
+                return self.read(version).join(keys.hint("shuffle_hash"), list(layout.key), "semi")
         written = self.spark.sql(self._catalog.relation(version, version.parts))
-        return _live_among(written, keys, version.layout)
+        return _live_among(written, keys, layout)
 
     def look_up_replaced(self, parts: Sequence[Part], version: Version) -> DataFrame:
         """``look_up`` for the keys in ``parts``, which were written after ``version``."""
         schema, layout, (base, *changes) = version.schema, version.layout, version.parts
         keys = self.scan(schema, parts)
         if not (set(parts) < set(self._expected) and partitions_for_bytes(self.spark, base.size)):
-            return self.look_up(keys, version)
+            return self.look_up(keys, version, by_bucket=bool(self._expected))
         if base not in self._at_stake:
             stored, expected = self.scan(schema, [base]), self.scan(schema, self._expected)
             self._at_stake[base] = materialize(maybe_among(stored, expected, layout.key))
@@ -146,12 +163,22 @@ class Table:
 
     @contextlib.contextmanager
     def expecting(self, drafts: Sequence[Draft]) -> Iterator[None]:
-        """Let the lookups of what each of ``drafts`` replaces share one scan of a large base."""
+        """Announce the merges of ``drafts``, so that the refreshes after them can share scans."""
         self._expected, self._at_stake = [draft.part for draft in drafts], {}
+        # Below this limit a task writes the drafts of one pass without sorting its rows by draft.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MERGES_PER_PASS + 1)}
         try:
-            yield
+            with using(self.spark, unsorted):
+                yield
         finally:
-            self._expected, self._at_stake = [], {}
+            self._expected, self._at_stake, self.prepared = [], {}, {}
+
+    def expected_after(self, part: Part) -> list[Part]:
+        """The parts that are to be merged after ``part``, as many as share a pass with it."""
+        if part not in self._expected:
+            return []
+        place = self._expected.index(part)
+        return self._expected[place + 1 : place + MERGES_PER_PASS]
 
     def read_draft(self, draft: Draft) -> DataFrame:
         return self.scan(draft.schema, [draft.part])
@@ -161,6 +188,11 @@ class Table:
         file_format = (parts[0] if parts else self.layout).file_format
         return self.spark.read.load([part.folder for part in parts], file_format, schema)
 
+    def scan_numbered(self, version: Version, parts: Sequence[Part], column: str) -> DataFrame:
+        """All rows of ``parts``, with the place of their part, counted from 0, in ``column``."""
+        rows = self.spark.sql(self._catalog.relation(version, parts))
+        return rows.selectExpr("*", f"int({len(parts)} - _age) AS {column}").drop("_age")
+
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new folder, without committing them."""
         folder = self._new_folder()
