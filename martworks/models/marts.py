Scan the orders once per series in refresh_customer_orders

Symptom: refresh_customer_orders read 40.5 million rows for 3.3 million rows of input, and each further delivery cost another scan of all orders.
Evidence: The event log shows each of six deliveries scanning raw_orders at full width and the whole customer table, then storing, sampling and joining its own share of the orders.
Fix: The changed customers of up to eight pending deliveries are found together and joined to their orders once. The mart still commits one version after each merge, holding only the orders whose customer changed in that delivery.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1424 -> 1365 s, shuffle 3.20 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5452 -> 4802 s, shuffle 23.85 -> 22.46 GB, spill 0.18 -> 0.17 GB, read 38.08 -> 21.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1190 -> 1303 s, shuffle 2.94 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,22 @@ def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_customer_details(
-    rows: DataFrame, customers: DataFrame, how: str = "left", keyed_like: DataFrame | None = None
+    rows: DataFrame,
+    customers: DataFrame,
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
+    further: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows`` to their customer's name, email and region. The options are ``skew_join``'s."""
+    """Join ``rows`` to their customer's name, email, region and ``further`` columns.
+
+    The other options are ``skew_join``'s.
+    """
     details = customers.select(
         "customer_id",
         "customer_name",
         F.col("email").alias("customer_email"),
         F.col("region").alias("customer_region"),
+        *further,
     )
     return skew_join(
         rows,

@@ -91,15 +91,20 @@ def refresh_enriched_orders(
     ``orders_id`` stands for the content of ``orders``. When it changes, the mart is rebuilt.
     """
 
-    def changes(before: Version, source: Version, stored: Version) -> Draft:
-        old, new = touched_rows(customers, before, source)
-        changed = with_true_size(join_on_key(new, old, [*KEY, *DETAILS], "anti", null_safe=True))
+    def prepare(before: Version, source: Version, upcoming: list[Part]) -> list[Draft]:
+        old, new = map(in_steps, touched_rows(customers, before, source, upcoming))
+        new = new.select(STEP, *KEY, *DETAILS)
+        changed = with_true_size(join_on_key(new, old, new.columns, "anti", null_safe=True))
         theirs = orders
         if not fits_broadcast(changed):
             # Once stored, these orders are all that the join samples for hot keys and shuffles.
             theirs = materialize(maybe_among(orders, changed, KEY))
-        enriched = with_customer_details(theirs, changed, "inner")
-        return mart.write_draft(enriched.select(*ENRICHED_COLUMNS))
+        enriched = with_customer_details(theirs, changed, "inner", further=[STEP])
+        rows = enriched.select(STEP, *ENRICHED_COLUMNS)
+        return mart.write_drafts(rows, STEP, range(1 + len(upcoming)))
+
+    def changes(before: Version, source: Version, stored: Version) -> Draft:
+        return _next_prepared(mart, customers, before, source, prepare)
 
     _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes, orders_id)
 

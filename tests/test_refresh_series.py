@@ -10,7 +10,7 @@ from martworks.plans import refresh
 from martworks.plans.merging import Merger
 from martworks.session import using
 from martworks.sources.deliveries import Feed
-from martworks.sources.raw import ORDERS
+from martworks.sources.raw import CUSTOMERS, ORDERS
 from martworks.tables.compaction import compact
 from martworks.tables.versions import Layout
 from tests.compare import assert_same_rows
@@ -146,3 +146,29 @@ def test_a_stopped_series_shows_no_later_delivery_and_can_be_resumed(spark, orde
     assert_same_rows(spark.table(totals.name), totals.read(totals.version(2)))
     merge_orders(orders, lambda: refresh_and_compare_totals(totals, orders))
     assert len(totals.history()) == 5
+
+
+def test_a_series_of_customer_changes_scans_the_orders_once(spark, warehouse, at_any_size):
+    placed = [("a", "x")] * 2 + [(None, "x"), ("b", None), ("c", "late"), ("d", ""), ("e", "y")]
+    source = warehouse.table("raw.orders")
+    source.replace(filled_up(spark, placed, "order_id string, customer_id string", ORDERS))
+    customers = warehouse.table("staging.customers", Layout(["customer_id"]))
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_LAYOUT)
+    start = [("x", "first"), ("y", None)]
+    batches = (
+        [("x", "outdated"), ("x", "second"), ("y", None), ("no orders", "first")],
+        [(None, "keyless")],
+        [("x", "first"), ("late", "first"), ("", "")],
+        [("x", "first"), ("late", None)],
+    )
+
+    def refresh_and_compare():
+        refresh.refresh_enriched_orders(mart, customers, source.read(), "unchanged")
+        with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+            assert_same_rows(mart.read(), marts.customer_orders(source.read(), customers.read()))
+
+    columns = "customer_id string, customer_name string"
+    _, *writes = merge_series(customers, start, batches, columns, CUSTOMERS, refresh_and_compare)
+    rewritten = [mart.scan(v.schema, v.parts[-1:]).count() for v in mart.history()]
+    assert rewritten == [7, 3, 0, 5, 1]
+    assert scans_of_the_base(source, writes) == 1
