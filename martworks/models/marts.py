@@ -25,13 +25,13 @@ ENRICHED_COLUMNS = (
 )
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_orders(orders: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each order with its customer's details, which are null if the customer is unknown.
 
     An id that ``customers`` holds twice doubles its orders; the uniqueness tests are there to
-    catch that.
+    catch that. ``keep`` names further columns of ``orders`` to pass on.
     """
-    return with_customer_details(orders, customers).select(*ENRICHED_COLUMNS)
+    return with_customer_details(orders, customers).select(*ENRICHED_COLUMNS, *keep)
 
 
 def with_customer_details(

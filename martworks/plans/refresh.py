@@ -66,8 +66,8 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
         (inexact_steps,) = written.where(is_inexact).agg(F.collect_set(STEP)).first()
         return [(draft, step in inexact_steps) for step, draft in enumerate(drafts)]
 
-    def changes(before: Version, source: Version, stored: Version) -> Draft:
-        draft, has_inexact = _next_prepared(mart, orders, before, source, prepare)
+    def finish(prepared: tuple[Draft, bool], source: Version) -> Draft:
+        draft, has_inexact = prepared
         if not has_inexact:
             return draft
         written = mart.read_draft(draft)
@@ -80,7 +80,7 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
     def in_full(rows: DataFrame) -> DataFrame:
         return _with_totals(_balances(_entries(rows, 1)))
 
-    _refresh(mart, orders, in_full, changes)
+    _refresh(mart, orders, in_full, prepare, finish=finish)
 
 
 def refresh_enriched_orders(
@@ -103,10 +103,7 @@ def refresh_enriched_orders(
         rows = enriched.select(STEP, *ENRICHED_COLUMNS)
         return mart.write_drafts(rows, STEP, range(1 + len(upcoming)))
 
-    def changes(before: Version, source: Version, stored: Version) -> Draft:
-        return _next_prepared(mart, customers, before, source, prepare)
-
-    _refresh(mart, customers, lambda rows: customer_orders(orders, rows), changes, orders_id)
+    _refresh(mart, customers, lambda rows: customer_orders(orders, rows), prepare, orders_id)
 
 
 def refresh_changed_orders(
@@ -117,29 +114,35 @@ def refresh_changed_orders(
     ``customers_id`` stands for the content of ``customers``. When it changes, the mart is rebuilt.
     """
 
-    def enriched(rows: DataFrame, buyers: DataFrame = customers) -> DataFrame:
-        return customer_orders(rows, buyers).withColumn("is_deleted", F.lit(False))
+    def enriched(rows: DataFrame, buyers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return customer_orders(rows, buyers, keep).withColumn("is_deleted", F.lit(False))
 
-    def changes(before: Version, source: Version, stored: Version) -> Draft:
-        merged, is_live = merged_rows(orders, before.number, source), F.expr(source.layout.is_live)
+    def prepare(before: Version, source: Version, upcoming: list[Part]) -> list[Draft]:
+        merged = in_steps(merged_rows(orders, before.number, source, upcoming))
+        is_live = F.expr(source.layout.is_live)
         new, buyers = merged.where(is_live), customers.select(*KEY, *DETAILS)
         if not fits_broadcast(buyers):
             buyers = materialize(maybe_among(buyers, new, KEY))
         # Deleting an order that was never stored does no harm, so the old rows are not looked up.
-        gone = merged.where(~is_live).selectExpr("order_id", "true AS is_deleted")
-        return mart.write_draft(union_all([enriched(new, buyers), gone]))
+        gone = merged.where(~is_live).selectExpr("order_id", "true AS is_deleted", STEP)
+        rows = union_all([enriched(new, buyers, keep=[STEP]), gone])
+        return mart.write_drafts(rows, STEP, range(1 + len(upcoming)))
 
-    _refresh(mart, orders, enriched, changes, customers_id)
+    _refresh(mart, orders, lambda rows: enriched(rows, customers), prepare, customers_id)
 
 
 def _refresh(
     mart: Table,
     table: Table,
     in_full: Callable[[DataFrame], DataFrame],
-    changes: Callable[[Version, Version, Version], Draft],
+    prepare: Callable[[Version, Version, list[Part]], list[Prepared]],
     other_inputs: str = "",
+    finish: Callable[[Prepared, Version], Draft] = lambda draft, source: draft,
 ) -> None:
-    """Build ``mart`` from ``table``, or merge the ``changes`` between two of its versions."""
+    """Build ``mart`` from ``table``, or merge the changes between two of its versions.
+
+    Once a delivery is merged, ``finish`` turns what was prepared for it into the draft to commit.
+    """
     stored, source = mart.current(), table.live()
     notes = {"source_version": source.number, "other_inputs": other_inputs}
     if (
@@ -150,7 +153,8 @@ def _refresh(
         mart.replace(in_full(table.read(source)), notes)
     elif stored.notes["source_version"] < source.number:
         before = table.version(stored.notes["source_version"])
-        mart.merge(changes(before, source, stored), notes=notes)
+        prepared = _next_prepared(mart, table, before, source, prepare)
+        mart.merge(finish(prepared, source), notes=notes)
         compact_if_due(mart)
 
 

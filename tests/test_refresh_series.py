@@ -18,6 +18,7 @@ from tests.plans import plan_of, recorded_writes
 from tests.settings import LARGE_TABLE_SETTINGS, SMALL_TASK_SETTINGS
 
 # All orders and customers here are made up for the tests.
+CUSTOMER_COLUMNS = "customer_id string, customer_name string"
 ORDER_COLUMNS = "order_id string, customer_id string, amount double, is_deleted boolean"
 STARTING_ORDERS = [
     ("a", "x", 1.0, None),
@@ -167,8 +168,38 @@ def test_a_series_of_customer_changes_scans_the_orders_once(spark, warehouse, at
         with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
             assert_same_rows(mart.read(), marts.customer_orders(source.read(), customers.read()))
 
-    columns = "customer_id string, customer_name string"
-    _, *writes = merge_series(customers, start, batches, columns, CUSTOMERS, refresh_and_compare)
+    _, *writes = merge_series(
+        customers, start, batches, CUSTOMER_COLUMNS, CUSTOMERS, refresh_and_compare
+    )
     rewritten = [mart.scan(v.schema, v.parts[-1:]).count() for v in mart.history()]
     assert rewritten == [7, 3, 0, 5, 1]
     assert scans_of_the_base(source, writes) == 1
+
+
+def refresh_and_compare_enriched(mart, orders, customers):
+    refresh.refresh_changed_orders(mart, orders, customers.read(), str(customers.live().number))
+    with using(mart.spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        rebuilt = marts.customer_orders(orders.read(), customers.read())
+        assert_same_rows(mart.read().drop("is_deleted"), rebuilt)
+
+
+def test_a_series_with_deletions_scans_the_customers_once(spark, warehouse, orders, at_any_size):
+    named = [("x", "copy"), ("x", "copy"), ("y", "one"), ("y", None), (None, "keyless"), ("", "")]
+    customers = warehouse.table("raw.customers")
+    customers.replace(filled_up(spark, named, CUSTOMER_COLUMNS, CUSTOMERS))
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_BY_ORDER_LAYOUT)
+    _, *writes = merge_orders(orders, lambda: refresh_and_compare_enriched(mart, orders, customers))
+    assert [version.notes["source_version"] for version in mart.history()] == [1, 2, 3, 4, 5]
+    assert scans_of_the_base(customers, writes) == 1
+
+
+def test_drafts_written_ahead_are_not_used_once_the_customers_change(spark, warehouse, orders):
+    customers = warehouse.table("raw.customers")
+    mart = warehouse.table("marts.enriched", refresh.ENRICHED_BY_ORDER_LAYOUT)
+
+    def rename_and_refresh():
+        if (batch_no := orders.note("batch_no", 0)) in (0, 2):
+            customers.replace(filled_up(spark, [("x", str(batch_no))], CUSTOMER_COLUMNS, CUSTOMERS))
+        refresh_and_compare_enriched(mart, orders, customers)
+
+    merge_orders(orders, rename_and_refresh)
