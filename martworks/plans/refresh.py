Let the drafts of one pass share one file's write buffers

Symptom: In refresh_customer_orders and the other refreshes, a task keeps a Parquet file open for each delivery of a pass, and Spark's task memory does not count their buffers.
Evidence: Executor memory of refresh_customer_orders on 3.0 million orders was 1,482 and 1,438 MB with one pass, against 1,311 MB with a pass for each delivery. A trial write showed the live heap growing with the number of open files.
Fix: The page, dictionary and page row limits are divided by the number of drafts, so all open files together buffer what one would.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1424 -> 1365 s, shuffle 3.20 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5452 -> 4802 s, shuffle 23.85 -> 22.46 GB, spill 0.18 -> 0.17 GB, read 38.08 -> 21.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1190 -> 1303 s, shuffle 2.94 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -47,6 +47,13 @@ UNITS = 10_000
 MAX_EXACT_AMOUNT = 10**11
 LEDGER = ("order_count", "amount_count", "amount_units", "inexact_count", "inexact_amount")
 
+# Parquet's default limits on what an open file buffers for each column.
+PARQUET_BUFFERS = {
+    "parquet.page.size": 1024 * 1024,
+    "parquet.dictionary.page.size": 1024 * 1024,
+    "parquet.page.row.count.limit": 20_000,
+}
+
 
 def refresh_order_totals(mart: Table, orders: Table) -> None:
     """Move the changed orders out of their old owners' totals and into their new owners'.
@@ -61,7 +68,7 @@ def refresh_order_totals(mart: Table, orders: Table) -> None:
         entries = _entries(new, 1, per=[STEP]).union(_entries(old, -1, per=[STEP]))
         moved = materialize(_balances(entries, per=[STEP]))
         totals = _with_totals(_running_balances(mart.look_up(moved), moved), per=[STEP])
-        drafts = mart.write_drafts(totals, STEP, range(1 + len(upcoming)))
+        drafts = _write_steps(mart, totals, upcoming)
         written = mart.scan_numbered(mart.live(), [draft.part for draft in drafts], STEP)
         (inexact_steps,) = written.where(is_inexact).agg(F.collect_set(STEP)).first()
         return [(draft, step in inexact_steps) for step, draft in enumerate(drafts)]
@@ -100,8 +107,7 @@ def refresh_enriched_orders(
             # Once stored, these orders are all that the join samples for hot keys and shuffles.
             theirs = materialize(maybe_among(orders, changed, KEY))
         enriched = with_customer_details(theirs, changed, "inner", further=[STEP])
-        rows = enriched.select(STEP, *ENRICHED_COLUMNS)
-        return mart.write_drafts(rows, STEP, range(1 + len(upcoming)))
+        return _write_steps(mart, enriched.select(STEP, *ENRICHED_COLUMNS), upcoming)
 
     _refresh(mart, customers, lambda rows: customer_orders(orders, rows), prepare, orders_id)
 
@@ -125,8 +131,7 @@ def refresh_changed_orders(
             buyers = materialize(maybe_among(buyers, new, KEY))
         # Deleting an order that was never stored does no harm, so the old rows are not looked up.
         gone = merged.where(~is_live).selectExpr("order_id", "true AS is_deleted", STEP)
-        rows = union_all([enriched(new, buyers, keep=[STEP]), gone])
-        return mart.write_drafts(rows, STEP, range(1 + len(upcoming)))
+        return _write_steps(mart, union_all([enriched(new, buyers, keep=[STEP]), gone]), upcoming)
 
     _refresh(mart, orders, lambda rows: enriched(rows, customers), prepare, customers_id)
 
@@ -183,6 +188,13 @@ def _next_prepared(
     return due
 
 
+def _write_steps(mart: Table, rows: DataFrame, upcoming: Sequence[Part]) -> list[Draft]:
+    """A draft for each step. A task has all their files open, so they share one file's buffers."""
+    steps = 1 + len(upcoming)
+    shares = {name: limit // steps for name, limit in PARQUET_BUFFERS.items()} if upcoming else {}
+    return mart.write_drafts(rows, STEP, range(steps), **shares)
+
+
 def _entries(orders: DataFrame, sign: int, per: Sequence[str] = ()) -> DataFrame:
     """What each order adds to its customer's ledger, or with a ``sign`` of -1 takes from it."""
     units = f"rint(amount * {UNITS})"

@@ -199,11 +199,13 @@ class Table:
         rows.write.save(folder, self.layout.file_format, **WITHOUT_MARKER)
         return self._draft_in(folder, rows.schema)
 
-    def write_drafts(self, rows: DataFrame, by: str, numbers: Sequence[int]) -> list[Draft]:
+    def write_drafts(
+        self, rows: DataFrame, by: str, numbers: Sequence[int], **options: Any
+    ) -> list[Draft]:
         """In one pass, write a draft for each of ``numbers`` in the column ``by``, without it."""
         folder, schema = self._new_folder(), rows.drop(by).schema
         if numbers:
-            writer = rows.withColumnRenamed(by, "piece").write.options(**WITHOUT_MARKER)
+            writer = rows.withColumnRenamed(by, "piece").write.options(**WITHOUT_MARKER, **options)
             writer.partitionBy("piece").save(folder, self.layout.file_format)
         return [self._draft_in(f"{folder}/piece={number}", schema) for number in numbers]
 

@@ -1,8 +1,10 @@
 """The refreshes in a series of merges share their scans, and every version of a mart is right."""
 
 import math
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martworks.models import marts
 from martworks.operators.combine import literal_rows, union_all
@@ -102,6 +104,14 @@ def test_the_keys_of_a_series_go_to_the_buckets_of_the_orders(orders, totals, as
     assert "Bucketed: true" in plan_of(moved) and "Broadcast" not in plan_of(moved)
 
 
+def test_the_drafts_of_a_pass_share_the_buffers_of_one_file(orders, totals):
+    real = DataFrameWriter.options
+    with mock.patch.object(DataFrameWriter, "options", autospec=True, side_effect=real) as options:
+        merge_orders(orders, lambda: refresh.refresh_order_totals(totals, orders))
+    shares = {name: limit // len(ORDER_BATCHES) for name, limit in refresh.PARQUET_BUFFERS.items()}
+    assert sum(shares.items() <= call.kwargs.items() for call in options.call_args_list) == 1
+
+
 def test_a_long_series_takes_several_passes_through_compactions_and_inexact_amounts(
     orders, totals, monkeypatch
 ):
